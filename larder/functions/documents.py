@@ -39,6 +39,16 @@ def parse_json(text: Column | str, data_type: str) -> Column:
     return bind(parsed, if_valid)
 
 
+def parse_array(text: Column | str, array_type: str) -> Column:
+    """The text as an array of objects, or null unless it is a valid JSON array. Other elements are null."""
+    return F.coalesce(parse_json(text, array_type), _one_by_one(parse_json(text, "array<string>"), array_type))
+
+
+def _one_by_one(elements: Column, array_type: str) -> Column:
+    """Parse an array's elements from their texts. Spark gives up on a whole array if one is no object."""
+    return F.transform(elements, lambda text: F.get(F.from_json(F.format_string("[%s]", text), array_type), 0))
+
+
 def array_of(declared: Mapping[str, str], fields: Iterable[str]) -> str:
     """The type of an array of objects with only the named fields. The parser skips all others."""
     return f"array<struct<{', '.join(f'{field}: {declared[field]}' for field in fields)}>>"
@@ -59,9 +69,10 @@ def response_page(results_type: str) -> Column:
     body = F.when(
         status < HTTP_FIRST_ERROR, parse_json("body", f"struct<code: string, results: {results_type}>")
     )
+    result_texts = F.from_json("body", "results array<string>")["results"]
 
     def describe(page: Column) -> Column:
-        code, results = page["code"], page["results"]
+        code, results = page["code"], F.coalesce(page["results"], _one_by_one(result_texts, results_type))
         ok = page.isNotNull() & (code.isNull() | code.try_cast("double").eqNullSafe(HTTP_OK))
         verdict = F.when(status == HTTP_QUOTA_SPENT, "quota").when(ok, "ok")
         return F.struct(

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.functions.binding import bind
-from larder.functions.documents import array_of, parse_json
+from larder.functions.documents import array_of, parse_array
 from larder.functions.names import clean_name
 from larder.functions.numbers import clean_amount
 from larder.functions.text import empty_to_null, strip, title_case
@@ -67,7 +67,7 @@ def standard_unit(raw_unit: Column | str) -> Column:
 
 def instruction_groups() -> Column:
     """The parsed ``instructions_raw``, or null if it is no valid JSON array."""
-    return parse_json("instructions_raw", INSTRUCTION_GROUPS)
+    return parse_array("instructions_raw", INSTRUCTION_GROUPS)
 
 
 def instruction_steps() -> Column:
@@ -84,7 +84,7 @@ def instructions_text(steps: Column | str) -> Column:
 
 def ingredient_items(*fields: str) -> Column:
     """The named fields of the parsed ``extended_ingredients``, or null if it is no valid JSON array."""
-    return parse_json("extended_ingredients", array_of(INGREDIENT_FIELDS, fields))
+    return parse_array("extended_ingredients", array_of(INGREDIENT_FIELDS, fields))
 
 
 def is_recognized(item: Column) -> Column:

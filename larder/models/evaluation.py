@@ -2,9 +2,11 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.sources.scratch import materialize
+
 logger = logging.getLogger(__name__)
 
 # One recipe in this many is held out. All recipes are still predicted.
@@ -23,8 +25,26 @@ def split_column(has_answer: Column, otherwise: str) -> Column:
 
 def save_metrics(metrics: DataFrame, model_folder: str) -> None:
     """Store a few rows of test results beside the model, and log them."""
-    path = f"{model_folder}/metrics"
-    metrics.write.parquet(path)
+    stored = materialize(metrics, f"{model_folder}/metrics")
     if logger.isEnabledFor(logging.INFO):
-        for row in metrics.sparkSession.read.schema(metrics.schema).parquet(path).collect():
-            logger.info("%s: %s", path, row.asDict())
+        for row in stored.collect():
+            logger.info("Test results of %s: %s", model_folder, row.asDict())
+
+
+def area_under_curve(rows: DataFrame, group: str, truth: str, probability: str) -> DataFrame:
+    """Per group, its ``positives``, its ``negatives``, and the ``auc``: how often a positive scores higher.
+
+    Probabilities are compared to six places, which bounds the work per group. Ties count half.
+    """
+    level = F.round(probability, 6).alias("level")
+    levels = rows.groupBy(group, level).agg(
+        F.count_if(truth).alias("positives"), F.count_if(~F.col(truth)).alias("negatives")
+    )
+    beaten = F.sum("negatives").over(Window.partitionBy(group).orderBy("level")) - F.col("negatives") / 2
+    totals = levels.withColumn("wins", beaten * F.col("positives")).groupBy(group)
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    return totals.agg(
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
+        F.try_divide(F.sum("wins"), pairs).alias("auc"),
+    )

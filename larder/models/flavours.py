@@ -21,9 +21,11 @@ from larder.sources.warehouse import Warehouse
 from larder.vocabulary import FORBIDDEN_WORDS, STAPLES
 
 _MIN_INGREDIENTS_TO_HIDE = 4
-_CONTEXT_WIDTH = 64
-# An ingredient fits a diet if its recipes carry the tag at least this often, relative to all tagged recipes.
-_FITTING_RATE = 0.6
+_CONTEXT_WIDTH = 256
+# An ingredient fits a diet if its recipes carry the tag more than half as often as all tagged recipes do.
+_FITTING_RATE = 0.5
+# Within this many standard errors of that rate, the tags do not tell whether it fits.
+_DOUBT = 2
 
 
 def suggest_ingredients(
@@ -158,24 +160,26 @@ def _roles(edges: DataFrame) -> DataFrame:
 
 
 def _diet_fit(tables: Tables, uses: DataFrame, diets: Sequence[str]) -> DataFrame:
-    """Per ingredient and diet, numbered as ``space``, its ``diet_share`` and whether it ``fits``."""
+    """Per ingredient and diet, numbered as ``space``, its ``diet_share`` and whether it ``fits``, if known."""
     tags = baskets.to_baskets(named_links(tables, DIET), "recipe_id", "diet_name")
     shares = F.array(*(F.avg(F.array_contains("items", diet).cast("int")) for diet in diets))
     rated = (
         tables["recipe_ingredients"]
         .join(tags, "recipe_id")
         .groupBy("ingredient_id")
-        .agg(shares.alias("shares"))
+        .agg(shares.alias("shares"), F.count("*").alias("tagged_recipes"))
         .join(uses, "ingredient_id")
-        .select(*uses.columns, F.posexplode("shares").alias("index", "diet_share"))
+        .select(*uses.columns, "tagged_recipes", F.posexplode("shares").alias("index", "diet_share"))
     )
     forbidden = F.array(*(F.lit(list(FORBIDDEN_WORDS.get(diet, ()))).cast("array<string>") for diet in diets))
-    usual_share = F.get(tags.agg(shares).scalar(), "index")
-    fits = F.col("diet_share") > _FITTING_RATE * usual_share
+    bar = _FITTING_RATE * F.get("usual_shares", "index")
+    lead = F.col("diet_share") - bar
+    fits = F.when(F.abs(lead) > _DOUBT * F.sqrt(bar * (1 - bar) / F.col("tagged_recipes")), lead > 0)
+    rated = rated.withColumn("usual_shares", tags.agg(shares).scalar())
     return rated.withColumns(
         {
             "space": F.col("index").cast("bigint"),
             "diet_name": F.get(F.lit(list(diets)), "index"),
             "fits": fits & ~F.arrays_overlap(words("ingredient_name"), F.get(forbidden, "index")),
         }
-    ).drop("index")
+    ).drop("index", "usual_shares")

@@ -5,69 +5,75 @@ from pyspark.sql import functions as F
 
 from larder.functions.binding import bind
 from larder.functions.names import clean_name
-from larder.functions.text import fold, words
+from larder.functions.text import fold
 from larder.jobs.silver import stored_rules
-from larder.models.evaluation import is_held_out, save_metrics
-from larder.operators.naive_bayes import NaiveBayes, area_under_curve
+from larder.models.evaluation import area_under_curve, is_held_out, save_metrics
 from larder.plans import cleaning
 from larder.rules import NameRules
 from larder.sources.scratch import materialize, scratch_path
 from larder.sources.warehouse import Warehouse
 
-# Words, numbers and single marks.
-_TOKENS = r"(?U)\p{L}+|\d+|\S"
+# Words, and single characters of any other kind.
+_TOKENS = r"(?U)\p{L}+|\S"
+# Each sign starts with this many imagined clean uses, so that one sighting proves little.
+_BENEFIT_OF_DOUBT = 1
 
 
 def detect_noisy_names(
-    spark: SparkSession, folder: str, *, threshold: float = 0.5, model_folder: str | None = None
+    spark: SparkSession, folder: str, *, threshold: float = 0.7, model_folder: str | None = None
 ) -> DataFrame:
     """Every stored ingredient name with its ``noise_probability``, to find noise that has got into silver.
 
-    The rules label bronze's raw names: noisy if they reject or shorten one, else clean. The model learns
-    from words and shapes, not from the rules' phrases. ``rule_verdict`` is what today's rules make of the
-    stored name, so a ``flagged`` name that they call ``accepted`` points to a missing rule. The metrics
-    give the area under the ROC curve on held-out raw names.
+    The rules label bronze's raw names: noisy if they reject or shorten one, else clean. They match whole
+    words here, so that a cut in the middle of asparagus teaches nothing. The model is the share of noisy
+    uses per sign: a word, a mark, a first word or a shape. As one bad part spoils a name, it scores by its
+    worst sign, the ``telltale``. A ``flagged`` name whose ``rule_verdict`` is ``accepted`` points to a
+    missing rule. The metrics give the area under the ROC curve on held-out raw names.
     """
     tables = Warehouse(spark, folder)
     model_folder = model_folder or scratch_path(spark, "noise-model")
-    verdict, features = _rule_verdict("name", stored_rules(tables)), _features("name")
+    verdict = _rule_verdict("name", stored_rules(tables))
 
-    names = cleaning.raw_names(tables["bronze_recipes"]).select(fold("raw_name").alias("name")).distinct()
-    labels = F.array(F.when(verdict == "accepted", "clean").otherwise("noisy")).alias("labels")
-    examples = materialize(names.select("name", labels, features))
+    raw = cleaning.item_value_counts(tables["bronze_recipes"], "nameClean", "raw_name")
+    names = raw.groupBy(fold("raw_name").alias("name")).agg(F.sum("item_count").alias("uses"))
+    examples = materialize(names.withColumn("noisy", verdict != "accepted"))
     held_out = is_held_out(F.xxhash64("name"))
-    model = NaiveBayes.train(examples.where(~held_out), ["noisy"], model_folder)
+    share = F.expr("sum(if(noisy, uses, 0))") / (F.sum("uses") + _BENEFIT_OF_DOUBT)
+    learned = examples.where(~held_out).select("noisy", _signs("name")).groupBy("sign").agg(share.alias("share"))
+    model = materialize(learned, f"{model_folder}/signs")
 
-    probability = F.col("probabilities")[0].alias("noise_probability")
-    tested = model.predict(examples.where(held_out)).select(
-        F.lit("noisy").alias("label"), F.array_contains("labels", "noisy").alias("noisy"), probability
-    )
+    tested = _score(examples.where(held_out), model).withColumn("label", F.lit("noisy"))
     save_metrics(area_under_curve(tested, "label", "noisy", "noise_probability"), model_folder)
 
-    stored = tables["dim_ingredients"].withColumn("name", fold("ingredient_name"))
-    return model.predict(stored.select("*", features)).select(
+    return _score(tables["dim_ingredients"].withColumn("name", fold("ingredient_name")), model).select(
         "ingredient_id",
         "ingredient_name",
-        probability,
-        (probability >= threshold).alias("flagged"),
+        "noise_probability",
+        (F.col("noise_probability") >= threshold).alias("flagged"),
+        "telltale",
         verdict.alias("rule_verdict"),
     )
 
 
 def _rule_verdict(name: str, rules: NameRules) -> Column:
-    return bind(
-        clean_name(name, rules),
-        lambda clean: F.when(clean.isNull(), "rejected").when(clean == F.col(name), "accepted").otherwise("shortened"),
-    )
+    def verdict(clean: Column) -> Column:
+        return F.when(clean.isNull(), "rejected").when(clean == F.col(name), "accepted").otherwise("shortened")
 
+    return bind(clean_name(name, rules, whole_words=True), verdict)
 
-def _features(name: str) -> Column:
-    """Hashes of a name's tokens, of its first token, and of its shape, as ``aa aa-0a`` for basmati rice-500g."""
+
+def _signs(name: str) -> Column:
+    """A generator of each ``sign`` of a name. The shape of basmati rice-500g is ``aa aa-0a``."""
     numbers_as_zero = F.regexp_replace(name, r"(?U)\d+", "0")
+    tokens = F.regexp_extract_all(numbers_as_zero, F.lit(_TOKENS), 0)
     shape = F.regexp_replace(F.regexp_replace(numbers_as_zero, r"\p{L}", "a"), "aa+", "aa")
+    whole = F.array(F.concat(F.lit("shape: "), shape), F.concat_ws(" ", F.lit("start:"), F.get(tokens, 0)))
+    return F.explode(F.array_union(whole, tokens)).alias("sign")
 
-    def hashes(tokens: Column) -> Column:
-        whole = F.array(F.xxhash64(F.lit("shape"), shape), F.xxhash64(F.lit("first"), F.get(tokens, 0)))
-        return F.array_union(whole, F.transform(tokens, lambda token: F.xxhash64(token)))
 
-    return bind(words(numbers_as_zero, _TOKENS), hashes).alias("features")
+def _score(names: DataFrame, model: DataFrame) -> DataFrame:
+    signs = names.select("*", _signs("name")).join(model, "sign", "left")
+    worst = F.max(F.when(F.col("share") > 0, F.struct("share", "sign")))
+    return signs.groupBy(*names.columns).agg(
+        F.coalesce(worst["share"], F.lit(0.0)).alias("noise_probability"), worst["sign"].alias("telltale")
+    )

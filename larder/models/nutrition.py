@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from larder.models.evaluation import save_metrics, split_column
 from larder.operators.neighbours import nearest_neighbours
 from larder.operators.regression import RobustRegression
-from larder.session import concurrently, use_all_cores
+from larder.session import use_all_cores
 from larder.sources.literals import literal_table
-from larder.sources.scratch import scratch_path
+from larder.sources.scratch import materialize, scratch_path
 from larder.sources.warehouse import Warehouse
 from larder.vocabulary import NUTRIENT_COLUMNS
 
@@ -71,14 +71,8 @@ def nutrition_clusters(
     centres = assigned.groupBy("cluster_id").agg(mean_point.alias("centre"), F.count("*").alias("recipe_count"))
     scaling = zip(NUTRIENT_COLUMNS, means, deviations, strict=True)
     scaling = literal_table(spark, scaling, "nutrient string, mean double, deviation double").coalesce(1)
-    concurrently(
-        spark,
-        [
-            lambda: centres.write.parquet(f"{model_folder}/centres"),
-            lambda: scaling.write.parquet(f"{model_folder}/scaling"),
-        ],
-    )
-    stored = spark.read.schema(centres.schema).parquet(f"{model_folder}/centres")
+    scaling.write.parquet(f"{model_folder}/scaling")
+    stored = materialize(centres, f"{model_folder}/centres")
     distance = F.sqrt(sum(F.expr(f"pow(point[{axis}] - centre[{axis}], 2)") for axis in axes))
     return assigned.join(stored, "cluster_id").select("recipe_id", "cluster_id", distance.alias("distance"))
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.models.evaluation import save_metrics, split_column
+from larder.models.evaluation import area_under_curve, save_metrics, split_column
 from larder.operators.baskets import to_baskets
-from larder.operators.naive_bayes import NaiveBayes, area_under_curve
+from larder.operators.naive_bayes import NaiveBayes
 from larder.plans.star import named_links
 from larder.schemas import CUISINE
 from larder.sources.scratch import materialize, scratch_path

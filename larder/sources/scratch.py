@@ -20,13 +20,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, and return them as a written table that lasts as long as the application.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once, and return them as a table written to a new path, by default in scratch space.
 
     Besides cutting the lineage, this tells the optimizer the table's true size, so that it is broadcast
     only if it is small, and lets later steps read only the columns they need.
     """
-    return _through_files(rows, scratch_path(rows.sparkSession, "table"))
+    path = path or scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -35,7 +37,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = OwnFolder(spark, _application_folder(spark), "stage")
     try:
-        yield _through_files(rows, folder.locate("rows"))
+        yield materialize(rows, folder.locate("rows"))
     finally:
         folder.remove()
 
@@ -60,8 +62,3 @@ def _make_application_folder(spark: SparkSession, parent: str) -> str:
     folder = OwnFolder(spark, parent, "larder")
     folder.remove_on_exit()
     return folder.folder
-
-
-def _through_files(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
