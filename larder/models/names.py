@@ -39,7 +39,7 @@ def detect_noisy_names(
     examples = materialize(names.withColumn("noisy", verdict != "accepted"))
     held_out = is_held_out(F.xxhash64("name"))
     share = F.expr("sum(if(noisy, uses, 0))") / (F.sum("uses") + _BENEFIT_OF_DOUBT)
-    learned = examples.where(~held_out).select("noisy", _signs("name")).groupBy("sign").agg(share.alias("share"))
+    learned = examples.where(~held_out).select("*", _signs("name")).groupBy("sign").agg(share.alias("share"))
     model = materialize(learned, f"{model_folder}/signs")
 
     tested = _score(examples.where(held_out), model).withColumn("label", F.lit("noisy"))
