@@ -113,4 +113,6 @@ def json_type(value: Column) -> Column:
     names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
     lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     outer_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(lookup, outer_type), F.lit("number"))
+    # The full type of a long array is costly to work out, and a first element already tells that it is one.
+    has_elements = F.try_variant_get(value, "$[0]", "variant").isNotNull()
+    return F.coalesce(F.when(has_elements, "array"), F.try_element_at(lookup, outer_type), F.lit("number"))

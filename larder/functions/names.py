@@ -10,13 +10,14 @@ A name passes through these stages, and is stripped of outer white space after e
 6. It is rejected if it holds a ``reject_phrase`` phrase or has an implausible length.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.functions.binding import bind
-from larder.functions.text import literal_pattern, strip
+from larder.functions.text import any_phrase_pattern, literal_pattern, strip
 from larder.rules import NameRules, Rule
 
 MIN_NAME_LENGTH = 3
@@ -46,14 +47,16 @@ def clean_name(raw_name: Column | str, rules: NameRules, whole_words: bool = Fal
 
     With ``whole_words``, ``cut_from`` and ``reject_phrase`` phrases do not match where they split a word.
     """
+    raw_name = F.col(raw_name) if isinstance(raw_name, str) else raw_name
     bad_shape = "|".join([_starts_with(rules.of_kind("reject_start")), *REJECTED_SHAPES.values()])
     bad_phrase = _any_of(rules.of_kind("reject_phrase"), whole_words)
     shortened = _cut_noise(_strip_prefix(_canonical(raw_name), rules), rules, whole_words)
     well_shaped = bind(shortened, lambda name: F.when(~name.rlike(_FLAGS + bad_shape), name))
-    return bind(
+    cleaned = bind(
         _drop_trailing_notes(well_shaped),
         lambda name: F.when(_has_plausible_length(name) & ~name.rlike(bad_phrase), name),
     )
+    return F.when(_is_already_clean(raw_name, rules), raw_name).otherwise(cleaned)
 
 
 def explain_name(raw_name: Column | str, rules: NameRules) -> Column:
@@ -92,12 +95,22 @@ def explain_name(raw_name: Column | str, rules: NameRules) -> Column:
     return F.aggregate(_as_array(cuts), bind(_canonical(raw_name), after_prefix), after_cut, judged)
 
 
+def _is_already_clean(raw_name: Column, rules: NameRules) -> Column:
+    """A short cut for most names: plain words that no phrase touches would pass every stage unchanged."""
+    starts = _any_of(rules.of_kind("strip_prefix") + rules.of_kind("reject_start"))
+    inner = rules.of_kind("cut_from") + rules.of_kind("reject_phrase")
+    possible = _any_of([rule for rule in inner if re.fullmatch("[a-z ]+", rule.phrase)])
+    plain = rf"\A(?!{starts}|.? )[a-z ]{{{MIN_NAME_LENGTH},{MAX_NAME_LENGTH}}}+(?<! )\z"
+    return raw_name.rlike(plain) & ~raw_name.rlike(possible)
+
+
 def _canonical(raw_name: Column | str) -> Column:
     return strip(F.replace(F.lower(raw_name), F.lit('"')))
 
 
 def _strip_prefix(name: Column, rules: NameRules) -> Column:
-    return strip(F.regexp_replace(name, _starts_with(rules.of_kind("strip_prefix")), ""))
+    in_order = "|".join(literal_pattern(rule.phrase) for rule in rules.of_kind("strip_prefix"))
+    return strip(F.regexp_replace(name, rf"\A(?:{in_order})", ""))
 
 
 def _cut_noise(name: Column, rules: NameRules, whole_words: bool) -> Column:
@@ -135,10 +148,8 @@ def _before(text: Column, phrase: Column) -> Column:
 
 
 def _any_of(rules: Sequence[Rule], whole_words: bool = False) -> str:
-    """A pattern for the rules' phrases, which Java tries from left to right. No rules match nothing."""
-    phrases = "|".join(literal_pattern(rule.phrase) for rule in rules) or "(?!)"
     edge = _NOT_INSIDE_WORD if whole_words else ""
-    return f"{edge}(?:{phrases}){edge}"
+    return edge + any_phrase_pattern([rule.phrase for rule in rules]) + edge
 
 
 def _starts_with(rules: Sequence[Rule]) -> str:

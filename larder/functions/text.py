@@ -1,5 +1,9 @@
 """Unicode-aware text expressions. Spark's ``trim`` knows only spaces, and ``initcap`` only spaced words."""
 
+from collections.abc import Collection, Iterable
+from itertools import groupby, islice
+from os.path import commonprefix
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +59,26 @@ def comma_list(values: Column) -> Column:
 def literal_pattern(phrase: str) -> str:
     """A Java regular expression that matches exactly ``phrase``."""
     return r"\Q" + phrase.replace(r"\E", r"\E\\E\Q") + r"\E"
+
+
+def any_phrase_pattern(phrases: Collection[str]) -> str:
+    """A Java regular expression for any of some literal phrases, in no particular order of preference.
+
+    Java tries alternatives one by one at every position. So the pattern first checks whether the next two
+    characters could begin any phrase, and then follows the phrases' shared beginnings.
+    """
+    if not phrases:
+        return "(?!)"
+    openings = islice(zip(*phrases, strict=False), 2)
+    classes = "".join(f"[{literal_pattern(''.join(sorted(set(letters))))}]" for letters in openings)
+    return f"(?={classes}){_phrase_tree(phrases)}"
+
+
+def _phrase_tree(phrases: Iterable[str]) -> str:
+    branches = []
+    for _, group in groupby(sorted(set(phrases)), key=lambda phrase: phrase[:1]):
+        alike = list(group)
+        shared = commonprefix(alike)
+        endings = _phrase_tree(phrase.removeprefix(shared) for phrase in alike) if len(alike) > 1 else ""
+        branches.append(literal_pattern(shared) + endings)
+    return f"(?:{'|'.join(branches)})"

@@ -5,6 +5,7 @@ afterwards, so a crash in between leads to a replay, which arrives at the same t
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from larder.functions.recipes import is_valid
 from larder.functions.times import from_micros
 from larder.jobs.marks import read_mark, save_mark
 from larder.jobs.run_log import logged_stage
-from larder.operators.dimensions import new_members, with_member_ids
+from larder.operators.dimensions import new_members, surrogate_id, with_member_ids
 from larder.operators.keyed import require_unique
 from larder.plans import cleaning
 from larder.rules import DEFAULT_RULES, NameRules
@@ -60,15 +61,17 @@ def load_silver(
 
 def merge_waiting_rows(warehouse: Warehouse, rules: NameRules | None = None) -> LoadSummary:
     """The first half of a load: publish silver with the waiting rows merged, and quarantine the invalid."""
-    spark = warehouse.spark
     warehouse.create_missing(*SILVER_TABLES)
     waiting = cleaning.loaded_after(warehouse["bronze_recipes"], read_mark(warehouse))
-    summary, rules_in_force, _ = concurrently(
-        spark,
-        [lambda: summarize(waiting), lambda: rules or stored_rules(warehouse), lambda: seed_cuisines(warehouse)],
-    )
-    if summary.rows_read:
-        with staged(cleaning.clean_recipes(cleaning.latest_valid(waiting), rules_in_force)) as recipes:
+    with ExitStack() as stack:
+
+        def clean() -> DataFrame:
+            latest = cleaning.latest_valid(waiting)
+            return stack.enter_context(staged(cleaning.clean_recipes(latest, rules or stored_rules(warehouse))))
+
+        steps = [clean, lambda: summarize(waiting), lambda: seed_cuisines(warehouse)]
+        recipes, summary, _ = concurrently(warehouse.spark, steps)
+        if summary.rows_read:
             merge_recipes(warehouse, recipes, quarantine_change(warehouse, waiting))
     warehouse.publish()
     return summary
@@ -91,11 +94,13 @@ def summarize(bronze: DataFrame) -> LoadSummary:
 def seed_cuisines(warehouse: Warehouse) -> None:
     """Write the standard cuisines that the dimension lacks. A stored row wins, even with another region."""
     warehouse.create_missing(CUISINE.table)
-    rows = [(cuisine, region) for region, cuisines in CUISINES_BY_REGION.items() for cuisine in cuisines]
-    standard = literal_table(warehouse.spark, rows, "cuisine_name string, region string").coalesce(1)
-    missing = new_members(standard, warehouse[CUISINE.table], CUISINE)
-    if not missing.isEmpty():
-        warehouse.write(Append(CUISINE.table, missing))
+    missing = {cuisine: region for region, cuisines in CUISINES_BY_REGION.items() for cuisine in cuisines}
+    for stored in warehouse[CUISINE.table].where(F.col("cuisine_name").isin(*missing)).collect():
+        missing.pop(stored.cuisine_name, None)
+    if missing:
+        members = literal_table(warehouse.spark, missing.items(), "cuisine_name string, region string")
+        members = members.coalesce(1).withColumn("cuisine_id", surrogate_id("cuisine_name"))
+        warehouse.write(Append(CUISINE.table, members))
 
 
 def merge_recipes(warehouse: Warehouse, recipes: DataFrame, *also: Change) -> None:

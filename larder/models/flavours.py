@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.binding import bind, unless_null
 from larder.functions.text import words
 from larder.models.evaluation import HOLDOUT_EVERY, is_held_out, save_metrics
 from larder.operators import baskets
-from larder.operators.graphs import modularity_communities
+from larder.operators.graphs import modularity_communities, unpack_edges
 from larder.operators.keyed import salted_join
 from larder.operators.neighbours import nearest_neighbours
-from larder.operators.suggestions import suggest_items
+from larder.operators.suggestions import Suggester
 from larder.plans.pairings import ingredient_graph, ingredient_uses
 from larder.plans.star import Tables, ingredient_links, named_links
 from larder.schemas import DIET
@@ -36,22 +37,24 @@ def suggest_ingredients(
     Each held-out recipe hides one ingredient from the model. The metrics give how often that one is
     suggested, beside how often it would be by suggesting the most used ingredients.
     """
+    model_folder = model_folder or scratch_path(spark, "suggestion-model")
     links = ingredient_links(Warehouse(spark, folder), without=STAPLES)
     place = F.expr(f"int(abs(recipe_id div {HOLDOUT_EVERY}) % size(items))")
     hidden = F.when(is_held_out() & (F.size("items") >= _MIN_INGREDIENTS_TO_HIDE), F.get("items", place))
     recipes = baskets.to_baskets(links, "recipe_id", "ingredient_id").withColumn("hidden", hidden)
     visible = recipes.withColumn("items", F.array_except("items", F.array("hidden")))
-    suggested = materialize(suggest_items(visible, k))
-
-    metrics = suggested.where("hidden IS NOT NULL").selectExpr(
-        "count(*) AS test_recipes",
-        "avg(int(array_contains(suggestions, hidden))) AS hit_rate",
-        "avg(int(array_contains(most_popular, hidden))) AS baseline_hit_rate",
-    )
-    save_metrics(metrics, model_folder or scratch_path(spark, "suggestion-model"))
-    return suggested.select("*", F.posexplode("suggestions").alias("index", "ingredient_id")).selectExpr(
-        "recipe_id", "index + 1L AS rank", "ingredient_id", "hidden AS hidden_ingredient_id"
+    visible = materialize(visible)
+    model = Suggester.train(visible, model_folder)
+    suggested = materialize(model.suggest(visible, k))
+
+    hits = suggested.where("item = hidden").agg(F.count("*")).scalar()
+    metrics = model.with_most_popular(visible.where("hidden IS NOT NULL"), k).agg(
+        F.count("*").alias("test_recipes"),
+        F.try_divide(hits, F.count("*")).alias("hit_rate"),
+        F.expr("avg(int(array_contains(most_popular.item, hidden)))").alias("baseline_hit_rate"),
     )
+    save_metrics(metrics, model_folder)
+    return suggested.selectExpr("recipe_id", "rank", "item AS ingredient_id", "hidden AS hidden_ingredient_id")
 
 
 def ingredient_communities(
@@ -65,10 +68,10 @@ def ingredient_communities(
     """
     tables = Warehouse(spark, folder)
     uses = materialize(ingredient_uses(tables, STAPLES, min_recipes))
-    edges = materialize(ingredient_graph(tables["recipe_ingredients"], uses))
-    labels = modularity_communities(edges, iterations)
+    graph = ingredient_graph(tables["recipe_ingredients"], uses)
+    labels = modularity_communities(graph, iterations)
     members = materialize(
-        edges.join(labels, "node")
+        unpack_edges(graph.join(labels, "node"))
         .join(labels.toDF("neighbour", "other"), "neighbour")
         .groupBy(F.col("node").alias("ingredient_id"), "community")
         .agg(F.sum("weight").alias("ties"), F.expr("sum(if(community = other, weight, 0))").alias("inside"))
@@ -107,7 +110,7 @@ def ingredient_substitutes(
     """
     tables = Warehouse(spark, folder)
     uses = materialize(ingredient_uses(tables, STAPLES, min_recipes))
-    roles = _roles(materialize(ingredient_graph(tables["recipe_ingredients"], uses)))
+    roles = _roles(unpack_edges(ingredient_graph(tables["recipe_ingredients"], uses)))
     rated = materialize(_diet_fit(tables, uses, diets).join(roles, "ingredient_id"))
     fitting = rated.where("fits").selectExpr(
         "space", "point", "ingredient_id AS site_id", "ingredient_name AS substitute_name", "diet_share"
@@ -137,26 +140,23 @@ def _roles(edges: DataFrame) -> DataFrame:
     A coordinate is the Pearson residual of the pairings that fall on it.
     """
     slot = F.pmod(F.xxhash64("neighbour"), F.lit(_CONTEXT_WIDTH)).cast("int").alias("slot")
-    cells = edges.groupBy("node", slot).agg(F.sum("weight").alias("weight"))
-    slots = F.sequence(F.lit(0), F.lit(_CONTEXT_WIDTH - 1))
-    tally = F.struct(
-        F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("by_slot"),
-        F.sum("weight").alias("total"),
-    )
-    overall = cells.groupBy("slot").agg(F.sum("weight").alias("weight")).agg(tally).scalar()
-    tallies = cells.groupBy("node").agg(tally.alias("own")).withColumn("overall", overall)
-
-    def residual(index: Column) -> Column:
-        expected = F.col("own.total") / F.col("overall.total") * F.try_element_at("overall.by_slot", index)
-        observed = F.coalesce(F.try_element_at("own.by_slot", index), F.lit(0))
-        return F.coalesce((observed - expected) / F.sqrt(expected), F.lit(0.0))
-
-    def to_unit_length(point: Column) -> Column:
-        length = F.sqrt(F.aggregate(point, F.lit(0.0), lambda total, value: total + value * value))
-        return bind(length, lambda size: F.when(size > 0, F.transform(point, lambda value: value / size)))
-
-    point = bind(F.transform(slots, residual), to_unit_length)
-    return tallies.select(F.col("node").alias("ingredient_id"), unless_null(point).alias("point"))
+    overall = np.zeros(_CONTEXT_WIDTH)
+    for index, weight in edges.groupBy(slot).agg(F.sum("weight")).collect():
+        overall[index] = weight
+
+    @F.arrow_udf("array<double>")
+    def role(cells: pa.Array) -> pa.Array:
+        slots, weights = (column.to_numpy() for column in cells.flatten().flatten())
+        observed = np.zeros((len(cells), len(overall)))
+        observed[cells.value_parent_indices().to_numpy(), slots] = weights
+        expected = np.outer(observed.sum(axis=1), overall / overall.sum())
+        residuals = (observed - expected) / np.sqrt(expected.clip(min=1e-300))
+        points = residuals / np.linalg.norm(residuals, axis=1, keepdims=True).clip(min=1e-300)
+        return pa.FixedSizeListArray.from_arrays(points.ravel(), len(overall)).cast(pa.list_(pa.float64()))
+
+    by_slot = edges.groupBy(F.col("node").alias("ingredient_id"), slot).agg(F.sum("weight").alias("weight"))
+    by_node = by_slot.groupBy("ingredient_id").agg(F.collect_list(F.struct("slot", "weight")).alias("cells"))
+    return by_node.select("ingredient_id", role("cells").alias("point"))
 
 
 def _diet_fit(tables: Tables, uses: DataFrame, diets: Sequence[str]) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import task_count
 from larder.sources.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
-_OFFER = ("option", "volume", "weight")
+_EDGES_PER_ROW = 20_000
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,54 +63,76 @@ def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     yield pa.record_batch({"node": ends.dictionary, "piece": ends.dictionary.take(parent)})
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``degree`` and weighted PageRank ``score`` of each ``node``.
+def pack_edges(edges: DataFrame, max_degree: int) -> DataFrame:
+    """Write edges (``node``, ``neighbour``, ``weight``) as rows of a ``node`` and an array of its ``edges``.
 
-    Edges (``node``, ``neighbour``, ``weight``) must be listed in both directions.
+    An iteration then joins one row per node and not one per edge. The edges of a hub are cut into blocks of
+    bounded size, which go to different tasks.
     """
-    edges = materialize(edges)
-    nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
-    nodes = materialize(nodes)
-    start = 1 / max(nodes.count(), 1)
+    block = F.pmod(F.xxhash64("neighbour"), F.lit(max_degree // _EDGES_PER_ROW + 1))
+    blocks = edges.withColumn("block", block).repartition(task_count(edges.sparkSession), "node", "block")
+    packed = blocks.groupBy("node", "block").agg(
+        F.collect_list(F.struct("neighbour", "weight")).alias("edges"), F.sum("weight").alias("block_weight")
+    )
+    return materialize(packed.drop("block"))
 
-    # In an undirected graph a node receives along the edges that it gives along, so each iteration can
-    # add up strength and degree again on the way and needs no second join.
-    scores = nodes.withColumn("score", F.lit(start))
+
+def unpack_edges(graph: DataFrame) -> DataFrame:
+    """One row per edge of a packed graph, with any columns that were joined to its nodes."""
+    return graph.select("*", F.inline("edges")).drop("edges", "block_weight")
+
+
+def page_rank(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The ``degree`` and weighted PageRank ``score`` of each ``node`` of a packed, symmetric graph."""
+    nodes = materialize(_strengths(graph))
+    start = 1 / max(nodes.count(), 1)
+    # A node receives along the edges that it gives along, so each iteration can add up strength and degree
+    # again on the way and needs no second join.
     received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
     totals = (
         F.sum("weight").alias("strength"),
         F.count("*").alias("degree"),
         (received * damping + (1 - damping) * start).alias("score"),
     )
+    scores = nodes.withColumn("score", F.lit(start))
     for iteration in range(1, iterations + 1):
-        shared = edges.join(scores.hint("shuffle_hash"), "node")
+        shared = unpack_edges(graph.join(scores.hint("shuffle_hash"), "node"))
         scores = shared.groupBy(F.col("neighbour").alias("node")).agg(*totals)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
             scores = materialize(scores)
     return scores.select("node", "degree", "score")
 
 
-def modularity_communities(edges: DataFrame, iterations: int) -> DataFrame:
-    """A ``community`` for each ``node``, by label propagation under modularity (Barber and Clark, 2009).
+def modularity_communities(graph: DataFrame, iterations: int) -> DataFrame:
+    """A ``community`` for each ``node`` of a packed, symmetric graph, by label propagation under modularity.
 
-    Edges (``node``, ``neighbour``, ``weight``) must be listed in both directions and should be a written
-    table. A node joins the community to which its ties most exceed what their sizes would give by chance.
-    In each iteration a quarter of the nodes, chosen by hash, stand still, or neighbours would only swap.
+    A node joins the community to which its ties most exceed what their sizes would give by chance (Barber
+    and Clark, 2009). In each iteration a quarter of the nodes stand still, or neighbours would only swap.
     """
-    labels = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-    labels = materialize(labels.withColumn("community", F.col("node")))
+    labels = materialize(_strengths(graph).withColumn("community", F.col("node")))
     total = labels.agg(F.sum("strength")).first()[0] or 1
     strength, at_home = F.col("strength").cast("double"), F.col("option") == F.col("community")
     gain = F.col("ties") - strength * (F.col("volume") - F.when(at_home, strength).otherwise(0)) / total
+    # A loop without weight makes a node's own community one of its options.
+    looped = graph.withColumn("edges", F.expr("edges || array(struct(node AS neighbour, 0L AS weight))"))
 
     for iteration in range(iterations):
-        volumes = labels.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))
-        options = labels.select("node", F.col("community").alias("option")).join(volumes, "option")
-        offers = edges.join(options, "node").select(F.col("neighbour").alias("node"), *_OFFER)
-        staying = options.withColumn("weight", F.lit(0)).select("node", *_OFFER)
-        ties = offers.union(staying).groupBy("node", "option", "volume").agg(F.sum("weight").alias("ties"))
+        options = labels.withColumnRenamed("community", "option")
+        volumes = options.groupBy("option").agg(F.sum("strength").alias("volume"))
+        ties = (
+            unpack_edges(looped.join(options, "node"))
+            .select(F.col("neighbour").alias("node"), "option", "weight")
+            .repartition(task_count(graph.sparkSession), "node")
+            .groupBy("node", "option")
+            .agg(F.sum("weight").alias("ties"))
+            .join(volumes, "option")
+            .join(labels, "node")
+        )
         stands_still = F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(4)) == 0
-        preference = F.struct(stands_still & at_home, gain, "option")
-        moved = ties.join(labels, "node").groupBy("node", "strength")
-        labels = materialize(moved.agg(F.max_by("option", preference).alias("community")))
+        choice = F.max_by("option", F.struct(stands_still & at_home, gain, "option"))
+        labels = materialize(ties.groupBy("node", "strength").agg(choice.alias("community")))
     return labels.select("node", "community")
+
+
+def _strengths(graph: DataFrame) -> DataFrame:
+    return graph.groupBy("node").agg(F.sum("block_weight").alias("strength"))

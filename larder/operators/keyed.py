@@ -11,6 +11,9 @@ from larder.session import task_count
 # At most some tens of megabytes of whole-number keys.
 MAX_BROADCAST_KEYS = 1_000_000
 
+_SALTS_PER_TASK = 4
+_EXAMPLES_SHOWN = 10
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first by ``order``. Each task shuffles only its own first rows."""
@@ -61,23 +64,39 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: Sequence[str], spread_by
     Adaptive execution does not split a hot key if the other side is an aggregate on that key, as when
     group totals are joined back. Facts are copied only for the salts that occur, so cold keys cost little.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(4 * task_count(rows.sparkSession))))
+    salted = _with_salt(rows, spread_by)
     facts_per_salt = salted.select(*key, "salt").distinct().join(facts, list(key))
     spread = facts_per_salt.repartition(*key, "salt")
     return salted.join(spread, [*key, "salt"]).drop("salt")
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that more than one row has."""
-    return rows.groupBy(*key).count().where("count > 1").drop("count")
+def label_copies(rows: DataFrame, owner: str, content: Sequence[str]) -> DataFrame:
+    """Add ``first_owner`` and ``copies``: the lowest owner with the same non-null content, and their number.
+
+    A large group of copies is counted in salted parts, and its rows are joined back to those parts.
+    """
+    salted, group = _with_salt(rows, [owner]), Window.partitionBy(*content)
+    parts = salted.groupBy(*content, "salt").agg(
+        F.min(F.min(owner)).over(group).alias("first_owner"), F.sum(F.count("*")).over(group).alias("copies")
+    )
+    labelled = salted.join(parts.where("copies > 1"), [*content, "salt"], "left").drop("salt")
+    return labelled.withColumn("first_owner", F.coalesce("first_owner", owner)).fillna(1, ["copies"])
+
+
+def _with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
 
 
 def require_unique(checks: dict[str, tuple[DataFrame, Sequence[str]]]) -> None:
-    """Raise ``ValueError`` naming each labelled (rows, key) whose key repeats. All checks run as one job."""
-    findings = (repeated_keys(*check).select(F.lit(label).alias("label")) for label, check in checks.items())
-    failed = sorted(row.label for row in union_all(findings).distinct().collect())
-    if failed:
-        raise ValueError(f"Repeated keys in {', '.join(failed)}")
+    """Raise ``ValueError`` if a key repeats in any labelled (rows, key). All checks share one aggregation."""
+    keys = union_all(
+        rows.selectExpr(f"'{label}' AS label", f"to_json(struct({', '.join(key)})) AS key")
+        for label, (rows, key) in checks.items()
+    )
+    examples = keys.groupBy("label", "key").count().where("count > 1").take(_EXAMPLES_SHOWN)
+    if examples:
+        raise ValueError(f"Repeated keys: {'; '.join(f'{row.label} {row.key}' for row in examples)}")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

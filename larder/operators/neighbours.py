@@ -23,8 +23,8 @@ _MIN_CELL, _MAX_CELL = 2_000, 100_000
 _SAMPLE_PER_CELL, _MAX_SAMPLE_VALUES = 256, 16_000_000
 _SITES_PER_LEAF, _QUERIES_PER_STEP = 256, 16_384
 _FOUND = (
-    "space bigint, point array<double>, distances array<double>, site_ids array<bigint>, "
-    "radius double, visits array<bigint>"
+    "spot string, space bigint, point array<double>, distances array<double>, site_ids array<bigint>, "
+    "radius double, visits array<int>"
 )
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
@@ -38,14 +38,14 @@ def nearest_neighbours(queries: DataFrame, sites: DataFrame, k: int, reach: floa
     ``site_id``. A query sees only the sites of its space, and is dropped if there are none. A ``reach`` of 1
     is exact. A lower one skips cells that begin beyond that share of the k-th distance, and is faster.
     """
-    place = ["space", "point"]
-    # No plane can part equal points, and no query can use more than the first k of them.
-    sites = materialize(top_per_group(sites.select(*place, "site_id"), place, ["site_id"], k).drop("rank"))
+    # No plane can part equal points, so they are searched for once, and only the first k can be found.
+    queries, sites = _with_spot(queries), _with_spot(sites.select("space", "point", "site_id"))
+    sites = materialize(top_per_group(sites, ["spot"], ["site_id"], k).drop("spot", "rank"))
     planes = queries.sparkSession.sparkContext.broadcast(_fit_cells(sites))
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("int")
     def home_cell(points: pa.Array) -> pa.Array:
-        return pa.array(_home_leaves(planes.value, _matrix(points)))
+        return pa.array(_home_leaves(planes.value, _matrix(points)), pa.int32())
 
     def search(visitors: DataFrame, plan_visits: bool) -> DataFrame:
         def in_cell(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -54,26 +54,33 @@ def nearest_neighbours(queries: DataFrame, sites: DataFrame, k: int, reach: floa
         return _by_cell(visitors).cogroup(_by_cell(located)).applyInArrow(in_cell, _FOUND)
 
     located = sites.withColumn("cell", home_cell("point"))
-    distinct = queries.select(*place).distinct()
+    place = ["spot", "space", "point"]
+    distinct = queries.select(*place).dropDuplicates(["spot"])
     at_home = distinct.withColumns({"cell": home_cell("point"), "radius": F.lit(math.inf)})
     at_home = materialize(search(at_home, plan_visits=True))
     abroad = search(at_home.select(*place, "radius", F.explode("visits").alias("cell")), plan_visits=False)
 
     found = F.arrays_zip(F.col("distances").alias("distance"), F.col("site_ids").alias("site_id"))
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list(found))), 1, k).alias("neighbours")
-    answers = at_home.union(abroad).where(F.size("site_ids") > 0).groupBy(*place).agg(nearest)
-    return queries.join(materialize(answers), place)
+    answers = at_home.union(abroad).where(F.size("site_ids") > 0).groupBy("spot").agg(nearest)
+    return queries.join(materialize(answers), "spot").drop("spot")
+
+
+def _with_spot(rows: DataFrame) -> DataFrame:
+    """Add a 128-bit key of the space and the point. Arrays of doubles are slow to sort and join by."""
+    halves = (F.xxhash64(F.lit(half), "space", "point").cast("string") for half in range(2))
+    return rows.withColumn("spot", F.concat_ws(" ", *halves))
 
 
 def _by_cell(rows: DataFrame) -> GroupedData:
-    return rows.repartition(task_count(rows.sparkSession), "space", "cell").groupBy("space", "cell")
+    return rows.repartitionById(task_count(rows.sparkSession), "cell").groupBy("space", "cell")
 
 
 def _fit_cells(sites: DataFrame) -> np.ndarray:
     """Planes for enough cells to use all cores, and to keep each cell in the memory of one task."""
     population, width = sites.agg(F.count("*"), F.max(F.size("point"))).first()
     cores = sites.sparkSession.sparkContext.defaultParallelism
-    cells = max(min(2 * cores, population // _MIN_CELL), math.ceil(population / _MAX_CELL))
+    cells = max(min(cores, population // _MIN_CELL), math.ceil(population / _MAX_CELL))
     if cells <= 1:
         return np.empty((0, 0))
     size = min(cells * _SAMPLE_PER_CELL, _MAX_SAMPLE_VALUES // width, population)
@@ -142,12 +149,11 @@ def _search_cell(
     useful = np.isfinite(distances) & (distances <= radius[:, None])
     return pa.table(
         {
-            "space": asking["space"],
-            "point": asking["point"],
+            **{column: asking[column] for column in ("spot", "space", "point")},
             "distances": _lists(distances[useful], useful.sum(axis=1)),
             "site_ids": _lists(offered["site_id"].to_numpy()[chosen[useful]], useful.sum(axis=1)),
             "radius": distances.max(axis=1),
-            "visits": _lists(cells[np.argsort(rows)], np.bincount(rows, minlength=len(points))),
+            "visits": _lists(cells[np.argsort(rows)].astype(np.int32), np.bincount(rows, minlength=len(points))),
         }
     )
 

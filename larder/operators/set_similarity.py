@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.baskets import to_baskets
-from larder.operators.keyed import salted_join
+from larder.operators.keyed import label_copies
 from larder.session import task_count, use_all_cores
 from larder.sources.scratch import materialize
 
@@ -17,12 +17,6 @@ _MAX_SIGNATURE_ITEMS = 4
 _OWNERS_PER_BLOCK = 256
 
 
-def label_copies(rows: DataFrame, owner: str, content: list[str]) -> DataFrame:
-    """Add ``first_owner`` and ``copies``: the lowest owner with the same content, and how many have it."""
-    groups = rows.groupBy(*content).agg(F.min(owner).alias("first_owner"), F.count("*").alias("copies"))
-    return salted_join(rows, groups, content, spread_by=[owner])
-
-
 def one_item_extensions(sets: DataFrame) -> DataFrame:
     """The (``node_a``, ``node_b``) of distinct sets (``set_id``, ``items``) where b is a plus one item.
 

@@ -1,62 +1,74 @@
 """Suggesting further items for a basket, from association rules and popularity."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.baskets import both_directions, describe_both, item_counts, pair_counts
-from larder.session import use_all_cores
+from larder.operators.keyed import top_per_group
+from larder.session import task_count
 from larder.sources.scratch import materialize
 
-# A rule needs this many baskets, and must raise its item's probability by this much.
+# A rule needs this many baskets, and must raise its item's probability by this much. The second limit also
+# bounds the rules of one item, as its gains add up to no more than the length of its baskets.
 _MIN_SUPPORT = 3
 _MIN_GAIN = 0.02
 # Imagined baskets in which an item brings no gain, which weaken the rules of rare items.
 _SHRINKAGE = 50
 
 
-def suggest_items(baskets: DataFrame, k: int) -> DataFrame:
-    """Add ``suggestions``: the ``k`` best items that a basket lacks, and the ``most_popular`` ones that it lacks.
-
-    An item scores its share of all baskets, plus the gain of every rule from an item in the basket. The
-    result is the exact top of all items: one that no rule leads to can only win by popularity, and then it
-    is among the ``k`` most popular that the basket lacks. The other columns must identify a basket.
-    """
-    baskets = materialize(baskets)
-    total, longest = baskets.agg(F.count("*"), F.max(F.size("items"))).first()
-    shares = item_counts(baskets).select("item", (F.col("basket_count") / max(total, 1)).alias("share"))
-    shares = materialize(shares)
-
-    expected = F.col("share_a") * F.col("share_b") * total
-    gain = (F.col("basket_count") - expected) / (F.col("share_a") * total + _SHRINKAGE)
-    pairs = both_directions(pair_counts(baskets).where(F.col("basket_count") >= _MIN_SUPPORT))
-    rules = describe_both(pairs, shares).withColumn("gain", gain).where(F.col("gain") >= _MIN_GAIN)
-    rules = materialize(rules.selectExpr("item_a AS cause", "item_b AS item", "share_b AS share", "gain"))
-
-    leaders = shares.orderBy(F.desc("share"), "item").limit(k + (longest or 0))
-    ranking = F.sort_array(F.collect_list(F.struct(-F.col("share"), "item", "share")))
-    enough = F.slice(leaders.agg(ranking).scalar(), 1, F.size("items") + k)
-    lacking = F.filter("popular", lambda entry: ~F.array_contains("items", entry["item"]))
-    owners = [column for column in baskets.columns if column != "items"]
-    spread = use_all_cores(baskets)
-    by_popularity = (
-        spread.withColumn("popular", enough)
-        .select(*owners, F.explode(F.slice(lacking, 1, k)).alias("entry"))
-        .selectExpr(*owners, "entry.item", "entry.share", "0D AS gain", "true AS popular")
-    )
-    by_rule = (
-        spread.withColumn("cause", F.explode("items"))
-        .join(rules, "cause")
-        .where("NOT array_contains(items, item)")
-        .selectExpr(*owners, "item", "share", "gain", "false AS popular")
-    )
-    candidates = by_rule.union(by_popularity).repartition(*owners).groupBy(*owners, "item", "share")
-    scored = candidates.agg(F.sum("gain").alias("gain"), F.bool_or("popular").alias("popular"))
-
-    def best(score: Column) -> Column:
-        entries = F.when(score.isNotNull(), F.struct(-F.round(score, 12), "item"))
-        return F.slice(F.sort_array(F.collect_list(entries)), 1, k)["item"]
-
-    return scored.groupBy(*owners).agg(
-        best(F.col("share") + F.col("gain")).alias("suggestions"),
-        best(F.when(F.col("popular"), F.col("share"))).alias("most_popular"),
-    )
+@dataclass(frozen=True)
+class Suggester:
+    """Each item's ``share`` of all baskets, and per ``cause`` the ``effects``: what it makes more likely."""
+
+    shares: DataFrame
+    rules: DataFrame
+
+    @classmethod
+    def train(cls, baskets: DataFrame, folder: str) -> Self:
+        """Learn from a written table of baskets, and save the model in a new folder."""
+        total = max(baskets.count(), 1)
+        shares = item_counts(baskets).select("item", (F.col("basket_count") / total).alias("share"))
+        shares = materialize(shares, f"{folder}/shares")
+
+        expected = F.col("share_a") * F.col("share_b") * total
+        gain = (F.col("basket_count") - expected) / (F.col("share_a") * total + _SHRINKAGE)
+        effect = F.struct(F.col("item_b").alias("item"), F.col("share_b").alias("share"), gain.alias("gain"))
+        pairs = both_directions(pair_counts(baskets).where(F.col("basket_count") >= _MIN_SUPPORT))
+        strong = describe_both(pairs, shares).where(gain >= _MIN_GAIN)
+        rules = strong.groupBy(F.col("item_a").alias("cause")).agg(F.collect_list(effect).alias("effects"))
+        return cls(shares, materialize(rules, f"{folder}/rules"))
+
+    def with_most_popular(self, baskets: DataFrame, k: int) -> DataFrame:
+        """Add ``most_popular``: the ``k`` most popular items that a basket lacks, as effects without gain."""
+        longest = baskets.agg(F.max(F.size("items"))).first()[0] or 0
+        leaders = self.shares.orderBy(F.desc("share"), "item").limit(k + longest)
+        effect = F.struct("item", "share", F.lit(0.0).alias("gain")).alias("effect")
+        ranking = leaders.agg(F.sort_array(F.collect_list(F.struct(-F.col("share"), effect)))["effect"])
+        enough = baskets.withColumn("most_popular", F.slice(ranking.scalar(), 1, F.size("items") + k))
+        lacking = F.filter("most_popular", lambda entry: ~F.array_contains("items", entry["item"]))
+        return enough.withColumn("most_popular", F.slice(lacking, 1, k))
+
+    def suggest(self, baskets: DataFrame, k: int) -> DataFrame:
+        """The ``k`` best of the items that each basket lacks, as rows with ``item`` and ``rank``.
+
+        An item scores its share plus the gain of every rule from an item in the basket. This is the exact top
+        of all items, since one that no rule leads to can only win as one of the ``k`` most popular. The
+        other columns must identify a basket.
+        """
+        owners = [column for column in baskets.columns if column != "items"]
+        spread = baskets.repartition(task_count(baskets.sparkSession), *owners)
+        # The extra null cause brings in the popular items.
+        causes = F.explode(F.concat("items", F.array(F.lit(None))))
+        scored = (
+            self.with_most_popular(spread, k)
+            .withColumn("cause", causes)
+            .join(self.rules, "cause", "left")
+            .select(*owners, "items", F.inline(F.expr("if(cause IS NULL, most_popular, effects)")))
+            .where("NOT array_contains(items, item)")
+            .groupBy(*owners, "item")
+            .agg(F.expr("rint(1e12 * (max(share) + sum(gain)))").alias("score"))
+        )
+        return top_per_group(scored, owners, [F.desc("score"), "item"], k).drop("score")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.baskets import both_directions, pair_counts, to_baskets
+from larder.operators.graphs import pack_edges
 from larder.plans.star import Tables
 
 
@@ -22,5 +23,6 @@ def ingredient_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def ingredient_graph(links: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``ingredient_pairs`` as edges (``node``, ``neighbour``, ``weight``) in both directions."""
-    return both_directions(ingredient_pairs(links, members)).toDF("node", "neighbour", "weight")
+    """The ``ingredient_pairs`` as a symmetric graph, written in the form of ``pack_edges``."""
+    edges = both_directions(ingredient_pairs(links, members)).toDF("node", "neighbour", "weight")
+    return pack_edges(edges, max_degree=members.count())

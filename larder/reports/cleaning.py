@@ -12,6 +12,7 @@ from larder.operators.frequent_items import heavy_hitters
 from larder.operators.keyed import first_per_key
 from larder.plans import cleaning
 from larder.schemas import LOAD_KEY
+from larder.session import task_count
 from larder.sources.warehouse import Warehouse
 
 
@@ -102,7 +103,7 @@ def match_unknown_names(
     tables = Warehouse(spark, folder)
     stored = tables["dim_ingredients"]
     unknown = (
-        _name_counts(tables)
+        cleaning.item_value_counts(tables["bronze_recipes"], "nameClean", "raw_name")
         .groupBy(fold("raw_name").alias("unknown_name"))
         .agg(F.sum("item_count").alias("item_count"))
         .where(F.length("unknown_name") >= min_length)
@@ -126,4 +127,6 @@ def _loads(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def _name_counts(tables: Warehouse) -> DataFrame:
-    return cleaning.item_value_counts(tables["bronze_recipes"], "nameClean", "raw_name")
+    """The raw names with their counts, over all tasks: they are few bytes, but costly to clean."""
+    names = cleaning.item_value_counts(tables["bronze_recipes"], "nameClean", "raw_name")
+    return names.repartition(task_count(tables.spark))

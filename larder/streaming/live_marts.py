@@ -6,6 +6,7 @@ together, and a replayed version is not newer than itself, so nothing counts twi
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,23 +23,70 @@ from larder.streaming.feed import Feed
 from larder.vocabulary import NUTRIENT_COLUMNS
 
 
+@dataclass(frozen=True)
+class _RunningTotals:
+    """Totals per region, and the versions that they are made of.
+
+    ``contribution`` turns a bronze row into the further columns of the versions table. ``to_totals`` turns
+    versions, each with one ``region`` and a ``sign`` of 1 or -1, into rows of the totals table.
+    """
+
+    versions_table: str
+    totals_table: str
+    bronze_columns: Sequence[str]
+    contribution: Sequence[Column]
+    to_totals: Callable[[DataFrame], DataFrame]
+
+    def update(self, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+        """Write a batch's versions that are newer than the stored ones, and write and return the totals."""
+        warehouse.create_missing(self.versions_table, self.totals_table)
+        table = TABLES[self.totals_table]
+        sums = [F.sum(column).alias(column) for column in table.columns if column not in table.key]
+        with staged(self._replacements(warehouse, batch)) as changes:
+            signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
+            deltas = self.to_totals(signed.selectExpr("sign", "version.*", "explode(version.regions) AS region"))
+            totals = warehouse[self.totals_table].unionByName(deltas).groupBy(*table.key).agg(*sums)
+            warehouse.write(
+                Upsert(self.versions_table, changes.select("new.*"), changes.select("recipe_id")),
+                Replace(self.totals_table, totals.where("recipe_count > 0")),
+            )
+        return warehouse[self.totals_table]
+
+    def _replacements(self, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+        """Each recipe's ``new`` version from the batch, with the ``old`` one that it replaces, if any."""
+        stored = narrow_to(warehouse[self.versions_table], batch.select("recipe_id"))
+        # The cuisine dimension is closed: loads never add to it, so it fits in one value.
+        region_of = warehouse["dim_cuisines"].selectExpr(
+            "map_from_entries(collect_list(struct(cuisine_name, region)))"
+        )
+        regions = F.transform(recipes.cuisine_tags(), lambda tag: F.try_element_at("region_of", tag))
+        new = F.struct(*LOAD_KEY, F.array_distinct(F.array_compact(regions)).alias("regions"), *self.contribution)
+        return (
+            cleaning.latest_valid(batch, "cuisines", *self.bronze_columns)
+            .join(stored.selectExpr("recipe_id", "struct(*) AS old"), "recipe_id", "left")
+            .where("old IS NULL OR loaded_at > old.loaded_at")
+            .withColumn("region_of", region_of.scalar())
+            .select("recipe_id", new.alias("new"), "old")
+        )
+
+
 def stream_region_nutrients(spark: SparkSession, bronze: Feed, warehouse_folder: str) -> None:
     """Keep ``live_region_nutrients`` current: each region's recipe count and mean nutrients."""
-    amounts = recipes.clean_nutrients()
-    signed_amounts = [
-        "sign AS recipe_count",
-        *(f"sign * {column} AS sum_{column}" for column in NUTRIENT_COLUMNS),
-        *(f"if({column} IS NULL, 0, sign) AS count_{column}" for column in NUTRIENT_COLUMNS),
-    ]
 
-    def update(warehouse: Warehouse, batch: DataFrame) -> None:
-        totals = _apply_versions(
-            warehouse,
-            _versions(warehouse, batch, NUTRIENT_COLUMNS, amounts),
-            "live_nutrient_versions",
-            "live_nutrient_totals",
-            lambda signed: signed.selectExpr("region", *signed_amounts),
+    def amounts(signed: DataFrame) -> DataFrame:
+        return signed.selectExpr(
+            "region",
+            "sign AS recipe_count",
+            *(f"sign * {column} AS sum_{column}" for column in NUTRIENT_COLUMNS),
+            *(f"if({column} IS NULL, 0, sign) AS count_{column}" for column in NUTRIENT_COLUMNS),
         )
+
+    running = _RunningTotals(
+        "live_nutrient_versions", "live_nutrient_totals", NUTRIENT_COLUMNS, recipes.clean_nutrients(), amounts
+    )
+
+    def update(warehouse: Warehouse, batch: DataFrame) -> None:
+        totals = running.update(warehouse, batch)
         warehouse.publish(Replace("live_region_nutrients", marts.region_means(totals)))
 
     stream = bronze.read(spark, "bronze_recipes")
@@ -54,59 +102,18 @@ def stream_top_ingredients(
 
     def uses(signed: DataFrame) -> DataFrame:
         # The row without a name counts the region's recipes.
-        name = F.explode(F.array_append("ingredients", F.lit(None).cast("string"))).alias("ingredient_name")
-        return signed.select("region", name, F.col("sign").alias("recipe_count"))
+        return signed.selectExpr(
+            "region", "explode(ingredients || array(NULL)) AS ingredient_name", "sign AS recipe_count"
+        )
+
+    running = _RunningTotals(
+        "live_ingredient_versions", "live_ingredient_totals", ["extended_ingredients"], [names], uses
+    )
 
     def update(warehouse: Warehouse, batch: DataFrame) -> None:
-        versions = _versions(warehouse, batch, ["extended_ingredients"], [names])
-        totals = _apply_versions(warehouse, versions, "live_ingredient_versions", "live_ingredient_totals", uses)
+        totals = running.update(warehouse, batch)
         sizes = totals.where("ingredient_name IS NULL").selectExpr("region", "recipe_count AS total_recipes")
         counts = totals.where("ingredient_name IS NOT NULL")
         warehouse.publish(Replace("live_top_ingredients", marts.rank_ingredients(counts, sizes)))
 
     bronze.run("top_ingredients", bronze.read(spark, "bronze_recipes"), target, update)
-
-
-def _versions(
-    warehouse: Warehouse, batch: DataFrame, inputs: Sequence[str], contribution: Sequence[Column]
-) -> DataFrame:
-    """Each recipe's latest valid version in a batch, with its ``regions`` and what it contributes to them."""
-    latest = cleaning.latest_valid(batch, "cuisines", *inputs)
-    # The cuisine dimension is closed: loads never add to it, so it fits in one value.
-    entries = F.collect_list(F.struct("cuisine_name", "region"))
-    region_of = warehouse["dim_cuisines"].agg(F.map_from_entries(entries)).scalar()
-    regions = F.transform(recipes.cuisine_tags(), lambda tag: F.try_element_at("region_of", tag))
-    return latest.withColumn("region_of", region_of).select(
-        *LOAD_KEY, F.array_distinct(F.array_compact(regions)).alias("regions"), *contribution
-    )
-
-
-def _apply_versions(
-    warehouse: Warehouse,
-    versions: DataFrame,
-    versions_table: str,
-    totals_table: str,
-    to_totals: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Write the versions that are newer than the stored ones, and write and return the adjusted totals.
-
-    ``to_totals`` turns rows with a ``region`` and a ``sign`` of 1 or -1 into rows of the totals table.
-    """
-    warehouse.create_missing(versions_table, totals_table)
-    whole = F.struct(*TABLES[versions_table].columns)
-    with staged(versions) as offered:
-        stored = narrow_to(warehouse[versions_table], offered.select("recipe_id"))
-        pairs = offered.select("recipe_id", whole.alias("new")).join(
-            stored.select("recipe_id", whole.alias("old")), "recipe_id", "left"
-        )
-        with staged(pairs.where("old IS NULL OR new.loaded_at > old.loaded_at")) as changes:
-            signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
-            deltas = to_totals(signed.select("sign", "version.*", F.explode("version.regions").alias("region")))
-            table = TABLES[totals_table]
-            sums = (F.sum(column).alias(column) for column in table.columns if column not in table.key)
-            totals = warehouse[totals_table].unionByName(deltas).groupBy(*table.key).agg(*sums)
-            warehouse.write(
-                Upsert(versions_table, changes.select("new.*"), changes.select("recipe_id")),
-                Replace(totals_table, totals.where("recipe_count > 0")),
-            )
-    return warehouse[totals_table]

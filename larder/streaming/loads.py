@@ -40,14 +40,12 @@ def stream_silver(
     target.publish()
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> None:
-        with staged(cleaning.clean_recipes(cleaning.latest_valid(batch), rules)) as recipes:
-            stored = warehouse["silver_recipes"].selectExpr("recipe_id", "source_loaded_at AS stored_at")
-            stored = narrow_to(stored, recipes.select("recipe_id"))
-            newer = recipes.join(stored, "recipe_id", "left").where(
-                "stored_at IS NULL OR source_loaded_at > stored_at"
-            )
-            with staged(newer) as winners:
-                silver.merge_recipes(warehouse, winners, silver.quarantine_change(warehouse, batch))
+        stored = warehouse["silver_recipes"].selectExpr("recipe_id", "source_loaded_at AS stored_at")
+        stored = narrow_to(stored, batch.select("recipe_id"))
+        offered = cleaning.latest_valid(batch).join(stored, "recipe_id", "left")
+        newer = offered.where("stored_at IS NULL OR loaded_at > stored_at")
+        with staged(cleaning.clean_recipes(newer, rules)) as recipes:
+            silver.merge_recipes(warehouse, recipes, silver.quarantine_change(warehouse, batch))
         warehouse.publish()
 
     bronze.run("silver", bronze.read(spark, "bronze_recipes"), target, merge)
