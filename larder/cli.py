@@ -11,11 +11,11 @@ from pathlib import Path
 from typing import Any
 
 from larder.catalog import catalog
+from larder.jobs import repair
 from larder.jobs.chain import run_chain
 from larder.jobs.export import export_core, export_facts
 from larder.jobs.gold import refresh_gold
 from larder.jobs.ingest import ingest
-from larder.jobs.repair import reclean_ingredients
 from larder.jobs.silver import load_silver, stored_rules
 from larder.session import build_session
 from larder.sources.database import Database
@@ -31,6 +31,13 @@ STREAMS = {
     "axis-progress": monitors.stream_axis_progress,
     "api-health": monitors.stream_api_health,
 }
+REPAIRS = {"core": repair.reload_core, "tags": repair.reload_tags, "orphan-links": repair.prune_orphan_links}
+# These also need the rules for cleaning names.
+RULE_REPAIRS = {
+    "ingredients": repair.reload_ingredients,
+    "stored-names": repair.reclean_ingredients,
+    "late-rows": repair.recover_late_rows,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,17 +76,21 @@ def _stream(options: argparse.Namespace) -> None:
     STREAMS[options.job](build_session(), feed, options.warehouse)
 
 
-def _reclean(options: argparse.Namespace) -> None:
-    """Apply today's cleaning rules to the stored ingredient names."""
+def _repair(options: argparse.Namespace) -> None:
+    """Rebuild or mend one part of silver."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    reclean_ingredients(warehouse, stored_rules(warehouse))
+    if options.job in RULE_REPAIRS:
+        RULE_REPAIRS[options.job](warehouse, stored_rules(warehouse))
+    else:
+        REPAIRS[options.job](warehouse)
 
 
-def _compact(options: argparse.Namespace) -> None:
-    """Rewrite tables that many loads have added to into one folder each."""
+def _compact(options: argparse.Namespace) -> Any:
+    """Rewrite tables that many loads have added to into one folder each, and list the folders left unused."""
     warehouse = Warehouse(build_session(), options.warehouse)
     warehouse.compact(*options.tables)
     warehouse.publish()
+    return {"unused_folders": warehouse.unused_folders()}
 
 
 def _export(options: argparse.Namespace) -> Any:
@@ -114,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="larder", description="A recipe and nutrition warehouse.")
     commands = parser.add_subparsers(required=True)
     by_name = {}
-    for command in (_run, _ingest, _silver, _gold, _stream, _reclean, _compact, _export, _query, _list):
+    for command in (_run, _ingest, _silver, _gold, _stream, _repair, _compact, _export, _query, _list):
         name = command.__name__.removeprefix("_")
         by_name[name] = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         by_name[name].set_defaults(command=command)
@@ -125,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         by_name[name].add_argument("--landing", required=True, help="the folder of landed responses")
         by_name[name].add_argument("--format", choices=["json", "parquet"], default="json")
     by_name["silver"].add_argument("--backfill", action="store_true", help="rebuild from all of bronze")
+    by_name["repair"].add_argument("job", choices=[*REPAIRS, *RULE_REPAIRS])
     by_name["compact"].add_argument("tables", nargs="*", help="by default, all that need it")
     by_name["export"].add_argument("--connection", type=Path, help="a JSON file with url and properties")
 

@@ -5,6 +5,7 @@ the ``sql`` folder beside its code. A first line such as ``-- with: a, b`` names
 builds on, which become common table expressions. Those in ``plans/sql`` serve only that purpose.
 """
 
+from collections import ChainMap
 from functools import cache
 from importlib.resources import files
 
@@ -19,21 +20,28 @@ def stated_in_sql() -> list[str]:
 
 def equivalent_sql(name: str) -> str:
     """The named statement, complete with those it builds on."""
-    bodies: dict[str, str] = {}
-    _gather(name, bodies)
-    query = bodies.pop(name)
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{body}\n)" for step, body in bodies.items())
-    return f"WITH {steps}\nSELECT * FROM (\n{query}\n)" if steps else query
-
-
-def _gather(name: str, bodies: dict[str, str]) -> None:
-    texts = {key: text for package in ("larder.plans", *_RESULT_PACKAGES) for key, text in _statements(package).items()}
-    body = texts[name].strip()
-    if body.startswith(_WITH):
-        header, _, body = body.partition("\n")
-        for needed in header.removeprefix(_WITH).split(","):
-            _gather(needed.strip(), bodies)
-    bodies.setdefault(name, body)
+    return with_steps(_text(name))
+
+
+def with_steps(statement: str) -> str:
+    """A statement with the stored ones that its first line names as common table expressions."""
+    steps: dict[str, str] = {}
+    query = _gather(statement, steps)
+    expressions = ",\n".join(f"{name} AS MATERIALIZED (\n{body}\n)" for name, body in steps.items())
+    return f"WITH {expressions}\nSELECT * FROM (\n{query}\n)" if steps else query
+
+
+def _gather(statement: str, steps: dict[str, str]) -> str:
+    """Add what a statement builds on to ``steps``, each after its own needs, and return the bare statement."""
+    if statement.startswith(_WITH):
+        header, _, statement = statement.partition("\n")
+        for name in map(str.strip, header.removeprefix(_WITH).split(",")):
+            steps.setdefault(name, _gather(_text(name), steps))
+    return statement.strip()
+
+
+def _text(name: str) -> str:
+    return ChainMap(*map(_statements, ("larder.plans", *_RESULT_PACKAGES)))[name]
 
 
 @cache

@@ -26,6 +26,11 @@ def negative_nutrients() -> Column:
     return empty_to_null(F.concat_ws(", ", *names))
 
 
+def lacks_a_nutrient() -> Column:
+    """Whether any of the eight nutrients is null."""
+    return F.greatest(*map(F.isnull, NUTRIENT_COLUMNS))
+
+
 def is_valid() -> Column:
     """Whether a row may enter silver: it has a title and no negative nutrient. Never null."""
     lowest = clean_amount(F.least(*NUTRIENT_COLUMNS))

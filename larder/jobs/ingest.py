@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from larder.functions.times import from_micros
 from larder.jobs.marks import read_mark
 from larder.jobs.run_log import logged_stage, never_masking
-from larder.operators.keyed import narrow_to
+from larder.operators.keyed import absent_from, narrow_to
 from larder.plans import crawl
+from larder.schemas import ATTEMPT_KEY
 from larder.session import concurrently
 from larder.sources.landing import read_landed
-from larder.sources.scratch import staged
+from larder.sources.scratch import materialize, staged
 from larder.sources.warehouse import Append, Replace, Warehouse
 
 
@@ -47,6 +48,7 @@ def ingest(
 def append_recipes(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:
     """The first half of an ingest: publish the new recipes, the rejected records and the page log."""
     warehouse.create_missing("bronze_recipes", "completed_axes")
+    responses = _not_yet_logged(warehouse, responses)
     with staged(crawl.sightings(responses, warehouse["completed_axes"])) as seen:
         stored_ids, loaded_at = look_up_bronze(warehouse, seen)
         return warehouse.publish(
@@ -96,6 +98,14 @@ def ledger_change(warehouse: Warehouse, visits: DataFrame) -> Replace:
     return Replace("crawl_batches", crawl.closed_ledger(visits, warehouse["crawl_batches"]))
 
 
+def _not_yet_logged(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Spare a run the parsing of responses that an earlier one has ingested. They could add nothing."""
+    if "page_attempts" not in warehouse:
+        return responses
+    fresh = absent_from(responses.select(*ATTEMPT_KEY), warehouse["page_attempts"], ATTEMPT_KEY)
+    return narrow_to(responses, materialize(fresh))
+
+
 def _close_as_failed(warehouse: Warehouse, responses: DataFrame) -> None:
     """Close the open entries of the landed runs as failed, with the rows they have written so far."""
     warehouse.create_missing("page_yields")

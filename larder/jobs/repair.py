@@ -7,13 +7,16 @@ from larder.functions import recipes
 from larder.functions.binding import unless_null
 from larder.functions.names import clean_name
 from larder.jobs import silver
+from larder.jobs.marks import read_mark
 from larder.jobs.run_log import logged_stage
 from larder.operators.dimensions import with_member_ids
+from larder.operators.keyed import union_all
 from larder.plans import cleaning
+from larder.plans.star import orphan_links
 from larder.rules import NameRules
-from larder.schemas import DIET, INGREDIENT
+from larder.schemas import DIET, DIMENSIONS, INGREDIENT, LOAD_KEY, Dimension
 from larder.sources.scratch import materialize, staged
-from larder.sources.warehouse import Replace, Warehouse
+from larder.sources.warehouse import Replace, Upsert, Warehouse
 from larder.vocabulary import NUTRIENT_COLUMNS
 
 
@@ -31,9 +34,8 @@ def split_bronze(warehouse: Warehouse) -> None:
 
 def reload_core(warehouse: Warehouse) -> None:
     """Overwrite the core row of every recipe in bronze with its latest valid version."""
-    bronze = warehouse["bronze_recipes"]
-    latest = cleaning.latest_valid(bronze, "title", "instructions_raw", *NUTRIENT_COLUMNS)
-    warehouse.publish(silver.core_change(cleaning.clean_core(latest), reloaded_ids(bronze)))
+    latest = cleaning.latest_valid(warehouse["bronze_recipes"], "title", "instructions_raw", *NUTRIENT_COLUMNS)
+    warehouse.publish(silver.core_change(cleaning.clean_core(latest)))
 
 
 def reload_tags(warehouse: Warehouse) -> None:
@@ -41,8 +43,7 @@ def reload_tags(warehouse: Warehouse) -> None:
     latest = cleaning.latest_valid(warehouse["bronze_recipes"], "cuisines", "diets")
     tags = latest.withColumns({"cuisines": recipes.cuisine_tags(), "diets": recipes.diet_tags()})
     with staged(tags) as rows:
-        warehouse.write(*silver.tag_changes(warehouse, rows, rows.select("recipe_id")))
-    silver.check_dimensions(warehouse, [DIET])
+        silver.write_checked(warehouse, *silver.tag_changes(warehouse, rows, rows.select("recipe_id")))
     warehouse.publish()
 
 
@@ -50,8 +51,7 @@ def reload_ingredients(warehouse: Warehouse, rules: NameRules) -> None:
     """Replace the ingredient links of every recipe in bronze by those of its latest valid version."""
     latest = cleaning.latest_valid(warehouse["bronze_recipes"], "extended_ingredients")
     with staged(latest.select("recipe_id", recipes.clean_ingredients(rules).alias("ingredients"))) as rows:
-        warehouse.write(*silver.ingredient_changes(warehouse, rows, rows.select("recipe_id")))
-    silver.check_dimensions(warehouse, [INGREDIENT])
+        silver.write_checked(warehouse, *silver.ingredient_changes(warehouse, rows, rows.select("recipe_id")))
     warehouse.publish()
 
 
@@ -73,8 +73,7 @@ def grow_dimensions(warehouse: Warehouse, rules: NameRules) -> DataFrame:
     for dimension in (DIET, INGREDIENT):
         names = incoming.where(F.col("dimension") == dimension.kind).toDF("dimension", dimension.name_column)
         changes.append(silver.dimension_change(warehouse, dimension, names))
-    warehouse.write(*changes)
-    silver.check_dimensions(warehouse, [DIET, INGREDIENT])
+    silver.write_checked(warehouse, *changes)
     warehouse.publish()
     return incoming
 
@@ -103,7 +102,37 @@ def reclean_ingredients(warehouse: Warehouse, rules: NameRules) -> DataFrame:
         )
     )
     members = renames.select("ingredient_id", F.col("name").alias("ingredient_name")).distinct()
-    warehouse.write(Replace(INGREDIENT.table, members), Replace(INGREDIENT.links, links))
-    silver.check_dimensions(warehouse, [INGREDIENT])
+    silver.write_checked(warehouse, Replace(INGREDIENT.table, members), Replace(INGREDIENT.links, links))
     warehouse.publish()
     return links
+
+
+def recover_late_rows(warehouse: Warehouse, rules: NameRules) -> None:
+    """Merge the versions that reached bronze behind the mark, and that no incremental load will ever read.
+
+    They are found without reading a JSON column, and only their own rows are then fetched whole.
+    """
+    bronze = warehouse["bronze_recipes"]
+    late = materialize(cleaning.passed_over(bronze, warehouse["silver_recipes"], read_mark(warehouse)))
+    loads = cleaning.distinct_loads(bronze.join(late, list(LOAD_KEY), "left_semi"))
+    silver.seed_cuisines(warehouse)
+    with staged(cleaning.clean_recipes(loads, rules)) as cleaned:
+        silver.merge_recipes(warehouse, cleaned)
+    warehouse.publish()
+
+
+def prune_orphan_links(warehouse: Warehouse) -> None:
+    """Take out the links whose recipe or dimension row is missing, and note them in ``rejected_links``.
+
+    This does what cascading foreign keys do in a database. Only the recipes concerned are written again.
+    """
+    orphans = materialize(union_all(orphan_links(warehouse, dimension) for dimension in DIMENSIONS))
+
+    def pruned(dimension: Dimension) -> Upsert:
+        own = orphans.where(F.col("dimension") == dimension.kind)
+        own = own.select("recipe_id", F.col("member_id").alias(dimension.id_column))
+        concerned = own.select("recipe_id").distinct()
+        links = warehouse[dimension.links].join(concerned, "recipe_id", "left_semi")
+        return Upsert(dimension.links, links.join(own, own.columns, "left_anti"), concerned)
+
+    warehouse.publish(*map(pruned, DIMENSIONS), warehouse.append_absent("rejected_links", orphans))

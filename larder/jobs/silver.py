@@ -4,7 +4,7 @@ A load writes only the recipes that it changes. The seven tables are published t
 afterwards, so a crash in between leads to a replay, which arrives at the same tables.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from contextlib import ExitStack
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -100,19 +100,19 @@ def seed_cuisines(warehouse: Warehouse) -> None:
     if missing:
         members = literal_table(warehouse.spark, missing.items(), "cuisine_name string, region string")
         members = members.coalesce(1).withColumn("cuisine_id", surrogate_id("cuisine_name"))
-        warehouse.write(Append(CUISINE.table, members))
+        write_checked(warehouse, Append(CUISINE.table, members))
 
 
 def merge_recipes(warehouse: Warehouse, recipes: DataFrame, *also: Change) -> None:
     """Write cleaned recipes, one row each, over their stored rows and links. The caller publishes."""
     keys = recipes.select("recipe_id")
-    warehouse.write(
+    write_checked(
+        warehouse,
         core_change(recipes, keys),
         *tag_changes(warehouse, recipes, keys),
         *ingredient_changes(warehouse, recipes, keys),
         *also,
     )
-    check_dimensions(warehouse)
 
 
 def quarantine_change(warehouse: Warehouse, bronze: DataFrame) -> Append:
@@ -120,7 +120,7 @@ def quarantine_change(warehouse: Warehouse, bronze: DataFrame) -> Append:
     return warehouse.append_absent("rejected_loads", cleaning.rejected_loads(bronze))
 
 
-def core_change(recipes: DataFrame, keys: DataFrame) -> Upsert:
+def core_change(recipes: DataFrame, keys: DataFrame | None = None) -> Upsert:
     """The change that overwrites the recipes' core rows, all with the same ``updated_at``."""
     return Upsert("silver_recipes", recipes.withColumn("updated_at", F.lit(datetime.now(UTC))), keys)
 
@@ -144,13 +144,14 @@ def dimension_change(warehouse: Warehouse, dimension: Dimension, names: DataFram
     return Append(dimension.table, unseen)
 
 
-def check_dimensions(warehouse: Warehouse, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
-    """Raise ``ValueError`` if an id or a name occurs twice in a dimension."""
+def write_checked(warehouse: Warehouse, *changes: Change) -> None:
+    """Write changes, and raise ``ValueError`` if a dimension that they added to has an id or a name twice."""
+    written = warehouse.write(*changes)
     require_unique(
         {
-            f"{dimension.table}.{column}": (rows, [column])
-            for dimension in dimensions
-            for rows in [warehouse[dimension.table]]
+            f"{dimension.table}.{column}": (warehouse[dimension.table], [column])
+            for dimension in DIMENSIONS
+            if written.get(dimension.table)
             for column in (dimension.id_column, dimension.name_column)
         }
     )

@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     edges = edges.select(F.col("node_a").cast("bigint").alias("hub"), F.col("node_b").cast("bigint"))
     for iteration in count():
-        pieces = edges.hint("rebalance", "hub").mapInArrow(_contract_partition, "node bigint, piece bigint")
+        pieces = edges.hint("rebalance", "hub").mapInArrow(contract_partition, "node bigint, piece bigint")
         chosen = F.min_by("piece", F.xxhash64("piece", F.lit(iteration))).over(Window.partitionBy("node"))
         level = materialize(pieces.withColumn("hub", chosen))
         levels.append(level.where("piece = hub").select("node", F.col("hub").alias("component")))
@@ -46,12 +46,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each node of a partition's edges with the first hub that those edges connect it to."""
+def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label each node of a partition's edges with the lowest ``hub`` that those edges connect it to.
+
+    A task that is run again gets its rows in another order, while part of its first output may already have
+    been used. The labels must be the same both times, so the edges are sorted first.
+    """
     batches = list(batches)
     if not batches:
         return
-    ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in batches]).dictionary_encode()
+    edges = pa.Table.from_batches(batches).sort_by("hub")
+    ends = pa.concat_arrays([side.combine_chunks() for side in edges.columns]).dictionary_encode()
     left, right = np.split(ends.indices.to_numpy(), 2)
     parent = np.arange(len(ends.dictionary))
     while len(left):
@@ -117,12 +122,12 @@ def modularity_communities(graph: DataFrame, iterations: int) -> DataFrame:
     looped = graph.withColumn("edges", F.expr("edges || array(struct(node AS neighbour, 0L AS weight))"))
 
     for iteration in range(iterations):
-        options = labels.withColumnRenamed("community", "option")
+        options = labels.selectExpr("node AS neighbour", "community AS option", "strength")
         volumes = options.groupBy("option").agg(F.sum("strength").alias("volume"))
+        # The edges of a node lie together, so its ties are added up before anything is shuffled.
         ties = (
-            unpack_edges(looped.join(options, "node"))
-            .select(F.col("neighbour").alias("node"), "option", "weight")
-            .repartition(task_count(graph.sparkSession), "node")
+            unpack_edges(looped)
+            .join(options, "neighbour")
             .groupBy("node", "option")
             .agg(F.sum("weight").alias("ties"))
             .join(volumes, "option")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
 
 
+def with_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add a column that tells whether a row is among some distinct keys."""
+    return rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left").fillna({name: False})
+
+
 def narrow_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop stored rows that a join with ``keys`` cannot match, if that is possible without a shuffle.
 
@@ -58,14 +64,21 @@ def narrow_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
-def salted_join(rows: DataFrame, facts: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Inner join of rows with one row of facts per key, split by the hash of ``spread_by``.
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """Join rows with at most one row of facts per non-null key, split by the hash of ``spread_by``.
 
-    Adaptive execution does not split a hot key if the other side is an aggregate on that key, as when
-    group totals are joined back. Facts are copied only for the salts that occur, so cold keys cost little.
+    Adaptive execution does not split a hot key if an aggregate on that key comes just before or after the
+    join, as when group totals are joined back. Facts are copied only for the salts that occur, so cold keys
+    cost little.
     """
     salted = _with_salt(rows, spread_by)
-    facts_per_salt = salted.select(*key, "salt").distinct().join(facts, list(key))
+    facts_per_salt = salted.select(*key, "salt").distinct().join(facts, list(key), how)
     spread = facts_per_salt.repartition(*key, "salt")
     return salted.join(spread, [*key, "salt"]).drop("salt")
 
@@ -90,11 +103,13 @@ def _with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
 
 def require_unique(checks: dict[str, tuple[DataFrame, Sequence[str]]]) -> None:
     """Raise ``ValueError`` if a key repeats in any labelled (rows, key). All checks share one aggregation."""
+    if not checks:
+        return
     keys = union_all(
         rows.selectExpr(f"'{label}' AS label", f"to_json(struct({', '.join(key)})) AS key")
         for label, (rows, key) in checks.items()
     )
-    examples = keys.groupBy("label", "key").count().where("count > 1").take(_EXAMPLES_SHOWN)
+    examples = keys.groupBy("label", "key").count().where("count > 1").orderBy("label", "key").take(_EXAMPLES_SHOWN)
     if examples:
         raise ValueError(f"Repeated keys: {'; '.join(f'{row.label} {row.key}' for row in examples)}")
 

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from larder.operators.keyed import top_per_group
+from larder.operators.keyed import salted_join, top_per_group
 from larder.session import task_count
 from larder.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ def nearest_neighbours(queries: DataFrame, sites: DataFrame, k: int, reach: floa
     found = F.arrays_zip(F.col("distances").alias("distance"), F.col("site_ids").alias("site_id"))
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list(found))), 1, k).alias("neighbours")
     answers = at_home.union(abroad).where(F.size("site_ids") > 0).groupBy("spot").agg(nearest)
-    return queries.join(materialize(answers), "spot").drop("spot")
+    return salted_join(queries, answers, ["spot"], spread_by=queries.columns).drop("spot")
 
 
 def _with_spot(rows: DataFrame) -> DataFrame:

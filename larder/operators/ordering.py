@@ -18,15 +18,12 @@ from larder.sources.scratch import materialize
 _SLICES_PER_LOG_UNIT = 32
 
 
-def cumulative_histogram(
-    rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None
-) -> DataFrame:
+def cumulative_histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value: its ``frequency``, the rows ``below`` it, the ``total``.
 
-    Each input row counts once, or ``weight`` times. Group columns must not be null.
+    Group columns must not be null.
     """
-    frequency = F.sum(weight) if weight else F.count("*")
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(frequency.alias("frequency"))
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("frequency"))
     sliced = counts.withColumn("slice", _magnitude(value))
     slices = sliced.groupBy(*group, "slice").agg(F.sum("frequency").alias("frequency"))
     offsets = slices.select(

@@ -112,7 +112,9 @@ def _divide_up(dividend: str, divisor: int) -> Column:
 def _owner_pairs(similar: DataFrame, labelled: DataFrame) -> DataFrame:
     """Spell out pairs of sets as pairs of owners, in blocks of bounded size that spread over all tasks."""
     block = F.pmod(F.xxhash64("owner"), F.ceil(F.col("copies") / _OWNERS_PER_BLOCK)).alias("block")
-    blocks = labelled.groupBy("first_owner", block).agg(F.collect_list("owner")).drop("block")
+    # Rows are dealt out by their content, so a task that is run again must list the owners in the same order.
+    owners = F.sort_array(F.collect_list("owner"))
+    blocks = labelled.groupBy("first_owner", block).agg(owners).drop("block")
     return (
         similar.join(blocks.toDF("set_a", "owners_a"), "set_a")
         .join(blocks.toDF("set_b", "owners_b"), "set_b")

@@ -41,6 +41,17 @@ def latest_valid(bronze: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(valid.select(*LOAD_KEY, *columns) if columns else valid, ["recipe_id"], ["loaded_at"])
 
 
+def passed_over(bronze: DataFrame, core: DataFrame, mark: datetime | None) -> DataFrame:
+    """The latest valid loads that are behind the mark though silver lacks them, by ``problem``: missing or stale."""
+    passed = latest_valid(bronze, "batch_id").where(F.col("loaded_at") <= F.lit(mark))
+    stored = core.select("recipe_id", "updated_at", F.lit("stale").alias("problem"))
+    return (
+        passed.join(stored, "recipe_id", "left")
+        .where("updated_at IS NULL OR updated_at < loaded_at")
+        .select(*LOAD_KEY, "batch_id", F.coalesce("problem", F.lit("missing")).alias("problem"))
+    )
+
+
 def clean_recipes(rows: DataFrame, rules: NameRules) -> DataFrame:
     """Bronze rows as silver's core columns, with arrays of ``cuisines``, ``diets`` and ``ingredients``."""
     lists = {

@@ -1,6 +1,6 @@
 """The four gold marts, and a digest that puts their figures side by side.
 
-Link tables hold each pair once and ``regions`` is distinct, so plain counts stand in for distinct counts.
+A recipe has each ingredient once, and its regions and diets are made distinct, so plain counts are enough.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import percentage, ratio
 from larder.operators.keyed import top_per_group, union_all
-from larder.plans.star import Tables, name_list, per_nutrient
-from larder.schemas import MEAN
+from larder.plans.star import Tables, name_list, per_nutrient, recipe_tags
+from larder.schemas import DIET, MEAN
 from larder.vocabulary import NUTRIENT_COLUMNS, NUTRIENTS, STAPLES
 
 TOP_K = 5
@@ -29,19 +29,24 @@ def region_totals(regions: DataFrame) -> DataFrame:
     return regions.groupBy("region").agg(F.count("*").alias("total_recipes"))
 
 
-def regional_ingredient_counts(tables: Tables, regions: DataFrame) -> DataFrame:
-    """The ``recipe_count`` per region and ingredient. Names are joined after counting, which evens out salt."""
-    links = tables["recipe_ingredients"].join(regions, "recipe_id")
-    counts = links.groupBy("region", "ingredient_id").agg(F.count("*").alias("recipe_count"))
-    return counts.join(tables["dim_ingredients"], "ingredient_id")
+def regional_ingredient_counts(tables: Tables, regions: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """The ``recipe_count`` per region and ingredient, except for the named ones.
 
-
-def rank_ingredients(
-    counts: DataFrame, totals: DataFrame, k: int = TOP_K, staples: Sequence[str] = STAPLES
-) -> DataFrame:
-    """Each region's ``k`` most used ingredients that are not staples, with their share of its recipes."""
-    candidates = counts.where(~F.col("ingredient_name").isin(list(staples)))
-    top = top_per_group(candidates, ["region"], [F.desc("recipe_count"), "ingredient_name"], k)
+    Their links are dropped before the shuffle, by a broadcast of one id per name. All other names are joined
+    after counting, when no ingredient is a hot key any more.
+    """
+    links, names = tables["recipe_ingredients"], tables["dim_ingredients"]
+    if without:
+        unwanted = names.where(F.col("ingredient_name").isin(list(without)))
+        links = links.join(F.broadcast(unwanted), "ingredient_id", "left_anti")
+    placed = links.join(regions, "recipe_id")
+    counts = placed.groupBy("region", "ingredient_id").agg(F.count("*").alias("recipe_count"))
+    return counts.join(names, "ingredient_id")
+
+
+def rank_ingredients(counts: DataFrame, totals: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each region's ``k`` most used ingredients, with their share of its recipes."""
+    top = top_per_group(counts, ["region"], [F.desc("recipe_count"), "ingredient_name"], k)
     share = percentage("recipe_count", "total_recipes").alias("frequency_pct")
     return top.join(totals, "region").select(
         "region", "ingredient_name", "recipe_count", "total_recipes", share, "rank"
@@ -52,7 +57,8 @@ def top_ingredients_by_region(
     tables: Tables, regions: DataFrame, k: int = TOP_K, staples: Sequence[str] = STAPLES
 ) -> DataFrame:
     """The most used ingredients of each region."""
-    return rank_ingredients(regional_ingredient_counts(tables, regions), region_totals(regions), k, staples)
+    counts = regional_ingredient_counts(tables, regions, without=staples)
+    return rank_ingredients(counts, region_totals(regions), k)
 
 
 def top_recipes_by_nutrient(tables: Tables, k: int = TOP_K) -> DataFrame:
@@ -87,11 +93,10 @@ def top_recipes_by_nutrient(tables: Tables, k: int = TOP_K) -> DataFrame:
 
 def diet_options_by_region(tables: Tables, regions: DataFrame) -> DataFrame:
     """For each diet, all regions that have it, ranked by their number of matching recipes."""
-    links = tables["recipe_diets"].join(regions, "recipe_id")
-    counts = links.groupBy("diet_id", "region").agg(F.count("*").alias("recipe_count"))
+    links = recipe_tags(tables, DIET).join(regions, "recipe_id")
+    counts = links.groupBy("diet_name", "region").agg(F.count("*").alias("recipe_count"))
     rank = F.row_number().over(Window.partitionBy("diet_name").orderBy(F.desc("recipe_count"), "region"))
-    named = counts.join(tables["dim_diets"], "diet_id")
-    return named.select("diet_name", "region", "recipe_count", rank.cast("bigint").alias("rank"))
+    return counts.select("diet_name", "region", "recipe_count", rank.cast("bigint").alias("rank"))
 
 
 def nutrient_totals() -> list[Column]:

@@ -1 +1 @@
-SELECT recipe_id, diet_name FROM recipe_diets JOIN dim_diets USING (diet_id)
+SELECT DISTINCT recipe_id, diet_name FROM recipe_diets JOIN dim_diets USING (diet_id)

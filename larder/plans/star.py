@@ -1,6 +1,6 @@
 """Common joins over silver's star of core, link and dimension tables.
 
-Links to an id that is missing from its dimension are ignored throughout. No join carries a broadcast hint:
+Joins to names ignore links to an id that is missing from its dimension. None carries a broadcast hint:
 dimensions can grow, so Spark decides by their actual size and splits a hot key if it has to shuffle.
 """
 
@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.keyed import with_flag
 from larder.schemas import CUISINE, DIMENSIONS, INGREDIENT, Dimension
 from larder.vocabulary import NUTRIENT_COLUMNS, NUTRIENTS
 
@@ -25,15 +26,38 @@ def named_links(tables: Tables, dimension: Dimension) -> DataFrame:
     return tables[dimension.links].join(tables[dimension.table], dimension.id_column)
 
 
+def orphan_links(tables: Tables, dimension: Dimension) -> DataFrame:
+    """The links that a foreign key would refuse, with ``recipe_missing`` and ``member_missing`` as the reasons."""
+    links = with_flag(tables[dimension.links], tables[dimension.table].select(dimension.id_column), "has_member")
+    links = with_flag(links, tables["silver_recipes"].select("recipe_id"), "has_recipe")
+    return links.where("NOT (has_recipe AND has_member)").distinct().selectExpr(
+        f"'{dimension.kind}' AS dimension",
+        "recipe_id",
+        f"{dimension.id_column} AS member_id",
+        "NOT has_recipe AS recipe_missing",
+        "NOT has_member AS member_missing",
+    )
+
+
 def ingredient_links(tables: Tables, without: Sequence[str] = ()) -> DataFrame:
     """The (``recipe_id``, ``ingredient_id``) of known ingredients, except for the named ones."""
     links = named_links(tables, INGREDIENT).where(~F.col("ingredient_name").isin(list(without)))
     return links.select("recipe_id", "ingredient_id")
 
 
+def recipe_tags(tables: Tables, dimension: Dimension, column: str | None = None) -> DataFrame:
+    """The distinct pairs of a ``recipe_id`` and a linked name, or the non-null value of another ``column``.
+
+    The small dimension bounds a recipe's set. Collecting it drops repeats before the shuffle, and leaves the
+    pairs partitioned by recipe, so the join that usually follows needs no second shuffle.
+    """
+    column = column or dimension.name_column
+    return named_links(tables, dimension).groupBy("recipe_id").agg(F.explode(F.collect_set(column)).alias(column))
+
+
 def recipe_regions(tables: Tables) -> DataFrame:
     """The distinct (``recipe_id``, ``region``) pairs: Italian and Greek count as one Mediterranean."""
-    return named_links(tables, CUISINE).where("region IS NOT NULL").select("recipe_id", "region").distinct()
+    return recipe_tags(tables, CUISINE, "region")
 
 
 def name_list(name: Column | str) -> Column:

@@ -1,12 +1,10 @@
 """Rehearsals of the ingest, on the responses in the folder's ``api_responses`` table."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.jobs import ingest
 from larder.plans import crawl
+from larder.schemas import RECORD_KEY
 from larder.sources.scratch import materialize
 from larder.sources.warehouse import Warehouse
 
@@ -20,21 +18,11 @@ def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return before.reopen().appended_since(before, "bronze_recipes").drop("loaded_at")
 
 
-def ingest_bronze_resume(
-    spark: SparkSession, folder: str, *, crash_at: datetime = datetime(2025, 10, 8, tzinfo=UTC)
-) -> DataFrame:
-    """A recovery drill: the recipes appended by an ingest that dies and by its restart, by ``run_number``.
-
-    The first run sees what was fetched before ``crash_at``, and stops after bronze, before it saves the
-    checkpoint and the ledger. The second sees everything, and knows only what is stored.
-    """
-    before = Warehouse(spark, folder).branch()
-    ingest.append_recipes(before.reopen(), before["api_responses"].where(F.col("fetched_at") < crash_at))
-    crashed = before.reopen()
-    ingest.ingest(spark, landing_folder(before), before.folder, "parquet")
-    first = crashed.appended_since(before, "bronze_recipes").withColumn("run_number", F.lit(1))
-    second = before.reopen().appended_since(crashed, "bronze_recipes").withColumn("run_number", F.lit(2))
-    return first.union(second).select("recipe_id", "run_number", *LINEAGE)
+def quarantine_records_without_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that an ingest sets aside because they have no id, with the page and place of each."""
+    warehouse = Warehouse(spark, folder).branch()
+    ingest.append_recipes(warehouse, warehouse["api_responses"])
+    return warehouse["rejected_records"].select(*RECORD_KEY, "fetched_at", "title", "cuisines", "diets")
 
 
 def checkpoint_axes(spark: SparkSession, folder: str) -> DataFrame:

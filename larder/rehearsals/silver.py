@@ -1,17 +1,16 @@
 """Rehearsals of the silver load, and of the jobs that repair one part of silver."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.jobs import repair, silver
-from larder.jobs.marks import SNAPSHOT_MARK, read_mark, save_mark
-from larder.operators.keyed import union_all
-from larder.plans.star import named_links, recipes_with_lists
-from larder.schemas import CUISINE, DIET, DIMENSIONS, INGREDIENT, LOAD_KEY, Dimension
-from larder.sources.literals import literal_table
-from larder.sources.warehouse import Append, Replace, Warehouse
+from larder.jobs.marks import SNAPSHOT_MARK, save_mark
+from larder.operators.keyed import union_all, with_flag
+from larder.plans.star import named_links, recipe_tags, recipes_with_lists
+from larder.schemas import CUISINE, DIET, DIMENSIONS, INGREDIENT, LINK_TABLES, LOAD_KEY, Dimension
+from larder.sources.warehouse import Warehouse
 from larder.vocabulary import NUTRIENT_COLUMNS
 
 
@@ -29,38 +28,20 @@ def backfill_silver(spark: SparkSession, folder: str) -> DataFrame:
     return recipes_with_lists(warehouse.reopen())
 
 
-def build_silver_restart(
-    spark: SparkSession,
-    folder: str,
-    *,
-    first_run_at: datetime = datetime(2025, 8, 15, tzinfo=UTC),
-    assumed_mark: datetime = SNAPSHOT_MARK,
-) -> DataFrame:
-    """A recovery drill of four loads, with what each read, the mark it left, and the size of silver.
-
-    The first load sees bronze as it was at ``first_run_at``. The second sees the rest, and stops between
-    writing silver and saving the mark. The third replays it, and the fourth finds nothing to do.
-    """
-    warehouse = branch_with_mark(spark, folder, assumed_mark)
-    bronze, early = warehouse["bronze_recipes"], F.col("loaded_at") <= first_run_at
-    runs, rows = [], []
-
-    def note(counts: dict[str, int]) -> None:
-        stored, number = warehouse.reopen(), len(runs) + 1
-        runs.append((number, counts["rows_read"], counts["rows_skipped"], read_mark(stored)))
-        rows.extend(stored[table].selectExpr(f"{number} AS run_number", f"'{table}' AS kind") for table in sizes)
+def recover_late_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
+    """The recipes that the mark had passed by, with their linked names, after they are merged into silver."""
+    before = branch_with_mark(spark, folder, assumed_mark)
+    after = before.reopen()
+    repair.recover_late_rows(after, silver.stored_rules(after))
+    merged = {name: after.appended_since(before, name) for name in ("silver_recipes", *LINK_TABLES)}
+    return recipes_with_lists(merged | {dimension.table: after[dimension.table] for dimension in DIMENSIONS})
 
-    sizes = {"silver_recipes": "recipes", **{d.links: f"{d.kind}_links" for d in DIMENSIONS}}
-    warehouse.publish(Replace("bronze_recipes", bronze.where(early)))
-    note(silver.load_silver(spark, warehouse.folder))
-    warehouse.publish(Append("bronze_recipes", bronze.where(~early)))
-    note(silver.merge_waiting_rows(warehouse.reopen()).counts)
-    note(silver.load_silver(spark, warehouse.folder))
-    note(silver.load_silver(spark, warehouse.folder))
 
-    counts = (F.count_if(F.col("kind") == table).alias(name) for table, name in sizes.items())
-    log = literal_table(spark, runs, "run_number int, rows_read bigint, rows_skipped bigint, mark timestamp")
-    return log.join(union_all(rows).groupBy("run_number").agg(*counts), "run_number", "left").fillna(0)
+def prune_orphan_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The links that are taken out of silver because their recipe or their dimension row is missing."""
+    warehouse = Warehouse(spark, folder).branch()
+    repair.prune_orphan_links(warehouse)
+    return warehouse["rejected_links"]
 
 
 def quarantine_invalid_recipes(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +57,7 @@ def upsert_silver_recipes(spark: SparkSession, folder: str) -> DataFrame:
     after = before.reopen()
     repair.reload_core(after)
     merged = after.appended_since(before, "silver_recipes").select("recipe_id")
-    merged = _flag(merged, before["silver_recipes"].select("recipe_id"), "existed")
+    merged = with_flag(merged, before["silver_recipes"].select("recipe_id"), "existed")
     action = F.when(F.col("existed"), "updated").when(~F.col("existed"), "inserted").otherwise("kept")
     return (
         after["silver_recipes"]
@@ -91,9 +72,8 @@ def seed_cuisine_dimension(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.create_missing(CUISINE.table)
     stored = warehouse[CUISINE.table].select("cuisine_name")
     silver.seed_cuisines(warehouse)
-    silver.check_dimensions(warehouse, [CUISINE])
     warehouse.publish()
-    members = _flag(warehouse[CUISINE.table], stored, "was_stored")
+    members = with_flag(warehouse[CUISINE.table], stored, "was_stored")
     return members.selectExpr("cuisine_name", "cuisine_id", "region", "NOT was_stored AS is_new")
 
 
@@ -105,14 +85,14 @@ def grow_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
     def members(dimension: Dimension) -> DataFrame:
         stored = before[dimension.table].select(dimension.name_column)
-        return _flag(after[dimension.table], stored, "was_stored").selectExpr(
+        return with_flag(after[dimension.table], stored, "was_stored").selectExpr(
             f"'{dimension.kind}' AS dimension",
             f"{dimension.name_column} AS member_name",
             f"{dimension.id_column} AS member_id",
             "NOT was_stored AS is_new",
         )
 
-    return _flag(members(DIET).union(members(INGREDIENT)), incoming, "in_batch")
+    return with_flag(members(DIET).union(members(INGREDIENT)), incoming, "in_batch")
 
 
 def replace_recipe_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,10 +100,10 @@ def replace_recipe_tags(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder).branch()
     repair.reload_tags(warehouse)
     links = union_all(
-        named_links(warehouse, d).selectExpr("recipe_id", f"'{d.kind}' AS tag_kind", f"{d.name_column} AS tag")
+        recipe_tags(warehouse, d).selectExpr("recipe_id", f"'{d.kind}' AS tag_kind", f"{d.name_column} AS tag")
         for d in (CUISINE, DIET)
     )
-    return _flag(links, repair.reloaded_ids(warehouse["bronze_recipes"]), "replaced")
+    return with_flag(links, repair.reloaded_ids(warehouse["bronze_recipes"]), "replaced")
 
 
 def replace_recipe_ingredients(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +111,7 @@ def replace_recipe_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder).branch()
     repair.reload_ingredients(warehouse, silver.stored_rules(warehouse))
     links = named_links(warehouse, INGREDIENT).select("recipe_id", "ingredient_name", "amount", "unit")
-    return _flag(links, repair.reloaded_ids(warehouse["bronze_recipes"]), "replaced")
+    return with_flag(links, repair.reloaded_ids(warehouse["bronze_recipes"]), "replaced")
 
 
 def reclean_ingredient_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +128,3 @@ def branch_with_mark(spark: SparkSession, folder: str, assumed_mark: datetime) -
     if "load_marks" not in warehouse:
         warehouse.publish(save_mark(spark, assumed_mark))
     return warehouse
-
-
-def _flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add a column that tells whether a row is among some distinct keys."""
-    return rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left").fillna({name: False})

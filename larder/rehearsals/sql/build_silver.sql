@@ -1,4 +1,4 @@
--- with: waiting_loads, stored_links, load_links
+-- with: waiting_loads, stored_names, load_links
 SELECT core.*,
     string_agg(name, ', ' ORDER BY name) FILTER (kind = 'cuisine') AS cuisines,
     string_agg(name, ', ' ORDER BY name) FILTER (kind = 'diet') AS diets,
@@ -12,6 +12,6 @@ FROM (
 LEFT JOIN (
     SELECT recipe_id, kind, name FROM load_links SEMI JOIN waiting_loads USING (recipe_id, loaded_at)
     UNION ALL
-    FROM stored_links ANTI JOIN waiting_loads USING (recipe_id)
+    FROM stored_names ANTI JOIN waiting_loads USING (recipe_id)
 ) USING (recipe_id)
 GROUP BY ALL

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from larder.functions import recipes
 from larder.functions.text import strip
 from larder.jobs.marks import SNAPSHOT_MARK, read_mark
-from larder.operators.keyed import union_all
+from larder.operators.keyed import absent_from, salted_join, union_all
 from larder.operators.ordering import collapse_runs, with_row_numbers
 from larder.plans import cleaning
-from larder.schemas import DIMENSIONS, LOAD_KEY
+from larder.schemas import DIMENSIONS, LOAD_KEY, Dimension
 from larder.session import use_all_cores
 from larder.sources.literals import literal_table
 from larder.sources.warehouse import Warehouse
-from larder.vocabulary import NUTRIENT_COLUMNS
 
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,16 +53,48 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([passes, *findings]).groupBy("table_name", "check_name").agg(F.sum("count").alias("violations"))
 
 
+def unused_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The cuisines, diets and ingredients that no recipe links to, which pile up since loads only ever add."""
+    tables = Warehouse(spark, folder)
+
+    def unused(dimension: Dimension) -> DataFrame:
+        members = absent_from(tables[dimension.table], tables[dimension.links], [dimension.id_column])
+        return members.select(F.lit(dimension.kind), dimension.id_column, dimension.name_column)
+
+    return union_all(unused(dimension).toDF("dimension", "member_id", "member_name") for dimension in DIMENSIONS)
+
+
 def late_bronze_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
     """Recipes that are missing or stale in silver and will stay so, as their rows are behind the mark."""
     tables = Warehouse(spark, folder)
-    latest = cleaning.latest_valid(tables["bronze_recipes"], "batch_id")
-    passed = latest.where(F.col("loaded_at") <= F.lit(read_mark(tables, assumed_mark)))
-    stored = tables["silver_recipes"].select("recipe_id", "updated_at", F.lit("stale").alias("problem"))
-    return (
-        passed.join(stored, "recipe_id", "left")
-        .where("updated_at IS NULL OR updated_at < loaded_at")
-        .select(*LOAD_KEY, "batch_id", F.coalesce("problem", F.lit("missing")).alias("problem"))
+    return cleaning.passed_over(tables["bronze_recipes"], tables["silver_recipes"], read_mark(tables, assumed_mark))
+
+
+def waiting_bronze_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
+    """Each row that the next silver load reads, and its ``fate``: inserted, updated, superseded or rejected."""
+    tables = Warehouse(spark, folder)
+    waiting = cleaning.loaded_after(tables["bronze_recipes"], read_mark(tables, assumed_mark))
+    stored = tables["silver_recipes"].selectExpr("recipe_id", "'updated' AS merged")
+    merged = cleaning.latest_valid(waiting, "batch_id").join(stored, "recipe_id", "left").fillna("inserted")
+    load = [*LOAD_KEY, "batch_id"]
+    dropped = F.when(recipes.is_valid(), "superseded").otherwise("rejected").alias("dropped")
+    loads = waiting.select(*load, dropped).distinct().join(merged, load, "left")
+    return loads.select(*load, F.coalesce("merged", "dropped").alias("fate"))
+
+
+def load_backlog(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
+    """How far silver is behind bronze, in one row: the mark, where a load would move it, and what is waiting."""
+    tables = Warehouse(spark, folder)
+    mark = read_mark(tables, assumed_mark)
+    waiting = cleaning.loaded_after(tables["bronze_recipes"], mark)
+    loads = waiting.select(*LOAD_KEY, recipes.is_valid().alias("valid")).distinct()
+    stored_mark = F.lit(mark).cast("timestamp")
+    return loads.agg(
+        stored_mark.alias("mark"),
+        F.coalesce(F.max("loaded_at"), stored_mark).alias("next_mark"),
+        F.count("*").alias("waiting_rows"),
+        F.count_if(~F.col("valid")).alias("invalid_rows"),
+        F.count_distinct(F.when(F.col("valid"), F.col("recipe_id"))).alias("recipes_to_merge"),
     )
 
 
@@ -92,7 +123,7 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     ledger = tables["crawl_batches"]
     loads = tables["bronze_recipes"].select(*LOAD_KEY, "batch_id").distinct()
     stored = (
-        loads.join(ledger, "batch_id", "left")
+        salted_join(loads, ledger, ["batch_id"], spread_by=LOAD_KEY, how="left")
         .groupBy("batch_id")
         .agg(F.count("*").alias("stored_rows"), F.expr("count_if(loaded_at > finished_at)").alias("late_rows"))
     )
@@ -152,7 +183,7 @@ def bronze_batch_quality(spark: SparkSession, folder: str) -> DataFrame:
     items = F.col("items")
     measures = {
         "invalid_rows": ~recipes.is_valid(),
-        "incomplete_nutrition": F.greatest(*map(F.isnull, NUTRIENT_COLUMNS)),
+        "incomplete_nutrition": recipes.lacks_a_nutrient(),
         "damaged_json": items.isNull() | recipes.instruction_groups().isNull(),
         "item_count": F.array_size(items),
         "unrecognized_items": F.array_size(F.filter(items, lambda item: ~recipes.is_recognized(item))),

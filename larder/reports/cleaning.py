@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import recipes
+from larder.functions.binding import unless_null
 from larder.functions.names import clean_name, explain_name
 from larder.functions.text import fold
 from larder.jobs.silver import stored_rules
@@ -81,6 +82,18 @@ def name_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
     return tables["name_rules"].join(hits, "rule_id", "left").fillna(0, ["item_count", "name_count"])
 
 
+def name_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why raw names are rejected: per reason the items and distinct names lost, and the most used such name."""
+    tables = Warehouse(spark, folder)
+    reason = unless_null(explain_name("raw_name", stored_rules(tables))["reject_reason"])
+    rejected = _name_counts(tables).withColumn("reject_reason", reason)
+    return rejected.groupBy("reject_reason").agg(
+        F.sum("item_count").alias("item_count"),
+        F.count("*").alias("name_count"),
+        F.min_by("raw_name", F.struct(-F.col("item_count"), "raw_name")).alias("example_name"),
+    )
+
+
 def word_boundary_rule_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The raw names whose result would change if cleaning phrases could no longer match inside words."""
     tables = Warehouse(spark, folder)

@@ -109,24 +109,23 @@ def usual_ingredient_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Each ingredient's most frequent unit and its exact median amount in that unit."""
     tables = Warehouse(spark, folder)
     measured = tables["recipe_ingredients"].where((F.col("amount") > 0) & (F.col("amount") < math.inf))
-    tallies = materialize(measured.groupBy("ingredient_id", "unit", "amount").count())
-    units = tallies.groupBy("ingredient_id", "unit").agg(F.sum("count").alias("links"))
-    usual = units.groupBy("ingredient_id").agg(
-        F.sum("links").alias("use_count"),
-        F.min_by("unit", F.struct(-F.col("links"), F.isnull("unit"), "unit")).alias("usual_unit"),
-    )
-    usual = materialize(usual.join(tables["dim_ingredients"], "ingredient_id"))
-
-    amounts = tallies.join(usual, "ingredient_id").where("unit <=> usual_unit")
-    histogram = cumulative_histogram(amounts, ["ingredient_id"], "amount", weight="count")
+    # Inside a struct, null is a unit like any other.
+    group = ["ingredient_id", "measure"]
+    histogram = cumulative_histogram(measured.withColumn("measure", F.struct("unit")), group, "amount")
     middle = {"lower": F.expr("(total + 1) div 2"), "upper": F.expr("total div 2 + 1")}
-    medians = order_statistics(histogram, ["ingredient_id"], "amount", middle)
-    return usual.join(medians, "ingredient_id").selectExpr(
-        "ingredient_name",
-        "use_count",
-        "usual_unit",
-        "total AS unit_count",
-        "lower + (upper - lower) / 2 AS median_amount",
+    unit = F.col("measure.unit")
+    typical = F.struct(
+        unit.alias("usual_unit"),
+        F.col("total").alias("unit_count"),
+        F.expr("lower + (upper - lower) / 2").alias("median_amount"),
+    )
+    most_frequent = F.min_by(typical, F.struct(-F.col("total"), unit.isNull(), unit))
+    return (
+        order_statistics(histogram, group, "amount", middle)
+        .groupBy("ingredient_id")
+        .agg(F.sum("total").alias("use_count"), most_frequent.alias("typical"))
+        .join(tables["dim_ingredients"], "ingredient_id")
+        .select("ingredient_name", "use_count", "typical.*")
     )
 
 

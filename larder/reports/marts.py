@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from larder.functions.recipes import lacks_a_nutrient
 from larder.plans import marts
-from larder.plans.star import recipe_regions
+from larder.plans.star import link_counts, recipe_regions
+from larder.schemas import INGREDIENT
 from larder.sources.warehouse import Warehouse
-from larder.vocabulary import STAPLES
+from larder.vocabulary import NONE, STAPLES
 
 
 def recipe_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +41,25 @@ def avg_nutrients_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's recipe count, and the mean of each nutrient over its non-null values."""
     tables = Warehouse(spark, folder)
     return marts.avg_nutrients_by_region(tables, recipe_regions(tables))
+
+
+def region_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much data stands behind each region's figures, and how many recipes the regional marts leave out.
+
+    Of a region's ``total_recipes``, it counts those with a core row, with ingredients and with all eight
+    nutrients. Stored recipes that are in no region are counted under ``__none__``.
+    """
+    tables = Warehouse(spark, folder)
+    core = tables["silver_recipes"].select("recipe_id", (~lacks_a_nutrient()).alias("complete"))
+    return (
+        recipe_regions(tables)
+        .join(core, "recipe_id", "full")
+        .join(link_counts(tables, INGREDIENT, "ingredients"), "recipe_id", "left")
+        .groupBy(F.coalesce("region", F.lit(NONE)).alias("region"))
+        .agg(
+            F.count("*").alias("total_recipes"),
+            F.count("complete").alias("with_core_row"),
+            F.count("ingredients").alias("with_ingredients"),
+            F.count_if("complete").alias("with_all_nutrients"),
+        )
+    )

@@ -14,7 +14,7 @@ from larder.operators.ordering import (
     with_max_before,
 )
 from larder.plans import marts
-from larder.plans.star import named_links, nutrient_values, per_nutrient, recipe_regions
+from larder.plans.star import named_links, nutrient_values, per_nutrient, recipe_regions, recipe_tags
 from larder.schemas import CUISINE, DIET
 from larder.sources.scratch import materialize
 from larder.sources.warehouse import Warehouse
@@ -55,8 +55,8 @@ def approx_nutrient_quantiles(spark: SparkSession, folder: str, *, rank_error: f
     levels, accuracy = F.lit(list(quantiles.values())), round(1 / rank_error)
     sketched = (
         tables["silver_recipes"]
-        .join(tables["recipe_diets"], "recipe_id")
-        .groupBy("diet_id")
+        .join(recipe_tags(tables, DIET), "recipe_id")
+        .groupBy("diet_name")
         .agg(
             *(F.count(column).alias(f"count_{column}") for column in NUTRIENT_COLUMNS),
             *(F.percentile_approx(column, levels, accuracy).alias(column) for column in NUTRIENT_COLUMNS),
@@ -65,8 +65,7 @@ def approx_nutrient_quantiles(spark: SparkSession, folder: str, *, rank_error: f
     nutrients = per_nutrient(value_count=lambda column: F.col(f"count_{column}"), estimates=F.col)
     estimates = (F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles))
     return (
-        sketched.join(tables["dim_diets"], "diet_id")
-        .select("diet_name", nutrients)
+        sketched.select("diet_name", nutrients)
         .where("value_count > 0")
         .select("diet_name", "nutrient", "value_count", *estimates)
     )
@@ -139,13 +138,11 @@ def top_protein_by_diet_and_region(spark: SparkSession, folder: str, *, k: int =
         .where("protein_g IS NOT NULL AND calories_kcal > 0")
         .select("recipe_id", density.alias("protein_per_100_kcal"))
         .join(recipe_regions(tables), "recipe_id")
-        .join(tables["recipe_diets"], "recipe_id")
+        .join(recipe_tags(tables, DIET), "recipe_id")
     )
-    top = top_per_group(candidates, ["diet_id", "region"], [F.desc("protein_per_100_kcal"), "recipe_id"], k)
-    return (
-        top.join(tables["dim_diets"], "diet_id")
-        .join(tables["silver_recipes"], "recipe_id")
-        .select("diet_name", "region", "rank", "recipe_id", "title", "protein_per_100_kcal")
+    top = top_per_group(candidates, ["diet_name", "region"], [F.desc("protein_per_100_kcal"), "recipe_id"], k)
+    return top.join(tables["silver_recipes"], "recipe_id").select(
+        "diet_name", "region", "rank", "recipe_id", "title", "protein_per_100_kcal"
     )
 
 
@@ -153,11 +150,12 @@ def protein_calorie_frontier(spark: SparkSession, folder: str) -> DataFrame:
     """For each diet, the recipes that no other beats on both more protein and fewer calories."""
     tables = Warehouse(spark, folder)
     point = ["protein_g", "calories_kcal"]
-    recipes = tables["silver_recipes"].select("recipe_id", *point).dropna().join(tables["recipe_diets"], "recipe_id")
-    best = recipes.groupBy("diet_id", "calories_kcal").agg(F.max("protein_g").alias("protein_g"))
-    frontier = with_max_before(best, ["diet_id"], "calories_kcal", "protein_g")
-    frontier = frontier.where("max_before IS NULL OR protein_g > max_before").join(tables["dim_diets"], "diet_id")
-    return recipes.join(materialize(frontier), ["diet_id", *point]).select("diet_name", "recipe_id", *point)
+    measured = tables["silver_recipes"].select("recipe_id", *point).dropna()
+    recipes = measured.join(recipe_tags(tables, DIET), "recipe_id")
+    best = recipes.groupBy("diet_name", "calories_kcal").agg(F.max("protein_g").alias("protein_g"))
+    frontier = with_max_before(best, ["diet_name"], "calories_kcal", "protein_g")
+    frontier = frontier.where("max_before IS NULL OR protein_g > max_before")
+    return recipes.join(materialize(frontier), ["diet_name", *point]).select("diet_name", "recipe_id", *point)
 
 
 def energy_split_by_cuisine(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,9 +168,7 @@ def energy_split_by_cuisine(spark: SparkSession, folder: str) -> DataFrame:
         tables["silver_recipes"]
         .where(total > 0)
         .withColumns(shares)
-        .join(tables["recipe_cuisines"], "recipe_id")
-        .groupBy("cuisine_id")
+        .join(recipe_tags(tables, CUISINE), "recipe_id")
+        .groupBy("cuisine_name")
         .agg(F.count("*").alias("recipe_count"), *(F.avg(share).alias(share) for share in shares))
-        .join(tables["dim_cuisines"], "cuisine_id")
-        .select("cuisine_name", "recipe_count", *shares)
     )

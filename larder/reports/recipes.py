@@ -46,7 +46,7 @@ def recipe_finder(
         found = found.where(F.col(column) <= bound)
     if diets:
         tags = named_links(tables, DIET).where(F.col("diet_name").isin(list(diets)))
-        fitting = tags.groupBy("recipe_id").count().where(F.col("count") == len(set(diets)))
+        fitting = to_baskets(tags, "recipe_id", "diet_id").where(F.size("items") == len(set(diets)))
         found = found.join(fitting, "recipe_id", "left_semi")
     return found.select(*dict.fromkeys(["recipe_id", "title", "calories_kcal", *at_least, *at_most]))
 

@@ -2,7 +2,9 @@
 WITH profiles AS (
     SELECT cuisine_name, region, ingredient_id, count(*) AS uses,
         sqrt(sum(count(*) ^ 2) OVER (PARTITION BY cuisine_name)) AS norm
-    FROM recipe_cuisines JOIN dim_cuisines USING (cuisine_id) JOIN named_ingredients USING (recipe_id)
+    FROM (SELECT DISTINCT * FROM recipe_cuisines)
+    JOIN dim_cuisines USING (cuisine_id)
+    JOIN named_ingredients USING (recipe_id)
     WHERE ingredient_name <> 'salt'
     GROUP BY cuisine_name, region, ingredient_id
 )

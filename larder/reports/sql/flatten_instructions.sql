@@ -1,5 +1,7 @@
 -- with: loads
-SELECT recipe_id, loaded_at, list_aggregate(steps, 'string_agg', ' ') AS instructions_text, len(steps)::INT AS step_count
+SELECT recipe_id, loaded_at,
+    list_aggregate(steps, 'string_agg', ' ') AS instructions_text,
+    len(steps)::INT AS step_count
 FROM (
     SELECT recipe_id, loaded_at,
         json_extract_string(if(json_valid(instructions_raw), instructions_raw, '[]'), '$[*].steps[*].step') AS texts,

@@ -12,7 +12,9 @@ SELECT recipe_id,
         if(sent.iron_mg IS DISTINCT FROM kept.iron_mg, 'iron_mg', NULL)
     ) AS changed_columns,
     fetched_at, loaded_at
-FROM (FROM flat_records QUALIFY row_number() OVER (PARTITION BY recipe_id ORDER BY fetched_at DESC, place DESC) = 1) sent
+FROM (
+    FROM flat_records QUALIFY row_number() OVER (PARTITION BY recipe_id ORDER BY fetched_at DESC, place DESC) = 1
+) sent
 JOIN (FROM bronze_recipes QUALIFY row_number() OVER (PARTITION BY recipe_id ORDER BY loaded_at DESC) = 1) kept
     USING (recipe_id)
 WHERE changed_columns <> ''

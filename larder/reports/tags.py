@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import percentage
 from larder.operators import baskets
+from larder.plans.star import recipe_tags
+from larder.schemas import CUISINE
 from larder.sources.scratch import materialize
 from larder.sources.warehouse import Warehouse
 from larder.vocabulary import STAPLES
@@ -38,11 +40,10 @@ def cuisine_similarity(spark: SparkSession, folder: str, *, staples: Sequence[st
     cuisines = tables["dim_cuisines"]
     profiles = materialize(
         tables["recipe_ingredients"]
-        .join(tables["recipe_cuisines"], "recipe_id")
-        .groupBy("cuisine_id", "ingredient_id")
+        .join(recipe_tags(tables, CUISINE), "recipe_id")
+        .groupBy("cuisine_name", "ingredient_id")
         .agg(F.count("*").cast("double").alias("uses"))
         .join(tables["dim_ingredients"].where(~F.col("ingredient_name").isin(list(staples))), "ingredient_id")
-        .join(cuisines, "cuisine_id")
         .select("ingredient_id", "cuisine_name", "uses")
     )
     products = (

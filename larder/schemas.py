@@ -1,5 +1,6 @@
 """Declared types of the source's documents and of every stored table. Nothing is inferred."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from larder.vocabulary import NUTRIENT_COLUMNS
@@ -34,16 +35,25 @@ LOAD_KEY = ("recipe_id", "loaded_at")
 
 
 class Table(NamedTuple):
-    """A stored table: its columns with their types, the key of a row, and the folders it is split into."""
+    """A stored table.
+
+    ``key`` identifies a row. ``upsert_key`` identifies the rows that are replaced together, such as all links
+    of a recipe. ``partition_by`` names the columns whose values get a subfolder each.
+    """
 
     columns: dict[str, str]
     key: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
+    upsert_key: tuple[str, ...]
+    partition_by: tuple[str, ...]
 
     @property
     def ddl(self) -> str:
-        """The columns as a schema string."""
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        """All columns as a schema string."""
+        return self.ddl_of(self.columns)
+
+    def ddl_of(self, names: Iterable[str]) -> str:
+        """The named columns as a schema string."""
+        return ", ".join(f"{name} {self.columns[name]}" for name in names)
 
 
 class Dimension(NamedTuple):
@@ -62,12 +72,20 @@ INGREDIENT = Dimension(
     "ingredient", "dim_ingredients", "recipe_ingredients", "ingredient_id", "ingredient_name"
 )
 DIMENSIONS = (CUISINE, DIET, INGREDIENT)
-SILVER_TABLES = ("silver_recipes", *(d.table for d in DIMENSIONS), *(d.links for d in DIMENSIONS))
+LINK_TABLES = tuple(dimension.links for dimension in DIMENSIONS)
+SILVER_TABLES = ("silver_recipes", *(dimension.table for dimension in DIMENSIONS), *LINK_TABLES)
 
 
-def _table(*columns: str, key: tuple[str, ...], partition_by: tuple[str, ...] = ()) -> Table:
+def _table(
+    *columns: str, key: tuple[str, ...], upsert_key: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()
+) -> Table:
     fields = [field.split(" ") for group in columns for field in group.split(", ")]
-    return Table(dict(fields), key, partition_by)
+    return Table(dict(fields), key, upsert_key or key, partition_by)
+
+
+def _link_table(dimension: Dimension, *details: str) -> Table:
+    ids = f"recipe_id bigint, {dimension.id_column} bigint"
+    return _table(ids, *details, key=("recipe_id", dimension.id_column), upsert_key=("recipe_id",))
 
 
 def _per_nutrient(kind: str, prefix: str = "") -> str:
@@ -134,11 +152,12 @@ TABLES = {
     "dim_cuisines": _table("cuisine_id bigint, cuisine_name string, region string", key=("cuisine_name",)),
     "dim_diets": _table("diet_id bigint, diet_name string", key=("diet_name",)),
     "dim_ingredients": _table("ingredient_id bigint, ingredient_name string", key=("ingredient_name",)),
-    "recipe_cuisines": _table("recipe_id bigint, cuisine_id bigint", key=("recipe_id", "cuisine_id")),
-    "recipe_diets": _table("recipe_id bigint, diet_id bigint", key=("recipe_id", "diet_id")),
-    "recipe_ingredients": _table(
-        "recipe_id bigint, ingredient_id bigint, amount double, unit string",
-        key=("recipe_id", "ingredient_id"),
+    "recipe_cuisines": _link_table(CUISINE),
+    "recipe_diets": _link_table(DIET),
+    "recipe_ingredients": _link_table(INGREDIENT, "amount double, unit string"),
+    "rejected_links": _table(
+        "dimension string, recipe_id bigint, member_id bigint, recipe_missing boolean, member_missing boolean",
+        key=("dimension", "recipe_id", "member_id"),
     ),
     "load_marks": _table("consumer string, last_loaded_at timestamp", key=("consumer",)),
     # Gold

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results do not depend on these settings; they only make the jobs faster.
+# Results do not depend on these settings. They make the jobs faster and keep tasks small.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so a filter on loaded_at skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A response can have 250 KB, so the default of 4096 rows at a time could take 1 GB per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch generates more classes than the default of 100, and would compile them all again.

@@ -10,7 +10,7 @@ A folder without releases is a snapshot, whose tables are its ``<name>.parquet``
 import json
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from threading import Lock
 from typing import NamedTuple, Self
 from uuid import uuid4
@@ -25,10 +25,11 @@ from larder.sources.files import Files
 from larder.sources.literals import literal_table
 from larder.sources.scratch import scratch_path
 
-# Each upsert adds an anti join to the reads of its table, until the table is rewritten after this many.
+# Each upsert adds an anti join to the reads of its table, so after this many they are folded into one.
 MAX_UPSERTS = 16
 
 _RELEASES = "_releases"
+_UPSERTED_KEYS = "upserted_keys"
 _PUBLISHING = Lock()
 
 
@@ -50,11 +51,14 @@ class Replace:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Replace the stored rows that match a row of ``keys``, even by none. Stored files are not rewritten."""
+    """Replace the stored rows that share their upsert key with one of ``rows``. No stored file is rewritten.
+
+    ``keys`` may name more than the rows do, as when a recipe is to be left without any links.
+    """
 
     table: str
     rows: DataFrame
-    keys: DataFrame
+    keys: DataFrame | None = None
 
 
 Change = Append | Replace | Upsert
@@ -69,7 +73,11 @@ class _Part(NamedTuple):
 
     path: str
     keys_path: str | None = None
-    key_columns: list[str] | None = None
+
+
+class _Written(NamedTuple):
+    path: str
+    row_count: int
 
 
 class Warehouse:
@@ -101,10 +109,7 @@ class Warehouse:
             raise FileExistsError(f"{branch.folder} already holds tables")
         locate = self._files.locate
         for name, parts in self._tables.items():
-            branch._tables[name] = [
-                _Part(locate(path), keys_path and locate(keys_path), key_columns)
-                for path, keys_path, key_columns in parts
-            ]
+            branch._tables[name] = [_Part(locate(path), keys and locate(keys)) for path, keys in parts]
         branch.publish()
         return branch
 
@@ -126,6 +131,16 @@ class Warehouse:
         """Where a table's files are. After ``Replace`` or ``compact``, one plain folder holds them all."""
         return [self._files.locate(part.path) for part in self._tables[name]]
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that no table of this view needs.
+
+        They are only listed. An earlier reader, a branch or a job that has yet to publish may still use them.
+        """
+        needed = {path for parts in self._tables.values() for part in parts for path in part}
+        parents = [name for name in self._files.names() if name in (*TABLES, _UPSERTED_KEYS)]
+        written = (f"{parent}/{name}" for parent in parents for name in self._files.names(parent))
+        return [self._files.locate(path) for path in written if path not in needed]
+
     def append_absent(self, name: str, rows: DataFrame) -> Append:
         """The change that appends those rows whose key is not stored yet, so that a replay adds nothing."""
         return Append(name, absent_from(rows, self[name], TABLES[name].key) if name in self else rows)
@@ -146,23 +161,23 @@ class Warehouse:
 
     def write(self, *changes: Change) -> dict[str, int]:
         """Write the changes side by side, and return the rows written per table. Only this view sees them."""
-        tallies = {change.table: Observation() for change in changes}
-        keys = {id(change.keys): change.keys for change in changes if isinstance(change, Upsert)}
-        writes = [partial(self._write_rows, change, tallies[change.table]) for change in changes]
-        writes += [partial(self._write_folder, "upserted_keys", rows) for rows in keys.values()]
-        paths = concurrently(self.spark, writes)
-        keys_paths = dict(zip(keys, paths[len(changes) :], strict=True))
-
-        for change, path in zip(changes, paths, strict=False):
-            earlier = [] if isinstance(change, Replace) else self._tables.get(change.table, [])
-            hides = earlier and isinstance(change, Upsert)
-            part = _Part(path, keys_paths[id(change.keys)], change.keys.columns) if hides else _Part(path)
-            self._tables[change.table] = [*earlier, part]
-
-        overdue = [change.table for change in changes if self._upsert_count(change.table) > MAX_UPSERTS]
-        if overdue:
-            self.compact(*overdue)
-        return {name: tally.get["rows"] for name, tally in tallies.items()}
+        # Upserts that share their keys, as those of one silver load do, also share one folder of them.
+        key_sets = {id(c.keys): c.keys for c in changes if isinstance(c, Upsert) and c.keys is not None}
+        writes = [partial(self._write_rows, change.table, change.rows) for change in changes]
+        writes += [partial(self._write_folder, _UPSERTED_KEYS, keys) for keys in key_sets.values()]
+        written = concurrently(self.spark, writes)
+        written_rows = {change.table: rows for change, rows in zip(changes, written, strict=False)}
+        written_keys = dict(zip(key_sets, written[len(changes) :], strict=True))
+
+        for change in changes:
+            rows = written_rows[change.table]
+            if isinstance(change, Replace) or not self._tables.get(change.table):
+                self._tables[change.table] = [_Part(rows.path)]
+            elif isinstance(change, Upsert):
+                self._add_upsert(change.table, rows, written_keys.get(id(change.keys), rows))
+            elif rows.row_count:
+                self._tables[change.table] = [*self._tables[change.table], _Part(rows.path)]
+        return {name: rows.row_count for name, rows in written_rows.items()}
 
     def compact(self, *names: str) -> None:
         """Rewrite the named tables, or all that are spread over several folders, into one folder each."""
@@ -210,8 +225,17 @@ class Warehouse:
         number = int(releases[-1].removesuffix(".json"))
         return number, {name: [_Part(**part) for part in parts] for name, parts in tables.items()}
 
-    def _upsert_count(self, name: str) -> int:
-        return sum(1 for part in self._tables[name] if part.keys_path)
+    def _add_upsert(self, name: str, rows: _Written, keys: _Written) -> None:
+        """Add an upsert to a table. Folding costs as much as the changes do, since the older bulk stays."""
+        if not keys.row_count:
+            return
+        bulk = list(takewhile(lambda part: not part.keys_path, self._tables[name]))
+        recent = [*self._tables[name][len(bulk) :], _Part(rows.path, keys.path)]
+        if sum(1 for part in recent if part.keys_path) > MAX_UPSERTS:
+            rows = self._write_rows(name, self._read(name, recent).hint("rebalance"))
+            keys = self._write_folder(_UPSERTED_KEYS, self._upserted_keys(name, recent).distinct())
+            recent = [_Part(rows.path, keys.path)]
+        self._tables[name] = [*bulk, *recent]
 
     def _read(self, name: str, parts: list[_Part]) -> DataFrame:
         if not parts:
@@ -222,25 +246,30 @@ class Warehouse:
 
     def _scan(self, name: str, parts: list[_Part], later: list[_Part]) -> DataFrame:
         """The rows of some parts, without those that later upserts have replaced."""
-        table, locate = TABLES[name], self._files.locate
-        rows = self.spark.read.schema(table.ddl).parquet(*(locate(part.path) for part in parts))
+        table = TABLES[name]
+        rows = self._load([part.path for part in parts], table.ddl)
         if table.partition_by:
             # Partition columns come back last, and a folder name cannot tell empty text from null.
             rows = rows.fillna("", list(table.partition_by)).select(*table.columns)
-        upserts = [part for part in later if part.keys_path]
-        for columns in sorted({tuple(part.key_columns) for part in upserts}):
-            paths = [locate(part.keys_path) for part in upserts if tuple(part.key_columns) == columns]
-            keys = self.spark.read.schema(rows.select(*columns).schema).parquet(*paths)
-            rows = rows.join(keys, list(columns), "left_anti").select(*table.columns)
+        if later:
+            replaced = self._upserted_keys(name, later)
+            rows = rows.join(replaced, replaced.columns, "left_anti").select(*table.columns)
         return rows
 
-    def _write_rows(self, change: Change, tally: Observation) -> str:
-        table = TABLES[change.table]
-        typed = change.rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
-        counted = typed.observe(tally, F.count("*").alias("rows"))
-        return self._write_folder(change.table, counted, table.partition_by)
+    def _upserted_keys(self, name: str, parts: list[_Part]) -> DataFrame:
+        table = TABLES[name]
+        return self._load([part.keys_path for part in parts if part.keys_path], table.ddl_of(table.upsert_key))
+
+    def _load(self, paths: list[str], ddl: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(*map(self._files.locate, paths))
+
+    def _write_rows(self, name: str, rows: DataFrame) -> _Written:
+        table = TABLES[name]
+        typed = rows.selectExpr(*(f"CAST({column} AS {kind})" for column, kind in table.columns.items()))
+        return self._write_folder(name, typed, table.partition_by)
 
-    def _write_folder(self, parent: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        path = f"{parent}/{uuid4().hex}"
-        rows.write.parquet(self._files.locate(path), partitionBy=list(partition_by) or None)
-        return path
+    def _write_folder(self, parent: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> _Written:
+        path, tally = f"{parent}/{uuid4().hex}", Observation()
+        counted = rows.observe(tally, F.count("*").alias("rows"))
+        counted.write.parquet(self._files.locate(path), partitionBy=list(partition_by) or None)
+        return _Written(path, tally.get["rows"])

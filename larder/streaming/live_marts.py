@@ -20,7 +20,7 @@ from larder.schemas import LOAD_KEY, TABLES
 from larder.sources.scratch import staged
 from larder.sources.warehouse import Replace, Upsert, Warehouse
 from larder.streaming.feed import Feed
-from larder.vocabulary import NUTRIENT_COLUMNS
+from larder.vocabulary import NUTRIENT_COLUMNS, STAPLES
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class _RunningTotals:
             deltas = self.to_totals(signed.selectExpr("sign", "version.*", "explode(version.regions) AS region"))
             totals = warehouse[self.totals_table].unionByName(deltas).groupBy(*table.key).agg(*sums)
             warehouse.write(
-                Upsert(self.versions_table, changes.select("new.*"), changes.select("recipe_id")),
+                Upsert(self.versions_table, changes.select("new.*")),
                 Replace(self.totals_table, totals.where("recipe_count > 0")),
             )
         return warehouse[self.totals_table]
@@ -113,7 +113,7 @@ def stream_top_ingredients(
     def update(warehouse: Warehouse, batch: DataFrame) -> None:
         totals = running.update(warehouse, batch)
         sizes = totals.where("ingredient_name IS NULL").selectExpr("region", "recipe_count AS total_recipes")
-        counts = totals.where("ingredient_name IS NOT NULL")
+        counts = totals.where(F.isnotnull("ingredient_name") & ~F.col("ingredient_name").isin(*STAPLES))
         warehouse.publish(Replace("live_top_ingredients", marts.rank_ingredients(counts, sizes)))
 
     bronze.run("top_ingredients", bronze.read(spark, "bronze_recipes"), target, update)

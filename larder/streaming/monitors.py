@@ -13,7 +13,6 @@ from larder.functions.documents import (
 from larder.functions.times import utc_hour
 from larder.plans import crawl
 from larder.schemas import ATTEMPT_KEY, TABLES, VISIT_KEY
-from larder.sources.scratch import staged
 from larder.sources.warehouse import Upsert, Warehouse
 from larder.streaming.feed import Feed
 from larder.vocabulary import PAGE_SIZE
@@ -61,7 +60,6 @@ def _keep_current(table: str, aggregate: DataFrame, feed: Feed, target: Warehous
     """Upsert the groups that each micro-batch has changed."""
 
     def upsert(warehouse: Warehouse, updated: DataFrame) -> None:
-        with staged(updated) as rows:
-            warehouse.publish(Upsert(table, rows, rows.select(*TABLES[table].key)))
+        warehouse.publish(Upsert(table, updated))
 
     feed.run(table, aggregate.select(*TABLES[table].columns), target, upsert, output_mode="update")

@@ -5,6 +5,7 @@ All of it is made up for the tests, including the deliberately damaged JSON and
 
 import json
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -68,8 +69,8 @@ def awkward_snapshot(folder: Path, seed: int = 0) -> str:
         dim_diets=STORED_DIETS,
         dim_ingredients=list(enumerate(NAMES, start=-2)),
         # The next serial number after each dimension's highest id occurs as an orphan link.
-        recipe_cuisines=[(r, c) for r in linked for c in random.sample(range(1, 10), random.randrange(4))],
-        recipe_diets=[(r, d) for r in linked for d in random.sample([1, 4, 7, 10, 14], random.randrange(5))],
+        recipe_cuisines=_tag_links(random, linked, range(1, 10), most=3),
+        recipe_diets=_tag_links(random, linked, [1, 4, 7, 10, 14], most=4),
         recipe_ingredients=[link for recipe_id in linked for link in _ingredient_links(random, recipe_id)],
     )
 
@@ -78,6 +79,11 @@ def _with_copies(random: Random, rows: list) -> list:
     return random.sample(rows + rows[::7], len(rows) + len(rows[::7]))
 
 
+def _tag_links(random: Random, recipe_ids: list[int], tag_ids: Sequence[int], most: int) -> list[tuple]:
+    links = [(r, tag_id) for r in recipe_ids for tag_id in random.sample(tag_ids, random.randint(0, most))]
+    return links + links[::7]
+
+
 def _damaged(random: Random, text: str) -> str | None:
     damage = [None, "", "null", "[]", "back soon", text[: len(text) // 2], text + " x", text.replace('"', "'")]
     return random.choice(damage) if random.random() < 0.12 else text

@@ -16,7 +16,10 @@ def spark(tmp_path_factory):
         "larder-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            # The tables are tiny, and a heap that stays small is much quicker to warm up.
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

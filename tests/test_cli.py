@@ -24,8 +24,10 @@ def test_a_first_run_builds_every_layer(spark, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["silver"] == {"rows_read": 1, "rows_skipped": 0}
     main(["stream", warehouse, "api-health", "--source", landing, "--format", "json"])
     main(["stream", warehouse, "silver", "--source", f"{warehouse}/bronze_recipes"])
-    main(["reclean", warehouse])
+    main(["repair", warehouse, "stored-names"])
+    main(["repair", warehouse, "core"])
     main(["compact", warehouse])
+    assert json.loads(capsys.readouterr().out)["unused_folders"]
     assert rows(Warehouse(spark, warehouse)["live_api_health"], "attempts") == [(1,)]
 
     main(["query", warehouse, "top_ingredients_by_region", "--set", 'staples=["lime"]', "--output", output])

@@ -1,6 +1,7 @@
 """The batch jobs: what they store, and what happens when they are rerun or fail."""
 
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from larder.jobs import export, gold, ingest, repair, silver
 from larder.jobs.chain import run_chain
 from larder.jobs.marks import SNAPSHOT_MARK, read_mark
 from larder.operators import dimensions
-from larder.plans import marts
+from larder.plans import crawl, marts
 from larder.rehearsals import gold as gold_rehearsals
 from larder.rehearsals import silver as silver_rehearsals
+from larder.reports import audit
 from larder.rules import DEFAULT_RULES
-from larder.schemas import SILVER_TABLES
+from larder.schemas import LINK_TABLES, SILVER_TABLES
 from larder.sources.warehouse import Warehouse
 from tests.support import (
     SNAPSHOT_TABLES,
@@ -143,6 +145,14 @@ def test_a_restarted_ingest_credits_what_the_dead_run_wrote(spark, tmp_path):
     assert rows(stored["crawl_batches"], "status", "rows_written") == [("success", 3)]
 
 
+def test_an_ingest_parses_only_the_responses_that_are_new(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, snapshot(tmp_path, api_responses=[response(1, [1]), response(2, [2])]))
+    ingest.append_recipes(warehouse, warehouse["api_responses"].where("axis_seq = 1"))
+    monkeypatch.setattr(crawl, "sightings", Mock(wraps=crawl.sightings))
+    ingest.append_recipes(warehouse, warehouse["api_responses"])
+    assert rows(crawl.sightings.call_args.args[0], "axis_seq") == [(2,)]
+
+
 def test_new_rows_are_stamped_after_stored_ones_whatever_the_clock_says(spark, tmp_path):
     future = day(100_000)
     folder = snapshot(tmp_path, api_responses=[response(1, [2])], bronze_recipes=[load(1, future)])
@@ -301,6 +311,24 @@ def test_recleaning_keeps_the_ids_of_stored_names(spark, tmp_path):
     assert rows(stored["recipe_ingredients"], "ingredient_id", "amount") == [(1, 3.0), (2, 1.0), (new_id, 5.0)]
 
 
+def test_no_row_is_late_after_a_recovery_and_the_mark_stays(spark, awkward):
+    warehouse = silver_rehearsals.branch_with_mark(spark, awkward, SNAPSHOT_MARK)
+    assert not audit.late_bronze_rows(spark, warehouse.folder).isEmpty()
+    repair.recover_late_rows(warehouse, DEFAULT_RULES)
+    assert audit.late_bronze_rows(spark, warehouse.folder).isEmpty()
+    assert read_mark(warehouse.reopen()) == SNAPSHOT_MARK
+
+
+def test_pruning_takes_out_the_orphan_links_and_no_others(spark, awkward):
+    warehouse = Warehouse(spark, awkward).branch()
+    link_count = sum(warehouse[name].count() for name in LINK_TABLES)
+    for _ in range(2):
+        repair.prune_orphan_links(warehouse)
+        assert sum(warehouse[name].count() for name in (*LINK_TABLES, "rejected_links")) == link_count
+    findings = audit.integrity_audit(spark, warehouse.folder).where(F.col("table_name").isin(*LINK_TABLES))
+    assert set(rows(findings, "violations")) == {(0,)}
+
+
 def test_a_second_export_replaces_the_first(spark, small):
     silver.load_silver(spark, small.folder)
     warehouse = small.reopen()

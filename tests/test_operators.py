@@ -1,41 +1,25 @@
 """The general operators against brute force, on inputs with hot keys, ties and long chains."""
 
 from collections import Counter
-from contextlib import contextmanager
 from fractions import Fraction
 from itertools import combinations, groupby, pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import baskets, keyed, ordering
 from larder.operators.edit_distance import edit_distance_join
 from larder.operators.frequent_items import heavy_hitters
-from larder.operators.graphs import connected_components
+from larder.operators.graphs import connected_components, contract_partition
 from larder.operators.neighbours import nearest_neighbours
 from larder.operators.regression import RobustRegression
 from larder.operators.set_similarity import jaccard_pairs
 from larder.sources.literals import literal_table
 from tests import brute_force
-from tests.support import rows
-
-
-@contextmanager
-def as_if_large(spark):
-    """Keep Spark from broadcasting small tables and from merging small partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+from tests.support import as_if_large, rows
 
 
 def link_table(spark, sets):
@@ -156,6 +140,17 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert len({label for _, label in labels}) == len({id(group) for group in truth.values()})
 
 
+def test_a_rerun_task_labels_its_edges_alike_in_any_order():
+    random = Random(0)
+    edges = [{"hub": random.randrange(400), "node": random.randrange(400)} for _ in range(300)]
+
+    def labels():
+        (batch,) = contract_partition(iter([pa.RecordBatch.from_pylist(random.sample(edges, len(edges)))]))
+        return rows(pa.table(batch))
+
+    assert labels() == labels()
+
+
 def test_full_reach_finds_the_exact_neighbours_in_each_space(spark):
     random = np.random.default_rng(0)
     spaces = {0: np.r_[random.normal(size=(9000, 4)), np.ones((4000, 4))], 1: random.normal(size=(2, 4))}

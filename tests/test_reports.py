@@ -33,6 +33,30 @@ def test_name_rule_hits(spark, folder):
     assert rows(cleaning.name_rule_hits(spark, folder)) == expected
 
 
+def test_every_rejected_name_has_one_reason(spark, folder):
+    rules = stored_rules(Warehouse(spark, folder))
+    counts = query(folder, NAME_COUNTS, i="items")
+    rejected = {raw: count for raw, count in counts if brute_force.clean(raw, rules).name is None}
+    reasons = cleaning.name_reject_reasons(spark, folder).collect()
+    assert sum(row.item_count for row in reasons) == sum(rejected.values())
+    assert sum(row.name_count for row in reasons) == len(rejected)
+    assert all(row.example_name in rejected for row in reasons)
+
+
+def test_a_name_is_rejected_for_the_first_reason_that_applies(spark, tmp_path):
+    # The garbled names are made up for the test.
+    names = ["rice", "6 figs", "2 = 3", "6 figs", "the a=b", "ham / egg", "juice of 2 g", "juice of lime", "xx"]
+    folder = snapshot(tmp_path, name_rules=None, bronze_recipes=[load(1, items=names)] * 2)
+    assert rows(cleaning.name_reject_reasons(spark, folder)) == [
+        ("alternative", 1, 1, "ham / egg"),
+        ("inner_quantity", 1, 1, "juice of 2 g"),
+        ("leading_digit", 3, 2, "6 figs"),
+        ("length", 1, 1, "xx"),
+        ("reject_phrase", 1, 1, "juice of lime"),
+        ("reject_start", 1, 1, "the a=b"),
+    ]
+
+
 def test_word_boundary_rule_diff(spark, folder):
     rules = stored_rules(Warehouse(spark, folder))
     results = [

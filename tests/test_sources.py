@@ -55,12 +55,37 @@ def test_upserts_replace_by_key_even_with_no_rows(spark, warehouse, links):
     assert rows(warehouse.reopen()[LINKS]) == [(1, 9), (2, 1), (3, 2), (4, 1)]
 
 
-def test_many_upserts_are_folded_into_one_folder(spark, warehouse, links, monkeypatch):
+def test_an_upsert_without_keys_replaces_what_its_rows_name(warehouse, links):
+    warehouse.publish(Upsert(LINKS, links((1, 7), (3, 1))))
+    assert rows(warehouse.reopen()[LINKS]) == [(1, 7), (2, 1), (3, 1)]
+
+
+def test_many_upserts_are_folded_without_rewriting_the_bulk(spark, warehouse, links, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_UPSERTS", 2)
-    for diet_id in (5, 6, 7):
-        warehouse.publish(Upsert(LINKS, links((1, diet_id)), recipe_keys(spark, 1)))
-    (folder,) = warehouse.reopen().folders(LINKS)
+    (bulk,) = warehouse.folders(LINKS)
+    warehouse.publish(Upsert(LINKS, links((3, 5)), recipe_keys(spark, 1, 3)))
+    warehouse.publish(Append(LINKS, links((4, 4), (5, 5))))
+    warehouse.publish(Upsert(LINKS, links((3, 6), (4, 6))))
+    warehouse.publish(Upsert(LINKS, links((3, 7))))
+    first, folded = warehouse.reopen().folders(LINKS)
+    assert (first, rows(spark.read.parquet(folded))) == (bulk, [(3, 7), (4, 6), (5, 5)])
+    assert rows(warehouse.reopen()[LINKS]) == [(2, 1), (3, 7), (4, 6), (5, 5)]
+
+
+def test_changes_without_rows_add_no_folder(warehouse, links):
+    warehouse.publish(Append(LINKS, links()))
+    warehouse.publish(Upsert(LINKS, links()))
+    assert len(warehouse.reopen().folders(LINKS)) == 1
+
+
+def test_compacting_leaves_one_folder_and_lists_the_others(spark, warehouse, links):
+    warehouse.publish(Upsert(LINKS, links((1, 7)), recipe_keys(spark, 1)))
+    assert warehouse.unused_folders() == []
+    warehouse.compact()
+    (folder,) = warehouse.folders(LINKS)
     assert rows(spark.read.parquet(folder)) == [(1, 7), (2, 1)]
+    assert [path.split("/")[-2] for path in warehouse.unused_folders()] == [LINKS, "upserted_keys"]
+    assert folder not in warehouse.unused_folders()
 
 
 def test_a_branch_leaves_its_source_untouched(warehouse, links, tmp_path):
