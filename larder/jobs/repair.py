@@ -35,7 +35,7 @@ def split_bronze(warehouse: Warehouse) -> None:
 def reload_core(warehouse: Warehouse) -> None:
     """Overwrite the core row of every recipe in bronze with its latest valid version."""
     latest = cleaning.latest_valid(warehouse["bronze_recipes"], "title", "instructions_raw", *NUTRIENT_COLUMNS)
-    warehouse.publish(silver.core_change(cleaning.clean_core(latest)))
+    warehouse.publish(silver.core_change(latest.select(cleaning.core_columns())))
 
 
 def reload_tags(warehouse: Warehouse) -> None:
@@ -116,7 +116,7 @@ def recover_late_rows(warehouse: Warehouse, rules: NameRules) -> None:
     late = materialize(cleaning.passed_over(bronze, warehouse["silver_recipes"], read_mark(warehouse)))
     loads = cleaning.distinct_loads(bronze.join(late, list(LOAD_KEY), "left_semi"))
     silver.seed_cuisines(warehouse)
-    with staged(cleaning.clean_recipes(loads, rules)) as cleaned:
+    with staged(loads.select(cleaning.silver_columns(rules))) as cleaned:
         silver.merge_recipes(warehouse, cleaned)
     warehouse.publish()
 

@@ -66,8 +66,8 @@ def merge_waiting_rows(warehouse: Warehouse, rules: NameRules | None = None) ->
     with ExitStack() as stack:
 
         def clean() -> DataFrame:
-            latest = cleaning.latest_valid(waiting)
-            return stack.enter_context(staged(cleaning.clean_recipes(latest, rules or stored_rules(warehouse))))
+            columns = cleaning.silver_columns(rules or stored_rules(warehouse))
+            return stack.enter_context(staged(cleaning.latest_valid(waiting).select(columns)))
 
         steps = [clean, lambda: summarize(waiting), lambda: seed_cuisines(warehouse)]
         recipes, summary, _ = concurrently(warehouse.spark, steps)

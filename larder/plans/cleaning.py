@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import recipes
@@ -13,7 +13,6 @@ from larder.operators.keyed import last_per_key
 from larder.rules import NameRules
 from larder.schemas import LOAD_KEY
 from larder.session import use_all_cores
-from larder.vocabulary import NUTRIENT_COLUMNS
 
 
 def loaded_after(bronze: DataFrame, mark: datetime | None) -> DataFrame:
@@ -52,25 +51,25 @@ def passed_over(bronze: DataFrame, core: DataFrame, mark: datetime | None) -> Da
     )
 
 
-def clean_recipes(rows: DataFrame, rules: NameRules) -> DataFrame:
-    """Bronze rows as silver's core columns, with arrays of ``cuisines``, ``diets`` and ``ingredients``."""
-    lists = {
-        "cuisines": recipes.cuisine_tags(),
-        "diets": recipes.diet_tags(),
-        "ingredients": recipes.clean_ingredients(rules),
-    }
-    return clean_core(rows).withColumns(lists).drop("extended_ingredients")
-
-
-def clean_core(rows: DataFrame) -> DataFrame:
-    """Bronze rows with title, nutrients and instructions cleaned. Other columns pass through."""
-    cleaned = {
-        "title": strip("title"),
-        **dict(zip(NUTRIENT_COLUMNS, recipes.clean_nutrients(), strict=True)),
-        "instructions_text": recipes.instructions_text(recipes.instruction_steps()),
-    }
-    renamed = rows.withColumnRenamed("loaded_at", "source_loaded_at")
-    return renamed.withColumns(cleaned).drop("instructions_raw")
+def silver_columns(rules: NameRules) -> list[Column]:
+    """What becomes of a bronze row: ``core_columns``, and arrays of ``cuisines``, ``diets`` and ``ingredients``."""
+    return [
+        *core_columns(),
+        recipes.cuisine_tags().alias("cuisines"),
+        recipes.diet_tags().alias("diets"),
+        recipes.clean_ingredients(rules).alias("ingredients"),
+    ]
+
+
+def core_columns() -> list[Column]:
+    """A bronze row's id and load time, with its title, instructions and nutrients cleaned."""
+    return [
+        F.col("recipe_id"),
+        F.col("loaded_at").alias("source_loaded_at"),
+        strip("title").alias("title"),
+        recipes.instructions_text(recipes.instruction_steps()).alias("instructions_text"),
+        *recipes.clean_nutrients(),
+    ]
 
 
 def raw_names(bronze: DataFrame) -> DataFrame:

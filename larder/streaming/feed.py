@@ -1,6 +1,7 @@
 """Reading a folder as a stream, and running a job over its micro-batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,3 +51,12 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch at hand. Otherwise each action would read all columns of its files again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()

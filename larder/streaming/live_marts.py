@@ -13,84 +13,80 @@ from pyspark.sql import functions as F
 
 from larder.functions import recipes
 from larder.jobs.silver import stored_rules
-from larder.operators.keyed import narrow_to
-from larder.plans import cleaning, marts
+from larder.operators.keyed import last_per_key, narrow_to
+from larder.plans import marts
 from larder.rules import NameRules
 from larder.schemas import LOAD_KEY, TABLES
 from larder.sources.scratch import staged
 from larder.sources.warehouse import Replace, Upsert, Warehouse
-from larder.streaming.feed import Feed
+from larder.streaming.feed import Feed, cached
 from larder.vocabulary import NUTRIENT_COLUMNS, STAPLES
 
 
 @dataclass(frozen=True)
-class _RunningTotals:
-    """Totals per region, and the versions that they are made of.
+class _LiveMart:
+    """A mart, the totals per region that it is made of, and the versions that those are made of.
 
     ``contribution`` turns a bronze row into the further columns of the versions table. ``to_totals`` turns
     versions, each with one ``region`` and a ``sign`` of 1 or -1, into rows of the totals table.
     """
 
-    versions_table: str
+    table: str
     totals_table: str
-    bronze_columns: Sequence[str]
+    versions_table: str
     contribution: Sequence[Column]
     to_totals: Callable[[DataFrame], DataFrame]
+    from_totals: Callable[[DataFrame], DataFrame]
 
-    def update(self, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-        """Write a batch's versions that are newer than the stored ones, and write and return the totals."""
+    def keep_current(self, bronze: Feed, target: Warehouse) -> None:
+        """Run the stream. It reads only the bronze columns that validity and the contribution need."""
+        valid = bronze.read(target.spark, "bronze_recipes").where(recipes.is_valid())
+        versions = valid.select(*LOAD_KEY, recipes.cuisine_tags().alias("cuisines"), *self.contribution)
+        bronze.run(self.table, versions, target, self._update)
+
+    def _update(self, warehouse: Warehouse, versions: DataFrame) -> None:
         warehouse.create_missing(self.versions_table, self.totals_table)
-        table = TABLES[self.totals_table]
-        sums = [F.sum(column).alias(column) for column in table.columns if column not in table.key]
-        with staged(self._replacements(warehouse, batch)) as changes:
-            signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
-            deltas = self.to_totals(signed.selectExpr("sign", "version.*", "explode(version.regions) AS region"))
-            totals = warehouse[self.totals_table].unionByName(deltas).groupBy(*table.key).agg(*sums)
+        with cached(versions), staged(self._replacements(warehouse, versions)) as changes:
             warehouse.write(
                 Upsert(self.versions_table, changes.select("new.*")),
-                Replace(self.totals_table, totals.where("recipe_count > 0")),
+                Replace(self.totals_table, self._new_totals(warehouse[self.totals_table], changes)),
             )
-        return warehouse[self.totals_table]
+        warehouse.publish(Replace(self.table, self.from_totals(warehouse[self.totals_table])))
 
-    def _replacements(self, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-        """Each recipe's ``new`` version from the batch, with the ``old`` one that it replaces, if any."""
-        stored = narrow_to(warehouse[self.versions_table], batch.select("recipe_id"))
+    def _replacements(self, warehouse: Warehouse, versions: DataFrame) -> DataFrame:
+        """Each recipe's ``new`` version from a micro-batch, with the ``old`` one that it replaces, if any."""
+        stored = narrow_to(warehouse[self.versions_table], versions.select("recipe_id"))
         # The cuisine dimension is closed: loads never add to it, so it fits in one value.
-        region_of = warehouse["dim_cuisines"].selectExpr(
-            "map_from_entries(collect_list(struct(cuisine_name, region)))"
-        )
-        regions = F.transform(recipes.cuisine_tags(), lambda tag: F.try_element_at("region_of", tag))
-        new = F.struct(*LOAD_KEY, F.array_distinct(F.array_compact(regions)).alias("regions"), *self.contribution)
+        region_of = warehouse["dim_cuisines"].selectExpr("map_from_entries(collect_list(struct(cuisine_name, region)))")
+        regions = F.expr("array_distinct(array_compact(transform(cuisines, tag -> region_of[tag])))")
         return (
-            cleaning.latest_valid(batch, "cuisines", *self.bronze_columns)
+            last_per_key(versions, ["recipe_id"], ["loaded_at"])
             .join(stored.selectExpr("recipe_id", "struct(*) AS old"), "recipe_id", "left")
             .where("old IS NULL OR loaded_at > old.loaded_at")
             .withColumn("region_of", region_of.scalar())
-            .select("recipe_id", new.alias("new"), "old")
+            .withColumn("regions", regions)
+            .select(F.struct(*stored.columns).alias("new"), "old")
         )
 
+    def _new_totals(self, totals: DataFrame, changes: DataFrame) -> DataFrame:
+        signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
+        deltas = self.to_totals(signed.selectExpr("sign", "version.*", "explode(version.regions) AS region"))
+        key = TABLES[self.totals_table].key
+        sums = (F.sum(column).alias(column) for column in totals.columns if column not in key)
+        return totals.unionByName(deltas).groupBy(*key).agg(*sums).where("recipe_count > 0")
+
 
 def stream_region_nutrients(spark: SparkSession, bronze: Feed, warehouse_folder: str) -> None:
     """Keep ``live_region_nutrients`` current: each region's recipe count and mean nutrients."""
-
-    def amounts(signed: DataFrame) -> DataFrame:
-        return signed.selectExpr(
-            "region",
-            "sign AS recipe_count",
-            *(f"sign * {column} AS sum_{column}" for column in NUTRIENT_COLUMNS),
-            *(f"if({column} IS NULL, 0, sign) AS count_{column}" for column in NUTRIENT_COLUMNS),
-        )
-
-    running = _RunningTotals(
-        "live_nutrient_versions", "live_nutrient_totals", NUTRIENT_COLUMNS, recipes.clean_nutrients(), amounts
+    mart = _LiveMart(
+        table="live_region_nutrients",
+        totals_table="live_nutrient_totals",
+        versions_table="live_nutrient_versions",
+        contribution=recipes.clean_nutrients(),
+        to_totals=_signed_amounts,
+        from_totals=marts.region_means,
     )
-
-    def update(warehouse: Warehouse, batch: DataFrame) -> None:
-        totals = running.update(warehouse, batch)
-        warehouse.publish(Replace("live_region_nutrients", marts.region_means(totals)))
-
-    stream = bronze.read(spark, "bronze_recipes")
-    bronze.run("region_nutrients", stream, Warehouse(spark, warehouse_folder), update)
+    mart.keep_current(bronze, Warehouse(spark, warehouse_folder))
 
 
 def stream_top_ingredients(
@@ -98,22 +94,32 @@ def stream_top_ingredients(
 ) -> None:
     """Keep ``live_top_ingredients`` current: each region's five most used ingredients."""
     target = Warehouse(spark, warehouse_folder)
-    names = recipes.clean_ingredient_names(rules or stored_rules(target)).alias("ingredients")
+    mart = _LiveMart(
+        table="live_top_ingredients",
+        totals_table="live_ingredient_totals",
+        versions_table="live_ingredient_versions",
+        contribution=[recipes.clean_ingredient_names(rules or stored_rules(target)).alias("ingredients")],
+        to_totals=_signed_uses,
+        from_totals=_top_ingredients,
+    )
+    mart.keep_current(bronze, target)
 
-    def uses(signed: DataFrame) -> DataFrame:
-        # The row without a name counts the region's recipes.
-        return signed.selectExpr(
-            "region", "explode(ingredients || array(NULL)) AS ingredient_name", "sign AS recipe_count"
-        )
 
-    running = _RunningTotals(
-        "live_ingredient_versions", "live_ingredient_totals", ["extended_ingredients"], [names], uses
+def _signed_amounts(signed: DataFrame) -> DataFrame:
+    return signed.selectExpr(
+        "region",
+        "sign AS recipe_count",
+        *(f"sign * {column} AS sum_{column}" for column in NUTRIENT_COLUMNS),
+        *(f"if({column} IS NULL, 0, sign) AS count_{column}" for column in NUTRIENT_COLUMNS),
     )
 
-    def update(warehouse: Warehouse, batch: DataFrame) -> None:
-        totals = running.update(warehouse, batch)
-        sizes = totals.where("ingredient_name IS NULL").selectExpr("region", "recipe_count AS total_recipes")
-        counts = totals.where(F.isnotnull("ingredient_name") & ~F.col("ingredient_name").isin(*STAPLES))
-        warehouse.publish(Replace("live_top_ingredients", marts.rank_ingredients(counts, sizes)))
 
-    bronze.run("top_ingredients", bronze.read(spark, "bronze_recipes"), target, update)
+def _signed_uses(signed: DataFrame) -> DataFrame:
+    """A row per ingredient, and one without a name that counts the region's recipes."""
+    return signed.selectExpr("region", "explode(ingredients || array(NULL)) AS ingredient_name", "sign AS recipe_count")
+
+
+def _top_ingredients(totals: DataFrame) -> DataFrame:
+    sizes = totals.where("ingredient_name IS NULL").selectExpr("region", "recipe_count AS total_recipes")
+    counts = totals.where(F.isnotnull("ingredient_name") & ~F.col("ingredient_name").isin(*STAPLES))
+    return marts.rank_ingredients(counts, sizes)

@@ -9,7 +9,7 @@ from larder.rules import NameRules
 from larder.schemas import SILVER_TABLES
 from larder.sources.scratch import staged
 from larder.sources.warehouse import Warehouse
-from larder.streaming.feed import Feed
+from larder.streaming.feed import Feed, cached
 
 
 def stream_bronze(spark: SparkSession, responses: Feed, warehouse_folder: str) -> None:
@@ -34,18 +34,21 @@ def stream_silver(
     later load replaces it.
     """
     target = Warehouse.create(spark, warehouse_folder)
-    rules = rules or silver.stored_rules(target)
+    columns = cleaning.silver_columns(rules or silver.stored_rules(target))
     target.create_missing(*SILVER_TABLES)
     silver.seed_cuisines(target)
     target.publish()
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> None:
-        stored = warehouse["silver_recipes"].selectExpr("recipe_id", "source_loaded_at AS stored_at")
-        stored = narrow_to(stored, batch.select("recipe_id"))
-        offered = cleaning.latest_valid(batch).join(stored, "recipe_id", "left")
-        newer = offered.where("stored_at IS NULL OR loaded_at > stored_at")
-        with staged(cleaning.clean_recipes(newer, rules)) as recipes:
+        with cached(batch), staged(_newer_than_stored(warehouse, batch).select(columns)) as recipes:
             silver.merge_recipes(warehouse, recipes, silver.quarantine_change(warehouse, batch))
         warehouse.publish()
 
     bronze.run("silver", bronze.read(spark, "bronze_recipes"), target, merge)
+
+
+def _newer_than_stored(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Each recipe's latest valid row of a micro-batch, unless silver already has that load or a later one."""
+    stored = warehouse["silver_recipes"].selectExpr("recipe_id", "source_loaded_at AS stored_at")
+    offered = cleaning.latest_valid(batch).join(narrow_to(stored, batch.select("recipe_id")), "recipe_id", "left")
+    return offered.where("stored_at IS NULL OR loaded_at > stored_at")

@@ -23,7 +23,7 @@ def shuffle_keys(plan):
 
 def test_parsing_and_cleaning_need_neither_python_nor_a_shuffle(spark, sample):
     tables = Warehouse(spark, sample)
-    cleaned = cleaning.clean_recipes(tables["bronze_recipes"], DEFAULT_RULES)
+    cleaned = tables["bronze_recipes"].select(cleaning.silver_columns(DEFAULT_RULES))
     for plan in map(physical_plan, [cleaned, crawl.sightings(tables["api_responses"], None)]):
         assert "Python" not in plan
         assert shuffle_keys(plan) == []
