@@ -1,32 +1,20 @@
-"""Learning which ingredients go together, and which can stand in for each other."""
+"""Learning which ingredients go together."""
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.text import words
 from larder.models.evaluation import HOLDOUT_EVERY, is_held_out, save_metrics
 from larder.operators import baskets
 from larder.operators.graphs import modularity_communities, unpack_edges
 from larder.operators.keyed import salted_join
-from larder.operators.neighbours import nearest_neighbours
 from larder.operators.suggestions import Suggester
 from larder.plans.pairings import ingredient_graph, ingredient_uses
-from larder.plans.star import Tables, ingredient_links, named_links
-from larder.schemas import DIET
+from larder.plans.star import ingredient_links
 from larder.sources.scratch import materialize, scratch_path
 from larder.sources.warehouse import Warehouse
-from larder.vocabulary import FORBIDDEN_WORDS, STAPLES
+from larder.vocabulary import STAPLES
 
 _MIN_INGREDIENTS_TO_HIDE = 4
-_CONTEXT_WIDTH = 256
-# An ingredient fits a diet if its recipes carry the tag more than half as often as all tagged recipes do.
-_FITTING_RATE = 0.5
-# Within this many standard errors of that rate, the tags do not tell whether it fits.
-_DOUBT = 2
 
 
 def suggest_ingredients(
@@ -42,8 +30,7 @@ def suggest_ingredients(
     place = F.expr(f"int(abs(recipe_id div {HOLDOUT_EVERY}) % size(items))")
     hidden = F.when(is_held_out() & (F.size("items") >= _MIN_INGREDIENTS_TO_HIDE), F.get("items", place))
     recipes = baskets.to_baskets(links, "recipe_id", "ingredient_id").withColumn("hidden", hidden)
-    visible = recipes.withColumn("items", F.array_except("items", F.array("hidden")))
-    visible = materialize(visible)
+    visible = materialize(recipes.withColumn("items", F.array_except("items", F.array("hidden"))))
     model = Suggester.train(visible, model_folder)
     suggested = materialize(model.suggest(visible, k))
 
@@ -58,18 +45,19 @@ def suggest_ingredients(
 
 
 def ingredient_communities(
-    spark: SparkSession, folder: str, *, min_recipes: int = 5, iterations: int = 8
+    spark: SparkSession, folder: str, *, min_recipes: int = 5, min_share: float = 0.02, iterations: int = 8
 ) -> DataFrame:
     """Flavour families: ingredients that are cooked with each other far more than with the rest.
 
     There is one row per ingredient that is in enough recipes and shares some with another. A family takes
     its id and name from its most used member. ``inside_share`` is the part of the ingredient's pairings that
-    stay in its family, and ``expected_share`` is what that would be by chance.
+    stay in its family, and ``expected_share`` is what that would be by chance. Splinters with less than
+    ``min_share`` of all pairings join a larger family, if they have ties to one.
     """
     tables = Warehouse(spark, folder)
     uses = materialize(ingredient_uses(tables, STAPLES, min_recipes))
     graph = ingredient_graph(tables["recipe_ingredients"], uses)
-    labels = modularity_communities(graph, iterations)
+    labels = modularity_communities(graph, iterations, min_share)
     members = materialize(
         unpack_edges(graph.join(labels, "node"))
         .join(labels.toDF("neighbour", "other"), "neighbour")
@@ -92,94 +80,3 @@ def ingredient_communities(
         F.expr("inside / ties").alias("inside_share"),
         (F.col("volume") / members.agg(F.sum("ties")).scalar()).alias("expected_share"),
     )
-
-
-def ingredient_substitutes(
-    spark: SparkSession,
-    folder: str,
-    *,
-    diets: Sequence[str] = ("vegetarian", "vegan", "gluten free", "dairy free"),
-    k: int = 5,
-    min_recipes: int = 10,
-) -> DataFrame:
-    """For each diet and each ingredient that does not fit it, the ``k`` closest in role that do.
-
-    An ingredient's role is the company it keeps: how much more or less often than by chance it meets each
-    other ingredient. ``similarity`` is the cosine between two roles. Whether an ingredient fits a diet is
-    learned from tags, and ``diet_share`` is the share of the substitute's tagged recipes that have the diet.
-    """
-    tables = Warehouse(spark, folder)
-    uses = materialize(ingredient_uses(tables, STAPLES, min_recipes))
-    roles = _roles(unpack_edges(ingredient_graph(tables["recipe_ingredients"], uses)))
-    rated = materialize(_diet_fit(tables, uses, diets).join(roles, "ingredient_id"))
-    fitting = rated.where("fits").selectExpr(
-        "space", "point", "ingredient_id AS site_id", "ingredient_name AS substitute_name", "diet_share"
-    )
-    found = nearest_neighbours(rated.where("NOT fits").drop("diet_share"), fitting, k)
-    return (
-        found.select("*", F.posexplode("neighbours").alias("index", "other"))
-        .select("space", "diet_name", "ingredient_id", "ingredient_name", "index", "other.*")
-        .join(fitting, ["space", "site_id"])
-        .selectExpr(
-            "diet_name",
-            "ingredient_id",
-            "ingredient_name",
-            "index + 1L AS rank",
-            "site_id AS substitute_id",
-            "substitute_name",
-            "1 - distance * distance / 2 AS similarity",
-            "diet_share",
-        )
-    )
-
-
-def _roles(edges: DataFrame) -> DataFrame:
-    """Each ingredient's role as a ``point`` of length 1.
-
-    Companions are hashed to a fixed number of coordinates, so a point does not grow with the vocabulary.
-    A coordinate is the Pearson residual of the pairings that fall on it.
-    """
-    slot = F.pmod(F.xxhash64("neighbour"), F.lit(_CONTEXT_WIDTH)).cast("int").alias("slot")
-    overall = np.zeros(_CONTEXT_WIDTH)
-    for index, weight in edges.groupBy(slot).agg(F.sum("weight")).collect():
-        overall[index] = weight
-
-    @F.arrow_udf("array<double>")
-    def role(cells: pa.Array) -> pa.Array:
-        slots, weights = (column.to_numpy() for column in cells.flatten().flatten())
-        observed = np.zeros((len(cells), len(overall)))
-        observed[cells.value_parent_indices().to_numpy(), slots] = weights
-        expected = np.outer(observed.sum(axis=1), overall / overall.sum())
-        residuals = (observed - expected) / np.sqrt(expected.clip(min=1e-300))
-        points = residuals / np.linalg.norm(residuals, axis=1, keepdims=True).clip(min=1e-300)
-        return pa.FixedSizeListArray.from_arrays(points.ravel(), len(overall)).cast(pa.list_(pa.float64()))
-
-    by_slot = edges.groupBy(F.col("node").alias("ingredient_id"), slot).agg(F.sum("weight").alias("weight"))
-    by_node = by_slot.groupBy("ingredient_id").agg(F.collect_list(F.struct("slot", "weight")).alias("cells"))
-    return by_node.select("ingredient_id", role("cells").alias("point"))
-
-
-def _diet_fit(tables: Tables, uses: DataFrame, diets: Sequence[str]) -> DataFrame:
-    """Per ingredient and diet, numbered as ``space``, its ``diet_share`` and whether it ``fits``, if known."""
-    tags = baskets.to_baskets(named_links(tables, DIET), "recipe_id", "diet_name")
-    shares = F.array(*(F.avg(F.array_contains("items", diet).cast("int")) for diet in diets))
-    rated = (
-        tables["recipe_ingredients"]
-        .join(tags, "recipe_id")
-        .groupBy("ingredient_id")
-        .agg(shares.alias("shares"), F.count("*").alias("tagged_recipes"))
-        .join(uses, "ingredient_id")
-        .select(*uses.columns, "tagged_recipes", F.posexplode("shares").alias("index", "diet_share"))
-    )
-    forbidden = F.array(*(F.lit(list(FORBIDDEN_WORDS.get(diet, ()))).cast("array<string>") for diet in diets))
-    bar = _FITTING_RATE * F.get("usual_shares", "index")
-    lead = F.col("diet_share") - bar
-    fits = F.when(F.abs(lead) > _DOUBT * F.sqrt(bar * (1 - bar) / F.col("tagged_recipes")), lead > 0)
-    rated = rated.withColumn("usual_shares", tags.agg(shares).scalar())
-    return rated.withColumns(
-        {
-            "space": F.col("index").cast("bigint"),
-            "diet_name": F.get(F.lit(list(diets)), "index"),
-            "fits": fits & ~F.arrays_overlap(words("ingredient_name"), F.get(forbidden, "index")),
-        }
-    ).drop("index", "usual_shares")

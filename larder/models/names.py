@@ -3,20 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.binding import bind
 from larder.functions.names import clean_name
 from larder.functions.text import fold
 from larder.jobs.silver import stored_rules
 from larder.models.evaluation import area_under_curve, is_held_out, save_metrics
 from larder.plans import cleaning
-from larder.rules import NameRules
 from larder.sources.scratch import materialize, scratch_path
 from larder.sources.warehouse import Warehouse
 
-# Words, and single characters of any other kind.
-_TOKENS = r"(?U)\p{L}+|\S"
-# Each sign starts with this many imagined clean uses, so that one sighting proves little.
-_BENEFIT_OF_DOUBT = 1
+# Words with any hyphen before them, so that low-fat and half-peeled differ, and single characters of other kinds.
+_TOKENS = r"(?U)-?\p{L}+|\S"
 
 
 def detect_noisy_names(
@@ -24,28 +20,29 @@ def detect_noisy_names(
 ) -> DataFrame:
     """Every stored ingredient name with its ``noise_probability``, to find noise that has got into silver.
 
-    The rules label bronze's raw names: noisy if they reject or shorten one, else clean. They match whole
-    words here, so that a cut in the middle of asparagus teaches nothing. The model is the share of noisy
-    uses per sign: a word, a mark, a first word or a shape. As one bad part spoils a name, it scores by its
-    worst sign, the ``telltale``. A ``flagged`` name whose ``rule_verdict`` is ``accepted`` points to a
-    missing rule. The metrics give the area under the ROC curve on held-out raw names.
+    The model learns from bronze's raw names how often the rules remove each sign: a word, a mark, a first word
+    or a shape. They match whole words here, so that a cut in the middle of asparagus teaches nothing. As one bad
+    part spoils a name, it scores by its worst sign, the ``telltale``. A ``flagged`` name whose ``rule_verdict``
+    is ``accepted`` points to a missing rule. The metrics give the area under the ROC curve on held-out raw
+    names, for a model that has not seen them.
     """
     tables = Warehouse(spark, folder)
     model_folder = model_folder or scratch_path(spark, "noise-model")
-    verdict = _rule_verdict("name", stored_rules(tables))
+    kept = clean_name("name", stored_rules(tables), whole_words=True)
+    verdict = F.expr("CASE WHEN kept IS NULL THEN 'rejected' WHEN kept = name THEN 'accepted' ELSE 'shortened' END")
+    held_out = is_held_out(F.xxhash64("name"))
 
     raw = cleaning.item_value_counts(tables["bronze_recipes"], "nameClean", "raw_name")
     names = raw.groupBy(fold("raw_name").alias("name")).agg(F.sum("item_count").alias("uses"))
-    examples = materialize(names.withColumn("noisy", verdict != "accepted"))
-    held_out = is_held_out(F.xxhash64("name"))
-    share = F.expr("sum(if(noisy, uses, 0))") / (F.sum("uses") + _BENEFIT_OF_DOUBT)
-    learned = examples.where(~held_out).select("*", _signs("name")).groupBy("sign").agg(share.alias("share"))
-    model = materialize(learned, f"{model_folder}/signs")
+    examples = materialize(names.withColumn("kept", kept))
+    model = materialize(_learn(examples, held_out), f"{model_folder}/signs")
 
-    tested = _score(examples.where(held_out), model).withColumn("label", F.lit("noisy"))
+    tested = _score(examples.where(held_out), model, "training_share")
+    tested = tested.withColumns({"label": F.lit("noisy"), "noisy": verdict != "accepted"})
     save_metrics(area_under_curve(tested, "label", "noisy", "noise_probability"), model_folder)
 
-    return _score(tables["dim_ingredients"].withColumn("name", fold("ingredient_name")), model).select(
+    stored = tables["dim_ingredients"].withColumn("name", fold("ingredient_name")).withColumn("kept", kept)
+    return _score(stored, model, "share").select(
         "ingredient_id",
         "ingredient_name",
         "noise_probability",
@@ -55,25 +52,32 @@ def detect_noisy_names(
     )
 
 
-def _rule_verdict(name: str, rules: NameRules) -> Column:
-    def verdict(clean: Column) -> Column:
-        return F.when(clean.isNull(), "rejected").when(clean == F.col(name), "accepted").otherwise("shortened")
+def _learn(examples: DataFrame, held_out: Column) -> DataFrame:
+    """For each ``sign``, the ``share`` of its uses that cleaning removes, and that among the training names."""
+    removed = F.isnull("kept") | ~F.array_contains("kept_signs", F.col("sign"))
+
+    def share(among: Column) -> Column:
+        # A sign that was removed from few different names proves little, however often they were used.
+        witnesses = F.count_if(among & removed)
+        removals = F.sum(F.when(among & removed, F.col("uses")))
+        return removals / F.sum(F.when(among, F.col("uses"))) * witnesses / (witnesses + 1)
 
-    return bind(clean_name(name, rules, whole_words=True), verdict)
+    signs = examples.withColumn("kept_signs", _signs("kept")).withColumn("sign", F.explode(_signs("name")))
+    return signs.groupBy("sign").agg(share(F.lit(True)).alias("share"), share(~held_out).alias("training_share"))
 
 
 def _signs(name: str) -> Column:
-    """A generator of each ``sign`` of a name. The shape of basmati rice-500g is ``aa aa-0a``."""
+    """The distinct signs of a name. The shape of basmati rice-500g is ``aa aa-0a``."""
     numbers_as_zero = F.regexp_replace(name, r"(?U)\d+", "0")
     tokens = F.regexp_extract_all(numbers_as_zero, F.lit(_TOKENS), 0)
-    shape = F.regexp_replace(F.regexp_replace(numbers_as_zero, r"\p{L}", "a"), "aa+", "aa")
+    shape = F.regexp_replace(F.regexp_replace(numbers_as_zero, r"-?\p{L}", "a"), "aa+", "aa")
     whole = F.array(F.concat(F.lit("shape: "), shape), F.concat_ws(" ", F.lit("start:"), F.get(tokens, 0)))
-    return F.explode(F.array_union(whole, tokens)).alias("sign")
+    return F.array_union(whole, tokens)
 
 
-def _score(names: DataFrame, model: DataFrame) -> DataFrame:
-    signs = names.select("*", _signs("name")).join(model, "sign", "left")
-    worst = F.max(F.when(F.col("share") > 0, F.struct("share", "sign")))
+def _score(names: DataFrame, model: DataFrame, share: str) -> DataFrame:
+    signs = names.withColumn("sign", F.explode(_signs("name"))).join(model, "sign", "left")
+    worst = F.max(F.when(F.col(share) > 0, F.struct(share, "sign")))
     return signs.groupBy(*names.columns).agg(
-        F.coalesce(worst["share"], F.lit(0.0)).alias("noise_probability"), worst["sign"].alias("telltale")
+        F.coalesce(worst[share], F.lit(0.0)).alias("noise_probability"), worst["sign"].alias("telltale")
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.vectors import total
 from larder.models.evaluation import area_under_curve, save_metrics, split_column
 from larder.operators.baskets import to_baskets
 from larder.operators.naive_bayes import NaiveBayes
@@ -29,8 +30,7 @@ def predict_recipe_region(spark: SparkSession, folder: str, *, model_folder: str
 
     scores = F.col("probabilities")
     best = F.array_position(scores, F.array_max(scores)).cast("int") - 1
-    total = F.aggregate(scores, F.lit(0.0), lambda running, score: running + score)
-    confidence = F.coalesce(F.try_divide(F.array_max(scores), total), F.array_max(scores))
+    confidence = F.coalesce(F.try_divide(F.array_max(scores), total(scores)), F.array_max(scores))
     predictions = materialize(
         model.predict(examples).select(
             "recipe_id",

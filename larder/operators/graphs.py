@@ -108,11 +108,13 @@ def page_rank(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.select("node", "degree", "score")
 
 
-def modularity_communities(graph: DataFrame, iterations: int) -> DataFrame:
+def modularity_communities(graph: DataFrame, iterations: int, min_share: float) -> DataFrame:
     """A ``community`` for each ``node`` of a packed, symmetric graph, by label propagation under modularity.
 
     A node joins the community to which its ties most exceed what their sizes would give by chance (Barber
     and Clark, 2009). In each iteration a quarter of the nodes stand still, or neighbours would only swap.
+    Halfway through, nodes leave the communities that have less than ``min_share`` of all weight, because no
+    single node would ever gain by leaving such a splinter.
     """
     labels = materialize(_strengths(graph).withColumn("community", F.col("node")))
     total = labels.agg(F.sum("strength")).first()[0] or 1
@@ -134,7 +136,8 @@ def modularity_communities(graph: DataFrame, iterations: int) -> DataFrame:
             .join(labels, "node")
         )
         stands_still = F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(4)) == 0
-        choice = F.max_by("option", F.struct(stands_still & at_home, gain, "option"))
+        large_enough = F.col("volume") >= (min_share * total if iteration == iterations // 2 else 0.0)
+        choice = F.max_by("option", F.struct(large_enough, stands_still & at_home, gain, "option"))
         labels = materialize(ties.groupBy("node", "strength").agg(choice.alias("community")))
     return labels.select("node", "community")
 

@@ -6,7 +6,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from larder.models import flavours, names, nutrition, tagging
+from larder.models import flavours, names, nutrition, substitutes, tagging
 from larder.vocabulary import NUTRIENT_COLUMNS
 from tests.support import load, query, rows, snapshot
 
@@ -199,14 +199,31 @@ def test_substitutes_keep_the_role_and_fit_the_diet(spark, tmp_path):
         dishes.append([swaps[original] if vegan else original, *company])
         tags.append((recipe_id, 1 if vegan else 2))
     folder = kitchen(tmp_path, dishes, recipe_diets=tags, dim_diets=[(1, "vegan"), (2, "paleo")])
-    best = flavours.ingredient_substitutes(spark, folder).where("rank = 1")
+    best = substitutes.ingredient_substitutes(spark, folder).where("rank = 1")
     assert rows(best, "diet_name", "ingredient_name", "substitute_name") == sorted(
         ("vegan", *swap) for swap in swaps.items()
     )
 
 
+def test_in_equal_company_the_substitute_is_measured_like_the_original(spark, tmp_path):
+    random = np.random.default_rng(0)
+    leads = [("butter", "tbsp"), ("olive oil", "tbsp"), ("nutmeg", "pinch")]
+    members = [name for name, _ in leads] + [f"vegetable {number}" for number in range(10)]
+    links = [(r, r % 3, 1.0, leads[r % 3][1]) for r in range(600)]
+    links += [(r, 3 + int(other), 1.0, "g") for r in range(600) for other in random.choice(10, 3, replace=False)]
+    folder = snapshot(
+        tmp_path,
+        dim_ingredients=list(enumerate(members)),
+        recipe_ingredients=links,
+        dim_diets=[(1, "vegan"), (2, "paleo")],
+        recipe_diets=[(r, 1 if r % 3 else 2) for r in range(600)],
+    )
+    best = substitutes.ingredient_substitutes(spark, folder).where("rank = 1")
+    assert rows(best, "ingredient_name", "substitute_name") == [("butter", "olive oil")]
+
+
 def test_substitutes_are_ranked_and_never_need_a_substitute_themselves(spark, folder):
-    result = flavours.ingredient_substitutes(spark, folder).toArrow()
+    result = substitutes.ingredient_substitutes(spark, folder).toArrow()
     ranked = defaultdict(list)
     for diet, name, rank, similarity in rows(result, "diet_name", "ingredient_name", "rank", "similarity"):
         ranked[diet, name].append(similarity)
@@ -236,3 +253,15 @@ def test_noise_that_no_rule_lists_is_flagged(spark, tmp_path):
     )
     result = names.detect_noisy_names(spark, folder)
     assert rows(result, "ingredient_id", "rule_verdict", "flagged") == [(1, "accepted", False), (2, "accepted", True)]
+
+
+def test_a_word_is_not_blamed_for_the_noise_around_it(spark, tmp_path):
+    # The garbled names are made up for the test.
+    notes = (" to taste", " to serve", " to finish", "-peeled")
+    folder = snapshot(
+        tmp_path,
+        name_rules=[(number, "cut_from", note) for number, note in enumerate(notes)],
+        bronze_recipes=[load(1, items=[food + note for food in ("celery", "red fig", "pea") for note in notes])],
+        dim_ingredients=[(1, "celery"), (2, "low-fat"), (3, "plum-peeled twice")],
+    )
+    assert rows(names.detect_noisy_names(spark, folder).where("flagged"), "ingredient_id") == [(3,)]
