@@ -4,25 +4,25 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from fractions import Fraction
 from pathlib import Path
-from typing import Any
 
 from larder.catalog import catalog
-from larder.jobs import repair
+from larder.jobs import repair, transfer
 from larder.jobs.chain import run_chain
-from larder.jobs.export import export_core, export_facts
 from larder.jobs.gold import refresh_gold
 from larder.jobs.ingest import ingest
-from larder.jobs.silver import load_silver, stored_rules
+from larder.jobs.silver import load_silver
+from larder.plans.marts import MART_NAMES
 from larder.session import build_session
 from larder.sources.database import Database
 from larder.sources.warehouse import Warehouse
 from larder.streaming import live_marts, loads, monitors
 from larder.streaming.feed import Feed
 
+FILE_FORMATS = ("json", "parquet")
 STREAMS = {
     "bronze": loads.stream_bronze,
     "silver": loads.stream_silver,
@@ -31,13 +31,17 @@ STREAMS = {
     "axis-progress": monitors.stream_axis_progress,
     "api-health": monitors.stream_api_health,
 }
-REPAIRS = {"core": repair.reload_core, "tags": repair.reload_tags, "orphan-links": repair.prune_orphan_links}
-# These also need the rules for cleaning names.
-RULE_REPAIRS = {
+REPAIRS = {
+    "core": repair.reload_core,
+    "tags": repair.reload_tags,
     "ingredients": repair.reload_ingredients,
+    "dimensions": repair.grow_dimensions,
     "stored-names": repair.reclean_ingredients,
     "late-rows": repair.recover_late_rows,
+    "orphan-links": repair.prune_orphan_links,
 }
+# How --set reads a query parameter of each type. Values of all other types are written as JSON.
+PARAMETER_READERS = {datetime: datetime.fromisoformat, Fraction: Fraction, str: str, str | None: str}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -50,22 +54,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(json.dumps(result))
 
 
-def _run(options: argparse.Namespace) -> Any:
+def _run(options: argparse.Namespace) -> Mapping:
     """Run ingest, the silver load and the gold refresh."""
     return run_chain(build_session(), options.landing, options.warehouse, options.format)
 
 
-def _ingest(options: argparse.Namespace) -> Any:
+def _ingest(options: argparse.Namespace) -> Mapping:
     """Append the new recipes among landed responses to bronze."""
     return ingest(build_session(), options.landing, options.warehouse, options.format)
 
 
-def _silver(options: argparse.Namespace) -> Any:
+def _silver(options: argparse.Namespace) -> Mapping:
     """Merge the waiting bronze rows into silver."""
     return load_silver(build_session(), options.warehouse, backfill=options.backfill)
 
 
-def _gold(options: argparse.Namespace) -> Any:
+def _gold(options: argparse.Namespace) -> Mapping:
     """Recompute the four marts."""
     return refresh_gold(build_session(), options.warehouse)
 
@@ -78,14 +82,10 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _repair(options: argparse.Namespace) -> None:
     """Rebuild or mend one part of silver."""
-    warehouse = Warehouse(build_session(), options.warehouse)
-    if options.job in RULE_REPAIRS:
-        RULE_REPAIRS[options.job](warehouse, stored_rules(warehouse))
-    else:
-        REPAIRS[options.job](warehouse)
+    REPAIRS[options.job](Warehouse(build_session(), options.warehouse))
 
 
-def _compact(options: argparse.Namespace) -> Any:
+def _compact(options: argparse.Namespace) -> Mapping:
     """Rewrite tables that many loads have added to into one folder each, and list the folders left unused."""
     warehouse = Warehouse(build_session(), options.warehouse)
     warehouse.compact(*options.tables)
@@ -93,21 +93,29 @@ def _compact(options: argparse.Namespace) -> Any:
     return {"unused_folders": warehouse.unused_folders()}
 
 
-def _export(options: argparse.Namespace) -> Any:
-    """Export the fact table by region or, given a connection, the core table to a database."""
-    warehouse = Warehouse(build_session(), options.warehouse)
-    if options.connection is None:
-        return {"folder": export_facts(warehouse)}
-    return {"rows": export_core(warehouse, Database(**json.loads(options.connection.read_text())))}
+def _facts(options: argparse.Namespace) -> Mapping:
+    """Write the fact table for dashboards, with one folder per region."""
+    return {"folder": transfer.export_facts(Warehouse(build_session(), options.warehouse))}
+
+
+def _export(options: argparse.Namespace) -> Mapping:
+    """Copy tables to a database, by default the core table and the marts."""
+    tables = _database_names(options.tables or ["silver_recipes", *MART_NAMES])
+    return transfer.export_tables(Warehouse(build_session(), options.warehouse), options.connection, tables)
+
+
+def _import(options: argparse.Namespace) -> Mapping:
+    """Replace tables by copies from a database."""
+    warehouse = Warehouse.create(build_session(), options.warehouse)
+    return transfer.import_tables(warehouse, options.connection, _database_names(options.tables))
 
 
 def _query(options: argparse.Namespace) -> None:
     """Show or save the result of a report, rehearsal or model."""
     query = catalog()[options.name]
-    readers = {datetime: datetime.fromisoformat, Fraction: Fraction, str: str, str | None: str}
-    declared = inspect.get_annotations(query)
+    types = inspect.get_annotations(query)
     settings = (setting.split("=", 1) for setting in options.set)
-    parameters = {name: readers.get(declared.get(name), json.loads)(text) for name, text in settings}
+    parameters = {name: PARAMETER_READERS.get(types.get(name), json.loads)(text) for name, text in settings}
     result = query(build_session(), options.warehouse, **parameters)
     if options.output:
         result.write.parquet(options.output)
@@ -121,35 +129,49 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _database_names(tables: Sequence[str]) -> dict[str, str]:
+    return {name: other_name or name for name, _, other_name in (table.partition("=") for table in tables)}
+
+
+def _connection_file(path: str) -> Database:
+    """Credentials come in a file, because arguments show in the process list."""
+    return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="larder", description="A recipe and nutrition warehouse.")
     commands = parser.add_subparsers(required=True)
-    by_name = {}
-    for command in (_run, _ingest, _silver, _gold, _stream, _repair, _compact, _export, _query, _list):
-        name = command.__name__.removeprefix("_")
-        by_name[name] = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        by_name[name].set_defaults(command=command)
-        if command is not _list:
-            by_name[name].add_argument("warehouse", help="the warehouse or snapshot folder")
-
-    for name in ("run", "ingest"):
-        by_name[name].add_argument("--landing", required=True, help="the folder of landed responses")
-        by_name[name].add_argument("--format", choices=["json", "parquet"], default="json")
-    by_name["silver"].add_argument("--backfill", action="store_true", help="rebuild from all of bronze")
-    by_name["repair"].add_argument("job", choices=[*REPAIRS, *RULE_REPAIRS])
-    by_name["compact"].add_argument("tables", nargs="*", help="by default, all that need it")
-    by_name["export"].add_argument("--connection", type=Path, help="a JSON file with url and properties")
-
-    stream = by_name["stream"]
+
+    def add_command(name: str, command: Callable[[argparse.Namespace], Mapping | None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.add_argument("warehouse", help="the warehouse or snapshot folder")
+        added.set_defaults(command=command)
+        return added
+
+    for landed in (add_command("run", _run), add_command("ingest", _ingest)):
+        landed.add_argument("--landing", required=True, help="the folder of landed responses")
+        landed.add_argument("--format", choices=FILE_FORMATS, default="json")
+    add_command("silver", _silver).add_argument("--backfill", action="store_true", help="rebuild from all of bronze")
+    add_command("gold", _gold)
+
+    stream = add_command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--source", required=True, help="the folder in which files arrive")
-    stream.add_argument("--format", choices=["json", "parquet"], default=Feed.file_format)
+    stream.add_argument("--format", choices=FILE_FORMATS, default=Feed.file_format)
     stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     stream.add_argument("--interval", help='keep running, and look for files this often, as in "1 minute"')
 
-    query = by_name["query"]
+    add_command("repair", _repair).add_argument("job", choices=REPAIRS)
+    add_command("compact", _compact).add_argument("tables", nargs="*", help="by default, all that need it")
+    add_command("facts", _facts)
+    for copy, tables in ((add_command("export", _export), "*"), (add_command("import", _import), "+")):
+        copy.add_argument("tables", nargs=tables, metavar="TABLE", help="a name, or NAME=NAME_IN_THE_DATABASE")
+        copy.add_argument("--connection", required=True, type=_connection_file, help="a JSON file: url, properties")
+
+    query = add_command("query", _query)
     query.add_argument("name", choices=catalog(), metavar="name")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     query.add_argument("--output", help="a new folder for the whole result as Parquet")
     query.add_argument("--rows", type=int, default=50, help="how many rows to show without --output")
+    commands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
     return parser

@@ -30,11 +30,12 @@ REJECTED_SHAPES = {
     "stray_letter": r"\A[a-z]\s",
     "equation": "=",
     "alternative": r"-or-|\s/\s",
-    "inner_quantity": r"\s\d+\s*(?:tbsp|tsp|cup|oz|ml|g|lb)",
+    "inner_quantity": r"\s\d++\s*+(?:tbsp|tsp|cup|oz|ml|g|lb)",
 }
 
-# Notes at the end of a name, in the order in which they are dropped.
-TRAILING_NOTES = (r"\[.*", r"\)+\z", r"-\s.*", r"-\d+[a-z]*\z")
+# Notes at the end of a name, in the order in which they are dropped. A run of parentheses is tried only from its
+# start, so that the time stays linear in the length of the name.
+TRAILING_NOTES = (r"\[.*", r"\)(?<!\)\))\)*+\z", r"-\s.*", r"-\d++[a-z]*+\z")
 
 # Unicode character classes, and a dot that also matches line ends.
 _FLAGS = "(?Us)"

@@ -1,4 +1,7 @@
-"""Jobs that rebuild one part of silver from all of bronze, or from silver itself. None moves the mark."""
+"""Jobs that rebuild one part of silver from all of bronze, or from silver itself.
+
+None moves the mark. Those that clean names use the warehouse's own rules unless they are given others.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +50,11 @@ def reload_tags(warehouse: Warehouse) -> None:
     warehouse.publish()
 
 
-def reload_ingredients(warehouse: Warehouse, rules: NameRules) -> None:
+def reload_ingredients(warehouse: Warehouse, rules: NameRules | None = None) -> None:
     """Replace the ingredient links of every recipe in bronze by those of its latest valid version."""
     latest = cleaning.latest_valid(warehouse["bronze_recipes"], "extended_ingredients")
-    with staged(latest.select("recipe_id", recipes.clean_ingredients(rules).alias("ingredients"))) as rows:
+    ingredients = recipes.clean_ingredients(rules or silver.stored_rules(warehouse))
+    with staged(latest.select("recipe_id", ingredients.alias("ingredients"))) as rows:
         silver.write_checked(warehouse, *silver.ingredient_changes(warehouse, rows, rows.select("recipe_id")))
     warehouse.publish()
 
@@ -60,11 +64,12 @@ def reloaded_ids(bronze: DataFrame) -> DataFrame:
     return bronze.where(recipes.is_valid()).select("recipe_id").distinct()
 
 
-def grow_dimensions(warehouse: Warehouse, rules: NameRules) -> DataFrame:
+def grow_dimensions(warehouse: Warehouse, rules: NameRules | None = None) -> DataFrame:
     """Add the diets and ingredients of all valid bronze rows, older versions too, to their dimensions.
 
     Returns the distinct names that came in, as ``dimension`` and ``member_name``.
     """
+    rules = rules or silver.stored_rules(warehouse)
     valid = warehouse["bronze_recipes"].where(recipes.is_valid())
     diets = valid.select(F.lit(DIET.kind), F.explode(recipes.diet_tags()))
     ingredients = cleaning.ingredient_names(valid, rules).select(F.lit(INGREDIENT.kind), "ingredient_name")
@@ -78,18 +83,16 @@ def grow_dimensions(warehouse: Warehouse, rules: NameRules) -> DataFrame:
     return incoming
 
 
-def reclean_ingredients(warehouse: Warehouse, rules: NameRules) -> DataFrame:
+def reclean_ingredients(warehouse: Warehouse, rules: NameRules | None = None) -> DataFrame:
     """Apply the rules to the stored ingredient names, merge those that become equal, and repoint the links.
 
     A resulting name that was stored keeps its id. Where links of a recipe merge, the one with the lowest old
     id gives amount and unit. Returns the new links, with the number of ``merged_links`` behind each.
     """
     stored = warehouse[INGREDIENT.table]
-    cleaned = stored.select(
-        F.col("ingredient_id").alias("old_id"), unless_null(clean_name("ingredient_name", rules)).alias("name")
-    )
-    renames = with_member_ids(cleaned.withColumn("ingredient_name", F.col("name")), stored, INGREDIENT)
-    renames = materialize(renames)
+    new_name = clean_name("ingredient_name", rules or silver.stored_rules(warehouse))
+    cleaned = stored.select(F.col("ingredient_id").alias("old_id"), unless_null(new_name).alias("name"))
+    renames = materialize(with_member_ids(cleaned.withColumn("ingredient_name", F.col("name")), stored, INGREDIENT))
     links = materialize(
         warehouse[INGREDIENT.links]
         .withColumnRenamed("ingredient_id", "old_id")
@@ -107,7 +110,7 @@ def reclean_ingredients(warehouse: Warehouse, rules: NameRules) -> DataFrame:
     return links
 
 
-def recover_late_rows(warehouse: Warehouse, rules: NameRules) -> None:
+def recover_late_rows(warehouse: Warehouse, rules: NameRules | None = None) -> None:
     """Merge the versions that reached bronze behind the mark, and that no incremental load will ever read.
 
     They are found without reading a JSON column, and only their own rows are then fetched whole.
@@ -116,7 +119,7 @@ def recover_late_rows(warehouse: Warehouse, rules: NameRules) -> None:
     late = materialize(cleaning.passed_over(bronze, warehouse["silver_recipes"], read_mark(warehouse)))
     loads = cleaning.distinct_loads(bronze.join(late, list(LOAD_KEY), "left_semi"))
     silver.seed_cuisines(warehouse)
-    with staged(loads.select(cleaning.silver_columns(rules))) as cleaned:
+    with staged(loads.select(cleaning.silver_columns(rules or silver.stored_rules(warehouse)))) as cleaned:
         silver.merge_recipes(warehouse, cleaned)
     warehouse.publish()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.models.evaluation import HOLDOUT_EVERY, is_held_out, save_metrics
 from larder.operators import baskets
 from larder.operators.graphs import modularity_communities, unpack_edges
-from larder.operators.keyed import salted_join
+from larder.operators.skew import salted_join
 from larder.operators.suggestions import Suggester
 from larder.plans.pairings import ingredient_graph, ingredient_uses
 from larder.plans.star import ingredient_links

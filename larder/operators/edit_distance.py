@@ -5,6 +5,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.skew import bucket_join
 from larder.session import task_count
 
 
@@ -16,7 +17,8 @@ def edit_distance_join(
     A known text is cut into ``max_distance + 2`` pieces. Each edit spoils at most one, so two of them occur
     unchanged in a matching probe, and near their own places. Those two pieces and the length are the join
     key. This follows Pass-Join (Li, Deng, Wang and Feng, 2011), but one piece alone would pair up all
-    names that end in the same word. The two tables must have no column name in common.
+    names that end in the same word. The two tables must have no column name in common, and the probes
+    should be cheap to read twice.
     """
     spark, pieces = probes.sparkSession, max_distance + 2
     alignments = _alignments(max_distance)
@@ -37,8 +39,8 @@ def edit_distance_join(
     keyed = keyed.select(*probes.columns, key(probe_text, F.length(probe_text) - F.col("growth"), shifts))
 
     distance = F.levenshtein(probe_text, known_text, max_distance)
-    matches = keyed.join(indexed, "key").drop("key").withColumn("distance", distance)
-    return matches.where("distance >= 0").distinct()
+    matches = bucket_join(keyed, indexed, "key", spread_by=[probe_text]).drop("key")
+    return matches.withColumn("distance", distance).where("distance >= 0").distinct()
 
 
 def _alignments(max_distance: int) -> list[tuple[int, int, int, int, int]]:

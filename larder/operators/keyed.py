@@ -1,18 +1,14 @@
-"""Choosing, adding and joining rows by key, without sending all rows of a hot key to one task."""
+"""Choosing, flagging and checking rows by key, without sending all rows of a hot key to one task."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.session import task_count
-
 # At most some tens of megabytes of whole-number keys.
 MAX_BROADCAST_KEYS = 1_000_000
 
-_SALTS_PER_TASK = 4
 _EXAMPLES_SHOWN = 10
 
 
@@ -64,43 +60,6 @@ def narrow_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
-def salted_join(
-    rows: DataFrame,
-    facts: DataFrame,
-    key: Sequence[str],
-    spread_by: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
-) -> DataFrame:
-    """Join rows with at most one row of facts per non-null key, split by the hash of ``spread_by``.
-
-    Adaptive execution does not split a hot key if an aggregate on that key comes just before or after the
-    join, as when group totals are joined back. Facts are copied only for the salts that occur, so cold keys
-    cost little.
-    """
-    salted = _with_salt(rows, spread_by)
-    facts_per_salt = salted.select(*key, "salt").distinct().join(facts, list(key), how)
-    spread = facts_per_salt.repartition(*key, "salt")
-    return salted.join(spread, [*key, "salt"]).drop("salt")
-
-
-def label_copies(rows: DataFrame, owner: str, content: Sequence[str]) -> DataFrame:
-    """Add ``first_owner`` and ``copies``: the lowest owner with the same non-null content, and their number.
-
-    A large group of copies is counted in salted parts, and its rows are joined back to those parts.
-    """
-    salted, group = _with_salt(rows, [owner]), Window.partitionBy(*content)
-    parts = salted.groupBy(*content, "salt").agg(
-        F.min(F.min(owner)).over(group).alias("first_owner"), F.sum(F.count("*")).over(group).alias("copies")
-    )
-    labelled = salted.join(parts.where("copies > 1"), [*content, "salt"], "left").drop("salt")
-    return labelled.withColumn("first_owner", F.coalesce("first_owner", owner)).fillna(1, ["copies"])
-
-
-def _with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
-    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-
-
 def require_unique(checks: dict[str, tuple[DataFrame, Sequence[str]]]) -> None:
     """Raise ``ValueError`` if a key repeats in any labelled (rows, key). All checks share one aggregation."""
     if not checks:

@@ -15,7 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from larder.operators.keyed import salted_join, top_per_group
+from larder.operators.keyed import top_per_group
+from larder.operators.skew import salted_join
 from larder.session import task_count
 from larder.sources.scratch import materialize
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.baskets import to_baskets
-from larder.operators.keyed import label_copies
+from larder.operators.skew import bucket_join, label_copies
 from larder.session import task_count, use_all_cores
 from larder.sources.scratch import materialize
 
@@ -85,8 +85,8 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     signatures = rows.select("signature", "set_id", "size", "other_size")
     smaller = signatures.where("size <= other_size").toDF("signature", "set_a", "size_a", "size_b")
     larger = signatures.where("size >= other_size").select("signature", F.col("set_id").alias("set_b"))
-    matches = smaller.join(larger, "signature").where("size_a < size_b OR set_a < set_b")
-    return matches.select("set_a", "set_b").distinct()
+    matches = bucket_join(smaller, larger, "signature", spread_by=["set_a"])
+    return matches.where("size_a < size_b OR set_a < set_b").select("set_a", "set_b").distinct()
 
 
 def _size_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.documents import documents_with, flat_recipe, response_page
 from larder.functions.text import empty_to_null
-from larder.operators.keyed import absent_from, first_per_key, salted_join, top_per_group
+from larder.operators.keyed import absent_from, first_per_key, top_per_group
+from larder.operators.skew import salted_join
 from larder.schemas import (
     ATTEMPT_KEY,
     AXIS_KEY,

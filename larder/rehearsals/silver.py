@@ -32,7 +32,7 @@ def recover_late_rows(spark: SparkSession, folder: str, *, assumed_mark: datetim
     """The recipes that the mark had passed by, with their linked names, after they are merged into silver."""
     before = branch_with_mark(spark, folder, assumed_mark)
     after = before.reopen()
-    repair.recover_late_rows(after, silver.stored_rules(after))
+    repair.recover_late_rows(after)
     merged = {name: after.appended_since(before, name) for name in ("silver_recipes", *LINK_TABLES)}
     return recipes_with_lists(merged | {dimension.table: after[dimension.table] for dimension in DIMENSIONS})
 
@@ -81,7 +81,7 @@ def grow_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The diet and ingredient dimensions after bronze's names are added, with which are new and which came."""
     before = Warehouse(spark, folder).branch()
     after = before.reopen()
-    incoming = repair.grow_dimensions(after, silver.stored_rules(after))
+    incoming = repair.grow_dimensions(after)
 
     def members(dimension: Dimension) -> DataFrame:
         stored = before[dimension.table].select(dimension.name_column)
@@ -109,7 +109,7 @@ def replace_recipe_tags(spark: SparkSession, folder: str) -> DataFrame:
 def replace_recipe_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     """The ingredient links after those of every recipe in bronze are ``replaced``."""
     warehouse = Warehouse(spark, folder).branch()
-    repair.reload_ingredients(warehouse, silver.stored_rules(warehouse))
+    repair.reload_ingredients(warehouse)
     links = named_links(warehouse, INGREDIENT).select("recipe_id", "ingredient_name", "amount", "unit")
     return with_flag(links, repair.reloaded_ids(warehouse["bronze_recipes"]), "replaced")
 
@@ -117,7 +117,7 @@ def replace_recipe_ingredients(spark: SparkSession, folder: str) -> DataFrame:
 def reclean_ingredient_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The ingredient links after today's rules are applied to the stored names, and equal names merged."""
     warehouse = Warehouse(spark, folder).branch()
-    links = repair.reclean_ingredients(warehouse, silver.stored_rules(warehouse))
+    links = repair.reclean_ingredients(warehouse)
     named = links.join(warehouse[INGREDIENT.table], "ingredient_id")
     return named.select("recipe_id", "ingredient_name", "amount", "unit", "merged_links")
 

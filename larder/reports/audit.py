@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from larder.functions import recipes
 from larder.functions.text import strip
 from larder.jobs.marks import SNAPSHOT_MARK, read_mark
-from larder.operators.keyed import absent_from, salted_join, union_all
+from larder.operators.keyed import absent_from, union_all
 from larder.operators.ordering import collapse_runs, with_row_numbers
+from larder.operators.skew import salted_join
 from larder.plans import cleaning
 from larder.schemas import DIMENSIONS, LOAD_KEY, Dimension
 from larder.session import use_all_cores

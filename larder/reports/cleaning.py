@@ -14,6 +14,7 @@ from larder.operators.keyed import first_per_key
 from larder.plans import cleaning
 from larder.schemas import LOAD_KEY
 from larder.session import task_count
+from larder.sources.scratch import materialize
 from larder.sources.warehouse import Warehouse
 
 
@@ -115,7 +116,7 @@ def match_unknown_names(
     """For each raw name that is not stored, the stored ingredient that it most likely misspells, if any."""
     tables = Warehouse(spark, folder)
     stored = tables["dim_ingredients"]
-    unknown = (
+    unknown = materialize(
         cleaning.item_value_counts(tables["bronze_recipes"], "nameClean", "raw_name")
         .groupBy(fold("raw_name").alias("unknown_name"))
         .agg(F.sum("item_count").alias("item_count"))

@@ -11,8 +11,9 @@ from larder.functions.numbers import exact_share
 from larder.operators import baskets
 from larder.operators.edit_distance import edit_distance_join
 from larder.operators.graphs import connected_components, page_rank
-from larder.operators.keyed import salted_join, top_per_group
+from larder.operators.keyed import top_per_group
 from larder.operators.ordering import cumulative_histogram, order_statistics
+from larder.operators.skew import salted_join
 from larder.plans import marts
 from larder.plans.pairings import ingredient_graph, ingredient_pairs, ingredient_uses
 from larder.plans.star import ingredient_links, name_list, recipe_regions

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from larder.functions.text import fold, squeeze, words
 from larder.operators.baskets import to_baskets
 from larder.operators.graphs import connected_components
-from larder.operators.keyed import label_copies
 from larder.operators.set_similarity import jaccard_pairs, one_item_extensions
+from larder.operators.skew import label_copies
 from larder.operators.text_search import best_matches
 from larder.plans.star import name_list, named_links
 from larder.schemas import CUISINE, DIET, INGREDIENT

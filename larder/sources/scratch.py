@@ -7,13 +7,14 @@ which is removed when the application ends.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.files import OwnFolder
 
+_APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in scratch space that nothing has used yet."""
@@ -54,11 +55,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    return _make_application_folder(spark, shared_folder(spark))
-
-
-@cache
-def _make_application_folder(spark: SparkSession, parent: str) -> str:
-    folder = OwnFolder(spark, parent, "larder")
-    folder.remove_on_exit()
-    return folder.folder
+    """One folder for all sessions of an application. A stream has another session for every micro-batch."""
+    parent, application = shared_folder(spark), spark.sparkContext.applicationId
+    if (parent, application) not in _APPLICATION_FOLDERS:
+        folder = OwnFolder(spark, parent, "larder")
+        folder.remove_on_exit()
+        _APPLICATION_FOLDERS[parent, application] = folder.folder
+    return _APPLICATION_FOLDERS[parent, application]

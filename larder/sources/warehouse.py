@@ -8,9 +8,10 @@ A folder without releases is a snapshot, whose tables are its ``<name>.parquet``
 """
 
 import json
+from copy import copy
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, takewhile
+from itertools import count, pairwise, takewhile
 from threading import Lock
 from typing import NamedTuple, Self
 from uuid import uuid4
@@ -89,8 +90,8 @@ class Warehouse:
         if not self._files.exists():
             raise FileNotFoundError(f"No warehouse at {folder}")
         self.folder = self._files.folder
-        _, self._published = self._latest_release()
-        self._tables = dict(self._published)
+        self._release = max((int(name.removesuffix(".json")) for name in self._files.names(_RELEASES)), default=0)
+        self._catch_up()
 
     @classmethod
     def create(cls, spark: SparkSession, folder: str) -> Self:
@@ -100,7 +101,10 @@ class Warehouse:
 
     def reopen(self) -> Self:
         """A new view of what is published by now."""
-        return type(self)(self.spark, self.folder)
+        self._release = self._latest_release()
+        view = copy(self)
+        view._catch_up()
+        return view
 
     def branch(self, folder: str | None = None) -> Self:
         """A new warehouse, in scratch space by default, that starts from these tables without copying."""
@@ -198,7 +202,8 @@ class Warehouse:
         return written
 
     def _try_release(self, changed: dict[str, list[_Part]]) -> bool:
-        number, current = self._latest_release()
+        number = self._latest_release()
+        current = self._tables_of(number)
         for name, parts in changed.items():
             base, theirs = self._published.get(name, []), current.get(name, [])
             if theirs == base:
@@ -207,7 +212,7 @@ class Warehouse:
                 current[name] = theirs + parts[len(base) :]
             else:
                 raise ConflictError(f"Another job has changed {name} in the meantime")
-        draft, release = f"{_RELEASES}/_{uuid4().hex}", f"{_RELEASES}/{number + 1:012d}.json"
+        draft, release = f"{_RELEASES}/_{uuid4().hex}", _release_path(number + 1)
         tables = {name: [part._asdict() for part in parts] for name, parts in current.items()}
         self._files.write_text(draft, json.dumps(tables, indent=1))
         if self._files.rename(draft, release):
@@ -216,14 +221,20 @@ class Warehouse:
             raise OSError(f"Cannot write {self._files.locate(release)}")
         return False
 
-    def _latest_release(self) -> tuple[int, dict[str, list[_Part]]]:
-        releases = self._files.names(_RELEASES)
-        if not releases:
+    def _catch_up(self) -> None:
+        self._published = self._tables_of(self._release)
+        self._tables = dict(self._published)
+
+    def _latest_release(self) -> int:
+        """Count on from the last number seen. A stream cannot list all its releases for every micro-batch."""
+        return next(number for number in count(self._release) if not self._files.exists(_release_path(number + 1)))
+
+    def _tables_of(self, release: int) -> dict[str, list[_Part]]:
+        if release == 0:
             entries = self._files.names()
-            return 0, {name: [_Part(f"{name}.parquet")] for name in TABLES if f"{name}.parquet" in entries}
-        tables = json.loads(self._files.read_text(f"{_RELEASES}/{releases[-1]}"))
-        number = int(releases[-1].removesuffix(".json"))
-        return number, {name: [_Part(**part) for part in parts] for name, parts in tables.items()}
+            return {name: [_Part(f"{name}.parquet")] for name in TABLES if f"{name}.parquet" in entries}
+        tables = json.loads(self._files.read_text(_release_path(release)))
+        return {name: [_Part(**part) for part in parts] for name, parts in tables.items()}
 
     def _add_upsert(self, name: str, rows: _Written, keys: _Written) -> None:
         """Add an upsert to a table. Folding costs as much as the changes do, since the older bulk stays."""
@@ -273,3 +284,7 @@ class Warehouse:
         counted = rows.observe(tally, F.count("*").alias("rows"))
         counted.write.parquet(self._files.locate(path), partitionBy=list(partition_by) or None)
         return _Written(path, tally.get["rows"])
+
+
+def _release_path(number: int) -> str:
+    return f"{_RELEASES}/{number:012d}.json"

@@ -36,7 +36,10 @@ def test_a_first_run_builds_every_layer(spark, tmp_path, capsys):
     connection = tmp_path / "connection.json"
     connection.write_text(json.dumps({"url": Database.in_process(spark, warehouse).url}))
     main(["export", warehouse, "--connection", str(connection)])
-    assert json.loads(capsys.readouterr().out) == {"rows": 1}
+    exported = json.loads(capsys.readouterr().out)
+    assert (exported["silver_recipes"], exported["top_ingredients_by_region"]) == (1, 2)
+    main(["import", warehouse, "live_top_ingredients=top_ingredients_by_region", "--connection", str(connection)])
+    assert json.loads(capsys.readouterr().out) == {"live_top_ingredients": 2}
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

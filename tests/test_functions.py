@@ -63,6 +63,8 @@ def test_default_rules(spark):
         "xxx": "xxx",
         "\U0001f345" * 60: "\U0001f345" * 60,
         "x" * 61: None,
+        "rice" + ")" * 500_000: "rice",
+        "rice" + ")" * 500_000 + "s": None,
     }
     assert evaluate(spark, clean_name("value", DEFAULT_RULES), cases) == cases
 

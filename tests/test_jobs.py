@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.equivalent_sql import equivalent_sql
-from larder.jobs import export, gold, ingest, repair, silver
+from larder.jobs import gold, ingest, repair, silver, transfer
 from larder.jobs.chain import run_chain
 from larder.jobs.marks import SNAPSHOT_MARK, read_mark
 from larder.operators import dimensions
@@ -17,6 +17,7 @@ from larder.rehearsals import silver as silver_rehearsals
 from larder.reports import audit
 from larder.rules import DEFAULT_RULES
 from larder.schemas import LINK_TABLES, SILVER_TABLES
+from larder.sources.database import Database
 from larder.sources.warehouse import Warehouse
 from tests.support import (
     SNAPSHOT_TABLES,
@@ -332,9 +333,17 @@ def test_pruning_takes_out_the_orphan_links_and_no_others(spark, awkward):
 def test_a_second_export_replaces_the_first(spark, small):
     silver.load_silver(spark, small.folder)
     warehouse = small.reopen()
-    export.export_facts(warehouse)
-    exported = spark.read.parquet(export.export_facts(warehouse))
+    transfer.export_facts(warehouse)
+    exported = spark.read.parquet(transfer.export_facts(warehouse))
     assert {path.split("/")[-2] for path in exported.inputFiles()} == {
         f"region={region}" for region in ("Asia", "Europe", "Mediterranean", "__none__")
     }
     assert warehouse.reopen()["recipe_facts"].agg(F.sum("weight")).first()[0] == 5
+
+
+def test_tables_move_through_a_database_into_a_new_warehouse(spark, awkward, tmp_path):
+    names = {name: f"copy_of_{name}" for name in ("silver_recipes", "bronze_recipes", "completed_axes")}
+    source, database = Warehouse(spark, awkward), Database.in_process(spark, str(tmp_path))
+    exported = transfer.export_tables(source, database, names)
+    assert transfer.import_tables(Warehouse(spark, str(tmp_path)), database, names) == exported
+    assert contents(Warehouse(spark, str(tmp_path)), names) == contents(source, names)

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, groupby, pairwise
+from itertools import combinations, groupby, pairwise, product
 from random import Random
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import baskets, keyed, ordering
+from larder.operators import baskets, keyed, ordering, skew
 from larder.operators.edit_distance import edit_distance_join
 from larder.operators.frequent_items import heavy_hitters
 from larder.operators.graphs import connected_components, contract_partition
@@ -30,12 +30,21 @@ def link_table(spark, sets):
 def test_salted_join_spreads_a_hot_key(spark):
     table = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, -1, id) AS key")
     with as_if_large(spark):
-        joined = keyed.salted_join(table, table.groupBy("key").count(), ["key"], spread_by=["id"])
+        joined = skew.salted_join(table, table.groupBy("key").count(), ["key"], spread_by=["id"])
         result = rows(joined.select("id", "count", F.spark_partition_id().alias("task")))
     assert [row[:2] for row in result] == [(number, 1 if number % 2 else 15_000) for number in range(30_000)]
     assert max(Counter(row[2] for row in result).values()) < 7_500
 
 
+def test_bucket_join_spreads_the_pairs_of_a_hot_bucket(spark):
+    table = spark.range(6_000).selectExpr("id", "if(id % 2 = 0, -1, id) AS key")
+    pairs = skew.bucket_join(table.toDF("a", "key"), table.where("id < 200").toDF("b", "key"), "key", ["a"])
+    result = rows(pairs.select("a", "b", F.spark_partition_id().alias("task")))
+    expected = [*product(range(0, 6_000, 2), range(0, 200, 2)), *((odd, odd) for odd in range(1, 200, 2))]
+    assert [row[:2] for row in result] == sorted(expected)
+    assert max(Counter(row[2] for row in result).values()) < len(result) / 2
+
+
 def test_too_many_keys_are_not_broadcast(spark, monkeypatch):
     stored, keys = spark.range(10), spark.range(3)
     assert keyed.narrow_to(stored, keys).count() == 3

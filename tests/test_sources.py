@@ -10,7 +10,7 @@ from larder.sources import warehouse as warehouse_module
 from larder.sources.database import Database
 from larder.sources.landing import land_as_json, read_landed
 from larder.sources.literals import literal_table
-from larder.sources.scratch import materialize, shared_folder, staged
+from larder.sources.scratch import materialize, scratch_path, shared_folder, staged
 from larder.sources.warehouse import Append, ConflictError, Replace, Upsert, Warehouse
 from tests.support import assert_same_rows, rows, snapshot
 
@@ -127,6 +127,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_stages_are_freed(spark):
     assert not path.exists()
 
 
+def test_all_sessions_of_an_application_share_one_scratch_folder(spark):
+    first, second = (Path(scratch_path(session, "table")) for session in (spark, spark.newSession()))
+    assert first.parent == second.parent
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -143,7 +148,7 @@ def test_responses_survive_landing_as_json(spark, awkward, tmp_path):
 
 def test_writing_to_a_database_again_leaves_no_duplicates(spark, tmp_path):
     database = Database.in_process(spark, str(tmp_path))
-    table = literal_table(spark, [(1, ""), (2, None), (3, "é" * 50_000)], "id bigint, text string")
+    table = literal_table(spark, [(1, ""), (2, None), (None, "é" * 50_000)], "id bigint, text string")
     assert [database.write(table, "notes"), database.write(table, "notes")] == [3, 3]
     assert rows(database.read(spark, "notes", "id")) == rows(table)
 
