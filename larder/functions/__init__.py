@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All are built from Spark's own functions and run in the JVM.
+
+Building one takes several calls to the JVM per node, and a stream would repeat them for every micro-batch. A
+column never changes, so the large ones are built once and cached.
+"""

@@ -1,6 +1,7 @@
 """Reading the source's JSON: response bodies, and the recipe documents inside them."""
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +60,7 @@ def documents_with(*fields: str) -> str:
     return array_of(DOCUMENT_FIELDS, fields)
 
 
+@cache
 def response_page(results_type: str) -> Column:
     """What a response row says, as a struct of ``verdict``, ``result_count`` and ``results``.
 
@@ -95,9 +97,11 @@ def nutrient_amounts(document: Column) -> list[Column]:
     ]
 
 
-def flat_recipe(document: Column) -> list[Column]:
-    """A recipe document as bronze columns, without their lineage."""
-    return [
+@cache
+def flat_recipe(column: str) -> tuple[Column, ...]:
+    """A column of recipe documents as bronze columns, without their lineage."""
+    document = F.col(column)
+    return (
         document["id"].alias("recipe_id"),
         document["title"].alias("title"),
         comma_list(document["cuisines"]).alias("cuisines"),
@@ -105,7 +109,7 @@ def flat_recipe(document: Column) -> list[Column]:
         *nutrient_amounts(document),
         F.coalesce(document["analyzedInstructions"], F.lit("[]")).alias("instructions_raw"),
         F.coalesce(document["extendedIngredients"], F.lit("[]")).alias("extended_ingredients"),
-    ]
+    )
 
 
 def json_type(value: Column) -> Column:

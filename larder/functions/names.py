@@ -79,7 +79,7 @@ def explain_name(raw_name: Column | str, rules: NameRules) -> Column:
         )
         return F.when(F.contains(state["name"], rule["phrase"]), cut).otherwise(state)
 
-    def judged(state: Column) -> Column:
+    def with_verdict(state: Column) -> Column:
         name, final = state["name"], _drop_trailing_notes(state["name"])
         start_rule = _first_match(name, rules.of_kind("reject_start"), at_start=True)
         shapes = [F.when(name.rlike(_FLAGS + shape), reason) for reason, shape in REJECTED_SHAPES.items()]
@@ -93,7 +93,7 @@ def explain_name(raw_name: Column | str, rules: NameRules) -> Column:
             F.coalesce(early_reason, late_reason).alias("reject_reason"),
         )
 
-    return F.aggregate(_as_array(cuts), bind(_canonical(raw_name), after_prefix), after_cut, judged)
+    return F.aggregate(_as_array(cuts), bind(_canonical(raw_name), after_prefix), after_cut, with_verdict)
 
 
 def _is_already_clean(raw_name: Column, rules: NameRules) -> Column:

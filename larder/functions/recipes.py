@@ -1,6 +1,7 @@
 """Expressions over the columns of a bronze row: validity, tags, units, instructions and ingredients."""
 
 from collections.abc import Callable
+from functools import cache, lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ def has_blank_title() -> Column:
     return F.coalesce(strip("title") == "", F.lit(True))
 
 
+@cache
 def negative_nutrients() -> Column:
     """The names of the nutrient columns that are still negative after rounding, or null if none is."""
     names = [F.when(clean_amount(column) < 0, column) for column in NUTRIENT_COLUMNS]
@@ -31,28 +33,32 @@ def lacks_a_nutrient() -> Column:
     return F.greatest(*map(F.isnull, NUTRIENT_COLUMNS))
 
 
+@cache
 def is_valid() -> Column:
     """Whether a row may enter silver: it has a title and no negative nutrient. Never null."""
     lowest = clean_amount(F.least(*NUTRIENT_COLUMNS))
     return ~has_blank_title() & F.coalesce(lowest >= 0, F.lit(True))
 
 
-def clean_nutrients() -> list[Column]:
+@cache
+def clean_nutrients() -> tuple[Column, ...]:
     """The eight nutrient columns as silver stores them."""
-    return [clean_amount(column).alias(column) for column in NUTRIENT_COLUMNS]
+    return tuple(clean_amount(column).alias(column) for column in NUTRIENT_COLUMNS)
 
 
-def cuisine_tags(tags: Column | str = "cuisines") -> Column:
+@cache
+def cuisine_tags(tags: str = "cuisines") -> Column:
     """The distinct tags of a comma list in title case, in their original order."""
     return _tags(tags, title_case)
 
 
-def diet_tags(tags: Column | str = "diets") -> Column:
+@cache
+def diet_tags(tags: str = "diets") -> Column:
     """The distinct tags of a comma list in lower case, in their original order."""
     return _tags(tags, F.lower)
 
 
-def _tags(tags: Column | str, recase: Callable[[Column], Column]) -> Column:
+def _tags(tags: str, recase: Callable[[Column], Column]) -> Column:
     pieces = F.split(F.coalesce(tags, F.lit("")), ",")
     return F.array_distinct(F.array_remove(F.transform(pieces, lambda piece: recase(strip(piece))), ""))
 
@@ -75,6 +81,7 @@ def instruction_groups() -> Column:
     return parse_array("instructions_raw", INSTRUCTION_GROUPS)
 
 
+@cache
 def instruction_steps() -> Column:
     """The trimmed, non-empty step texts of all groups in order. Damaged JSON has none."""
     steps = F.flatten(F.array_compact(instruction_groups()["steps"]))
@@ -87,6 +94,7 @@ def instructions_text(steps: Column | str) -> Column:
     return bind(F.array_join(steps, " "), empty_to_null)
 
 
+@cache
 def ingredient_items(*fields: str) -> Column:
     """The named fields of the parsed ``extended_ingredients``, or null if it is no valid JSON array."""
     return parse_array("extended_ingredients", array_of(INGREDIENT_FIELDS, fields))
@@ -102,6 +110,7 @@ def recognized_items(*fields: str) -> Column:
     return F.filter(ingredient_items("id", *fields), is_recognized)
 
 
+@lru_cache(maxsize=1)
 def clean_ingredients(rules: NameRules) -> Column:
     """The recipe's ``ingredient_name``, ``amount`` and ``unit`` structs: the first item of each clean name.
 
@@ -131,6 +140,7 @@ def clean_ingredients(rules: NameRules) -> Column:
     )
 
 
+@lru_cache(maxsize=1)
 def clean_ingredient_names(rules: NameRules) -> Column:
     """Only the names of ``clean_ingredients``, in an array that is never null."""
     names = F.transform(recognized_items("nameClean"), lambda item: clean_name(item["nameClean"], rules))

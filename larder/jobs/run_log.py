@@ -1,4 +1,4 @@
-"""The ``run_log`` table: one row per run of a stage, with its status and counts."""
+"""The ``run_log`` table: the status and counts of each run of a stage."""
 
 import logging
 from collections.abc import Iterator
@@ -24,10 +24,11 @@ class StageRun:
 
     def finish(self, *changes: Change) -> None:
         """Publish the stage's last changes together with the record of its success."""
-        self.warehouse.publish(*changes, self._entry("success"))
+        self.warehouse.publish(*changes, self.entry("success"))
         logger.info("%s succeeded: %s", self.stage, self.counts)
 
-    def _entry(self, status: str, error: str | None = None) -> Append:
+    def entry(self, status: str, error: str | None = None) -> Append:
+        """The change that records the run as it stands now."""
         row = (self.stage, self.started_at, datetime.now(UTC), status, self.counts, error)
         return Append("run_log", literal_table(self.warehouse.spark, [row], TABLES["run_log"].ddl))
 
@@ -43,7 +44,7 @@ def logged_stage(warehouse: Warehouse, stage: str) -> Iterator[StageRun]:
         yield run
     except Exception as error:
         with never_masking(error):
-            warehouse.reopen().publish(run._entry("failed", type(error).__name__))
+            warehouse.reopen().publish(run.entry("failed", type(error).__name__))
         raise
 
 

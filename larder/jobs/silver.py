@@ -5,7 +5,6 @@ afterwards, so a crash in between leads to a replay, which arrives at the same t
 """
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.recipes import is_valid
 from larder.functions.times import from_micros
 from larder.jobs.marks import read_mark, save_mark
-from larder.jobs.run_log import logged_stage
+from larder.jobs.run_log import StageRun, logged_stage
 from larder.operators.dimensions import new_members, surrogate_id, with_member_ids
 from larder.operators.keyed import require_unique
 from larder.plans import cleaning
@@ -60,19 +59,25 @@ def load_silver(
 
 
 def merge_waiting_rows(warehouse: Warehouse, rules: NameRules | None = None) -> LoadSummary:
-    """The first half of a load: publish silver with the waiting rows merged, and quarantine the invalid."""
+    """The first half of a load: publish silver with the waiting rows merged, and quarantine the invalid.
+
+    The counts are logged as ``merged`` in the same step, so even a run that is killed next leaves a record.
+    """
+    run = StageRun(warehouse, "silver")
     warehouse.create_missing(*SILVER_TABLES)
     waiting = cleaning.loaded_after(warehouse["bronze_recipes"], read_mark(warehouse))
-    with ExitStack() as stack:
-
-        def clean() -> DataFrame:
-            columns = cleaning.silver_columns(rules or stored_rules(warehouse))
-            return stack.enter_context(staged(cleaning.latest_valid(waiting).select(columns)))
-
-        steps = [clean, lambda: summarize(waiting), lambda: seed_cuisines(warehouse)]
-        recipes, summary, _ = concurrently(warehouse.spark, steps)
-        if summary.rows_read:
-            merge_recipes(warehouse, recipes, quarantine_change(warehouse, waiting))
+    summary, columns, _ = concurrently(
+        warehouse.spark,
+        [
+            lambda: summarize(waiting),
+            lambda: cleaning.silver_columns(rules or stored_rules(warehouse)),
+            lambda: seed_cuisines(warehouse),
+        ],
+    )
+    if summary.rows_read:
+        run.counts = summary.counts
+        with staged(cleaning.latest_valid(waiting).select(columns)) as recipes:
+            merge_recipes(warehouse, recipes, quarantine_change(warehouse, waiting), run.entry("merged"))
     warehouse.publish()
     return summary
 

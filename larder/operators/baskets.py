@@ -1,7 +1,7 @@
 """Counting what occurs together in baskets: sorted arrays of distinct ``items``, as a recipe's ingredients.
 
-Items come from a dimension or from the crawl plan, whose size bounds a basket. An item may be in any number
-of baskets, and nothing here gathers the baskets of one item.
+A basket is bounded: a recipe's ingredients all come from one document, and its axes from the crawl plan. An
+item may be in any number of baskets, and nothing here gathers the baskets of one item.
 """
 
 from pyspark.sql import Column, DataFrame

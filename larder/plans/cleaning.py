@@ -43,10 +43,11 @@ def latest_valid(bronze: DataFrame, *columns: str) -> DataFrame:
 def passed_over(bronze: DataFrame, core: DataFrame, mark: datetime | None) -> DataFrame:
     """The latest valid loads that are behind the mark though silver lacks them, by ``problem``: missing or stale."""
     passed = latest_valid(bronze, "batch_id").where(F.col("loaded_at") <= F.lit(mark))
-    stored = core.select("recipe_id", "updated_at", F.lit("stale").alias("problem"))
+    # A row that was imported does not know its load, but cannot be newer than its last update.
+    stored = core.selectExpr("recipe_id", "coalesce(source_loaded_at, updated_at) AS stored_at", "'stale' AS problem")
     return (
         passed.join(stored, "recipe_id", "left")
-        .where("updated_at IS NULL OR updated_at < loaded_at")
+        .where("stored_at IS NULL OR stored_at < loaded_at")
         .select(*LOAD_KEY, "batch_id", F.coalesce("problem", F.lit("missing")).alias("problem"))
     )
 

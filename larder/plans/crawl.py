@@ -95,7 +95,7 @@ def sightings(responses: DataFrame, completed_axes: DataFrame | None, ids_only:
         "page.result_count",
         F.posexplode_outer(wanted).alias("item_index", "record"),
     )
-    recipe = [F.col("record.id").alias("recipe_id")] if ids_only else flat_recipe(F.col("record"))
+    recipe = [F.col("record.id").alias("recipe_id")] if ids_only else flat_recipe("record")
     return rows.select("*", *recipe).drop("record")
 
 

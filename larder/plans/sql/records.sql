@@ -1,4 +1,4 @@
--- with: judged_responses
+-- with: response_verdicts
 SELECT *,
     (record ->> 'id')::BIGINT AS recipe_id,
     record ->> 'title' AS title,
@@ -9,5 +9,5 @@ SELECT *,
     ) AS finished
 FROM (
     SELECT * EXCLUDE (results), unnest(results) AS record, generate_subscripts(results, 1)::INT - 1 AS item_index
-    FROM judged_responses
+    FROM response_verdicts
 ) r

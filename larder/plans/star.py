@@ -30,7 +30,7 @@ def orphan_links(tables: Tables, dimension: Dimension) -> DataFrame:
     """The links that a foreign key would refuse, with ``recipe_missing`` and ``member_missing`` as the reasons."""
     links = with_flag(tables[dimension.links], tables[dimension.table].select(dimension.id_column), "has_member")
     links = with_flag(links, tables["silver_recipes"].select("recipe_id"), "has_recipe")
-    return links.where("NOT (has_recipe AND has_member)").distinct().selectExpr(
+    return links.where("NOT (has_recipe AND has_member)").selectExpr(
         f"'{dimension.kind}' AS dimension",
         "recipe_id",
         f"{dimension.id_column} AS member_id",

@@ -12,7 +12,11 @@ LINEAGE = ("title", "cuisine_filter", "batch_id", "extracted_at")
 
 
 def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that an ingest appends to bronze: each new recipe once, flattened, with its lineage."""
+    """The rows that an ingest appends to bronze: each new recipe once, flattened, with its lineage.
+
+    Of all the sightings of an id, the first in crawl order is kept. The run also fills the quarantine, the page
+    log, the checkpoint and the ledger.
+    """
     before = Warehouse(spark, folder).branch()
     ingest.ingest(spark, landing_folder(before), before.folder, "parquet")
     return before.reopen().appended_since(before, "bronze_recipes").drop("loaded_at")
@@ -33,7 +37,11 @@ def checkpoint_axes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def close_batch_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger after an ingest, with the end time, status and new recipes of every landed crawl run."""
+    """The ledger after an ingest, with the end time, status and new recipes of every landed crawl run.
+
+    A run is ``quota_stopped`` if the source refused any of its visits, ``failed`` if one broke off for another
+    reason, and a ``success`` otherwise. An entry that is closed already stays as it is.
+    """
     warehouse = Warehouse(spark, folder).branch()
     warehouse.publish(ingest.ledger_change(warehouse, _visits(warehouse)))
     return warehouse["crawl_batches"]

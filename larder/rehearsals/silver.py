@@ -15,7 +15,11 @@ from larder.vocabulary import NUTRIENT_COLUMNS
 
 
 def build_silver(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
-    """Silver after the waiting bronze rows are merged: each recipe with its linked names."""
+    """Silver after the waiting bronze rows are merged: each recipe with its linked names.
+
+    A recipe's latest valid row replaces its core row and all its links, even by nulls and by no links. All other
+    recipes stay as they are.
+    """
     warehouse = branch_with_mark(spark, folder, assumed_mark)
     silver.load_silver(spark, warehouse.folder)
     return recipes_with_lists(warehouse.reopen())
@@ -45,7 +49,11 @@ def prune_orphan_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_recipes(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze rows that validation rejects, with the reasons."""
+    """The bronze rows that validation rejects, with the reasons.
+
+    A row needs a title, and no nutrient that is negative after rounding. Damaged JSON and unknown tags are no
+    reason to reject it.
+    """
     warehouse = Warehouse(spark, folder).branch()
     repair.split_bronze(warehouse)
     return warehouse["rejected_loads"].select(*LOAD_KEY, "batch_id", "blank_title", "negative_nutrients")

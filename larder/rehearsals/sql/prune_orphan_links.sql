@@ -1,4 +1,4 @@
-SELECT DISTINCT dimension, recipe_id, member_id,
+SELECT dimension, recipe_id, member_id,
     recipe_id NOT IN (SELECT recipe_id FROM silver_recipes) AS recipe_missing,
     name IS NULL AS member_missing
 FROM (

@@ -20,7 +20,11 @@ from larder.sources.warehouse import Warehouse
 
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations of the keys, required columns and foreign keys that a database would enforce."""
+    """Violations of the keys, required columns and foreign keys that a database would enforce.
+
+    There is a row for every table and check, with 0 where it passes. A repeated key counts once however many rows
+    have it, while the other checks count rows.
+    """
     tables = Warehouse(spark, folder)
     bronze, core = tables["bronze_recipes"], tables["silver_recipes"]
     checks: dict[tuple[str, str], DataFrame] = {}
@@ -66,7 +70,11 @@ def unused_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_bronze_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
-    """Recipes that are missing or stale in silver and will stay so, as their rows are behind the mark."""
+    """Recipes that are missing or stale in silver and will stay so, as their rows are behind the mark.
+
+    A load reads only what is stamped after the mark, so a row that arrives with an earlier stamp is never seen.
+    ``recover_late_rows`` merges them.
+    """
     tables = Warehouse(spark, folder)
     return cleaning.passed_over(tables["bronze_recipes"], tables["silver_recipes"], read_mark(tables, assumed_mark))
 
@@ -119,7 +127,11 @@ def plan_load_batches(
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """What each crawl run claims to have written, against what bronze holds."""
+    """What each crawl run claims to have written, against what bronze holds.
+
+    Runs that only one side knows are listed too. Copies of a row count once, and ``late_rows`` are those that
+    were loaded after their run had finished.
+    """
     tables = Warehouse(spark, folder)
     ledger = tables["crawl_batches"]
     loads = tables["bronze_recipes"].select(*LOAD_KEY, "batch_id").distinct()
@@ -142,7 +154,11 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recipe_lineage(spark: SparkSession, folder: str) -> DataFrame:
-    """For each recipe in bronze, the load, search filter and crawl run behind its current version."""
+    """For each recipe in bronze, the load, search filter and crawl run behind its current version.
+
+    The current version is the latest valid load. A recipe whose loads were all rejected keeps its row, without an
+    origin.
+    """
     tables = Warehouse(spark, folder)
     origin = F.struct("batch_id", "cuisine_filter", "extracted_at", "loaded_at")
     valid_origin = F.when(recipes.is_valid(), origin).alias("origin")
@@ -164,7 +180,11 @@ def recipe_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recipe_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct stretch of a recipe's title and nutrients, with the period in which it was current."""
+    """Each distinct stretch of a recipe's title and nutrients, with the period in which it was current.
+
+    Silver keeps only the last version, so this looks at bronze. Values are compared as silver would store them,
+    invalid loads are ignored, and going back to earlier values starts a new version.
+    """
     values = F.struct(strip("title").alias("title"), *recipes.clean_nutrients()).alias("values")
     valid = Warehouse(spark, folder)["bronze_recipes"].where(recipes.is_valid())
     runs = collapse_runs(valid.select(*LOAD_KEY, values).distinct(), "recipe_id", "loaded_at", "values")

@@ -19,7 +19,10 @@ from larder.sources.warehouse import Warehouse
 
 
 def clean_ingredient_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct raw ingredient name with its ``clean_name``, which is null if the rules reject it."""
+    """Each distinct raw ingredient name with its ``clean_name``, which is null if the rules reject it.
+
+    Names are made distinct first, so salt is cleaned once. ``larder.functions.names`` lists the stages.
+    """
     tables = Warehouse(spark, folder)
     names = cleaning.raw_names(tables["bronze_recipes"]).distinct()
     return names.withColumn("clean_name", clean_name("raw_name", stored_rules(tables)))
@@ -50,13 +53,21 @@ def flatten_instructions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_recipe_ingredients(spark: SparkSession, folder: str) -> DataFrame:
-    """The recognized ingredients of each load, once per clean name, with amount and standard unit."""
+    """The recognized ingredients of each load, once per clean name, with amount and standard unit.
+
+    Where several items of a load end up with one name, the first gives amount and unit. Amounts are neither added
+    up nor converted.
+    """
     ingredients = recipes.clean_ingredients(stored_rules(Warehouse(spark, folder)))
     return _loads(spark, folder, "extended_ingredients").select(*LOAD_KEY, F.inline(ingredients))
 
 
 def unknown_cuisine_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Tags that the closed cuisine dimension drops, and how many recipes are left without any cuisine."""
+    """Tags that the closed cuisine dimension drops, and how many recipes are left without any cuisine.
+
+    A frequent tag here is worth adding to the dimension. ``unplaced_recipes`` are those of its recipes that have
+    no known tag in any of their loads.
+    """
     tables = Warehouse(spark, folder)
     tags = tables["bronze_recipes"].select("recipe_id", F.explode(recipes.cuisine_tags()).alias("tag"))
     known = tables["dim_cuisines"].select(F.col("cuisine_name").alias("tag"))
@@ -113,7 +124,11 @@ def word_boundary_rule_diff(spark: SparkSession, folder: str) -> DataFrame:
 def match_unknown_names(
     spark: SparkSession, folder: str, *, max_distance: int = 2, min_length: int = 5
 ) -> DataFrame:
-    """For each raw name that is not stored, the stored ingredient that it most likely misspells, if any."""
+    """For each raw name that is not stored, the stored ingredient that it most likely misspells, if any.
+
+    That is the one the fewest edits away, and the first by name among equals. Short names are left out, since a
+    couple of edits turn them into almost anything.
+    """
     tables = Warehouse(spark, folder)
     stored = tables["dim_ingredients"]
     unknown = materialize(
@@ -131,7 +146,10 @@ def match_unknown_names(
 def approx_frequent_raw_names(
     spark: SparkSession, folder: str, *, min_share: float = 0.005, error: float = 0.001
 ) -> DataFrame:
-    """The ubiquitous raw ingredient names, as candidates for the staples, found in bounded memory."""
+    """The ubiquitous raw ingredient names, as candidates for the staples, found in bounded memory.
+
+    Every name with ``min_share`` of all items is reported, and its count is off by at most the share ``error``.
+    """
     names = cleaning.raw_names(Warehouse(spark, folder)["bronze_recipes"]).select(fold("raw_name").alias("raw_name"))
     return heavy_hitters(names.where("raw_name != ''"), "raw_name", min_share, error)
 

@@ -32,12 +32,20 @@ def page_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """How each requested page ended: ok, quota, api_error, exhausted or unfinished."""
+    """How each requested page ended: ok, quota, api_error, exhausted or unfinished.
+
+    The first attempt with a clear answer decides. Timeouts, rate limits, other HTTP errors and damaged bodies are
+    worth another try, and a page is exhausted when three tries have brought nothing else.
+    """
     return crawl.page_outcomes(crawl.attempts(Warehouse(spark, folder)["api_responses"]))
 
 
 def axis_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each crawl run paged an axis to its end, how many records it read, and why it stopped."""
+    """Whether each crawl run paged an axis to its end, how many records it read, and why it stopped.
+
+    Pages are followed in order up to the first that is missing, failed or short. An axis that fills all ten pages
+    is ``completed`` but ``truncated``: the source may have more than it will serve.
+    """
     return crawl.axis_coverage(crawl.attempts(Warehouse(spark, folder)["api_responses"]))
 
 
@@ -55,14 +63,22 @@ def pending_axes(
 
 
 def page_yield_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """How many recipes each page returned and how many were new, to see where the request quota goes."""
+    """How many recipes each page returned and how many were new, to see where the request quota goes.
+
+    Each record has exactly one fate: it has no id, is in bronze already, is the first sighting of a new id, or
+    repeats one. Pages of finished axes are left out, as an ingest skips them.
+    """
     tables = Warehouse(spark, folder)
     seen = crawl.sightings(tables["api_responses"], tables["completed_axes"], ids_only=True)
     return crawl.page_yields(materialize(seen), tables["bronze_recipes"])
 
 
 def axis_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How far two search filters return the same recipes, to find axes that waste quota."""
+    """How far two search filters return the same recipes, to find axes that waste quota.
+
+    Recipes that came from the same axes are counted together, so an id that turns up on every page costs no more
+    than any other. Pairs without a common recipe have no row.
+    """
     axis_sets = materialize(baskets.merge_copies(_axes_per_recipe(spark, folder)))
     sizes = baskets.item_counts(axis_sets).toDF("item", "recipes")
     return baskets.describe_both(baskets.pair_counts(axis_sets), sizes).selectExpr(
@@ -82,7 +98,11 @@ def greedy_axis_cover(spark: SparkSession, folder: str, *, picks: int = 10) -> D
 
 
 def document_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and JSON types that the source really sends, and when each was first and last seen."""
+    """The fields and JSON types that the source really sends, and when each was first and last seen.
+
+    Documents are read without a schema here. A new field or a second type for a known one shows up before it can
+    spoil the declared schema.
+    """
     documents = response_page("array<map<string, variant>>")["results"]
     fields = F.flatten(F.transform(F.array_compact(documents), lambda document: F.map_entries(document)))
     typed = F.transform(
@@ -103,7 +123,11 @@ def document_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upstream_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored recipes whose title or nutrients the source has changed since, which ingest never picks up."""
+    """Stored recipes whose title or nutrients the source has changed since, which ingest never picks up.
+
+    The most recently fetched record of a recipe is compared with its latest bronze row. A value that appears or
+    disappears is a change too.
+    """
     tables = Warehouse(spark, folder)
     compared = ("title", *NUTRIENT_COLUMNS)
     records = crawl.records(tables["api_responses"], documents_with("id", "title", "nutrition"))

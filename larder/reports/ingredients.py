@@ -25,7 +25,11 @@ from larder.vocabulary import STAPLES
 def ingredient_pairings(
     spark: SparkSession, folder: str, *, min_recipes: int = 5, staples: Sequence[str] = STAPLES
 ) -> DataFrame:
-    """Ingredients that are cooked together, with the ``lift``: how many times more often than by chance."""
+    """Ingredients that are cooked together, with the ``lift``: how many times more often than by chance.
+
+    Each pair that shares at least ``min_recipes`` recipes has one row, with its names in order. Staples form no
+    pairs.
+    """
     tables = Warehouse(spark, folder)
     uses = materialize(ingredient_uses(tables, staples, min_recipes))
     pairs = ingredient_pairs(tables["recipe_ingredients"], uses).where(F.col("basket_count") >= min_recipes)
@@ -51,7 +55,11 @@ def frequent_ingredient_sets(
     min_share: Fraction = Fraction(1, 500),
     max_size: int = 4,
 ) -> DataFrame:
-    """Every combination of two or more ingredients that forms the base of many recipes."""
+    """Every combination of two or more ingredients that forms the base of many recipes.
+
+    A set is frequent if it is in ``min_recipes`` recipes and in the share ``min_share`` of all. Its subsets are
+    then listed too, and all counts are exact.
+    """
     tables = Warehouse(spark, folder)
     links = ingredient_links(tables)
     recipe_total = links.select("recipe_id").distinct().count()
@@ -75,7 +83,11 @@ def frequent_ingredient_sets(
 def ingredient_centrality(
     spark: SparkSession, folder: str, *, iterations: int = 20, staples: Sequence[str] = STAPLES
 ) -> DataFrame:
-    """How central each ingredient is, by PageRank over the number of recipes that two of them share."""
+    """How central each ingredient is, by PageRank over the number of recipes that two of them share.
+
+    The scores add up to 1. Staples are left out, as they would draw the score of everything else, and so are
+    ingredients that never meet another.
+    """
     tables = Warehouse(spark, folder)
     members = tables["dim_ingredients"].where(~F.col("ingredient_name").isin(list(staples)))
     scores = page_rank(ingredient_graph(tables["recipe_ingredients"], members), iterations, damping=0.85)
@@ -86,7 +98,11 @@ def ingredient_centrality(
 def signature_ingredients_by_region(
     spark: SparkSession, folder: str, *, k: int = 5, min_recipes: int = 3, min_percent: int = 1
 ) -> DataFrame:
-    """The ingredients that set a region apart: those whose recipes lie most wholly within it."""
+    """The ingredients that set a region apart: those whose recipes lie most wholly within it.
+
+    ``lift`` is how many times more common an ingredient is in the region than in all regions together. The two
+    minimums keep out ingredients that are too rare for that to mean anything.
+    """
     tables = Warehouse(spark, folder)
     regions = materialize(recipe_regions(tables))
     placed_links = tables["recipe_ingredients"].join(regions, "recipe_id", "left_semi")
@@ -107,7 +123,11 @@ def signature_ingredients_by_region(
 
 
 def usual_ingredient_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ingredient's most frequent unit and its exact median amount in that unit."""
+    """Each ingredient's most frequent unit and its exact median amount in that unit.
+
+    These serve as defaults and as a check on odd quantities. Only finite, positive amounts count. Counted things
+    have a null unit, which loses a tie against any other.
+    """
     tables = Warehouse(spark, folder)
     measured = tables["recipe_ingredients"].where((F.col("amount") > 0) & (F.col("amount") < math.inf))
     # Inside a struct, null is a unit like any other.
@@ -131,7 +151,11 @@ def usual_ingredient_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingredient_spelling_groups(spark: SparkSession, folder: str, *, min_length: int = 5) -> DataFrame:
-    """Stored names grouped by chains of one-letter variants, with the most used spelling of each group."""
+    """Stored names grouped by chains of one-letter variants, with the most used spelling of each group.
+
+    Every stored name has a row, alone in its group if it is short or has no variant. The groups are for review:
+    onion and union are one letter apart too.
+    """
     tables = Warehouse(spark, folder)
     names = tables["dim_ingredients"]
     long_names = names.where(F.length("ingredient_name") >= min_length)

@@ -14,20 +14,29 @@ from larder.vocabulary import NONE, STAPLES
 
 
 def recipe_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Each recipe's world regions, through its cuisines, so that it counts once per region."""
+    """Each recipe's world regions, through its cuisines, so that it counts once per region.
+
+    A recipe may be in several regions, or in none if it has no cuisine that belongs to one.
+    """
     return recipe_regions(Warehouse(spark, folder))
 
 
 def top_ingredients_by_region(
     spark: SparkSession, folder: str, *, k: int = marts.TOP_K, staples: Sequence[str] = STAPLES
 ) -> DataFrame:
-    """The most used ingredients of each region, staples aside, with their share of its recipes."""
+    """The most used ingredients of each region, staples aside, with their share of its recipes.
+
+    Ties go to the first name. The share is of all the region's recipes, even those without ingredients.
+    """
     tables = Warehouse(spark, folder)
     return marts.top_ingredients_by_region(tables, recipe_regions(tables), k, staples)
 
 
 def top_recipes_by_nutrient(spark: SparkSession, folder: str, *, k: int = marts.TOP_K) -> DataFrame:
-    """The highest recipes for each of the eight nutrients, with ingredients and instructions for display."""
+    """The highest recipes for each of the eight nutrients, with ingredients and instructions for display.
+
+    Ties go to the lower id. Implausible values are ranked like any other; ``nutrient_outliers`` lists them.
+    """
     return marts.top_recipes_by_nutrient(Warehouse(spark, folder), k)
 
 

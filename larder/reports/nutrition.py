@@ -49,7 +49,10 @@ def nutrient_percentiles_by_region(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_nutrient_quantiles(spark: SparkSession, folder: str, *, rank_error: float = 0.001) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of each nutrient per diet, to offer as search bounds."""
+    """The estimated median, 90th and 99th percentile of each nutrient per diet, to offer as search bounds.
+
+    Each estimate is a value that occurs, and its rank is off by at most the share ``rank_error`` of the values.
+    """
     tables = Warehouse(spark, folder)
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     levels, accuracy = F.lit(list(quantiles.values())), round(1 / rank_error)
@@ -72,7 +75,10 @@ def approx_nutrient_quantiles(spark: SparkSession, folder: str, *, rank_error: f
 
 
 def nutrient_standing(spark: SparkSession, folder: str) -> DataFrame:
-    """For each recipe and nutrient, how many recipes have less of it, also as a percentage."""
+    """For each recipe and nutrient, how many recipes have less of it, also as a percentage.
+
+    The counts are exact, and equal values stand equally. Only the distinct values are put in order.
+    """
     values = nutrient_values(Warehouse(spark, folder)["silver_recipes"], "recipe_id")
     histogram = cumulative_histogram(values, ["nutrient"], "nutrient_value")
     standings = histogram.select(
@@ -82,7 +88,11 @@ def nutrient_standing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nutrient_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """Spearman's rank correlation of each pair of nutrients, over the recipes that have all eight."""
+    """Spearman's rank correlation of each pair of nutrients, over the recipes that have all eight.
+
+    Ranks keep a few wild values from deciding the result. Tied values share their mean rank, and the correlation
+    is null if a nutrient never varies.
+    """
     labels = [nutrient.label for nutrient in NUTRIENTS]
     complete = Warehouse(spark, folder)["silver_recipes"].dropna(subset=NUTRIENT_COLUMNS)
     values = nutrient_values(complete, "recipe_id")
@@ -147,7 +157,11 @@ def top_protein_by_diet_and_region(spark: SparkSession, folder: str, *, k: int =
 
 
 def protein_calorie_frontier(spark: SparkSession, folder: str) -> DataFrame:
-    """For each diet, the recipes that no other beats on both more protein and fewer calories."""
+    """For each diet, the recipes that no other beats on both more protein and fewer calories.
+
+    Going up in calories, a recipe is on the frontier if it has the most protein so far. Recipes with equal values
+    stay or go together.
+    """
     tables = Warehouse(spark, folder)
     point = ["protein_g", "calories_kcal"]
     measured = tables["silver_recipes"].select("recipe_id", *point).dropna()
@@ -159,7 +173,10 @@ def protein_calorie_frontier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def energy_split_by_cuisine(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cuisine's mean shares of a recipe's energy that come from protein, fat and carbohydrates."""
+    """Each cuisine's mean shares of a recipe's energy that come from protein, fat and carbohydrates.
+
+    Energy is worked out from the three amounts and not taken from the stated calories, so the shares add up to 1.
+    """
     tables = Warehouse(spark, folder)
     energies = {source: F.col(f"{source}_g") * kcal for source, kcal in KCAL_PER_GRAM.items()}
     total = sum(energies.values()).cast("double")

@@ -37,7 +37,10 @@ def recipe_finder(
     at_least: Mapping[str, float] = HIGH_PROTEIN,
     at_most: Mapping[str, float] = LOW_CARB,
 ) -> DataFrame:
-    """The recipes that fit all of some diets and meet inclusive bounds on nutrients, which a null fails."""
+    """The recipes that fit all of some diets and meet inclusive bounds on nutrients, which a null fails.
+
+    Diets match by their exact names, and none implies another: a vegan tag does not make a recipe vegetarian.
+    """
     tables = Warehouse(spark, folder)
     found = tables["silver_recipes"]
     for column, bound in at_least.items():
@@ -52,7 +55,10 @@ def recipe_finder(
 
 
 def recipe_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """One display row per recipe, with its ingredient, cuisine, region and diet lists."""
+    """One display row per recipe, with its ingredient, cuisine, region and diet lists.
+
+    Lists are in order of name, and null where a recipe has no links of that kind.
+    """
     tables = Warehouse(spark, folder)
     lists = {
         INGREDIENT: (name_list("ingredient_name").alias("ingredients"), F.count("*").alias("ingredient_count")),
@@ -69,7 +75,11 @@ def recipe_cards(spark: SparkSession, folder: str) -> DataFrame:
 def pantry_match(
     spark: SparkSession, folder: str, *, pantry: Sequence[str] = PANTRY, min_have: int = 2, max_missing: int = 3
 ) -> DataFrame:
-    """The recipes that can be cooked from a pantry with a few purchases, and what to buy."""
+    """The recipes that can be cooked from a pantry with a few purchases, and what to buy.
+
+    Names must match exactly, and amounts play no part. ``min_have`` keeps out short recipes that use next to
+    nothing from the pantry.
+    """
     tables = Warehouse(spark, folder)
     at_hand = F.col("ingredient_name").isin(list(pantry))
     matches = (
@@ -117,7 +127,11 @@ def diet_tag_conflicts(
 
 
 def duplicate_recipes(spark: SparkSession, folder: str) -> DataFrame:
-    """Recipes stored under several ids: the same ingredients, and the same title but for case and spacing."""
+    """Recipes stored under several ids: the same ingredients, and the same title but for case and spacing.
+
+    The marts count each of them again. Every member of a group has a row, which names the lowest id as the one to
+    keep.
+    """
     tables = Warehouse(spark, folder)
     titles = tables["silver_recipes"].select("recipe_id", squeeze(fold("title")).alias("title"))
     contents = to_baskets(tables["recipe_ingredients"], "recipe_id", "ingredient_id").join(titles, "recipe_id")
@@ -128,14 +142,22 @@ def duplicate_recipes(spark: SparkSession, folder: str) -> DataFrame:
 def similar_recipes(
     spark: SparkSession, folder: str, *, threshold: Fraction = Fraction(4, 5), min_ingredients: int = 5
 ) -> DataFrame:
-    """Every pair of recipes with nearly the same ingredients, by exact Jaccard similarity."""
+    """Every pair of recipes with nearly the same ingredients, by exact Jaccard similarity.
+
+    Each pair has one row, with the lower id first. Short recipes are left out, as they resemble each other by
+    accident.
+    """
     links = Warehouse(spark, folder)["recipe_ingredients"]
     pairs = jaccard_pairs(links, "recipe_id", "ingredient_id", threshold, min_ingredients)
     return pairs.toDF("recipe_a", "recipe_b", "shared_count", "jaccard")
 
 
 def recipe_families(spark: SparkSession, folder: str, *, min_ingredients: int = 5) -> DataFrame:
-    """Each recipe's family: those it is chained to by reposts and by one added ingredient at a time."""
+    """Each recipe's family: those it is chained to by reposts and by one added ingredient at a time.
+
+    A list can then show one recipe of each family. A family goes by its lowest id, and a recipe that is short or
+    has no relative is a family of one.
+    """
     baskets = to_baskets(Warehouse(spark, folder)["recipe_ingredients"], "recipe_id", "ingredient_id")
     labelled = materialize(label_copies(baskets, "recipe_id", ["items"]))
     long_enough = F.size("items") >= min_ingredients

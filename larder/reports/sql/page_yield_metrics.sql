@@ -16,7 +16,7 @@ SELECT batch_id, axis_seq, page_offset, attempt,
     count(*) FILTER (fate = 'already_stored') AS already_stored,
     count(*) FILTER (fate = 'new_written') AS new_written,
     count(*) FILTER (fate = 'seen_before') AS seen_before
-FROM judged_responses r
+FROM response_verdicts r
 ANTI JOIN completed_axes done
     ON done.cuisine = coalesce(r.cuisine, '__none__') AND done.diet = coalesce(r.diet, '__none__')
 LEFT JOIN fates USING (batch_id, axis_seq, page_offset, attempt)

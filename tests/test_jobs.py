@@ -16,7 +16,7 @@ from larder.rehearsals import gold as gold_rehearsals
 from larder.rehearsals import silver as silver_rehearsals
 from larder.reports import audit
 from larder.rules import DEFAULT_RULES
-from larder.schemas import LINK_TABLES, SILVER_TABLES
+from larder.schemas import DIMENSIONS, LINK_TABLES, SILVER_TABLES
 from larder.sources.database import Database
 from larder.sources.warehouse import Warehouse
 from tests.support import (
@@ -181,6 +181,7 @@ def test_a_replayed_silver_load_keeps_ids_and_a_rerun_reads_nothing(spark, awkwa
     silver.merge_waiting_rows(warehouse.reopen())
     crashed = warehouse.reopen()
     assert read_mark(crashed) == SNAPSHOT_MARK
+    assert statuses(crashed) == [("silver", "merged")]
 
     silver.load_silver(spark, warehouse.folder)
     replayed = warehouse.reopen()
@@ -326,8 +327,16 @@ def test_pruning_takes_out_the_orphan_links_and_no_others(spark, awkward):
     for _ in range(2):
         repair.prune_orphan_links(warehouse)
         assert sum(warehouse[name].count() for name in (*LINK_TABLES, "rejected_links")) == link_count
+    for dimension in DIMENSIONS:
+        sound = f"""
+            FROM {dimension.links} SEMI JOIN silver_recipes USING (recipe_id)
+            SEMI JOIN {dimension.table} USING ({dimension.id_column})
+        """
+        assert_same_rows(warehouse[dimension.links], duck(awkward).sql(sound).to_arrow_table())
+
     findings = audit.integrity_audit(spark, warehouse.folder).where(F.col("table_name").isin(*LINK_TABLES))
-    assert set(rows(findings, "violations")) == {(0,)}
+    repeated_tags = [("recipe_cuisines", "duplicate_key"), ("recipe_diets", "duplicate_key")]
+    assert rows(findings.where("violations > 0"), "table_name", "check_name") == repeated_tags
 
 
 def test_a_second_export_replaces_the_first(spark, small):
