@@ -62,13 +62,19 @@ class Suggester:
         spread = baskets.repartition(task_count(baskets.sparkSession), *owners)
         # The extra null cause brings in the popular items.
         causes = F.explode(F.concat("items", F.array(F.lit(None))))
+        # Nothing can be among the best that scores less than the k-th popular item, so only the rest is sorted.
+        to_beat = F.coalesce(F.get("most_popular", k - 1)["share"], F.lit(0.0))
         scored = (
             self.with_most_popular(spread, k)
+            .withColumn("to_beat", to_beat)
             .withColumn("cause", causes)
             .join(self.rules, "cause", "left")
-            .select(*owners, "items", F.inline(F.expr("if(cause IS NULL, most_popular, effects)")))
+            .select(*owners, "items", "to_beat", F.inline(F.expr("if(cause IS NULL, most_popular, effects)")))
             .where("NOT array_contains(items, item)")
             .groupBy(*owners, "item")
-            .agg(F.expr("rint(1e12 * (max(share) + sum(gain)))").alias("score"))
+            .agg((F.max("share") + F.sum("gain")).alias("score"), F.max("to_beat").alias("to_beat"))
+            .where("score >= to_beat")
         )
-        return top_per_group(scored, owners, [F.desc("score"), "item"], k).drop("score")
+        # Rounding keeps the order in which the gains were added from deciding a tie.
+        order = [F.rint(F.col("score") * 1e12).desc(), "item"]
+        return top_per_group(scored, owners, order, k).drop("score", "to_beat")

@@ -52,7 +52,9 @@ def recipe_tags(tables: Tables, dimension: Dimension, column: str | None = None)
     pairs partitioned by recipe, so the join that usually follows needs no second shuffle.
     """
     column = column or dimension.name_column
-    return named_links(tables, dimension).groupBy("recipe_id").agg(F.explode(F.collect_set(column)).alias(column))
+    # A join would add this filter on its own side only, and other readers could then not share the shuffle.
+    links = named_links(tables, dimension).where("recipe_id IS NOT NULL")
+    return links.groupBy("recipe_id").agg(F.explode(F.collect_set(column)).alias(column))
 
 
 def recipe_regions(tables: Tables) -> DataFrame:

@@ -99,11 +99,7 @@ def name_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     tables = Warehouse(spark, folder)
     reason = unless_null(explain_name("raw_name", stored_rules(tables))["reject_reason"])
     rejected = _name_counts(tables).withColumn("reject_reason", reason)
-    return rejected.groupBy("reject_reason").agg(
-        F.sum("item_count").alias("item_count"),
-        F.count("*").alias("name_count"),
-        F.min_by("raw_name", F.struct(-F.col("item_count"), "raw_name")).alias("example_name"),
-    )
+    return rejected.groupBy("reject_reason").agg(*_name_totals("raw_name"))
 
 
 def word_boundary_rule_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +117,32 @@ def word_boundary_rule_diff(spark: SparkSession, folder: str) -> DataFrame:
     return _name_counts(tables).select("raw_name", F.inline(F.filter(F.array(results), differ)), "item_count")
 
 
+def suggest_name_rules(spark: SparkSession, folder: str, *, min_names: int = 5) -> DataFrame:
+    """Phrases that would make new cleaning rules, as candidates for review.
+
+    A phrase qualifies if taking it off the front or the end turns at least ``min_names`` cleaned names into
+    names that are used more. Whether it is noise or tells two ingredients apart is for a person to say.
+    """
+    tables = Warehouse(spark, folder)
+    cleaned = _name_counts(tables).withColumn("name", unless_null(clean_name("raw_name", stored_rules(tables))))
+    names = materialize(cleaned.groupBy("name").agg(F.sum("item_count").alias("item_count")))
+    splits = (
+        names.where(F.col("name").contains(" "))
+        .withColumn("words", F.explode(F.sequence(F.lit(1), F.regexp_count("name", F.lit(" ")))))
+        .withColumn("head", F.expr("substring_index(name, ' ', words)"))
+        .withColumn("tail", F.substr("name", F.length("head") + 2))
+    )
+    options = "stack(2, 'strip_prefix', head || ' ', tail, 'cut_from', ' ' || tail, head) AS (rule_kind, phrase, rest)"
+    return (
+        splits.selectExpr("name", "item_count", options)
+        .join(names.toDF("rest", "rest_count"), "rest")
+        .where("rest_count > item_count")
+        .groupBy("rule_kind", "phrase")
+        .agg(*_name_totals("name"))
+        .where(F.col("name_count") >= min_names)
+    )
+
+
 def match_unknown_names(
     spark: SparkSession, folder: str, *, max_distance: int = 2, min_length: int = 5
 ) -> DataFrame:
@@ -162,3 +184,12 @@ def _name_counts(tables: Warehouse) -> DataFrame:
     """The raw names with their counts, over all tasks: they are few bytes, but costly to clean."""
     names = cleaning.item_value_counts(tables["bronze_recipes"], "nameClean", "raw_name")
     return names.repartition(task_count(tables.spark))
+
+
+def _name_totals(name: str) -> list[Column]:
+    """Aggregates over distinct names with an ``item_count``: their items, their number and the most used one."""
+    return [
+        F.sum("item_count").alias("item_count"),
+        F.count("*").alias("name_count"),
+        F.min_by(name, F.struct(-F.col("item_count"), name)).alias("example_name"),
+    ]

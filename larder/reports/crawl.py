@@ -13,9 +13,10 @@ from larder.plans import crawl
 from larder.schemas import ATTEMPT_KEY, LOAD_KEY, RECORD_KEY
 from larder.session import use_all_cores
 from larder.sources.landing import land_as_json, read_landed
+from larder.sources.literals import literal_table
 from larder.sources.scratch import materialize, scratch_path
 from larder.sources.warehouse import Warehouse
-from larder.vocabulary import ALL, CRAWL_CUISINES, CRAWL_DIETS, NONE, NUTRIENT_COLUMNS
+from larder.vocabulary import ALL, CRAWL_CUISINES, CRAWL_DIETS, NONE, NUTRIENT_COLUMNS, NUTRIENTS
 
 # A sketch has 2^14 registers, which is at most 16 KB for a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -122,6 +123,27 @@ def document_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_nutrient_units(spark: SparkSession, folder: str) -> DataFrame:
+    """The nutrients that the source sends and their units, with the bronze column that each is ``stored_as``.
+
+    An ingest takes amounts without looking at their units. A stored nutrient with a second unit here means that
+    its column mixes the two.
+    """
+    results_type = "array<struct<nutrition: struct<nutrients: array<struct<name: string, unit: string>>>>>"
+    entries = F.flatten(F.array_compact(response_page(results_type)["results"]["nutrition"]["nutrients"]))
+    responses = use_all_cores(Warehouse(spark, folder)["api_responses"])
+    columns = [(nutrient.source_name.lower(), nutrient.column) for nutrient in NUTRIENTS]
+    return (
+        responses.select(*ATTEMPT_KEY, entries.alias("entries"))
+        .distinct()
+        .select(F.inline_outer("entries"))
+        .where("name IS NOT NULL")
+        .groupBy(F.lower("name").alias("nutrient_name"), "unit")
+        .agg(F.count("*").alias("entry_count"))
+        .join(literal_table(spark, columns, "nutrient_name string, stored_as string"), "nutrient_name", "left")
+    )
+
+
 def upstream_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Stored recipes whose title or nutrients the source has changed since, which ingest never picks up.
 

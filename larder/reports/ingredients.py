@@ -21,6 +21,8 @@ from larder.sources.scratch import materialize
 from larder.sources.warehouse import Warehouse
 from larder.vocabulary import STAPLES
 
+_MEASURE_KEY = ["ingredient_id", "measure"]
+
 
 def ingredient_pairings(
     spark: SparkSession, folder: str, *, min_recipes: int = 5, staples: Sequence[str] = STAPLES
@@ -129,27 +131,33 @@ def usual_ingredient_amounts(spark: SparkSession, folder: str) -> DataFrame:
     have a null unit, which loses a tie against any other.
     """
     tables = Warehouse(spark, folder)
-    measured = tables["recipe_ingredients"].where((F.col("amount") > 0) & (F.col("amount") < math.inf))
-    # Inside a struct, null is a unit like any other.
-    group = ["ingredient_id", "measure"]
-    histogram = cumulative_histogram(measured.withColumn("measure", F.struct("unit")), group, "amount")
-    middle = {"lower": F.expr("(total + 1) div 2"), "upper": F.expr("total div 2 + 1")}
     unit = F.col("measure.unit")
-    typical = F.struct(
-        unit.alias("usual_unit"),
-        F.col("total").alias("unit_count"),
-        F.expr("lower + (upper - lower) / 2").alias("median_amount"),
-    )
-    most_frequent = F.min_by(typical, F.struct(-F.col("total"), unit.isNull(), unit))
+    typical = F.struct(unit.alias("usual_unit"), "unit_count", "median_amount")
+    most_frequent = F.min_by(typical, F.struct(-F.col("unit_count"), unit.isNull(), unit))
     return (
-        order_statistics(histogram, group, "amount", middle)
+        _median_amounts(_measured_links(tables))
         .groupBy("ingredient_id")
-        .agg(F.sum("total").alias("use_count"), most_frequent.alias("typical"))
+        .agg(F.sum("unit_count").alias("use_count"), most_frequent.alias("typical"))
         .join(tables["dim_ingredients"], "ingredient_id")
         .select("ingredient_name", "use_count", "typical.*")
     )
 
 
+def implausible_amounts(spark: SparkSession, folder: str, *, factor: float = 100, min_links: int = 5) -> DataFrame:
+    """Ingredient amounts that are at least ``factor`` times the usual, as when grams are entered as kilograms.
+
+    The usual amount is the exact median for the same ingredient and unit, where that has ``min_links`` links.
+    """
+    tables = Warehouse(spark, folder)
+    links = _measured_links(tables)
+    medians = _median_amounts(links).where(F.col("unit_count") >= min_links)
+    return (
+        links.join(materialize(medians.join(tables["dim_ingredients"], "ingredient_id")), _MEASURE_KEY)
+        .where(F.col("amount") >= F.col("median_amount") * factor)
+        .select("recipe_id", "ingredient_name", "amount", "unit", "median_amount")
+    )
+
+
 def ingredient_spelling_groups(spark: SparkSession, folder: str, *, min_length: int = 5) -> DataFrame:
     """Stored names grouped by chains of one-letter variants, with the most used spelling of each group.
 
@@ -175,3 +183,16 @@ def ingredient_spelling_groups(spark: SparkSession, folder: str, *, min_length:
         F.count("*").alias("group_size"),
     )
     return salted_join(members, groups, ["chain"], spread_by=["ingredient_id"]).drop("chain")
+
+
+def _measured_links(tables: Warehouse) -> DataFrame:
+    """The links with a finite, positive amount. In their ``measure``, a null unit is a key like any other."""
+    measured = tables["recipe_ingredients"].where((F.col("amount") > 0) & (F.col("amount") < math.inf))
+    return measured.withColumn("measure", F.struct("unit"))
+
+
+def _median_amounts(links: DataFrame) -> DataFrame:
+    """The ``unit_count`` and ``median_amount`` of each ingredient and measure."""
+    middle = {"lower": F.expr("(total + 1) div 2"), "upper": F.expr("total div 2 + 1")}
+    values = order_statistics(cumulative_histogram(links, _MEASURE_KEY, "amount"), _MEASURE_KEY, "amount", middle)
+    return values.selectExpr(*_MEASURE_KEY, "total AS unit_count", "lower + (upper - lower) / 2 AS median_amount")

@@ -7,7 +7,12 @@ from larder.schemas import TABLES
 # A damaged envelope stops the read. A damaged body is ordinary data, and is dealt with later.
 READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 
-_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Times keep their microseconds. A compressed file is read by one task, so files are kept to a modest size.
+_WRITE_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "compression": "snappy",
+    "maxRecordsPerFile": "10000",
+}
 
 
 def read_landed(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
@@ -17,5 +22,5 @@ def read_landed(spark: SparkSession, folder: str, file_format: str = "json") ->
 
 
 def land_as_json(responses: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder as JSON lines."""
-    responses.write.mode("append").json(folder, timestampFormat=_MICROSECONDS)
+    """Add responses to a landing folder as compressed JSON lines."""
+    responses.write.mode("append").options(**_WRITE_OPTIONS).json(folder)

@@ -44,6 +44,12 @@ def test_one_shuffle_of_the_regions_serves_their_deduplication_and_their_join(pl
     assert sorted(shuffles) == [["cuisine_id"], ["cuisine_id"], ["recipe_id"], ["recipe_id"], ["region"]]
 
 
+def test_the_top_ingredients_work_out_the_regions_only_once(spark, sample):
+    mart = catalog()["top_ingredients_by_region"](spark, sample)
+    mart.collect()
+    assert re.search(r"ReusedExchange [^\n]*hashpartitioning\(recipe_id", physical_plan(mart))
+
+
 @pytest.mark.parametrize("name", ["top_ingredients_by_region", "top_protein_by_diet_and_region"])
 def test_rankings_are_cut_before_their_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit [^\n]*Partial", plan_of(name))
