@@ -18,7 +18,7 @@ from larder.operators.keyed import absent_from, narrow_to
 from larder.plans import crawl
 from larder.schemas import ATTEMPT_KEY
 from larder.session import concurrently
-from larder.sources.landing import read_landed
+from larder.sources.landing import read_landed, remember_landing
 from larder.sources.scratch import materialize, staged
 from larder.sources.warehouse import Append, Replace, Warehouse
 
@@ -37,7 +37,11 @@ def ingest(
         try:
             run.counts = append_recipes(warehouse, responses)
             with staged(crawl.visit_summaries(warehouse["page_attempts"], warehouse["page_yields"])) as visits:
-                run.finish(checkpoint_change(warehouse, visits), ledger_change(warehouse, visits))
+                run.finish(
+                    checkpoint_change(warehouse, visits),
+                    ledger_change(warehouse, visits),
+                    remember_landing(spark, landing_folder, landing_format),
+                )
         except Exception as error:
             with never_masking(error):
                 _close_as_failed(warehouse.reopen(), responses)

@@ -1,10 +1,11 @@
-"""Rehearsals of the ingest, on the responses in the folder's ``api_responses`` table."""
+"""Rehearsals of the ingest, on the responses that a snapshot holds or that have landed for a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs import ingest
 from larder.plans import crawl
 from larder.schemas import RECORD_KEY
+from larder.sources.landing import landing_of, responses_of
 from larder.sources.scratch import materialize
 from larder.sources.warehouse import Warehouse
 
@@ -18,14 +19,15 @@ def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     log, the checkpoint and the ledger.
     """
     before = Warehouse(spark, folder).branch()
-    ingest.ingest(spark, landing_folder(before), before.folder, "parquet")
+    landing = landing_of(before)
+    ingest.ingest(spark, landing.folder, before.folder, landing.file_format)
     return before.reopen().appended_since(before, "bronze_recipes").drop("loaded_at")
 
 
 def quarantine_records_without_id(spark: SparkSession, folder: str) -> DataFrame:
     """The records that an ingest sets aside because they have no id, with the page and place of each."""
     warehouse = Warehouse(spark, folder).branch()
-    ingest.append_recipes(warehouse, warehouse["api_responses"])
+    ingest.append_recipes(warehouse, responses_of(warehouse))
     return warehouse["rejected_records"].select(*RECORD_KEY, "fetched_at", "title", "cuisines", "diets")
 
 
@@ -47,15 +49,7 @@ def close_batch_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse["crawl_batches"]
 
 
-def landing_folder(warehouse: Warehouse) -> str:
-    """The Parquet folder of a warehouse's waiting responses."""
-    folders = warehouse.folders("api_responses")
-    if len(folders) != 1:
-        raise ValueError("api_responses must be in one folder; compact it first")
-    return folders[0]
-
-
 def _visits(warehouse: Warehouse) -> DataFrame:
     """The visits that an ingest would log. Only ids are parsed, since no recipe is to be written."""
-    seen = materialize(crawl.sightings(warehouse["api_responses"], warehouse["completed_axes"], ids_only=True))
+    seen = materialize(crawl.sightings(responses_of(warehouse), warehouse["completed_axes"], ids_only=True))
     return crawl.visit_summaries(crawl.attempts_seen(seen), crawl.page_yields(seen, warehouse["bronze_recipes"]))

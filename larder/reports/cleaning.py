@@ -12,8 +12,9 @@ from larder.operators.edit_distance import edit_distance_join
 from larder.operators.frequent_items import heavy_hitters
 from larder.operators.keyed import first_per_key
 from larder.plans import cleaning
-from larder.schemas import LOAD_KEY
+from larder.schemas import LOAD_KEY, TABLES
 from larder.session import task_count
+from larder.sources.literals import literal_table
 from larder.sources.scratch import materialize
 from larder.sources.warehouse import Warehouse
 
@@ -84,14 +85,16 @@ def unknown_cuisine_tags(spark: SparkSession, folder: str) -> DataFrame:
 def name_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
     """On how many items and distinct names each rule fires, to find dead, shadowed and overeager rules."""
     tables = Warehouse(spark, folder)
-    fired = explain_name("raw_name", stored_rules(tables))["rule_ids"]
+    rules = stored_rules(tables)
+    fired = explain_name("raw_name", rules)["rule_ids"]
     hits = (
         _name_counts(tables)
         .select(F.explode(fired).alias("rule_id"), "item_count")
         .groupBy("rule_id")
         .agg(F.sum("item_count").alias("item_count"), F.count("*").alias("name_count"))
     )
-    return tables["name_rules"].join(hits, "rule_id", "left").fillna(0, ["item_count", "name_count"])
+    listed = literal_table(spark, rules.rules, TABLES["name_rules"].ddl)
+    return listed.join(hits, "rule_id", "left").fillna(0, ["item_count", "name_count"])
 
 
 def name_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:

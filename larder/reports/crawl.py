@@ -12,7 +12,7 @@ from larder.operators.keyed import last_per_key
 from larder.plans import crawl
 from larder.schemas import ATTEMPT_KEY, LOAD_KEY, RECORD_KEY
 from larder.session import use_all_cores
-from larder.sources.landing import land_as_json, read_landed
+from larder.sources.landing import land_as_json, read_landed, responses_of
 from larder.sources.literals import literal_table
 from larder.sources.scratch import materialize, scratch_path
 from larder.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def page_records(spark: SparkSession, folder: str) -> DataFrame:
     The stored responses are first landed as JSON lines, so this shows what a crawler's files would give.
     """
     landing = scratch_path(spark, "landing")
-    land_as_json(use_all_cores(Warehouse(spark, folder)["api_responses"]), landing)
+    land_as_json(use_all_cores(responses_of(Warehouse(spark, folder))), landing)
     return crawl.record_titles(read_landed(spark, landing))
 
 
@@ -38,7 +38,7 @@ def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     The first attempt with a clear answer decides. Timeouts, rate limits, other HTTP errors and damaged bodies are
     worth another try, and a page is exhausted when three tries have brought nothing else.
     """
-    return crawl.page_outcomes(crawl.attempts(Warehouse(spark, folder)["api_responses"]))
+    return crawl.page_outcomes(crawl.attempts(responses_of(Warehouse(spark, folder))))
 
 
 def axis_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def axis_coverage(spark: SparkSession, folder: str) -> DataFrame:
     Pages are followed in order up to the first that is missing, failed or short. An axis that fills all ten pages
     is ``completed`` but ``truncated``: the source may have more than it will serve.
     """
-    return crawl.axis_coverage(crawl.attempts(Warehouse(spark, folder)["api_responses"]))
+    return crawl.axis_coverage(crawl.attempts(responses_of(Warehouse(spark, folder))))
 
 
 def pending_axes(
@@ -70,7 +70,7 @@ def page_yield_metrics(spark: SparkSession, folder: str) -> DataFrame:
     repeats one. Pages of finished axes are left out, as an ingest skips them.
     """
     tables = Warehouse(spark, folder)
-    seen = crawl.sightings(tables["api_responses"], tables["completed_axes"], ids_only=True)
+    seen = crawl.sightings(responses_of(tables), tables["completed_axes"], ids_only=True)
     return crawl.page_yields(materialize(seen), tables["bronze_recipes"])
 
 
@@ -109,7 +109,7 @@ def document_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     typed = F.transform(
         fields, lambda field: F.struct(field.key.alias("field_name"), json_type(field.value).alias("json_type"))
     )
-    responses = use_all_cores(Warehouse(spark, folder)["api_responses"])
+    responses = use_all_cores(responses_of(Warehouse(spark, folder)))
     pages = responses.select(*ATTEMPT_KEY, "fetched_at", typed.alias("fields")).distinct()
     return (
         pages.select("fetched_at", F.inline_outer("fields"))
@@ -131,7 +131,7 @@ def source_nutrient_units(spark: SparkSession, folder: str) -> DataFrame:
     """
     results_type = "array<struct<nutrition: struct<nutrients: array<struct<name: string, unit: string>>>>>"
     entries = F.flatten(F.array_compact(response_page(results_type)["results"]["nutrition"]["nutrients"]))
-    responses = use_all_cores(Warehouse(spark, folder)["api_responses"])
+    responses = use_all_cores(responses_of(Warehouse(spark, folder)))
     columns = [(nutrient.source_name.lower(), nutrient.column) for nutrient in NUTRIENTS]
     return (
         responses.select(*ATTEMPT_KEY, entries.alias("entries"))
@@ -152,7 +152,7 @@ def upstream_edits(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Warehouse(spark, folder)
     compared = ("title", *NUTRIENT_COLUMNS)
-    records = crawl.records(tables["api_responses"], documents_with("id", "title", "nutrition"))
+    records = crawl.records(responses_of(tables), documents_with("id", "title", "nutrition"))
     record = F.col("record")
     sent = records.where(record["id"].isNotNull()).select(
         record["id"].alias("recipe_id"),
@@ -177,7 +177,7 @@ def approx_recipes_per_filter(spark: SparkSession, folder: str, *, sketch_folder
     sketches there alone. Merging a sketch twice changes nothing, so the folder can be fed run after run.
     """
     sketch_folder = sketch_folder or scratch_path(spark, "sketches")
-    ids = crawl.record_ids(Warehouse(spark, folder)["api_responses"])
+    ids = crawl.record_ids(responses_of(Warehouse(spark, folder)))
     daily = ids.groupBy(
         F.coalesce("cuisine", F.lit(NONE)).alias("cuisine_filter"),
         utc_day("fetched_at").cast("string").alias("fetch_day"),
@@ -190,5 +190,5 @@ def approx_recipes_per_filter(spark: SparkSession, folder: str, *, sketch_folder
 
 
 def _axes_per_recipe(spark: SparkSession, folder: str) -> DataFrame:
-    ids = crawl.record_ids(Warehouse(spark, folder)["api_responses"])
+    ids = crawl.record_ids(responses_of(Warehouse(spark, folder)))
     return baskets.to_baskets(ids, "recipe_id", "axis_seq")

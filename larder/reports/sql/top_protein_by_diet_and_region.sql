@@ -4,7 +4,7 @@ SELECT diet_name, region,
     recipe_id, title, density::DECIMAL(18, 2) AS protein_per_100_kcal
 FROM (
     SELECT *,
-        (20000 * (protein_g * 10)::HUGEINT + (calories_kcal * 10)::HUGEINT)
+        (20000 * (protein_g * 10)::HUGEINT + sign(protein_g) * (calories_kcal * 10)::HUGEINT)
             // (calories_kcal * 20)::HUGEINT * 0.01 AS density
     FROM silver_recipes
     WHERE protein_g IS NOT NULL AND calories_kcal > 0

@@ -116,6 +116,7 @@ TABLES = {
         "cuisine string, diet string, http_status int, fetched_at timestamp, body string",
         key=ATTEMPT_KEY,
     ),
+    "last_landing": _table("folder string, file_format string", key=("folder",)),
     "page_attempts": _table(
         _ATTEMPT,
         "cuisine string, diet string, fetched_at timestamp, verdict string, result_count int",

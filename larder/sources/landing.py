@@ -1,8 +1,13 @@
 """The landing folder, where a crawler drops one row per request attempt as JSON lines or Parquet."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.schemas import TABLES
+from larder.sources.files import Files
+from larder.sources.literals import literal_table
+from larder.sources.warehouse import Replace, Warehouse
 
 # A damaged envelope stops the read. A damaged body is ordinary data, and is dealt with later.
 READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
@@ -15,6 +20,13 @@ _WRITE_OPTIONS = {
 }
 
 
+class Landing(NamedTuple):
+    """A landing folder and the format of its files."""
+
+    folder: str
+    file_format: str
+
+
 def read_landed(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
     """All responses under a folder, with the declared schema of the envelope."""
     schema = TABLES["api_responses"].ddl
@@ -24,3 +36,26 @@ def read_landed(spark: SparkSession, folder: str, file_format: str = "json") ->
 def land_as_json(responses: DataFrame, folder: str) -> None:
     """Add responses to a landing folder as compressed JSON lines."""
     responses.write.mode("append").options(**_WRITE_OPTIONS).json(folder)
+
+
+def remember_landing(spark: SparkSession, folder: str, file_format: str) -> Replace:
+    """The change that tells a warehouse where its responses land, so that reports can read them in place."""
+    landing = Landing(Files(spark, folder).folder, file_format)
+    return Replace("last_landing", literal_table(spark, [landing], TABLES["last_landing"].ddl))
+
+
+def landing_of(warehouse: Warehouse) -> Landing:
+    """Where a warehouse's responses are: in its ``api_responses`` table, or else where it last ingested from."""
+    if "api_responses" not in warehouse:
+        return Landing(*warehouse["last_landing"].first())
+    folders = warehouse.folders("api_responses")
+    if len(folders) != 1:
+        raise ValueError("api_responses must be in one folder; compact it first")
+    return Landing(folders[0], "parquet")
+
+
+def responses_of(warehouse: Warehouse) -> DataFrame:
+    """A warehouse's ``api_responses`` table, or else the responses in the folder that it last ingested from."""
+    if "api_responses" in warehouse:
+        return warehouse["api_responses"]
+    return read_landed(warehouse.spark, *landing_of(warehouse))

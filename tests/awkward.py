@@ -173,7 +173,8 @@ def _responses(random: Random) -> list[dict]:
 
 
 def _stored_recipe(random: Random, recipe_id: int) -> tuple:
-    amounts = [random.choice([None, *[0, 0.1, 2.2, 20, 20, 30, 30.1, 45.5] * 2, 99999]) for _ in NUTRIENTS]
+    usual, wild = [None, *[0, 0.1, 2.2, 20, 20, 30, 30.1, 45.5] * 2, 99999], [-0.1, -30.1, 9999999999999.9]
+    amounts = [random.choice(usual * 3 + wild) for _ in NUTRIENTS]
     text = random.choice([None, "", "Crisp the garlic; GARLIC again.", "garlic2 skewers " * 3000])
     return recipe_id, random.choice(TITLES), text, *amounts, random.choice([None, day(-2), day(-1), day(0)])
 

@@ -33,6 +33,10 @@ def test_a_first_run_builds_every_layer(spark, tmp_path, capsys):
     main(["query", warehouse, "top_ingredients_by_region", "--set", 'staples=["lime"]', "--output", output])
     assert rows(spark.read.parquet(output), "region", "ingredient_name") == [("Asia", "rice")]
 
+    # These need no stored responses or rules: they use the landing folder and the default rules.
+    assert rows(catalog()["page_outcomes"](spark, warehouse), "outcome") == [("ok",)]
+    assert rows(catalog()["name_rule_hits"](spark, warehouse).where("item_count > 0"), "phrase") == [("some ",)]
+
     connection = tmp_path / "connection.json"
     connection.write_text(json.dumps({"url": Database.in_process(spark, warehouse).url}))
     main(["export", warehouse, "--connection", str(connection)])
