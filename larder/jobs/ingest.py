@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.times import from_micros
 from larder.jobs.marks import read_mark
 from larder.jobs.run_log import logged_stage, never_masking
-from larder.operators.keyed import absent_from, narrow_to
+from larder.operators.keyed import absent_from, key_filter
 from larder.plans import crawl
 from larder.schemas import ATTEMPT_KEY
 from larder.session import concurrently
@@ -72,7 +72,7 @@ def look_up_bronze(warehouse: Warehouse, seen: DataFrame) -> tuple[DataFrame, da
     stored_ids, latest, mark = concurrently(
         warehouse.spark,
         [
-            lambda: narrow_to(bronze.select("recipe_id"), seen.select("recipe_id")),
+            lambda: warehouse.look_up("bronze_recipes", seen.select("recipe_id")).select("recipe_id"),
             lambda: from_micros(bronze.agg(F.unix_micros(F.max("loaded_at"))).first()[0]),
             lambda: read_mark(warehouse),
         ],
@@ -107,7 +107,7 @@ def _not_yet_logged(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     if "page_attempts" not in warehouse:
         return responses
     fresh = absent_from(responses.select(*ATTEMPT_KEY), warehouse["page_attempts"], ATTEMPT_KEY)
-    return narrow_to(responses, materialize(fresh))
+    return responses.transform(key_filter(materialize(fresh)))
 
 
 def _close_as_failed(warehouse: Warehouse, responses: DataFrame) -> None:

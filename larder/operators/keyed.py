@@ -1,6 +1,6 @@
 """Choosing, flagging and checking rows by key, without sending all rows of a hot key to one task."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 _EXAMPLES_SHOWN = 10
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first by ``order``. Each task shuffles only its own first rows."""
@@ -49,15 +51,20 @@ def with_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left").fillna({name: False})
 
 
-def narrow_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop stored rows that a join with ``keys`` cannot match, if that is possible without a shuffle.
+def key_filter(keys: DataFrame) -> RowFilter:
+    """A filter that drops the rows that a join with ``keys`` cannot match, if that needs no shuffle.
 
     A small batch then costs a scan of a large table and not a shuffle of it. The keys are counted first,
-    so they should come from a written table. If they are too many to broadcast, all rows stay.
+    so they should be cheap to read twice. If they are too many to broadcast, all rows stay.
     """
     if keys.count() > MAX_BROADCAST_KEYS:
-        return stored
-    return stored.join(F.broadcast(keys), keys.columns, "left_semi")
+        return keep_all
+    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The filter that drops nothing."""
+    return rows
 
 
 def require_unique(checks: dict[str, tuple[DataFrame, Sequence[str]]]) -> None:

@@ -1,0 +1,86 @@
+"""The small numbered files that say which Parquet folders make up a warehouse's tables."""
+
+import json
+from itertools import count
+from threading import Lock
+from typing import NamedTuple
+from uuid import uuid4
+
+from larder.schemas import SHARED_TABLES, TABLES
+from larder.sources.files import Files
+
+_FOLDER = "_releases"
+_PUBLISHING = Lock()
+
+
+class ConflictError(RuntimeError):
+    """Another job has published a table that this one changed too. Run this job again."""
+
+
+class Part(NamedTuple):
+    """A folder of rows and, after an upsert, the folder of the keys that it hides in earlier parts."""
+
+    path: str
+    keys_path: str | None = None
+
+
+Release = dict[str, list[Part]]
+
+
+class Releases:
+    """The releases of one folder. Until the first, its tables are its ``<name>.parquet`` entries."""
+
+    def __init__(self, files: Files):
+        self._files = files
+        self._number = max((int(name.removesuffix(".json")) for name in files.names(_FOLDER)), default=0)
+
+    def latest(self) -> Release:
+        """The parts of each table as of now."""
+        return self._read(self._latest_number())
+
+    def publish(self, base: Release, changed: Release) -> None:
+        """Add a release with the tables that a job has changed since ``base``, keeping what others changed."""
+        with _PUBLISHING:
+            while True:
+                number = self._latest_number()
+                if self._try_to_write(number + 1, _merged(self._read(number), base, changed)):
+                    return
+
+    def _latest_number(self) -> int:
+        """Count on from the last number seen. A stream cannot list all its releases for every micro-batch."""
+        self._number = latest = next(n for n in count(self._number) if not self._files.exists(_path(n + 1)))
+        return latest
+
+    def _read(self, number: int) -> Release:
+        if number == 0:
+            entries = self._files.names()
+            return {name: [Part(f"{name}.parquet")] for name in TABLES if f"{name}.parquet" in entries}
+        tables = json.loads(self._files.read_text(_path(number)))
+        return {name: [Part(**part) for part in parts] for name, parts in tables.items()}
+
+    def _try_to_write(self, number: int, release: Release) -> bool:
+        """Write a hidden draft and rename it, so that nobody reads half a file. False if the number is taken."""
+        draft = f"{_FOLDER}/_{uuid4().hex}"
+        tables = {name: [part._asdict() for part in parts] for name, parts in release.items()}
+        self._files.write_text(draft, json.dumps(tables, indent=1))
+        renamed = self._files.rename(draft, _path(number))
+        if not renamed and not self._files.exists(_path(number)):
+            raise OSError(f"Cannot write {self._files.locate(_path(number))}")
+        return renamed
+
+
+def _merged(current: Release, base: Release, changed: Release) -> Release:
+    merged = dict(current)
+    for name, ours in changed.items():
+        common, theirs = base.get(name, []), current.get(name, [])
+        if theirs == common:
+            merged[name] = ours
+        elif ours == common or (name in SHARED_TABLES and ours[: len(common)] == common):
+            merged[name] = theirs + ours[len(common) :]
+        else:
+            raise ConflictError(f"Another job has changed {name} in the meantime")
+    return merged
+
+
+def _path(number: int) -> str:
+    return f"{_FOLDER}/{number:012d}.json"

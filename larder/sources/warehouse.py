@@ -7,31 +7,29 @@ that make up each table. A job that dies before that has changed nothing, and no
 A folder without releases is a snapshot, whose tables are its ``<name>.parquet`` entries.
 """
 
-import json
+from collections import Counter
 from copy import copy
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, pairwise, takewhile
-from threading import Lock
+from itertools import pairwise, takewhile
 from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.keyed import absent_from, union_all
-from larder.schemas import SHARED_TABLES, TABLES
+from larder.operators.keyed import RowFilter, absent_from, keep_all, key_filter, union_all
+from larder.schemas import TABLES
 from larder.session import concurrently
 from larder.sources.files import Files
 from larder.sources.literals import literal_table
+from larder.sources.releases import Part, Releases
 from larder.sources.scratch import scratch_path
 
 # Each upsert adds an anti join to the reads of its table, so after this many they are folded into one.
 MAX_UPSERTS = 16
 
-_RELEASES = "_releases"
 _UPSERTED_KEYS = "upserted_keys"
-_PUBLISHING = Lock()
 
 
 @dataclass(frozen=True)
@@ -65,17 +63,6 @@ class Upsert:
 Change = Append | Replace | Upsert
 
 
-class ConflictError(RuntimeError):
-    """Another job has published a table that this one changed too. Run this job again."""
-
-
-class _Part(NamedTuple):
-    """A folder of rows and, after an upsert, the folder of the keys that it hides in earlier parts."""
-
-    path: str
-    keys_path: str | None = None
-
-
 class _Written(NamedTuple):
     path: str
     row_count: int
@@ -90,8 +77,9 @@ class Warehouse:
         if not self._files.exists():
             raise FileNotFoundError(f"No warehouse at {folder}")
         self.folder = self._files.folder
-        self._release = max((int(name.removesuffix(".json")) for name in self._files.names(_RELEASES)), default=0)
-        self._catch_up()
+        self._releases = Releases(self._files)
+        self._published = self._releases.latest()
+        self._tables = dict(self._published)
 
     @classmethod
     def create(cls, spark: SparkSession, folder: str) -> Self:
@@ -101,9 +89,9 @@ class Warehouse:
 
     def reopen(self) -> Self:
         """A new view of what is published by now."""
-        self._release = self._latest_release()
         view = copy(self)
-        view._catch_up()
+        view._published = self._releases.latest()
+        view._tables = dict(view._published)
         return view
 
     def branch(self, folder: str | None = None) -> Self:
@@ -113,7 +101,7 @@ class Warehouse:
             raise FileExistsError(f"{branch.folder} already holds tables")
         locate = self._files.locate
         for name, parts in self._tables.items():
-            branch._tables[name] = [_Part(locate(path), keys and locate(keys)) for path, keys in parts]
+            branch._tables[name] = [Part(locate(path), keys and locate(keys)) for path, keys in parts]
         branch.publish()
         return branch
 
@@ -126,6 +114,10 @@ class Warehouse:
             raise KeyError(f"{self.folder} has no table {name}")
         return self._read(name, self._tables[name])
 
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table under the ``key_filter`` of some keys. It comes first, so upserts shuffle only what is left."""
+        return self._read(name, self._tables[name], key_filter(keys))
+
     def appended_since(self, earlier: Self, name: str) -> DataFrame:
         """The rows written to a table since an earlier view of the same warehouse."""
         known = earlier._tables.get(name, [])
@@ -170,18 +162,18 @@ class Warehouse:
         writes = [partial(self._write_rows, change.table, change.rows) for change in changes]
         writes += [partial(self._write_folder, _UPSERTED_KEYS, keys) for keys in key_sets.values()]
         written = concurrently(self.spark, writes)
-        written_rows = {change.table: rows for change, rows in zip(changes, written, strict=False)}
         written_keys = dict(zip(key_sets, written[len(changes) :], strict=True))
 
-        for change in changes:
-            rows = written_rows[change.table]
+        row_counts = Counter()
+        for change, rows in zip(changes, written, strict=False):
             if isinstance(change, Replace) or not self._tables.get(change.table):
-                self._tables[change.table] = [_Part(rows.path)]
+                self._tables[change.table] = [Part(rows.path)]
             elif isinstance(change, Upsert):
                 self._add_upsert(change.table, rows, written_keys.get(id(change.keys), rows))
             elif rows.row_count:
-                self._tables[change.table] = [*self._tables[change.table], _Part(rows.path)]
-        return {name: rows.row_count for name, rows in written_rows.items()}
+                self._tables[change.table] = [*self._tables[change.table], Part(rows.path)]
+            row_counts[change.table] += rows.row_count
+        return dict(row_counts)
 
     def compact(self, *names: str) -> None:
         """Rewrite the named tables, or all that are spread over several folders, into one folder each."""
@@ -195,79 +187,42 @@ class Warehouse:
         """
         written = self.write(*changes)
         changed = {name: parts for name, parts in self._tables.items() if parts != self._published.get(name)}
-        with _PUBLISHING:
-            while changed and not self._try_release(changed):
-                continue
+        if changed:
+            self._releases.publish(self._published, changed)
         self._published = dict(self._tables)
         return written
 
-    def _try_release(self, changed: dict[str, list[_Part]]) -> bool:
-        number = self._latest_release()
-        current = self._tables_of(number)
-        for name, parts in changed.items():
-            base, theirs = self._published.get(name, []), current.get(name, [])
-            if theirs == base:
-                current[name] = parts
-            elif parts == base or (name in SHARED_TABLES and parts[: len(base)] == base):
-                current[name] = theirs + parts[len(base) :]
-            else:
-                raise ConflictError(f"Another job has changed {name} in the meantime")
-        draft, release = f"{_RELEASES}/_{uuid4().hex}", _release_path(number + 1)
-        tables = {name: [part._asdict() for part in parts] for name, parts in current.items()}
-        self._files.write_text(draft, json.dumps(tables, indent=1))
-        if self._files.rename(draft, release):
-            return True
-        if not self._files.exists(release):
-            raise OSError(f"Cannot write {self._files.locate(release)}")
-        return False
-
-    def _catch_up(self) -> None:
-        self._published = self._tables_of(self._release)
-        self._tables = dict(self._published)
-
-    def _latest_release(self) -> int:
-        """Count on from the last number seen. A stream cannot list all its releases for every micro-batch."""
-        return next(number for number in count(self._release) if not self._files.exists(_release_path(number + 1)))
-
-    def _tables_of(self, release: int) -> dict[str, list[_Part]]:
-        if release == 0:
-            entries = self._files.names()
-            return {name: [_Part(f"{name}.parquet")] for name in TABLES if f"{name}.parquet" in entries}
-        tables = json.loads(self._files.read_text(_release_path(release)))
-        return {name: [_Part(**part) for part in parts] for name, parts in tables.items()}
-
     def _add_upsert(self, name: str, rows: _Written, keys: _Written) -> None:
         """Add an upsert to a table. Folding costs as much as the changes do, since the older bulk stays."""
         if not keys.row_count:
             return
         bulk = list(takewhile(lambda part: not part.keys_path, self._tables[name]))
-        recent = [*self._tables[name][len(bulk) :], _Part(rows.path, keys.path)]
+        recent = [*self._tables[name][len(bulk) :], Part(rows.path, keys.path)]
         if sum(1 for part in recent if part.keys_path) > MAX_UPSERTS:
             rows = self._write_rows(name, self._read(name, recent).hint("rebalance"))
             keys = self._write_folder(_UPSERTED_KEYS, self._upserted_keys(name, recent).distinct())
-            recent = [_Part(rows.path, keys.path)]
+            recent = [Part(rows.path, keys.path)]
         self._tables[name] = [*bulk, *recent]
 
-    def _read(self, name: str, parts: list[_Part]) -> DataFrame:
+    def _read(self, name: str, parts: list[Part], narrow: RowFilter = keep_all) -> DataFrame:
         if not parts:
             return literal_table(self.spark, [], TABLES[name].ddl)
         starts = [index for index, part in enumerate(parts) if index == 0 or part.keys_path]
         spans = pairwise([*starts, len(parts)])
-        return union_all(self._scan(name, parts[start:end], later=parts[end:]) for start, end in spans)
+        return union_all(self._scan(name, parts[start:end], parts[end:], narrow) for start, end in spans)
 
-    def _scan(self, name: str, parts: list[_Part], later: list[_Part]) -> DataFrame:
+    def _scan(self, name: str, parts: list[Part], later: list[Part], narrow: RowFilter) -> DataFrame:
         """The rows of some parts, without those that later upserts have replaced."""
         table = TABLES[name]
-        rows = self._load([part.path for part in parts], table.ddl)
+        rows = narrow(self._load([part.path for part in parts], table.ddl))
         if table.partition_by:
-            # Partition columns come back last, and a folder name cannot tell empty text from null.
-            rows = rows.fillna("", list(table.partition_by)).select(*table.columns)
+            # A folder name cannot tell empty text from null.
+            rows = rows.fillna("", list(table.partition_by))
         if later:
-            replaced = self._upserted_keys(name, later)
-            rows = rows.join(replaced, replaced.columns, "left_anti").select(*table.columns)
-        return rows
+            rows = rows.join(self._upserted_keys(name, later), list(table.upsert_key), "left_anti")
+        return rows.selectExpr(*table.columns)
 
-    def _upserted_keys(self, name: str, parts: list[_Part]) -> DataFrame:
+    def _upserted_keys(self, name: str, parts: list[Part]) -> DataFrame:
         table = TABLES[name]
         return self._load([part.keys_path for part in parts if part.keys_path], table.ddl_of(table.upsert_key))
 
@@ -284,7 +239,3 @@ class Warehouse:
         counted = rows.observe(tally, F.count("*").alias("rows"))
         counted.write.parquet(self._files.locate(path), partitionBy=list(partition_by) or None)
         return _Written(path, tally.get["rows"])
-
-
-def _release_path(number: int) -> str:
-    return f"{_RELEASES}/{number:012d}.json"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import recipes
 from larder.jobs.silver import stored_rules
-from larder.operators.keyed import last_per_key, narrow_to
+from larder.operators.keyed import last_per_key
 from larder.plans import marts
 from larder.rules import NameRules
 from larder.schemas import LOAD_KEY, TABLES
@@ -55,7 +55,7 @@ class _LiveMart:
 
     def _replacements(self, warehouse: Warehouse, versions: DataFrame) -> DataFrame:
         """Each recipe's ``new`` version from a micro-batch, with the ``old`` one that it replaces, if any."""
-        stored = narrow_to(warehouse[self.versions_table], versions.select("recipe_id"))
+        stored = warehouse.look_up(self.versions_table, versions.select("recipe_id"))
         # The cuisine dimension is closed: loads never add to it, so it fits in one value.
         region_of = warehouse["dim_cuisines"].selectExpr("map_from_entries(collect_list(struct(cuisine_name, region)))")
         regions = F.expr("array_distinct(array_compact(transform(cuisines, tag -> region_of[tag])))")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs import ingest, silver
-from larder.operators.keyed import narrow_to
 from larder.plans import cleaning, crawl
 from larder.rules import NameRules
 from larder.schemas import SILVER_TABLES
@@ -49,6 +48,6 @@ def stream_silver(
 
 def _newer_than_stored(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Each recipe's latest valid row of a micro-batch, unless silver already has that load or a later one."""
-    stored = warehouse["silver_recipes"].selectExpr("recipe_id", "source_loaded_at AS stored_at")
-    offered = cleaning.latest_valid(batch).join(narrow_to(stored, batch.select("recipe_id")), "recipe_id", "left")
-    return offered.where("stored_at IS NULL OR loaded_at > stored_at")
+    stored = warehouse.look_up("silver_recipes", batch.select("recipe_id")).select("recipe_id", "source_loaded_at")
+    offered = cleaning.latest_valid(batch).join(stored, "recipe_id", "left")
+    return offered.where("source_loaded_at IS NULL OR loaded_at > source_loaded_at")

@@ -47,9 +47,9 @@ def test_bucket_join_spreads_the_pairs_of_a_hot_bucket(spark):
 
 def test_too_many_keys_are_not_broadcast(spark, monkeypatch):
     stored, keys = spark.range(10), spark.range(3)
-    assert keyed.narrow_to(stored, keys).count() == 3
+    assert keyed.key_filter(keys)(stored).count() == 3
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 2)
-    assert keyed.narrow_to(stored, keys) is stored
+    assert keyed.key_filter(keys)(stored) is stored
 
 
 def test_cumulative_histogram_across_signs_and_magnitudes(spark):

@@ -10,9 +10,10 @@ from larder.sources import warehouse as warehouse_module
 from larder.sources.database import Database
 from larder.sources.landing import land_as_json, read_landed
 from larder.sources.literals import literal_table
+from larder.sources.releases import ConflictError
 from larder.sources.scratch import materialize, scratch_path, shared_folder, staged
-from larder.sources.warehouse import Append, ConflictError, Replace, Upsert, Warehouse
-from tests.support import assert_same_rows, rows, snapshot
+from larder.sources.warehouse import Append, Replace, Upsert, Warehouse
+from tests.support import as_if_large, assert_same_rows, physical_plan, rows, snapshot
 
 LINKS = "recipe_diets"
 
@@ -72,6 +73,15 @@ def test_many_upserts_are_folded_without_rewriting_the_bulk(spark, warehouse, li
     assert rows(warehouse.reopen()[LINKS]) == [(2, 1), (3, 7), (4, 6), (5, 5)]
 
 
+def test_a_look_up_drops_rows_before_an_upsert_can_shuffle_them(spark, warehouse, links):
+    warehouse.publish(Upsert(LINKS, links((1, 7), (3, 1))))
+    with as_if_large(spark):
+        found = warehouse.look_up(LINKS, recipe_keys(spark, 1, 2))
+        plan = physical_plan(found)
+    assert plan.index("LeftAnti") < plan.index("LeftSemi") < plan.index("FileScan")
+    assert rows(found) == [(1, 7), (2, 1)]
+
+
 def test_changes_without_rows_add_no_folder(warehouse, links):
     warehouse.publish(Append(LINKS, links()))
     warehouse.publish(Upsert(LINKS, links()))
