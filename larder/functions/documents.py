@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.functions.binding import bind
 from larder.functions.text import comma_list
 from larder.schemas import DOCUMENT_FIELDS
-from larder.vocabulary import NUTRIENTS
+from larder.vocabulary import NUTRIENTS, Nutrient
 
 HTTP_OK = 200
 HTTP_FIRST_ERROR = 400
@@ -86,27 +86,28 @@ def response_page(results_type: str) -> Column:
     return bind(body, describe)
 
 
-def nutrient_amounts(document: Column) -> list[Column]:
-    """The eight nutrient columns: the amount, even if null, of the first entry of each name in any case."""
+def nutrient_amounts(document: Column) -> Column:
+    """A struct of the eight nutrients: the amount, even if null, of the first entry of each name in any case."""
     entries = document["nutrition"]["nutrients"]
-    amounts = entries["amount"]
-    names = F.transform(entries["name"], lambda name: F.lower(name))
-    return [
-        F.get(amounts, (F.array_position(names, source_name.lower()) - 1).cast("int")).alias(column)
-        for column, _, source_name in NUTRIENTS
-    ]
+
+    def amount(names: Column, nutrient: Nutrient) -> Column:
+        index = F.array_position(names, nutrient.source_name.lower()).cast("int") - 1
+        return F.get(entries, index)["amount"].alias(nutrient.column)
+
+    lower_names = F.transform(entries, lambda entry: F.lower(entry["name"]))
+    return bind(lower_names, lambda names: F.struct(*(amount(names, nutrient) for nutrient in NUTRIENTS)))
 
 
 @cache
 def flat_recipe(column: str) -> tuple[Column, ...]:
-    """A column of recipe documents as bronze columns, without their lineage."""
+    """A column of recipe documents as bronze columns without their lineage, and with ``nutrients`` as a struct."""
     document = F.col(column)
     return (
         document["id"].alias("recipe_id"),
         document["title"].alias("title"),
         comma_list(document["cuisines"]).alias("cuisines"),
         comma_list(document["diets"]).alias("diets"),
-        *nutrient_amounts(document),
+        nutrient_amounts(document).alias("nutrients"),
         F.coalesce(document["analyzedInstructions"], F.lit("[]")).alias("instructions_raw"),
         F.coalesce(document["extendedIngredients"], F.lit("[]")).alias("extended_ingredients"),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.functions.binding import bind
-from larder.functions.text import any_phrase_pattern, literal_pattern, strip
+from larder.functions.text import any_phrase_pattern, literal_pattern, matches, strip
 from larder.rules import NameRules, Rule
 
 MIN_NAME_LENGTH = 3
@@ -52,10 +52,10 @@ def clean_name(raw_name: Column | str, rules: NameRules, whole_words: bool = Fal
     bad_shape = "|".join([_starts_with(rules.of_kind("reject_start")), *REJECTED_SHAPES.values()])
     bad_phrase = _any_of(rules.of_kind("reject_phrase"), whole_words)
     shortened = _cut_noise(_strip_prefix(_canonical(raw_name), rules), rules, whole_words)
-    well_shaped = bind(shortened, lambda name: F.when(~name.rlike(_FLAGS + bad_shape), name))
+    well_shaped = bind(shortened, lambda name: F.when(~matches(name, _FLAGS + bad_shape), name))
     cleaned = bind(
         _drop_trailing_notes(well_shaped),
-        lambda name: F.when(_has_plausible_length(name) & ~name.rlike(bad_phrase), name),
+        lambda name: F.when(_has_plausible_length(name) & ~matches(name, bad_phrase), name),
     )
     return F.when(_is_already_clean(raw_name, rules), raw_name).otherwise(cleaned)
 
@@ -82,7 +82,7 @@ def explain_name(raw_name: Column | str, rules: NameRules) -> Column:
     def with_verdict(state: Column) -> Column:
         name, final = state["name"], _drop_trailing_notes(state["name"])
         start_rule = _first_match(name, rules.of_kind("reject_start"), at_start=True)
-        shapes = [F.when(name.rlike(_FLAGS + shape), reason) for reason, shape in REJECTED_SHAPES.items()]
+        shapes = [F.when(matches(name, _FLAGS + shape), reason) for reason, shape in REJECTED_SHAPES.items()]
         early_reason = F.coalesce(F.when(start_rule.isNotNull(), "reject_start"), *shapes)
         phrase_rule = bind(final, lambda text: _first_match(text, rules.of_kind("reject_phrase")))
         rejects = F.array(start_rule, F.when(early_reason.isNull(), phrase_rule))
@@ -102,7 +102,7 @@ def _is_already_clean(raw_name: Column, rules: NameRules) -> Column:
     inner = rules.of_kind("cut_from") + rules.of_kind("reject_phrase")
     possible = _any_of([rule for rule in inner if re.fullmatch("[a-z ]+", rule.phrase)])
     plain = rf"\A(?!{starts}|.? )[a-z ]{{{MIN_NAME_LENGTH},{MAX_NAME_LENGTH}}}+(?<! )\z"
-    return raw_name.rlike(plain) & ~raw_name.rlike(possible)
+    return matches(raw_name, plain) & ~matches(raw_name, possible)
 
 
 def _canonical(raw_name: Column | str) -> Column:
@@ -164,5 +164,5 @@ def _as_array(rules: Sequence[Rule]) -> Column:
 
 
 def _first_match(name: Column, rules: Sequence[Rule], at_start: bool = False) -> Column:
-    matches = F.startswith if at_start else F.contains
-    return F.get(F.filter(_as_array(rules), lambda rule: matches(name, rule["phrase"])), 0)["rule_id"]
+    fits = F.startswith if at_start else F.contains
+    return F.get(F.filter(_as_array(rules), lambda rule: fits(name, rule["phrase"])), 0)["rule_id"]

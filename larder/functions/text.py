@@ -56,6 +56,11 @@ def comma_list(values: Column) -> Column:
     return F.when(F.size(F.array_compact(values)) > 0, F.array_join(values, ", "))
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """The same as ``rlike``, which inside a lambda would decode a long pattern again for every value."""
+    return F.regexp_instr(text, F.lit(pattern)) > 0
+
+
 def literal_pattern(phrase: str) -> str:
     """A Java regular expression that matches exactly ``phrase``."""
     return r"\Q" + phrase.replace(r"\E", r"\E\\E\Q") + r"\E"

@@ -87,16 +87,13 @@ def sightings(responses: DataFrame, completed_axes: DataFrame | None, ids_only:
     else:
         flagged = flag_finished(responses, completed_axes)
     page = response_page(documents_with("id") if ids_only else documents_with(*DOCUMENT_FIELDS))
-    wanted = F.when(~F.col("finished"), F.col("page.results"))
-    rows = flagged.select(*ENVELOPE, "finished", page.alias("page")).select(
-        *ENVELOPE,
-        "finished",
-        "page.verdict",
-        "page.result_count",
-        F.posexplode_outer(wanted).alias("item_index", "record"),
-    )
-    recipe = [F.col("record.id").alias("recipe_id")] if ids_only else flat_recipe("record")
-    return rows.select("*", *recipe).drop("record")
+    wanted = F.posexplode_outer(F.when(~F.col("finished"), F.col("results"))).alias("item_index", "record")
+    # The page is taken apart first. As a struct, all its results would be copied along with each record.
+    pages = flagged.select(*ENVELOPE, "finished", F.inline(F.array(page)))
+    rows = pages.select(*ENVELOPE, "finished", "verdict", "result_count", wanted)
+    if ids_only:
+        return rows.withColumn("recipe_id", F.col("record.id")).drop("record")
+    return rows.select("*", *flat_recipe("record")).select("*", "nutrients.*").drop("record", "nutrients")
 
 
 def attempts_seen(seen: DataFrame) -> DataFrame:

@@ -153,12 +153,10 @@ def upstream_edits(spark: SparkSession, folder: str) -> DataFrame:
     tables = Warehouse(spark, folder)
     compared = ("title", *NUTRIENT_COLUMNS)
     records = crawl.records(responses_of(tables), documents_with("id", "title", "nutrition"))
-    record = F.col("record")
-    sent = records.where(record["id"].isNotNull()).select(
-        record["id"].alias("recipe_id"),
-        "fetched_at",
-        *RECORD_KEY,
-        F.struct(record["title"].alias("title"), *nutrient_amounts(record)).alias("sent"),
+    sent = (
+        records.where("record.id IS NOT NULL")
+        .withColumn("nutrients", nutrient_amounts(F.col("record")))
+        .selectExpr("record.id AS recipe_id", "fetched_at", *RECORD_KEY, "struct(record.title, nutrients.*) AS sent")
     )
     stored = tables["bronze_recipes"].select(*LOAD_KEY, F.struct(*compared).alias("stored"))
     differences = (F.when(F.expr(f"sent.{name} IS DISTINCT FROM stored.{name}"), name) for name in compared)

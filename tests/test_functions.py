@@ -154,7 +154,7 @@ def test_the_first_entry_of_a_nutrient_wins(spark):
         "null": None,
     }
     page = F.format_string('[{"nutrition": {"nutrients": %s}}]', "value")
-    _, _, fat, *_ = documents.nutrient_amounts(F.from_json(page, documents.documents_with("nutrition"))[0])
+    fat = documents.nutrient_amounts(F.from_json(page, documents.documents_with("nutrition"))[0])["fat_g"]
     assert evaluate(spark, fat, cases) == cases
 
 

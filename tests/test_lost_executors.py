@@ -14,13 +14,14 @@ LOSSES = 3
 
 @contextmanager
 def losing_shuffle_output(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    scheduler = spark._jsc.sc().dagScheduler()
+    host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
     done = Event()
 
     def lose():
         for _ in range(LOSSES):
             if not done.wait(1):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                scheduler.workerRemoved("worker", host, "made to fail")
 
     thread = Thread(target=lose)
     thread.start()

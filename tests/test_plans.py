@@ -29,6 +29,12 @@ def test_parsing_and_cleaning_need_neither_python_nor_a_shuffle(spark, sample):
         assert shuffle_keys(plan) == []
 
 
+def test_a_record_does_not_carry_its_whole_page(spark, sample):
+    plan = physical_plan(crawl.sightings(Warehouse(spark, sample)["api_responses"], None))
+    (carried,) = re.findall(r"Generate posexplode\(.*?\), \[(.*?)\]", plan)
+    assert not re.search(r"\b(page|results|body)#", carried)
+
+
 def test_the_mark_reaches_the_scan_and_the_json_is_not_read(plan_of):
     plan = plan_of("load_backlog")
     assert "GreaterThan(loaded_at" in plan
