@@ -43,10 +43,14 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a new text file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file. It is an error if it exists."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

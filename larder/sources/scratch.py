@@ -5,7 +5,7 @@ which is removed when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.files import OwnFolder
 
+Materializer = Callable[[DataFrame], DataFrame]
+
 _APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
 
 
@@ -33,16 +35,22 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but frees the space on leaving, as a long-running stream has to."""
-    spark = rows.sparkSession
+def staging(spark: SparkSession) -> Iterator[Materializer]:
+    """A ``materialize`` whose tables are freed on leaving, so nothing that is read later may depend on them."""
     folder = OwnFolder(spark, _application_folder(spark), "stage")
     try:
-        yield materialize(rows, folder.locate("rows"))
+        yield lambda rows: materialize(rows, folder.locate(f"table-{uuid4().hex}"))
     finally:
         folder.remove()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but frees the space on leaving, as a long-running stream has to."""
+    with staging(rows.sparkSession) as stage:
+        yield stage(rows)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
