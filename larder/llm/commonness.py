@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import scramble, tally
-from larder.llm.runtime import map_texts
+from larder.llm.runtime import SLICE_BYTES, map_texts, text_slices
 from larder.sources.scratch import staged
 
 # Ranks from this value on belong to common n-grams.
 FIRST_COMMON_RANK = 1 << 57
 
 _COUNTED_BYTES = 4 << 20
-_REPEATS_IN_BATCH = 2
+_REPEATS_IN_BATCH = 3
 _SLOTS_PER_GRAM = 16
 _MAX_GRAMS = 1 << 20
 
@@ -44,7 +44,8 @@ def measure_commonness(texts: DataFrame, grams_of: Callable[[pa.Array], np.ndarr
     """
 
     def repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
-        grams, counts = tally(grams_of(batch["text"]))
+        texts = batch["text"]
+        grams, counts = tally(np.concatenate([grams_of(texts[part]) for part in text_slices(texts, SLICE_BYTES)]))
         repeated = counts >= _REPEATS_IN_BATCH
         return pa.record_batch({"gram": grams[repeated].view(np.int64), "count": counts[repeated]})
 

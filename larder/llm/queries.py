@@ -1,15 +1,22 @@
 """Each corpus operator applied to a whole table of a folder, with a result that is small enough to audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.jaccard import similarity_groups
 from larder.llm.mixing import attach_rates, mix_sources, repetition_rates, word_count
 from larder.llm.packing import cut_pieces, pack_pieces
+from larder.llm.quality import fit_quality, judge_quality
+from larder.llm.search import quantize, top_inner_products
+from larder.llm.substrings import remove_repeats
 from larder.llm.token_shards import read_token_shards, write_token_shards
 from larder.llm.tokenizing import tokenizer_file
+from larder.llm.toxicity import fit_toxicity, score_toxicity
+from larder.llm.warc import assemble_captures, read_records, resolve_revisits, write_archives
 from larder.sources.scratch import materialize, scratch_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +24,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a ``doc_id`` is in the quarter whose labels no model learns from, so that they can measure it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """One column of the folder's labels as ``label``, without the held-out documents."""
+    return read_table(spark, folder, "labels").where(~held_out()).select("doc_id", F.col(column).alias("label"))
+
+
 def token_shard_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Store all documents as token shards, and report each one's place, length and checksum from the files."""
     shards = scratch_path(spark, "token-shards")
@@ -24,6 +41,31 @@ def token_shard_digests(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_shards(spark, shards).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return similarity_groups(read_table(spark, folder, "documents"), shingle=4, threshold=0.85)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages as web archives, and report each capture that is assembled from the files."""
+    archives = write_archives(read_table(spark, folder, "pages"), scratch_path(spark, "archives"), min_revisit_bytes=1000)
+    captures = resolve_revisits(assemble_captures(read_records(archives, payloads=False)))
+
+    def page_id(metadata: str) -> Column:
+        fields = F.filter(F.flatten(f"{metadata}.fields"), lambda field: field["name"] == "page-id")
+        return F.get(fields, 0)["value"].cast("bigint")
+
+    stored = F.coalesce("original.response", "response")
+    return captures.select(
+        page_id("metadata").alias("page_id"),
+        stored["payload_bytes"].alias("payload_bytes"),
+        stored["payload_digest"].alias("payload_digest"),
+        "response.record_type",
+        page_id("original.metadata").alias("refers_to"),
+        F.get("requests", 0)["http_line"].alias("request_line"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources to 150% of the corpus, and report the words that the mix takes from each document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size"))
@@ -34,7 +76,34 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("doc_id", "size", "plan.source_size", "plan.target", "taken", "source", "plan.rate")
 
 
-def packed_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and report each piece's place and checksum."""
-    pieces = cut_pieces(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), capacity=2048)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+def deduplicated_text_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all repeated runs of 35 words, and report each document's loss and a digest of the words that stay."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), window=35)
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document, and tell whether the rules and the model that is trained on the labels keep it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return judge_quality(docs, fit_quality(docs, training_labels(spark, folder, "quality"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has not seen the held-out labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder, "toxic"))).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, 5)

@@ -19,6 +19,8 @@ from larder.sources.scratch import Materializer, scratch_path, staging
 
 # The arrays made from this much text fit in a processor's cache.
 SLICE_BYTES = 1 << 19
+# Counted for each row besides its text, so that a slice of very short texts has a bounded number of rows.
+_ROW_BYTES = 256
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -91,7 +93,7 @@ def text_function(spark: SparkSession, work: Callable[..., pa.Array], result: st
 
 def text_slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     """Consecutive row ranges of about ``slice_bytes``. No text is cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1)).tolist()
     return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(texts)])]
 

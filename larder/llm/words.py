@@ -14,7 +14,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 NOT_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte >= 128 or bytes([byte]).isalnum() for byte in range(256))
 
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# The masks that keep the first 0 to 8 bytes of a little-endian number.
+LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -43,20 +44,19 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return self.hash_ranges(self.starts, self.ends)
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word as a little-endian number."""
+        return self._read(self.starts, self.ends - self.starts)
 
-    def hash_ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each byte range, which is read eight bytes at a time."""
-        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        lengths = ends - starts
-        hashes = scramble(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN
+    def hashes(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A 64-bit hash of each word, or of the chosen ones. Words are read eight bytes at a time."""
+        starts = self.starts[chosen]
+        lengths = self.ends[chosen] - starts
+        hashes = scramble(self._read(starts, lengths)) + lengths.view(np.uint64) * GOLDEN
         long = np.flatnonzero(lengths > 8)
         more = (lengths[long] - 1) // 8
         skipped = ranges(np.ones_like(more), more) * 8
-        left = np.minimum(np.repeat(lengths[long], more) - skipped, 8)
-        parts = scramble(octets[np.repeat(starts[long], more) + skipped] & _LOW_BYTES[left])
+        parts = scramble(self._read(np.repeat(starts[long], more) + skipped, np.repeat(lengths[long], more) - skipped))
         hashes[long] += row_sums(scramble(parts + skipped.view(np.uint64)), offsets_of(more), np.uint64)
         return hashes
 
@@ -65,20 +65,23 @@ class Words:
         counts = np.maximum(self.counts - size + 1, 0)
         return ranges(self.offsets[:-1], counts), counts
 
+    def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        return octets[starts] & LOW_BYTES[np.minimum(lengths, 8)]
+
 
-def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` consecutive hashes."""
-    return _slide(hashes, size, lambda left, right: scramble(left * GOLDEN + right))
+def gram_hashes(hashes: np.ndarray, size: int, covered: int = 1) -> np.ndarray:
+    """A hash of each run of ``size`` words, from the hashes of all runs of ``covered`` words."""
+    return _slide(hashes, size, covered, lambda left, right: scramble(left * GOLDEN + right))
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     """The least of each run of ``size`` consecutive values."""
-    return _slide(values, size, np.minimum)
+    return _slide(values, size, 1, np.minimum)
 
 
-def _slide(values: np.ndarray, size: int, combine) -> np.ndarray:
+def _slide(values: np.ndarray, size: int, covered: int, combine) -> np.ndarray:
     """Summarize all runs of ``size`` by doubling, in a logarithmic number of passes."""
-    covered = 1
     while covered < size:
         step = min(covered, size - covered)
         values = combine(values[:-step], values[step:])

@@ -3,7 +3,6 @@
 import random
 import re
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +58,3 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def kept_clashing_columns(rows: list) -> bool:
     return all(row[name] == name for row in rows for name in CLASHING)
-
-
-def texts_array(rows) -> pa.Array:
-    return pa.array([text for _, text in rows], pa.string())
