@@ -157,7 +157,7 @@ class _SelfJoin:
         sets = self.stage(self.shingling.whole_sets(texts, self.other_orders))
         pairs = pairs.join(_side(sets, "a"), "node_a").join(_side(sets, "b"), "node_b")
         filters = [f"arrays_overlap(prefix_{order}_a, prefix_{order}_b)" for order in self.other_orders]
-        similar = self._enough("size(array_intersect(shingles_a, shingles_b))")
+        similar = self._enough("size(array_intersect(shingles_a, shingles_b))", "size(shingles_a) + size(shingles_b)")
         linked = pairs.where(f"if({' AND '.join(['true', *filters])}, {similar}, false)")
         return self.stage(linked.select("node_a", "node_b"))
 

@@ -18,9 +18,9 @@ from larder.llm.words import Words, gram_hashes
 _IS_SYMBOL = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _REPEATED_WORDS = 3
 _CHARACTER_GRAM = 3
-# Words, word pairs and character n-grams each have their own range of buckets.
+# Words, word pairs and character n-grams each have their own buckets, a few for each training example.
 _FAMILIES = 3
-_BUCKET_BITS = 16
+_BUCKET_BITS = 14
 _FEATURES = _FAMILIES << _BUCKET_BITS
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 _RATE_WITHOUT_LABELS = 0.9
