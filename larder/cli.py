@@ -10,17 +10,20 @@ from fractions import Fraction
 from pathlib import Path
 
 from larder.catalog import catalog
-from larder.jobs import repair, transfer
+from larder.jobs import backlog, compaction, corrections, repair, transfer
 from larder.jobs.chain import run_chain
 from larder.jobs.gold import refresh_gold
 from larder.jobs.ingest import ingest
 from larder.jobs.silver import load_silver
-from larder.plans.marts import MART_NAMES
+from larder.plans.marts import MART_NAMES, TOP_K
 from larder.session import build_session
+from larder.settings import STANDARD_CLEANING, Cleaning
 from larder.sources.database import Database
+from larder.sources.literals import literal_table
 from larder.sources.warehouse import Warehouse
 from larder.streaming import live_marts, loads, monitors
 from larder.streaming.feed import Feed
+from larder.vocabulary import STAPLES
 
 FILE_FORMATS = ("json", "parquet")
 STREAMS = {
@@ -39,9 +42,17 @@ REPAIRS = {
     "stored-names": repair.reclean_ingredients,
     "late-rows": repair.recover_late_rows,
     "orphan-links": repair.prune_orphan_links,
+    "ledger": corrections.repair_ledger,
 }
 # How --set reads a query parameter of each type. Values of all other types are written as JSON.
-PARAMETER_READERS = {datetime: datetime.fromisoformat, Fraction: Fraction, str: str, str | None: str}
+PARAMETER_READERS = {
+    datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+    Cleaning: lambda text: Cleaning(**json.loads(text)),
+    Fraction: Fraction,
+    str: str,
+    str | None: str,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -56,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(options: argparse.Namespace) -> Mapping:
     """Run ingest, the silver load and the gold refresh."""
-    return run_chain(build_session(), options.landing, options.warehouse, options.format)
+    return run_chain(build_session(), options.landing, options.warehouse, options.format, options.settings)
 
 
 def _ingest(options: argparse.Namespace) -> Mapping:
@@ -66,31 +77,58 @@ def _ingest(options: argparse.Namespace) -> Mapping:
 
 def _silver(options: argparse.Namespace) -> Mapping:
     """Merge the waiting bronze rows into silver."""
-    return load_silver(build_session(), options.warehouse, backfill=options.backfill)
+    return load_silver(build_session(), options.warehouse, options.settings, options.backfill)
+
+
+def _drain(options: argparse.Namespace) -> Mapping:
+    """Merge a long bronze backlog into silver in bounded steps that are saved one by one."""
+    return backlog.drain_backlog(
+        build_session(), options.warehouse, options.batch_size, options.batches_per_step, options.settings
+    )
+
+
+def _edits(options: argparse.Namespace) -> Mapping:
+    """Append new bronze versions of the recipes that the source has edited."""
+    return corrections.apply_edits(build_session(), options.landing, options.warehouse, options.format, options.settings)
+
+
+def _roll_back(options: argparse.Namespace) -> Mapping:
+    """Withdraw what some crawl runs have loaded from bronze and silver."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    runs = literal_table(warehouse.spark, zip(options.batch_ids), "batch_id bigint")
+    return corrections.roll_back_runs(warehouse, runs, options.settings)
 
 
 def _gold(options: argparse.Namespace) -> Mapping:
     """Recompute the four marts."""
-    return refresh_gold(build_session(), options.warehouse)
+    return refresh_gold(
+        build_session(),
+        options.warehouse,
+        ingredients_per_region=options.ingredients_per_region,
+        recipes_per_nutrient=options.recipes_per_nutrient,
+        stop_list=options.stop_list,
+    )
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a stream over a folder until it has caught up, or at an interval."""
-    feed = Feed(options.source, options.format, options.files_per_batch, options.interval)
-    STREAMS[options.job](build_session(), feed, options.warehouse)
+    job, feed = STREAMS[options.job], Feed(options.source, options.format, options.bytes_per_batch, options.interval)
+    job(build_session(), feed, options.warehouse, **_settings_for(job, options))
 
 
 def _repair(options: argparse.Namespace) -> None:
-    """Rebuild or mend one part of silver."""
-    REPAIRS[options.job](Warehouse(build_session(), options.warehouse))
+    """Rebuild or mend one part of silver, or the ledger."""
+    job = REPAIRS[options.job]
+    job(Warehouse(build_session(), options.warehouse), **_settings_for(job, options))
 
 
 def _compact(options: argparse.Namespace) -> Mapping:
-    """Rewrite tables that many loads have added to into one folder each, and list the folders left unused."""
+    """Rewrite tables that many loads have added to, and list the folders left unused."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    warehouse.compact(*options.tables)
-    warehouse.publish()
-    return {"unused_folders": warehouse.unused_folders()}
+    compaction.compact_tables(warehouse, *options.tables)
+    if "bronze_recipes" in warehouse and not options.tables:
+        compaction.compact_bronze(warehouse.spark, warehouse.folder, options.target_file_bytes)
+    return {"unused_folders": warehouse.reopen().unused_folders()}
 
 
 def _facts(options: argparse.Namespace) -> Mapping:
@@ -129,6 +167,10 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _settings_for(job: Callable, options: argparse.Namespace) -> dict[str, Cleaning]:
+    return {"settings": options.settings} if "settings" in inspect.signature(job).parameters else {}
+
+
 def _database_names(tables: Sequence[str]) -> dict[str, str]:
     return {name: other_name or name for name, _, other_name in (table.partition("=") for table in tables)}
 
@@ -148,21 +190,38 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    for landed in (add_command("run", _run), add_command("ingest", _ingest)):
+    def add_cleaning_command(name: str, command: Callable) -> argparse.ArgumentParser:
+        added = add_command(name, command)
+        described = "JSON with any of whole_words, units and regions"
+        added.add_argument("--settings", type=PARAMETER_READERS[Cleaning], default=STANDARD_CLEANING, help=described)
+        return added
+
+    for landed in (add_cleaning_command("run", _run), add_command("ingest", _ingest), add_cleaning_command("edits", _edits)):
         landed.add_argument("--landing", required=True, help="the folder of landed responses")
         landed.add_argument("--format", choices=FILE_FORMATS, default="json")
-    add_command("silver", _silver).add_argument("--backfill", action="store_true", help="rebuild from all of bronze")
-    add_command("gold", _gold)
-
-    stream = add_command("stream", _stream)
+    silver = add_cleaning_command("silver", _silver)
+    silver.add_argument("--backfill", action="store_true", help="rebuild from all of bronze")
+    drain = add_cleaning_command("drain", _drain)
+    drain.add_argument("--batch-size", type=int, default=backlog.BATCH_SIZE)
+    drain.add_argument("--batches-per-step", type=int, default=backlog.BATCHES_PER_STEP)
+    add_cleaning_command("roll-back", _roll_back).add_argument("batch_ids", nargs="+", type=int)
+
+    gold = add_command("gold", _gold)
+    gold.add_argument("--ingredients-per-region", type=int, default=TOP_K)
+    gold.add_argument("--recipes-per-nutrient", type=int, default=TOP_K)
+    gold.add_argument("--stop-list", nargs="*", default=STAPLES, help="ingredients that are not ranked")
+
+    stream = add_cleaning_command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--source", required=True, help="the folder in which files arrive")
     stream.add_argument("--format", choices=FILE_FORMATS, default=Feed.file_format)
-    stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+    stream.add_argument("--bytes-per-batch", type=int, default=Feed.bytes_per_batch)
     stream.add_argument("--interval", help='keep running, and look for files this often, as in "1 minute"')
 
-    add_command("repair", _repair).add_argument("job", choices=REPAIRS)
-    add_command("compact", _compact).add_argument("tables", nargs="*", help="by default, all that need it")
+    add_cleaning_command("repair", _repair).add_argument("job", choices=REPAIRS)
+    compact = add_command("compact", _compact)
+    compact.add_argument("tables", nargs="*", help="by default, all that need it")
+    compact.add_argument("--target-file-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
     add_command("facts", _facts)
     for copy, tables in ((add_command("export", _export), "*"), (add_command("import", _import), "+")):
         copy.add_argument("tables", nargs=tables, metavar="TABLE", help="a name, or NAME=NAME_IN_THE_DATABASE")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,21 +22,23 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed",
 }
+_END_MARKER = uuid4().hex
 
 
 def parse_json(text: Column | str, data_type: str) -> Column:
     """The text as a value of ``data_type``, or null unless all of it is valid JSON of that shape.
 
-    Plain ``from_json`` ignores trailing text and takes a lone object for an array. Here the text is
-    parsed as a field that is followed by a marker, which is only reached if the text ends where its value
-    does. A mistyped field inside valid JSON is null and does not spoil the rest.
+    Plain ``from_json`` ignores trailing text and takes a lone object for an array. Here the text is parsed as the
+    first entry of a map, and the very next key has to be a marker that no text can know. So the text ends where its
+    value does. A mistyped field inside valid JSON is null and does not spoil the rest.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value {data_type}, complete boolean, flawed string", _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"entries":{"value":'), text, F.lit(f',"{_END_MARKER}":null}}}}'))
+    parsed = F.from_json(wrapped, f"entries map<string, {data_type}>, flawed string", _STRICT_JSON)
 
     def if_valid(result: Column) -> Column:
+        complete = F.map_keys(result["entries"]) == F.lit(["value", _END_MARKER])
         well_formed = result["flawed"].isNull() | F.try_parse_json(text).isNotNull()
-        return F.when(result["complete"] & well_formed, result["value"])
+        return F.when(complete & well_formed, result["entries"]["value"])
 
     return bind(parsed, if_valid)
 

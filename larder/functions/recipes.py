@@ -1,5 +1,6 @@
 """Expressions over the columns of a bronze row: validity, tags, units, instructions and ingredients."""
 
+import json
 from collections.abc import Callable
 from functools import cache, lru_cache
 
@@ -11,9 +12,9 @@ from larder.functions.documents import array_of, parse_array
 from larder.functions.names import clean_name
 from larder.functions.numbers import clean_amount
 from larder.functions.text import empty_to_null, strip, title_case
-from larder.rules import NameRules
 from larder.schemas import INGREDIENT_FIELDS, INSTRUCTION_GROUPS
-from larder.vocabulary import NUTRIENT_COLUMNS, UNIT_SPELLINGS
+from larder.settings import STANDARD_CLEANING, Cleaning
+from larder.vocabulary import NUTRIENT_COLUMNS
 
 
 def has_blank_title() -> Column:
@@ -63,10 +64,9 @@ def _tags(tags: str, recase: Callable[[Column], Column]) -> Column:
     return F.array_distinct(F.array_remove(F.transform(pieces, lambda piece: recase(strip(piece))), ""))
 
 
-def standard_unit(raw_unit: Column | str) -> Column:
+def standard_unit(raw_unit: Column | str, settings: Cleaning = STANDARD_CLEANING) -> Column:
     """The standard abbreviation of a unit, the lower-cased text if it has none, or null if it is blank."""
-    entries = ",".join(f"{spelling}:{unit}" for unit in UNIT_SPELLINGS for spelling in UNIT_SPELLINGS[unit])
-    units = F.str_to_map(F.lit(entries))
+    units = F.from_json(F.lit(json.dumps(settings.unit_of_spelling)), "map<string, string>")
 
     def look_up(text: Column) -> Column:
         lowered = F.lower(text)
@@ -111,7 +111,7 @@ def recognized_items(*fields: str) -> Column:
 
 
 @lru_cache(maxsize=1)
-def clean_ingredients(rules: NameRules) -> Column:
+def clean_ingredients(settings: Cleaning) -> Column:
     """The recipe's ``ingredient_name``, ``amount`` and ``unit`` structs: the first item of each clean name.
 
     Sorting brings equal names together, so no shuffle is needed and long lists stay cheap.
@@ -119,7 +119,7 @@ def clean_ingredients(rules: NameRules) -> Column:
     cleaned = F.transform(
         recognized_items("nameClean", "amount", "unit"),
         lambda item, position: F.struct(
-            clean_name(item["nameClean"], rules).alias("name"), position.alias("position"), item.alias("item")
+            _item_name(item, settings).alias("name"), position.alias("position"), item.alias("item")
         ),
     )
 
@@ -135,13 +135,17 @@ def clean_ingredients(rules: NameRules) -> Column:
         lambda entry: F.struct(
             entry["name"].alias("ingredient_name"),
             entry["item"]["amount"].alias("amount"),
-            standard_unit(entry["item"]["unit"]).alias("unit"),
+            standard_unit(entry["item"]["unit"], settings).alias("unit"),
         ),
     )
 
 
 @lru_cache(maxsize=1)
-def clean_ingredient_names(rules: NameRules) -> Column:
+def clean_ingredient_names(settings: Cleaning) -> Column:
     """Only the names of ``clean_ingredients``, in an array that is never null."""
-    names = F.transform(recognized_items("nameClean"), lambda item: clean_name(item["nameClean"], rules))
+    names = F.transform(recognized_items("nameClean"), lambda item: _item_name(item, settings))
     return F.coalesce(F.array_distinct(F.array_compact(names)), F.array())
+
+
+def _item_name(item: Column, settings: Cleaning) -> Column:
+    return clean_name(item["nameClean"], settings.rules, settings.whole_words)

@@ -3,16 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.binding import bind
-
 
 def total(values: Column | str) -> Column:
     """The sum of the values, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda running, value: running + value)
-
-
-def scaled_to(values: str, length: Column | float) -> Column:
-    """The vector with the direction of a column of ``values`` and the given length. Zeros stay zeros."""
-    present_length = F.sqrt(total(F.transform(values, lambda value: value * value)))
-    factor = F.coalesce(F.try_divide(F.lit(length), present_length), F.lit(0.0))
-    return bind(factor, lambda times: F.transform(values, lambda value: value * times))

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from larder.jobs.gold import refresh_gold
 from larder.jobs.ingest import ingest
 from larder.jobs.silver import load_silver
-from larder.rules import NameRules
+from larder.settings import STANDARD_CLEANING, Cleaning
 
 
 def run_chain(
@@ -15,7 +15,7 @@ def run_chain(
     landing_folder: str,
     warehouse_folder: str,
     landing_format: str = "json",
-    rules: NameRules | None = None,
+    settings: Cleaning = STANDARD_CLEANING,
 ) -> dict[str, Mapping[str, int]]:
     """Run ingest, the silver load and the gold refresh, and return the counts of each.
 
@@ -23,6 +23,6 @@ def run_chain(
     """
     return {
         "ingest": ingest(spark, landing_folder, warehouse_folder, landing_format),
-        "silver": load_silver(spark, warehouse_folder, rules),
+        "silver": load_silver(spark, warehouse_folder, settings),
         "gold": refresh_gold(spark, warehouse_folder),
     }

@@ -1,6 +1,6 @@
 """Silver to gold: recompute the four marts in full, and publish them together."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +11,21 @@ from larder.plans.star import recipe_regions
 from larder.schemas import TABLES
 from larder.session import concurrently
 from larder.sources.warehouse import Replace, Warehouse
+from larder.vocabulary import STAPLES
 
 
-def refresh_gold(spark: SparkSession, warehouse_folder: str) -> Mapping[str, int]:
+def refresh_gold(
+    spark: SparkSession,
+    warehouse_folder: str,
+    *,
+    ingredients_per_region: int = marts.TOP_K,
+    recipes_per_nutrient: int = marts.TOP_K,
+    stop_list: Sequence[str] = STAPLES,
+) -> Mapping[str, int]:
     """Create or replace the marts and ``recipe_region``, and return their row counts.
 
+    The ingredients named exactly in ``stop_list`` are not ranked.
+
     Nothing is published unless every mart was written and has a unique key, so after a failed refresh the
     previous marts are still there. ``recipe_region`` also becomes a view of the session.
     """
@@ -23,11 +33,12 @@ def refresh_gold(spark: SparkSession, warehouse_folder: str) -> Mapping[str, int
 
     def write_regional_marts() -> dict[str, int]:
         counts = warehouse.write(Replace("recipe_region", recipe_regions(warehouse)))
-        regional = marts.regional_marts(warehouse, warehouse["recipe_region"])
+        regional = marts.regional_marts(warehouse, warehouse["recipe_region"], ingredients_per_region, stop_list)
         return counts | warehouse.write(*(Replace(name, rows) for name, rows in regional.items()))
 
     def write_recipe_mart() -> dict[str, int]:
-        return warehouse.write(Replace("top_recipes_by_nutrient", marts.top_recipes_by_nutrient(warehouse)))
+        mart = marts.top_recipes_by_nutrient(warehouse, recipes_per_nutrient)
+        return warehouse.write(Replace("top_recipes_by_nutrient", mart))
 
     with logged_stage(warehouse, "gold") as run:
         for counts in concurrently(spark, [write_regional_marts, write_recipe_mart]):

@@ -1,8 +1,8 @@
-"""Landed search responses to bronze.
+"""Landed search responses to bronze, at a cost that follows the new files and not the history.
 
-The job publishes twice. First come the new recipes, together with the log of the pages they came from.
-Then the checkpoint and the ledger are brought up to date from that log. A run that dies in between leaves
-all that the next one needs to finish its work, with the right counts.
+The job publishes twice. First come the new recipes, together with the log of the files and pages they came from.
+Then the checkpoint and the ledger are brought up to date for the crawl runs concerned. A run that dies in between
+leaves all that the next one needs to finish its work, with the right counts.
 """
 
 from collections.abc import Mapping
@@ -14,71 +14,90 @@ from pyspark.sql import functions as F
 from larder.functions.times import from_micros
 from larder.jobs.marks import read_mark
 from larder.jobs.run_log import logged_stage, never_masking
-from larder.operators.keyed import absent_from, key_filter
+from larder.operators.keyed import absent_from
 from larder.plans import crawl
-from larder.schemas import ATTEMPT_KEY
+from larder.schemas import ATTEMPT_KEY, AXIS_KEY
 from larder.session import concurrently
-from larder.sources.landing import read_landed, remember_landing
-from larder.sources.scratch import materialize, staged
+from larder.sources.landing import Landing, damaged, intact, landed_files, landed_lines, remember_landing
+from larder.sources.scratch import staged, staging
 from larder.sources.warehouse import Append, Replace, Warehouse
 
+_COUNTED_TABLES = ("bronze_recipes", "rejected_records", "rejected_lines", "page_attempts", "page_yields")
+
 
 def ingest(
     spark: SparkSession, landing_folder: str, warehouse_folder: str, landing_format: str = "json"
 ) -> Mapping[str, int]:
     """Append each new recipe under the landing folder to bronze once, and save the crawl's progress.
 
-    Responses of finished axes and records of stored ids are skipped, and records without an id go to
-    ``rejected_records``. Returns the number of rows added to each table.
+    Responses of finished axes and records of stored ids are skipped. Records without an id go to ``rejected_records``,
+    and lines that are no response to ``rejected_lines``. Returns the number of rows added to each table.
     """
-    warehouse = Warehouse.create(spark, warehouse_folder)
+    warehouse, landing = Warehouse.create(spark, warehouse_folder), Landing(landing_folder, landing_format)
     with logged_stage(warehouse, "ingest") as run:
-        responses = read_landed(spark, landing_folder, landing_format)
         try:
-            run.counts = append_recipes(warehouse, responses)
-            with staged(crawl.visit_summaries(warehouse["page_attempts"], warehouse["page_yields"])) as visits:
+            run.counts = append_recipes(warehouse, landing)
+            runs = warehouse["unsettled_runs"]
+            logs = (_of_runs(warehouse, log, runs) for log in ("page_attempts", "page_yields"))
+            with staged(crawl.visit_summaries(*logs)) as visits:
+                warehouse.start_empty("unsettled_runs")
                 run.finish(
-                    checkpoint_change(warehouse, visits),
-                    ledger_change(warehouse, visits),
-                    remember_landing(spark, landing_folder, landing_format),
+                    checkpoint_change(warehouse, visits), ledger_change(warehouse, visits), remember_landing(spark, landing)
                 )
         except Exception as error:
             with never_masking(error):
-                _close_as_failed(warehouse.reopen(), responses)
+                _close_as_failed(warehouse.reopen(), landing)
             raise
     return run.counts
 
 
-def append_recipes(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:
-    """The first half of an ingest: publish the new recipes, the rejected records and the page log."""
-    warehouse.create_missing("bronze_recipes", "completed_axes")
-    responses = _not_yet_logged(warehouse, responses)
-    with staged(crawl.sightings(responses, warehouse["completed_axes"])) as seen:
+def append_recipes(warehouse: Warehouse, landing: Landing) -> dict[str, int]:
+    """The first half of an ingest: publish the new recipes, the rejects, and the log of files and pages."""
+    is_first = "page_attempts" not in warehouse
+    with staging(warehouse.spark) as stage:
+        files = stage(_unread_files(warehouse, landing))
+        warehouse.create_missing("bronze_recipes", "completed_axes", "page_attempts", "page_yields", "unsettled_runs")
+        # Spark plans every scan from a list of its files, so this list is no larger than the one it keeps anyway.
+        paths = [row.path for row in files.collect()]
+        if not paths:
+            return dict.fromkeys(_COUNTED_TABLES, 0)
+        lines = landed_lines(warehouse.spark.read, paths, landing.file_format)
+        responses = intact(lines)
+        logged = warehouse["page_attempts"]
+        if not is_first:
+            runs = stage(responses.select("batch_id").distinct())
+            logged, yields = (_of_runs(warehouse, log, runs) for log in ("page_attempts", "page_yields"))
+            responses = absent_from(responses, _ingested(logged, yields), ATTEMPT_KEY)
+        seen = stage(crawl.sightings(responses, warehouse["completed_axes"]))
         stored_ids, loaded_at = look_up_bronze(warehouse, seen)
-        return warehouse.publish(
+        written = warehouse.publish(
             *bronze_changes(warehouse, seen, stored_ids, loaded_at),
-            warehouse.append_absent("page_attempts", crawl.attempts_seen(seen)),
-            warehouse.append_absent("page_yields", crawl.page_yields(seen, stored_ids)),
+            warehouse.append_absent("rejected_lines", damaged(lines)),
+            Append("page_attempts", absent_from(crawl.attempts_seen(seen), logged, ATTEMPT_KEY)),
+            Append("page_yields", crawl.page_yields(seen, stored_ids)),
+            Append("unsettled_runs", seen.select("batch_id").distinct()),
+            Append("landed_files", files.join(_skipped_axes(seen), "file", "left")),
         )
+    return {table: written[table] for table in _COUNTED_TABLES}
 
 
 def look_up_bronze(warehouse: Warehouse, seen: DataFrame) -> tuple[DataFrame, datetime]:
-    """The stored ids that matter to these sightings, and the ``loaded_at`` to stamp on the new rows.
-
-    That is the present time, unless a slow clock would put it at or before a stored row or silver's mark,
-    where silver would never read it.
-    """
-    bronze = warehouse["bronze_recipes"]
-    stored_ids, latest, mark = concurrently(
+    """The stored ids that matter to these sightings, and the ``loaded_at`` to stamp on the new rows."""
+    stored, loaded_at = concurrently(
         warehouse.spark,
-        [
-            lambda: warehouse.look_up("bronze_recipes", seen.select("recipe_id")).select("recipe_id"),
-            lambda: from_micros(bronze.agg(F.unix_micros(F.max("loaded_at"))).first()[0]),
-            lambda: read_mark(warehouse),
-        ],
+        [lambda: warehouse.look_up("bronze_recipes", seen.select("recipe_id")), lambda: next_load_time(warehouse)],
     )
-    earliest = [time + timedelta(microseconds=1) for time in (latest, mark) if time]
-    return stored_ids, max([datetime.now(UTC), *earliest])
+    return stored.select("recipe_id"), loaded_at
+
+
+def next_load_time(warehouse: Warehouse) -> datetime:
+    """The present time, unless a slow clock would put it at or before a stored row or silver's mark.
+
+    Silver would never read a row with such a stamp. Only the folders from today on can hold a later row.
+    """
+    floor = max(filter(None, [datetime.now(UTC), read_mark(warehouse)]))
+    latest = from_micros(warehouse.bronze_after(floor).agg(F.unix_micros(F.max("loaded_at"))).first()[0])
+    return (latest or floor) + timedelta(microseconds=1)
 
 
 def bronze_changes(
@@ -102,19 +121,35 @@ def ledger_change(warehouse: Warehouse, visits: DataFrame) -> Replace:
     return Replace("crawl_batches", crawl.closed_ledger(visits, warehouse["crawl_batches"]))
 
 
-def _not_yet_logged(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Spare a run the parsing of responses that an earlier one has ingested. They could add nothing."""
-    if "page_attempts" not in warehouse:
-        return responses
-    fresh = absent_from(responses.select(*ATTEMPT_KEY), warehouse["page_attempts"], ATTEMPT_KEY)
-    return responses.transform(key_filter(materialize(fresh)))
+def _unread_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    """The files that are new or have grown, and those with responses of an axis that has left the checkpoint."""
+    files = landed_files(warehouse.spark, landing.folder)
+    if "landed_files" not in warehouse:
+        return files
+    read = warehouse["landed_files"]
+    skipped = crawl.flag_finished(read.select("file", F.inline("skipped_axes")), warehouse["completed_axes"])
+    return absent_from(files, absent_from(read, skipped.where("NOT finished"), ["file"]), ["file", "size"])
+
+
+def _skipped_axes(seen: DataFrame) -> DataFrame:
+    skipped = seen.where("finished AND verdict = 'ok'")
+    return skipped.groupBy("file").agg(F.collect_set(F.struct(*AXIS_KEY)).alias("skipped_axes"))
+
+
+def _of_runs(warehouse: Warehouse, table: str, runs: DataFrame) -> DataFrame:
+    return warehouse.look_up(table, runs).join(runs, "batch_id", "left_semi")
+
+
+def _ingested(attempts: DataFrame, yields: DataFrame) -> DataFrame:
+    """The attempts that can add nothing more. A good response that was skipped as finished is not among them."""
+    return attempts.where("verdict IS DISTINCT FROM 'ok'").select(*ATTEMPT_KEY).union(yields.select(*ATTEMPT_KEY))
 
 
-def _close_as_failed(warehouse: Warehouse, responses: DataFrame) -> None:
+def _close_as_failed(warehouse: Warehouse, landing: Landing) -> None:
     """Close the open entries of the landed runs as failed, with the rows they have written so far."""
     warehouse.create_missing("page_yields")
     written = warehouse["page_yields"].groupBy("batch_id").agg(F.sum("new_written").alias("rows_written"))
-    runs = responses.groupBy("batch_id").agg(
+    runs = intact(landed_lines(warehouse.spark.read, *landing)).groupBy("batch_id").agg(
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
         F.lit("ingest_error").alias("stop_reason"),

@@ -14,12 +14,13 @@ from larder.jobs.marks import read_mark
 from larder.jobs.run_log import logged_stage
 from larder.operators.dimensions import with_member_ids
 from larder.operators.keyed import union_all
+from larder.operators.versions import replacing
 from larder.plans import cleaning
 from larder.plans.star import orphan_links
-from larder.rules import NameRules
 from larder.schemas import DIET, DIMENSIONS, INGREDIENT, LOAD_KEY, Dimension
+from larder.settings import STANDARD_CLEANING, Cleaning
 from larder.sources.scratch import materialize, staged
-from larder.sources.warehouse import Replace, Upsert, Warehouse
+from larder.sources.warehouse import Append, Replace, Warehouse
 from larder.vocabulary import NUTRIENT_COLUMNS
 
 
@@ -50,10 +51,10 @@ def reload_tags(warehouse: Warehouse) -> None:
     warehouse.publish()
 
 
-def reload_ingredients(warehouse: Warehouse, rules: NameRules | None = None) -> None:
+def reload_ingredients(warehouse: Warehouse, settings: Cleaning = STANDARD_CLEANING) -> None:
     """Replace the ingredient links of every recipe in bronze by those of its latest valid version."""
     latest = cleaning.latest_valid(warehouse["bronze_recipes"], "extended_ingredients")
-    ingredients = recipes.clean_ingredients(rules or silver.stored_rules(warehouse))
+    ingredients = recipes.clean_ingredients(silver.with_stored_rules(warehouse, settings))
     with staged(latest.select("recipe_id", ingredients.alias("ingredients"))) as rows:
         silver.write_checked(warehouse, *silver.ingredient_changes(warehouse, rows, rows.select("recipe_id")))
     warehouse.publish()
@@ -64,15 +65,15 @@ def reloaded_ids(bronze: DataFrame) -> DataFrame:
     return bronze.where(recipes.is_valid()).select("recipe_id").distinct()
 
 
-def grow_dimensions(warehouse: Warehouse, rules: NameRules | None = None) -> DataFrame:
+def grow_dimensions(warehouse: Warehouse, settings: Cleaning = STANDARD_CLEANING) -> DataFrame:
     """Add the diets and ingredients of all valid bronze rows, older versions too, to their dimensions.
 
     Returns the distinct names that came in, as ``dimension`` and ``member_name``.
     """
-    rules = rules or silver.stored_rules(warehouse)
+    settings = silver.with_stored_rules(warehouse, settings)
     valid = warehouse["bronze_recipes"].where(recipes.is_valid())
     diets = valid.select(F.lit(DIET.kind), F.explode(recipes.diet_tags()))
-    ingredients = cleaning.ingredient_names(valid, rules).select(F.lit(INGREDIENT.kind), "ingredient_name")
+    ingredients = cleaning.ingredient_names(valid, settings).select(F.lit(INGREDIENT.kind), "ingredient_name")
     incoming = materialize(diets.union(ingredients).toDF("dimension", "member_name").distinct())
     changes = []
     for dimension in (DIET, INGREDIENT):
@@ -83,14 +84,14 @@ def grow_dimensions(warehouse: Warehouse, rules: NameRules | None = None) -> Dat
     return incoming
 
 
-def reclean_ingredients(warehouse: Warehouse, rules: NameRules | None = None) -> DataFrame:
+def reclean_ingredients(warehouse: Warehouse, settings: Cleaning = STANDARD_CLEANING) -> DataFrame:
     """Apply the rules to the stored ingredient names, merge those that become equal, and repoint the links.
 
     A resulting name that was stored keeps its id. Where links of a recipe merge, the one with the lowest old
     id gives amount and unit. Returns the new links, with the number of ``merged_links`` behind each.
     """
     stored = warehouse[INGREDIENT.table]
-    new_name = clean_name("ingredient_name", rules or silver.stored_rules(warehouse))
+    new_name = clean_name("ingredient_name", silver.with_stored_rules(warehouse, settings).rules, settings.whole_words)
     cleaned = stored.select(F.col("ingredient_id").alias("old_id"), unless_null(new_name).alias("name"))
     renames = materialize(with_member_ids(cleaned.withColumn("ingredient_name", F.col("name")), stored, INGREDIENT))
     links = materialize(
@@ -110,7 +111,7 @@ def reclean_ingredients(warehouse: Warehouse, rules: NameRules | None = None) ->
     return links
 
 
-def recover_late_rows(warehouse: Warehouse, rules: NameRules | None = None) -> None:
+def recover_late_rows(warehouse: Warehouse, settings: Cleaning = STANDARD_CLEANING) -> None:
     """Merge the versions that reached bronze behind the mark, and that no incremental load will ever read.
 
     They are found without reading a JSON column, and only their own rows are then fetched whole.
@@ -118,8 +119,8 @@ def recover_late_rows(warehouse: Warehouse, rules: NameRules | None = None) -> N
     bronze = warehouse["bronze_recipes"]
     late = materialize(cleaning.passed_over(bronze, warehouse["silver_recipes"], read_mark(warehouse)))
     loads = cleaning.distinct_loads(bronze.join(late, list(LOAD_KEY), "left_semi"))
-    silver.seed_cuisines(warehouse)
-    with staged(loads.select(cleaning.silver_columns(rules or silver.stored_rules(warehouse)))) as cleaned:
+    silver.seed_cuisines(warehouse, settings)
+    with staged(loads.select(cleaning.silver_columns(silver.with_stored_rules(warehouse, settings)))) as cleaned:
         silver.merge_recipes(warehouse, cleaned)
     warehouse.publish()
 
@@ -131,11 +132,11 @@ def prune_orphan_links(warehouse: Warehouse) -> None:
     """
     orphans = materialize(union_all(orphan_links(warehouse, dimension) for dimension in DIMENSIONS))
 
-    def pruned(dimension: Dimension) -> Upsert:
+    def pruned(dimension: Dimension) -> Append:
         own = orphans.where(F.col("dimension") == dimension.kind)
         own = own.select("recipe_id", F.col("member_id").alias(dimension.id_column))
         concerned = own.select("recipe_id").distinct()
         links = warehouse[dimension.links].join(concerned, "recipe_id", "left_semi")
-        return Upsert(dimension.links, links.join(own, own.columns, "left_anti"), concerned)
+        return Append(dimension.links, replacing(links.join(own, own.columns, "left_anti"), concerned))
 
     warehouse.publish(*map(pruned, DIMENSIONS), warehouse.append_absent("rejected_links", orphans))

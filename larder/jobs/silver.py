@@ -5,6 +5,7 @@ afterwards, so a crash in between leads to a replay, which arrives at the same t
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -17,14 +18,15 @@ from larder.jobs.marks import read_mark, save_mark
 from larder.jobs.run_log import StageRun, logged_stage
 from larder.operators.dimensions import new_members, surrogate_id, with_member_ids
 from larder.operators.keyed import require_unique
+from larder.operators.versions import replacing
 from larder.plans import cleaning
 from larder.rules import DEFAULT_RULES, NameRules
 from larder.schemas import CUISINE, DIET, DIMENSIONS, INGREDIENT, LOAD_KEY, SILVER_TABLES, Dimension
 from larder.session import concurrently
+from larder.settings import STANDARD_CLEANING, Cleaning
 from larder.sources.literals import literal_table
 from larder.sources.scratch import staged
-from larder.sources.warehouse import Append, Change, Upsert, Warehouse
-from larder.vocabulary import CUISINES_BY_REGION
+from larder.sources.warehouse import Append, Change, Warehouse
 
 
 class LoadSummary(NamedTuple):
@@ -41,37 +43,37 @@ class LoadSummary(NamedTuple):
 
 
 def load_silver(
-    spark: SparkSession, warehouse_folder: str, rules: NameRules | None = None, backfill: bool = False
+    spark: SparkSession, warehouse_folder: str, settings: Cleaning = STANDARD_CLEANING, backfill: bool = False
 ) -> Mapping[str, int]:
     """Merge the bronze rows loaded since the mark into silver, then move the mark. Returns the counts.
 
-    With ``backfill``, silver is built from nothing out of all of bronze, as after a change of the rules.
+    With ``backfill``, silver is built from nothing out of all of bronze, as after a change of the settings.
     Readers see the old tables until the new ones are complete.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     with logged_stage(warehouse, "silver") as run:
         if backfill:
             warehouse.start_empty(*SILVER_TABLES, "load_marks")
-        summary = merge_waiting_rows(warehouse, rules)
+        summary = merge_waiting_rows(warehouse, settings)
         run.counts = summary.counts
         run.finish(*([save_mark(spark, summary.last_loaded_at)] if summary.rows_read else []))
     return run.counts
 
 
-def merge_waiting_rows(warehouse: Warehouse, rules: NameRules | None = None) -> LoadSummary:
+def merge_waiting_rows(warehouse: Warehouse, settings: Cleaning = STANDARD_CLEANING) -> LoadSummary:
     """The first half of a load: publish silver with the waiting rows merged, and quarantine the invalid.
 
     The counts are logged as ``merged`` in the same step, so even a run that is killed next leaves a record.
     """
     run = StageRun(warehouse, "silver")
     warehouse.create_missing(*SILVER_TABLES)
-    waiting = cleaning.loaded_after(warehouse["bronze_recipes"], read_mark(warehouse))
+    waiting = warehouse.bronze_after(read_mark(warehouse))
     summary, columns, _ = concurrently(
         warehouse.spark,
         [
             lambda: summarize(waiting),
-            lambda: cleaning.silver_columns(rules or stored_rules(warehouse)),
-            lambda: seed_cuisines(warehouse),
+            lambda: cleaning.silver_columns(with_stored_rules(warehouse, settings)),
+            lambda: seed_cuisines(warehouse, settings),
         ],
     )
     if summary.rows_read:
@@ -87,6 +89,11 @@ def stored_rules(warehouse: Warehouse) -> NameRules:
     return NameRules.from_table(warehouse["name_rules"]) if "name_rules" in warehouse else DEFAULT_RULES
 
 
+def with_stored_rules(warehouse: Warehouse, settings: Cleaning = STANDARD_CLEANING) -> Cleaning:
+    """The settings with the warehouse's rules, unless they bring their own."""
+    return settings if settings.rules else replace(settings, rules=stored_rules(warehouse))
+
+
 def summarize(bronze: DataFrame) -> LoadSummary:
     """Count bronze rows without reading their JSON columns."""
     loads = bronze.select(*LOAD_KEY, (~is_valid()).alias("invalid")).distinct()
@@ -96,10 +103,10 @@ def summarize(bronze: DataFrame) -> LoadSummary:
     return LoadSummary(read, skipped, from_micros(last))
 
 
-def seed_cuisines(warehouse: Warehouse) -> None:
-    """Write the standard cuisines that the dimension lacks. A stored row wins, even with another region."""
+def seed_cuisines(warehouse: Warehouse, settings: Cleaning = STANDARD_CLEANING) -> None:
+    """Write the accepted cuisines that the dimension lacks. A stored row wins, even with another region."""
     warehouse.create_missing(CUISINE.table)
-    missing = {cuisine: region for region, cuisines in CUISINES_BY_REGION.items() for cuisine in cuisines}
+    missing = settings.region_of_cuisine
     for stored in warehouse[CUISINE.table].where(F.col("cuisine_name").isin(*missing)).collect():
         missing.pop(stored.cuisine_name, None)
     if missing:
@@ -108,12 +115,15 @@ def seed_cuisines(warehouse: Warehouse) -> None:
         write_checked(warehouse, Append(CUISINE.table, members))
 
 
-def merge_recipes(warehouse: Warehouse, recipes: DataFrame, *also: Change) -> None:
-    """Write cleaned recipes, one row each, over their stored rows and links. The caller publishes."""
-    keys = recipes.select("recipe_id")
+def merge_recipes(warehouse: Warehouse, recipes: DataFrame, *also: Change, replaced: DataFrame | None = None) -> None:
+    """Write cleaned recipes, one row each, over their stored rows and links. The caller publishes.
+
+    ``replaced`` may name more ids than the recipes have, and those others are deleted.
+    """
+    keys = recipes.select("recipe_id") if replaced is None else replaced
     write_checked(
         warehouse,
-        core_change(recipes, keys),
+        core_change(recipes if replaced is None else replacing(recipes, keys)),
         *tag_changes(warehouse, recipes, keys),
         *ingredient_changes(warehouse, recipes, keys),
         *also,
@@ -125,9 +135,9 @@ def quarantine_change(warehouse: Warehouse, bronze: DataFrame) -> Append:
     return warehouse.append_absent("rejected_loads", cleaning.rejected_loads(bronze))
 
 
-def core_change(recipes: DataFrame, keys: DataFrame | None = None) -> Upsert:
+def core_change(recipes: DataFrame) -> Append:
     """The change that overwrites the recipes' core rows, all with the same ``updated_at``."""
-    return Upsert("silver_recipes", recipes.withColumn("updated_at", F.lit(datetime.now(UTC))), keys)
+    return Append("silver_recipes", recipes.withColumn("updated_at", F.lit(datetime.now(UTC))))
 
 
 def tag_changes(warehouse: Warehouse, recipes: DataFrame, keys: DataFrame) -> list[Change]:
@@ -135,7 +145,7 @@ def tag_changes(warehouse: Warehouse, recipes: DataFrame, keys: DataFrame) -> li
     cuisines = recipes.select("recipe_id", F.explode("cuisines").alias(CUISINE.name_column))
     diets = recipes.select("recipe_id", F.explode("diets").alias(DIET.name_column))
     known_cuisines = cuisines.join(warehouse[CUISINE.table], CUISINE.name_column)
-    return [Upsert(CUISINE.links, known_cuisines, keys), *_link_changes(warehouse, DIET, diets, keys)]
+    return [Append(CUISINE.links, replacing(known_cuisines, keys)), *_link_changes(warehouse, DIET, diets, keys)]
 
 
 def ingredient_changes(warehouse: Warehouse, recipes: DataFrame, keys: DataFrame) -> list[Change]:
@@ -164,4 +174,4 @@ def write_checked(warehouse: Warehouse, *changes: Change) -> None:
 
 def _link_changes(warehouse: Warehouse, dimension: Dimension, links: DataFrame, keys: DataFrame) -> list[Change]:
     by_id = with_member_ids(links, warehouse[dimension.table], dimension)
-    return [dimension_change(warehouse, dimension, links), Upsert(dimension.links, by_id, keys)]
+    return [dimension_change(warehouse, dimension, links), Append(dimension.links, replacing(by_id, keys))]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.models.evaluation import HOLDOUT_EVERY, is_held_out, save_metrics
 from larder.operators import baskets
-from larder.operators.graphs import modularity_communities, unpack_edges
+from larder.operators.graphs import modularity_communities
 from larder.operators.skew import salted_join
 from larder.operators.suggestions import Suggester
 from larder.plans.pairings import ingredient_graph, ingredient_uses
@@ -18,12 +18,20 @@ _MIN_INGREDIENTS_TO_HIDE = 4
 
 
 def suggest_ingredients(
-    spark: SparkSession, folder: str, *, k: int = 10, model_folder: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    k: int = 10,
+    min_support: int = 3,
+    min_gain: float = 0.02,
+    shrinkage: float = 50,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """``k`` more ingredients for each recipe, best first, such as one that cleaning has dropped.
 
     Each held-out recipe hides one ingredient from the model. The metrics give how often that one is
-    suggested, beside how often it would be by suggesting the most used ingredients.
+    suggested, beside how often it would be by suggesting the most used ingredients. The three settings that
+    regularize the rules are those of ``Suggester.train``.
     """
     model_folder = model_folder or scratch_path(spark, "suggestion-model")
     links = ingredient_links(Warehouse(spark, folder), without=STAPLES)
@@ -31,7 +39,7 @@ def suggest_ingredients(
     hidden = F.when(is_held_out() & (F.size("items") >= _MIN_INGREDIENTS_TO_HIDE), F.get("items", place))
     recipes = baskets.to_baskets(links, "recipe_id", "ingredient_id").withColumn("hidden", hidden)
     visible = materialize(recipes.withColumn("items", F.array_except("items", F.array("hidden"))))
-    model = Suggester.train(visible, model_folder)
+    model = Suggester.train(visible, model_folder, min_support, min_gain, shrinkage)
     suggested = materialize(model.suggest(visible, k))
 
     hits = suggested.where("item = hidden").agg(F.count("*")).scalar()
@@ -45,31 +53,29 @@ def suggest_ingredients(
 
 
 def ingredient_communities(
-    spark: SparkSession, folder: str, *, min_recipes: int = 5, min_share: float = 0.02, iterations: int = 8
+    spark: SparkSession, folder: str, *, resolution: float = 1.2, min_share: float = 0.02, tolerance: float = 0.002
 ) -> DataFrame:
     """Flavour families: ingredients that are cooked with each other far more than with the rest.
 
-    There is one row per ingredient that is in enough recipes and shares some with another. A family takes
-    its id and name from its most used member. ``inside_share`` is the part of the ingredient's pairings that
-    stay in its family, and ``expected_share`` is what that would be by chance. Splinters with less than
-    ``min_share`` of all pairings join a larger family, if they have ties to one.
+    Every used ingredient but the staples has a row, alone if it shares no recipe. A family takes its id and name from
+    its most used member. ``inside_share`` is the part of the ingredient's pairings that stay in its family,
+    ``expected_share`` is what that would be by chance, and ``modularity`` is their difference over all pairings. The
+    settings are those of ``modularity_communities``.
     """
     tables = Warehouse(spark, folder)
-    uses = materialize(ingredient_uses(tables, STAPLES, min_recipes))
+    uses = materialize(ingredient_uses(tables, STAPLES, 1))
     graph = ingredient_graph(tables["recipe_ingredients"], uses)
-    labels = modularity_communities(graph, iterations, min_share)
-    members = materialize(
-        unpack_edges(graph.join(labels, "node"))
-        .join(labels.toDF("neighbour", "other"), "neighbour")
-        .groupBy(F.col("node").alias("ingredient_id"), "community")
-        .agg(F.sum("weight").alias("ties"), F.expr("sum(if(community = other, weight, 0))").alias("inside"))
-        .join(uses, "ingredient_id")
-    )
+    labels = modularity_communities(graph, resolution, min_share, tolerance)
+    members = uses.join(labels.withColumnRenamed("node", "ingredient_id"), "ingredient_id", "left")
+    members = materialize(members.withColumn("community", F.coalesce("community", "ingredient_id")).fillna(0))
     families = members.groupBy("community").agg(
         F.min(F.struct(-F.col("use_count"), "ingredient_name", "ingredient_id")).alias("leader"),
         F.count("*").alias("community_size"),
-        F.sum("ties").alias("volume"),
+        F.sum("strength").alias("volume"),
+        F.sum("inside").alias("all_inside"),
     )
+    modularity = "try_divide(sum(all_inside) - try_divide(sum(double(volume) * volume), sum(volume)), sum(volume))"
+    total, modularity = families.selectExpr("sum(volume)", modularity).first()
     return salted_join(members, families, ["community"], spread_by=["ingredient_id"]).select(
         "ingredient_id",
         "ingredient_name",
@@ -77,6 +83,7 @@ def ingredient_communities(
         F.col("leader.ingredient_name").alias("community_name"),
         "community_size",
         "use_count",
-        F.expr("inside / ties").alias("inside_share"),
-        (F.col("volume") / members.agg(F.sum("ties")).scalar()).alias("expected_share"),
+        F.expr("inside / greatest(strength, 1)").alias("inside_share"),
+        (F.col("volume") / (total or 1)).alias("expected_share"),
+        F.lit(modularity or 0.0).alias("modularity"),
     )

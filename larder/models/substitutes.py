@@ -1,38 +1,36 @@
 """Learning which ingredients can stand in for each other.
 
-An ingredient's role has two sides. The units it is measured in tell a spice from an oil or a cut of meat, and
-the company it keeps tells which dishes it belongs in. Both are counted against short lists of the commonest
-units and ingredients, so a role does not grow with the vocabulary, and no recipe is turned into all its pairs.
+Two ingredients play the same role if they keep the same company without being cooked together, and are measured
+alike. Company is a sparse vector over all other ingredients: those that it meets clearly more often than by chance.
+Only ingredients with some company in common are ever compared.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.binding import bind
 from larder.functions.text import words
-from larder.functions.vectors import scaled_to, total
+from larder.models.evaluation import is_held_out, save_metrics
 from larder.operators import baskets
-from larder.operators.neighbours import nearest_neighbours
-from larder.plans.pairings import ingredient_uses
-from larder.plans.star import Tables, named_links
+from larder.operators.keyed import top_per_group, with_flag
+from larder.operators.skew import bucket_join
+from larder.plans.pairings import ingredient_pairs, ingredient_uses
+from larder.plans.star import Tables, ingredient_links, named_links
 from larder.schemas import DIET
-from larder.sources.scratch import materialize
+from larder.sources.scratch import materialize, scratch_path
 from larder.sources.warehouse import Warehouse
 from larder.vocabulary import FORBIDDEN_WORDS, STAPLES
 
-_COMMON_UNITS = 31
-_COMPANIONS = 128
-# The part of a similarity that comes from the units. The rest comes from the company.
-_MEASURE_WEIGHT = 0.6
+# What is left of a similarity if the two ingredients have no unit in common.
+_UNLIKE_MEASURE = 0.1
 # The similarity of a substitute that is in only this many recipes counts half.
 _HALF_TRUST = 10
 # An ingredient fits a diet if its recipes carry the tag more than half as often as all tagged recipes do.
 _FITTING_RATE = 0.5
 # Within this many standard errors of that rate, the tags do not tell whether it fits.
 _DOUBT = 2
+_MIN_INGREDIENTS_OF_A_SWAP = 4
 
 
 def ingredient_substitutes(
@@ -41,89 +39,100 @@ def ingredient_substitutes(
     *,
     diets: Sequence[str] = ("vegetarian", "vegan", "gluten free", "dairy free"),
     k: int = 5,
-    min_recipes: int = 10,
+    min_evidence: float = 1.5,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """For each diet and each ingredient that does not fit it, the ``k`` closest in role that do.
 
-    ``similarity`` is the cosine between the two roles, lowered for a substitute that is seen too seldom to be
-    sure of. Whether an ingredient fits a diet is learned from tags, and ``diet_share`` is the share of the
-    substitute's tagged recipes that have the diet.
+    Company counts from ``min_evidence`` standard deviations above chance. Whether an ingredient fits a diet is learned
+    from tags, and ``diet_share`` is the share of the substitute's tagged recipes that have the diet.
+
+    Roles are learned without the held-out recipes. Where one of those differs from another recipe by a swap into a
+    diet, the metrics give how often that swap is offered, beside how often the diet's most used ingredients have it.
     """
     tables = Warehouse(spark, folder)
-    uses = materialize(ingredient_uses(tables, STAPLES, min_recipes))
-    rated = materialize(_diet_fit(tables, uses, diets).join(_roles(tables, uses), "ingredient_id"))
-
-    # Doubt turns a substitute towards one more axis, away from every ingredient that looks for one.
+    uses = materialize(ingredient_uses(tables, STAPLES, 1))
+    rated = materialize(_diet_fit(tables, uses, diets))
+    unfit = rated.where("NOT fits").selectExpr("diet_name", "ingredient_id AS item_a", "ingredient_name")
+    fitting = rated.where("fits").selectExpr(
+        "diet_name", "ingredient_id AS item_b", "ingredient_name AS substitute_name", "use_count", "diet_share"
+    )
+    links = tables["recipe_ingredients"].where(~is_held_out())
+    alike = _role_similarities(links, uses, unfit, fitting, min_evidence)
     trust = F.col("use_count") / (F.col("use_count") + _HALF_TRUST)
-    doubted = F.array_append(scaled_to("point", trust), F.sqrt(1 - trust * trust))
-    unfit = rated.where("NOT fits").withColumn("point", F.array_append("point", 0.0)).drop("diet_share")
-    fitting = (
-        rated.where("fits")
-        .withColumn("point", doubted)
-        .selectExpr("space", "point", "ingredient_id AS site_id", "ingredient_name AS substitute_name", "diet_share")
+    offers = alike.join(unfit, "item_a").join(fitting, ["diet_name", "item_b"])
+    # Rounding keeps the order in which the products were added from deciding a tie.
+    offers = offers.withColumn("similarity", F.round(F.col("similarity") * trust, 9))
+    best = materialize(top_per_group(offers, ["diet_name", "item_a"], [F.desc("similarity"), "item_b"], k))
+
+    save_metrics(_swap_metrics(tables, best, unfit, fitting, k), model_folder or scratch_path(spark, "substitute-model"))
+    return best.selectExpr(
+        "diet_name",
+        "item_a AS ingredient_id",
+        "ingredient_name",
+        "rank",
+        "item_b AS substitute_id",
+        "substitute_name",
+        "similarity",
+        "diet_share",
     )
-    return (
-        nearest_neighbours(unfit, fitting, k)
-        .select("*", F.posexplode("neighbours").alias("index", "other"))
-        .select("space", "diet_name", "ingredient_id", "ingredient_name", "index", "other.*")
-        .join(fitting, ["space", "site_id"])
-        .selectExpr(
-            "diet_name",
-            "ingredient_id",
-            "ingredient_name",
-            "index + 1L AS rank",
-            "site_id AS substitute_id",
-            "substitute_name",
-            "1 - distance * distance / 2 AS similarity",
-            "diet_share",
-        )
+
+
+def _role_similarities(
+    links: DataFrame, uses: DataFrame, asking: DataFrame, offered: DataFrame, min_evidence: float
+) -> DataFrame:
+    """The ``similarity`` of each ``item_a`` that is asking to each offered ``item_b`` with company in common."""
+    meetings = materialize(_meetings(links, uses))
+    seen, expected = F.col("basket_count"), F.col("expected")
+    # The root of the Poisson deviance is about normal even for counts of one or two.
+    evidence = F.sqrt(2 * F.abs(seen * F.log(seen / expected) - seen + expected)) - min_evidence
+    company = meetings.where(seen > expected).select("item_a", F.col("item_b").alias("companion"), evidence.alias("weight"))
+    company = materialize(company.where("weight > 0"))
+    left = company.join(asking, "item_a", "left_semi")
+    right = company.toDF("item_b", "companion", "other_weight").join(offered, "item_b", "left_semi")
+    shared = bucket_join(left, right, "companion", ["item_a"]).groupBy("item_a", "item_b")
+    products = shared.agg(F.expr("sum(weight * other_weight) AS product"))
+
+    norms = company.groupBy(F.col("item_a").alias("item")).agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    pairs = baskets.describe_both(products, materialize(norms.join(_measures(links), "item")))
+    measured_alike = F.expr(
+        "aggregate(map_values(map_zip_with(measure_a, measure_b, (unit, a, b) -> coalesce(sqrt(a * b), 0))),"
+        " 0D, (total, root) -> total + root) / sqrt(links_a * links_b)"
     )
+    kept_apart = F.least(F.lit(1.0), (expected + 1) / (seen + 1))
+    similarity = F.expr("product / norm_a / norm_b") * kept_apart
+    similarity *= _UNLIKE_MEASURE + (1 - _UNLIKE_MEASURE) * F.pow(measured_alike, 2)
+    return pairs.join(meetings, ["item_a", "item_b"], "left").select("item_a", "item_b", similarity.alias("similarity"))
 
 
-def _roles(tables: Tables, uses: DataFrame) -> DataFrame:
-    """Each ingredient's role as a ``point`` of length 1."""
-    links = tables["recipe_ingredients"].join(uses, "ingredient_id", "left_semi")
-    sides = scaled_to("measure", math.sqrt(_MEASURE_WEIGHT)), scaled_to("company", math.sqrt(1 - _MEASURE_WEIGHT))
-    roles = _measures(links).join(_company(links, uses), "ingredient_id")
-    return roles.select("ingredient_id", F.concat(*sides).alias("point"))
+def _meetings(links: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each ordered pair that shares recipes, with their number and the number ``expected`` by chance."""
+    pairs = baskets.both_directions(materialize(ingredient_pairs(links, uses)))
+    ties = materialize(pairs.groupBy(F.col("item_a").alias("item")).agg(F.expr("double(sum(basket_count)) AS ties")))
+    expected = F.col("ties_a") * F.col("ties_b") / ties.agg(F.sum("ties")).scalar()
+    return baskets.describe_both(pairs, ties).select("item_a", "item_b", "basket_count", expected.alias("expected"))
 
 
 def _measures(links: DataFrame) -> DataFrame:
-    """Each ingredient's ``measure``: the square root of its uses with each common unit, and with any other."""
-    links = links.fillna({"unit": ""})
-    units = [row.unit for row in links.groupBy("unit").count().orderBy(F.desc("count"), "unit").take(_COMMON_UNITS)]
-    slots = links.withColumn("slot", F.array_position(F.lit(units).cast("array<string>"), F.col("unit")))
-    roots = F.transform("counts", lambda count: F.sqrt(count))
-    return _counts_by_slot(slots, range(_COMMON_UNITS + 1)).select("ingredient_id", roots.alias("measure"))
-
-
-def _company(links: DataFrame, uses: DataFrame) -> DataFrame:
-    """Each ingredient's ``company``: by how many standard errors it meets each companion more than by chance."""
-    companions = uses.orderBy(F.desc("use_count"), "ingredient_id").take(_COMPANIONS)
-    all_uses = sum(row.use_count for row in companions)
-    shares = F.lit([row.use_count / all_uses for row in companions]).cast("array<double>")
-    ids = F.lit([row.ingredient_id for row in companions]).cast("array<bigint>")
-    own_slot = F.array_position(ids, F.col("ingredient_id"))
-    meetings = (
-        links.groupBy("recipe_id")
-        .agg(F.collect_set("ingredient_id").alias("items"), F.array_remove(F.collect_set(own_slot), 0).alias("slots"))
-        .withColumn("ingredient_id", F.explode("items"))
-        .withColumn("slot", F.explode(F.array_remove("slots", own_slot)))
+    """Each ``item``'s number of ``links``, and its ``measure``: that number for each of its units."""
+    counts = links.fillna({"unit": ""}).groupBy(F.col("ingredient_id").alias("item"), "unit")
+    return counts.agg(F.expr("double(count(*)) AS links")).groupBy("item").agg(
+        F.map_from_entries(F.collect_list(F.struct("unit", "links"))).alias("measure"), F.sum("links").alias("links")
     )
-    expected = bind(total("counts"), lambda met: F.transform(shares, lambda share: share * met))
-    residuals = F.zip_with("counts", expected, lambda seen, mean: F.coalesce((seen - mean) / F.sqrt(mean), F.lit(0.0)))
-    return _counts_by_slot(meetings, range(1, _COMPANIONS + 1)).select("ingredient_id", residuals.alias("company"))
 
 
-def _counts_by_slot(rows: DataFrame, slots: range) -> DataFrame:
-    """For each ingredient, an array of the ``counts`` of its rows with each ``slot``."""
-    wide = rows.groupBy("ingredient_id").pivot("slot", list(slots)).count()
-    counts = ", ".join(f"coalesce(`{slot}`, 0)" for slot in slots)
-    return wide.selectExpr("ingredient_id", f"array({counts}) AS counts")
+def _swap_metrics(tables: Tables, best: DataFrame, unfit: DataFrame, fitting: DataFrame, k: int) -> DataFrame:
+    recipes = baskets.to_baskets(ingredient_links(tables, without=STAPLES), "recipe_id", "ingredient_id")
+    sets = recipes.where(F.size("items") >= _MIN_INGREDIENTS_OF_A_SWAP).groupBy("items")
+    unseen = baskets.swaps(materialize(sets.agg(F.bool_and(is_held_out()).alias("held_out")))).where("held_out_a OR held_out_b")
+    tests = unseen.join(unfit, "item_a").join(fitting, ["diet_name", "item_b"])
+    popular = top_per_group(fitting, ["diet_name"], [F.desc("use_count"), "item_b"], k).select("diet_name", "item_b")
+    judged = with_flag(with_flag(tests, best.select("diet_name", "item_a", "item_b"), "offered"), popular, "popular")
+    return judged.selectExpr("count(*) AS test_swaps", "avg(int(offered)) AS hit_rate", "avg(int(popular)) AS baseline_hit_rate")
 
 
 def _diet_fit(tables: Tables, uses: DataFrame, diets: Sequence[str]) -> DataFrame:
-    """Per ingredient and diet, numbered as ``space``, its ``diet_share`` and whether it ``fits``, if known."""
+    """Per ingredient and diet, its ``diet_share`` and whether it ``fits``, if known."""
     tags = baskets.to_baskets(named_links(tables, DIET), "recipe_id", "diet_name")
     shares = F.array(*(F.avg(F.array_contains("items", diet).cast("int")) for diet in diets))
     rated = (
@@ -141,7 +150,6 @@ def _diet_fit(tables: Tables, uses: DataFrame, diets: Sequence[str]) -> DataFram
     rated = rated.withColumn("usual_shares", tags.agg(shares).scalar())
     return rated.withColumns(
         {
-            "space": F.col("index").cast("bigint"),
             "diet_name": F.get(F.lit(list(diets)), "index"),
             "fits": fits & ~F.arrays_overlap(words("ingredient_name"), F.get(forbidden, "index")),
         }

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.keyed import union_all
+from larder.operators.skew import bucket_join
 from larder.session import task_count, use_all_cores
 from larder.sources.literals import literal_table
 from larder.sources.scratch import materialize
@@ -69,6 +70,20 @@ def describe_both(pairs: DataFrame, facts: DataFrame, item: str = "item") -> Dat
     return pairs
 
 
+def swaps(baskets: DataFrame) -> DataFrame:
+    """Each ordered pair of distinct, written baskets that differ only in that ``item_b`` stands for ``item_a``.
+
+    The baskets' other columns come along with the same endings. Baskets meet on their *base*, which is all items but
+    one, and only bases whose hash occurs twice are spelt out.
+    """
+    base = F.array_remove("items", F.col("item"))
+    options = use_all_cores(baskets).withColumn("item", F.explode("items")).withColumn("base_hash", F.xxhash64(base))
+    shared = materialize(options.groupBy("base_hash").count().where("count > 1").select("base_hash"))
+    variants = materialize(options.join(shared, "base_hash").withColumn("base", base).drop("items", "base_hash"))
+    left, right = (variants.toDF(*(name if name == "base" else f"{name}_{side}" for name in variants.columns)) for side in "ab")
+    return bucket_join(left, right, "base", ["item_a"]).where("item_a != item_b").drop("base")
+
+
 def frequent_sets(links: DataFrame, owner: str, item: str, min_count: int, max_size: int) -> DataFrame:
     """Every set of 2 to ``max_size`` ``items`` whose ``basket_count`` is at least ``min_count``.
 

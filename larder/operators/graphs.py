@@ -1,5 +1,6 @@
 """Iterative algorithms on graphs with whole-number nodes. Progress is written to shared scratch space."""
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import count
@@ -108,38 +109,48 @@ def page_rank(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.select("node", "degree", "score")
 
 
-def modularity_communities(graph: DataFrame, iterations: int, min_share: float) -> DataFrame:
-    """A ``community`` for each ``node`` of a packed, symmetric graph, by label propagation under modularity.
+def modularity_communities(graph: DataFrame, resolution: float, min_share: float, tolerance: float) -> DataFrame:
+    """Each ``node``'s ``community``, ``strength`` and the weight ``inside``, by label propagation under modularity.
 
-    A node joins the community to which its ties most exceed what their sizes would give by chance (Barber
-    and Clark, 2009). In each iteration a quarter of the nodes stand still, or neighbours would only swap.
-    Halfway through, nodes leave the communities that have less than ``min_share`` of all weight, because no
-    single node would ever gain by leaving such a splinter.
+    A node of the packed, symmetric graph joins the community to which its ties most exceed ``resolution`` times what
+    their sizes would give by chance (Barber and Clark, 2009). In each iteration a quarter of the nodes stand still,
+    or neighbours would only swap. That goes on until modularity rises by less than ``tolerance``. Then nodes leave the
+    communities with less than ``min_share`` of all weight, as no single node would ever gain by leaving such a
+    splinter, and it goes on until modularity has settled again.
     """
     labels = materialize(_strengths(graph).withColumn("community", F.col("node")))
     total = labels.agg(F.sum("strength")).first()[0] or 1
     strength, at_home = F.col("strength").cast("double"), F.col("option") == F.col("community")
-    gain = F.col("ties") - strength * (F.col("volume") - F.when(at_home, strength).otherwise(0)) / total
+    gain = F.col("ties") - resolution * strength * (F.col("volume") - F.when(at_home, strength).otherwise(0)) / total
     # A loop without weight makes a node's own community one of its options.
     looped = graph.withColumn("edges", F.expr("edges || array(struct(node AS neighbour, 0L AS weight))"))
+    iterations = count()
 
-    for iteration in range(iterations):
+    def step(labels: DataFrame, min_volume: float) -> tuple[DataFrame, float]:
+        """The labels with each node's next ``choice``, and their modularity up to a constant."""
         options = labels.selectExpr("node AS neighbour", "community AS option", "strength")
         volumes = options.groupBy("option").agg(F.sum("strength").alias("volume"))
         # The edges of a node lie together, so its ties are added up before anything is shuffled.
-        ties = (
-            unpack_edges(looped)
-            .join(options, "neighbour")
-            .groupBy("node", "option")
-            .agg(F.sum("weight").alias("ties"))
-            .join(volumes, "option")
-            .join(labels, "node")
+        ties = unpack_edges(looped).join(options, "neighbour").groupBy("node", "option").agg(F.sum("weight").alias("ties"))
+        stands_still = F.pmod(F.xxhash64("node", F.lit(next(iterations))), F.lit(4)) == 0
+        merits = F.struct(F.col("volume") >= min_volume, stands_still & at_home, gain, "option")
+        judged = ties.join(volumes, "option").join(labels, "node").groupBy("node", "strength", "community").agg(
+            F.max_by("option", merits).alias("choice"),
+            F.sum(F.when(at_home, F.col("ties"))).alias("inside"),
+            F.sum(F.when(at_home, gain)).alias("gain"),
         )
-        stands_still = F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(4)) == 0
-        large_enough = F.col("volume") >= (min_share * total if iteration == iterations // 2 else 0.0)
-        choice = F.max_by("option", F.struct(large_enough, stands_still & at_home, gain, "option"))
-        labels = materialize(ties.groupBy("node", "strength").agg(choice.alias("community")))
-    return labels.select("node", "community")
+        judged = materialize(judged)
+        return judged, (judged.agg(F.sum("gain")).first()[0] or 0) / total
+
+    for min_volume in (0.0, min_share * total):
+        judged, _ = step(labels, min_volume)
+        reached, rising = -math.inf, True
+        while rising:
+            judged, modularity = step(judged.selectExpr("node", "strength", "choice AS community"), min_volume)
+            rising = modularity >= reached + tolerance
+            if modularity > reached:
+                labels, reached = judged, modularity
+    return labels.select("node", "community", "strength", "inside")
 
 
 def _strengths(graph: DataFrame) -> DataFrame:

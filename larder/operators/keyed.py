@@ -51,11 +51,17 @@ def with_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left").fillna({name: False})
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Narrow rows with a broadcast hint if a count shows that they fit. They should be cheap to read twice."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def key_filter(keys: DataFrame) -> RowFilter:
     """A filter that drops the rows that a join with ``keys`` cannot match, if that needs no shuffle.
 
     A small batch then costs a scan of a large table and not a shuffle of it. The keys are counted first,
-    so they should be cheap to read twice. If they are too many to broadcast, all rows stay.
+    so they should be cheap to read twice. If they are too many to broadcast, all rows stay, so the join has
+    to follow in any case.
     """
     if keys.count() > MAX_BROADCAST_KEYS:
         return keep_all

@@ -20,7 +20,7 @@ from larder.operators.skew import salted_join
 from larder.session import task_count
 from larder.sources.scratch import materialize
 
-_MIN_CELL, _MAX_CELL = 2_000, 100_000
+_MIN_CELL, _MAX_CELL, _SMALL_CELLS = 2_000, 100_000, 8
 _SAMPLE_PER_CELL, _MAX_SAMPLE_VALUES = 256, 16_000_000
 _SITES_PER_LEAF, _QUERIES_PER_STEP = 256, 16_384
 _FOUND = (
@@ -78,14 +78,14 @@ def _by_cell(rows: DataFrame) -> GroupedData:
 
 
 def _fit_cells(sites: DataFrame) -> np.ndarray:
-    """Planes for enough cells to use all cores, and to keep each cell in the memory of one task."""
+    """Planes for enough cells to keep each in the memory of one task. They depend on the sites alone, not the cluster."""
     population, width = sites.agg(F.count("*"), F.max(F.size("point"))).first()
-    cores = sites.sparkSession.sparkContext.defaultParallelism
-    cells = max(min(cores, population // _MIN_CELL), math.ceil(population / _MAX_CELL))
+    cells = max(min(_SMALL_CELLS, population // _MIN_CELL), math.ceil(population / _MAX_CELL))
     if cells <= 1:
         return np.empty((0, 0))
     size = min(cells * _SAMPLE_PER_CELL, _MAX_SAMPLE_VALUES // width, population)
-    return _fit_planes(_matrix(sites.sample(size / population, seed=0).select("point").toArrow()[0]), cells)
+    sample = sites.where(F.pmod(F.xxhash64("space", "site_id"), F.lit(population)) < size).toArrow()
+    return _fit_planes(_matrix(sample.sort_by([("space", "ascending"), ("site_id", "ascending")])["point"]), cells)
 
 
 def _fit_planes(points: np.ndarray, leaves: float) -> np.ndarray:

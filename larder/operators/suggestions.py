@@ -11,13 +11,6 @@ from larder.operators.keyed import top_per_group
 from larder.session import task_count
 from larder.sources.scratch import materialize
 
-# A rule needs this many baskets, and must raise its item's probability by this much. The second limit also
-# bounds the rules of one item, as its gains add up to no more than the length of its baskets.
-_MIN_SUPPORT = 3
-_MIN_GAIN = 0.02
-# Imagined baskets in which an item brings no gain, which weaken the rules of rare items.
-_SHRINKAGE = 50
-
 
 @dataclass(frozen=True)
 class Suggester:
@@ -27,17 +20,22 @@ class Suggester:
     rules: DataFrame
 
     @classmethod
-    def train(cls, baskets: DataFrame, folder: str) -> Self:
-        """Learn from a written table of baskets, and save the model in a new folder."""
+    def train(cls, baskets: DataFrame, folder: str, min_support: int, min_gain: float, shrinkage: float) -> Self:
+        """Learn from a written table of baskets, and save the model in a new folder.
+
+        A rule needs ``min_support`` baskets, and must raise its item's probability by ``min_gain``. With 1 and 0, every
+        rule that raises it at all is kept. ``shrinkage`` is a number of imagined baskets in which an item brings no
+        gain, which weaken the rules of rare items.
+        """
         total = max(baskets.count(), 1)
         shares = item_counts(baskets).select("item", (F.col("basket_count") / total).alias("share"))
         shares = materialize(shares, f"{folder}/shares")
 
         expected = F.col("share_a") * F.col("share_b") * total
-        gain = (F.col("basket_count") - expected) / (F.col("share_a") * total + _SHRINKAGE)
+        gain = (F.col("basket_count") - expected) / (F.col("share_a") * total + shrinkage)
         effect = F.struct(F.col("item_b").alias("item"), F.col("share_b").alias("share"), gain.alias("gain"))
-        pairs = both_directions(pair_counts(baskets).where(F.col("basket_count") >= _MIN_SUPPORT))
-        strong = describe_both(pairs, shares).where(gain >= _MIN_GAIN)
+        pairs = both_directions(pair_counts(baskets).where(F.col("basket_count") >= min_support))
+        strong = describe_both(pairs, shares).where(gain >= min_gain)
         rules = strong.groupBy(F.col("item_a").alias("cause")).agg(F.collect_list(effect).alias("effects"))
         return cls(shares, materialize(rules, f"{folder}/rules"))
 
@@ -60,16 +58,13 @@ class Suggester:
         """
         owners = [column for column in baskets.columns if column != "items"]
         spread = baskets.repartition(task_count(baskets.sparkSession), *owners)
-        # The extra null cause brings in the popular items.
-        causes = F.explode(F.concat("items", F.array(F.lit(None))))
         # Nothing can be among the best that scores less than the k-th popular item, so only the rest is sorted.
         to_beat = F.coalesce(F.get("most_popular", k - 1)["share"], F.lit(0.0))
+        offers = self.with_most_popular(spread, k).withColumn("to_beat", to_beat)
+        caused = offers.withColumn("cause", F.explode("items")).join(self.rules, "cause")
         scored = (
-            self.with_most_popular(spread, k)
-            .withColumn("to_beat", to_beat)
-            .withColumn("cause", causes)
-            .join(self.rules, "cause", "left")
-            .select(*owners, "items", "to_beat", F.inline(F.expr("if(cause IS NULL, most_popular, effects)")))
+            caused.select(*owners, "items", "to_beat", F.inline("effects"))
+            .union(offers.select(*owners, "items", "to_beat", F.inline("most_popular")))
             .where("NOT array_contains(items, item)")
             .groupBy(*owners, "item")
             .agg((F.max("share") + F.sum("gain")).alias("score"), F.max("to_beat").alias("to_beat"))

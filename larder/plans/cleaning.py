@@ -9,15 +9,19 @@ from larder.functions import recipes
 from larder.functions.binding import unless_null
 from larder.functions.names import clean_name
 from larder.functions.text import strip
-from larder.operators.keyed import last_per_key
-from larder.rules import NameRules
+from larder.operators.keyed import broadcast_if_few, last_per_key
+from larder.operators.ordering import with_row_numbers
 from larder.schemas import LOAD_KEY
 from larder.session import use_all_cores
+from larder.settings import Cleaning
+from larder.sources.scratch import materialize
 
 
-def loaded_after(bronze: DataFrame, mark: datetime | None) -> DataFrame:
-    """The rows loaded strictly after the mark, or all rows if there is no mark."""
-    return bronze if mark is None else bronze.where(F.col("loaded_at") > mark)
+def load_batches(bronze: DataFrame, batch_size: int) -> DataFrame:
+    """The key of each distinct load with its ``batch_number`` from 1, in the order of load time and recipe."""
+    cursor = ["loaded_at", "recipe_id"]
+    numbered = with_row_numbers(bronze.select(*cursor).distinct(), cursor)
+    return numbered.selectExpr(*cursor, f"(row_number - 1) div {batch_size:d} + 1 AS batch_number")
 
 
 def distinct_loads(bronze: DataFrame) -> DataFrame:
@@ -25,6 +29,13 @@ def distinct_loads(bronze: DataFrame) -> DataFrame:
     return bronze.dropDuplicates(list(LOAD_KEY))
 
 
+def without_copies(bronze: DataFrame) -> DataFrame:
+    """Like ``distinct_loads``, for wide rows. The keys show which loads have copies, and only those rows are shuffled."""
+    copied = broadcast_if_few(materialize(bronze.groupBy(*LOAD_KEY).count().where("count > 1").select(*LOAD_KEY)))
+    single = use_all_cores(bronze).join(copied, list(LOAD_KEY), "left_anti")
+    return single.union(distinct_loads(bronze.join(copied, list(LOAD_KEY), "left_semi")))
+
+
 def rejected_loads(bronze: DataFrame) -> DataFrame:
     """The distinct invalid rows, whole, with ``blank_title`` and ``negative_nutrients`` as the reasons."""
     reasons = {"blank_title": recipes.has_blank_title(), "negative_nutrients": recipes.negative_nutrients()}
@@ -52,13 +63,13 @@ def passed_over(bronze: DataFrame, core: DataFrame, mark: datetime | None) -> Da
     )
 
 
-def silver_columns(rules: NameRules) -> list[Column]:
+def silver_columns(settings: Cleaning) -> list[Column]:
     """What becomes of a bronze row: ``core_columns``, and arrays of ``cuisines``, ``diets`` and ``ingredients``."""
     return [
         *core_columns(),
         recipes.cuisine_tags().alias("cuisines"),
         recipes.diet_tags().alias("diets"),
-        recipes.clean_ingredients(rules).alias("ingredients"),
+        recipes.clean_ingredients(settings).alias("ingredients"),
     ]
 
 
@@ -87,8 +98,9 @@ def item_value_counts(bronze: DataFrame, field: str, name: str) -> DataFrame:
     return items.groupBy(name).agg(F.count("*").alias("item_count"))
 
 
-def ingredient_names(bronze: DataFrame, rules: NameRules) -> DataFrame:
+def ingredient_names(bronze: DataFrame, settings: Cleaning) -> DataFrame:
     """The clean ``ingredient_name`` of each distinct raw name among the rows' recognized items."""
     items = recipes.recognized_items("nameClean")["nameClean"]
     raw = use_all_cores(bronze.select("extended_ingredients")).select(F.explode(items).alias("raw_name"))
-    return raw.distinct().select(unless_null(clean_name("raw_name", rules)).alias("ingredient_name"))
+    name = clean_name("raw_name", settings.rules, settings.whole_words)
+    return raw.distinct().select(unless_null(name).alias("ingredient_name"))

@@ -14,6 +14,7 @@ from larder.schemas import (
     ATTEMPT_KEY,
     AXIS_KEY,
     DOCUMENT_FIELDS,
+    LOAD_KEY,
     PAGE_KEY,
     RECORD_KEY,
     TABLES,
@@ -79,7 +80,8 @@ def sightings(responses: DataFrame, completed_axes: DataFrame | None, ids_only:
     """All that an ingest needs to know, from one parse of each body.
 
     There is a row per record, flattened to bronze columns or just to its id. A response without records
-    gives one row with a null ``item_index``, and so does one of a ``finished`` axis. Repeated rows stay.
+    gives one row with a null ``item_index``, and so does one of a ``finished`` axis. Repeated rows stay,
+    and so does the ``file`` of responses that have one.
     """
     responses = use_all_cores(responses)
     if completed_axes is None:
@@ -89,8 +91,8 @@ def sightings(responses: DataFrame, completed_axes: DataFrame | None, ids_only:
     page = response_page(documents_with("id") if ids_only else documents_with(*DOCUMENT_FIELDS))
     wanted = F.posexplode_outer(F.when(~F.col("finished"), F.col("results"))).alias("item_index", "record")
     # The page is taken apart first. As a struct, all its results would be copied along with each record.
-    pages = flagged.select(*ENVELOPE, "finished", F.inline(F.array(page)))
-    rows = pages.select(*ENVELOPE, "finished", "verdict", "result_count", wanted)
+    envelope = [column for column in (*ENVELOPE, "file", "finished") if column in flagged.columns]
+    rows = flagged.select(*envelope, F.inline(F.array(page))).select(*envelope, "verdict", "result_count", wanted)
     if ids_only:
         return rows.withColumn("recipe_id", F.col("record.id")).drop("record")
     return rows.select("*", *flat_recipe("record")).select("*", "nutrients.*").drop("record", "nutrients")
@@ -235,6 +237,35 @@ def newly_completed_axes(visits: DataFrame, completed_axes: DataFrame) -> DataFr
 
 def closed_ledger(visits: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ledger with a closed entry for each visiting run that was still ``running`` or had no entry."""
+    closes = F.expr("ending IS NOT NULL AND (status IS NULL OR status = 'running')")
+    return ledger.join(_run_endings(visits), "batch_id", "full").select(
+        "batch_id",
+        F.coalesce("started_at", "ending.started_at").alias("started_at"),
+        *(
+            F.when(closes, F.col("ending")[column]).otherwise(F.col(column)).alias(column)
+            for column in ("finished_at", "status", "rows_written")
+        ),
+    )
+
+
+def true_ledger(visits: DataFrame, bronze: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger with each run's ending taken from its visits and its count from bronze, whatever was stored.
+
+    A run that only bronze knows has failed, and lasted from its first load to its last.
+    """
+    loaded = bronze.select(*LOAD_KEY, "batch_id").distinct().groupBy("batch_id").agg(
+        F.count("*").alias("loads"), F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")
+    )
+    return ledger.join(_run_endings(visits), "batch_id", "full").join(loaded, "batch_id", "full").selectExpr(
+        "batch_id",
+        "coalesce(started_at, ending.started_at, first_load) AS started_at",
+        "coalesce(ending.finished_at, if(status IS NULL, last_load, finished_at)) AS finished_at",
+        "coalesce(ending.status, status, 'failed') AS status",
+        "coalesce(loads, 0) AS rows_written",
+    )
+
+
+def _run_endings(visits: DataFrame) -> DataFrame:
     status = (
         F.when(F.bool_or(F.col("stop_reason").isin(*_REFUSALS)), "quota_stopped")
         .when(F.bool_and("completed"), "success")
@@ -246,13 +277,4 @@ def closed_ledger(visits: DataFrame, ledger: DataFrame) -> DataFrame:
         status.alias("status"),
         F.sum("rows_written").alias("rows_written"),
     )
-    runs = visits.groupBy("batch_id").agg(ending.alias("ending"))
-    closes = F.expr("ending IS NOT NULL AND (status IS NULL OR status = 'running')")
-    return ledger.join(runs, "batch_id", "full").select(
-        "batch_id",
-        F.coalesce("started_at", "ending.started_at").alias("started_at"),
-        *(
-            F.when(closes, F.col("ending")[column]).otherwise(F.col(column)).alias(column)
-            for column in ("finished_at", "status", "rows_written")
-        ),
-    )
+    return visits.groupBy("batch_id").agg(ending.alias("ending"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import percentage, ratio
 from larder.operators.keyed import top_per_group, union_all
-from larder.plans.star import Tables, name_list, per_nutrient, recipe_tags
-from larder.schemas import DIET, MEAN
-from larder.vocabulary import NUTRIENT_COLUMNS, NUTRIENTS, STAPLES
+from larder.plans.star import Tables, name_list, nutrient_values, per_nutrient, recipe_tags
+from larder.schemas import CLEAN_AMOUNT, DIET, MEAN
+from larder.sources.literals import literal_table
+from larder.vocabulary import NUTRIENT_COLUMNS, STAPLES
 
 TOP_K = 5
 DIGEST_KEY = ("mart", "group_name", "item")
@@ -64,29 +65,21 @@ def top_ingredients_by_region(
 def top_recipes_by_nutrient(tables: Tables, k: int = TOP_K) -> DataFrame:
     """The ``k`` highest recipes for each nutrient, with their ingredients and instructions.
 
-    Each ranking reads two columns and keeps a heap of ``k`` rows per task, so nothing is sorted. Text is
-    fetched for the winners only, which are at most eight times ``k`` and so are safe to broadcast.
+    One scan of the nutrient columns finds the winners, of which each task sends ``k`` per nutrient. They are at most
+    eight times ``k``, so their ids can be pushed into the scans of the texts and of the links.
     """
     recipes = tables["silver_recipes"]
-    order = [F.desc("nutrient_value"), F.col("recipe_id")]
-    leaders = union_all(
-        recipes.selectExpr(f"'{label}' AS nutrient", "recipe_id", f"{column} AS nutrient_value")
-        .where("nutrient_value IS NOT NULL")
-        .orderBy(*order)
-        .limit(k)
-        for column, label, _ in NUTRIENTS
-    )
-    winners = F.broadcast(top_per_group(leaders, ["nutrient"], order, k))
-    ingredients = (
-        tables["recipe_ingredients"]
-        .join(winners, "recipe_id")
-        .join(tables["dim_ingredients"], "ingredient_id")
-        .groupBy(*winners.columns)
-        .agg(name_list("ingredient_name").alias("ingredients"))
-    )
+    ranked = top_per_group(nutrient_values(recipes, "recipe_id"), ["nutrient"], [F.desc("nutrient_value"), "recipe_id"], k)
+    leaders = ranked.select("nutrient", "recipe_id", "nutrient_value", "rank").collect()
+    columns = f"nutrient string, recipe_id bigint, nutrient_value {CLEAN_AMOUNT}, rank bigint"
+    winners = literal_table(recipes.sparkSession, leaders, columns)
+    has_won = F.col("recipe_id").isin([leader.recipe_id for leader in leaders])
+    links = tables["recipe_ingredients"].where(has_won).join(tables["dim_ingredients"], "ingredient_id")
+    ingredients = links.groupBy("recipe_id").agg(name_list("ingredient_name").alias("ingredients"))
     return (
-        recipes.join(winners, "recipe_id")
-        .join(F.broadcast(ingredients), winners.columns, "left")
+        recipes.where(has_won)
+        .join(F.broadcast(winners), "recipe_id")
+        .join(F.broadcast(ingredients), "recipe_id", "left")
         .select("nutrient", "recipe_id", "title", "nutrient_value", "ingredients", "instructions_text", "rank")
     )
 
@@ -125,10 +118,10 @@ def avg_nutrients_by_region(tables: Tables, regions: DataFrame) -> DataFrame:
     return region_means(placed.groupBy("region").agg(*nutrient_totals()))
 
 
-def regional_marts(tables: Tables, regions: DataFrame) -> dict[str, DataFrame]:
+def regional_marts(tables: Tables, regions: DataFrame, k: int, staples: Sequence[str]) -> dict[str, DataFrame]:
     """The three marts that build on the regions of recipes, by table name."""
     return {
-        "top_ingredients_by_region": top_ingredients_by_region(tables, regions),
+        "top_ingredients_by_region": top_ingredients_by_region(tables, regions, k, staples),
         "diet_options_by_region": diet_options_by_region(tables, regions),
         "avg_nutrients_by_region": avg_nutrients_by_region(tables, regions),
     }

@@ -1,10 +1,11 @@
-"""Rehearsals of the ingest, on the responses that a snapshot holds or that have landed for a warehouse."""
+"""Rehearsals of the jobs that write bronze, on the responses that a snapshot holds or that have landed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.jobs import ingest
+from larder.functions.times import utc_day
+from larder.jobs import compaction, corrections, ingest
 from larder.plans import crawl
-from larder.schemas import RECORD_KEY
+from larder.schemas import LOAD_KEY, RECORD_KEY
 from larder.sources.landing import landing_of, responses_of
 from larder.sources.scratch import materialize
 from larder.sources.warehouse import Warehouse
@@ -18,7 +19,7 @@ def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     Of all the sightings of an id, the first in crawl order is kept. The run also fills the quarantine, the page
     log, the checkpoint and the ledger.
     """
-    before = Warehouse(spark, folder).branch()
+    before = Warehouse(spark, folder).trial()
     landing = landing_of(before)
     ingest.ingest(spark, landing.folder, before.folder, landing.file_format)
     return before.reopen().appended_since(before, "bronze_recipes").drop("loaded_at")
@@ -26,14 +27,15 @@ def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_records_without_id(spark: SparkSession, folder: str) -> DataFrame:
     """The records that an ingest sets aside because they have no id, with the page and place of each."""
-    warehouse = Warehouse(spark, folder).branch()
-    ingest.append_recipes(warehouse, responses_of(warehouse))
+    warehouse = Warehouse(spark, folder).trial()
+    ingest.append_recipes(warehouse, landing_of(warehouse))
+    warehouse.create_missing("rejected_records")
     return warehouse["rejected_records"].select(*RECORD_KEY, "fetched_at", "title", "cuisines", "diets")
 
 
 def checkpoint_axes(spark: SparkSession, folder: str) -> DataFrame:
     """The checkpoint after an ingest: the stored axes, and each newly completed one with its new recipes."""
-    warehouse = Warehouse(spark, folder).branch()
+    warehouse = Warehouse(spark, folder).trial()
     warehouse.publish(ingest.checkpoint_change(warehouse, _visits(warehouse)))
     return warehouse["completed_axes"]
 
@@ -44,11 +46,27 @@ def close_batch_ledger(spark: SparkSession, folder: str) -> DataFrame:
     A run is ``quota_stopped`` if the source refused any of its visits, ``failed`` if one broke off for another
     reason, and a ``success`` otherwise. An entry that is closed already stays as it is.
     """
-    warehouse = Warehouse(spark, folder).branch()
+    warehouse = Warehouse(spark, folder).trial()
     warehouse.publish(ingest.ledger_change(warehouse, _visits(warehouse)))
     return warehouse["crawl_batches"]
 
 
+def apply_upstream_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """The new bronze versions of the recipes that the source has edited, each with its ``changed_parts``."""
+    before = Warehouse(spark, folder).trial()
+    landing = landing_of(before)
+    corrections.apply_edits(spark, landing.folder, before.folder, landing.file_format)
+    versions, edits = (before.reopen().appended_since(before, table) for table in ("bronze_recipes", "applied_edits"))
+    return versions.join(edits, list(LOAD_KEY)).drop("loaded_at")
+
+
+def compact_bronze(spark: SparkSession, folder: str, *, target_file_bytes: int = compaction.TARGET_FILE_BYTES) -> DataFrame:
+    """Bronze after it is rewritten without copies, with the ``load_date`` that names each row's folder."""
+    warehouse = Warehouse(spark, folder).trial()
+    compaction.compact_bronze(spark, warehouse.folder, target_file_bytes)
+    return warehouse.reopen()["bronze_recipes"].withColumn("load_date", utc_day("loaded_at").cast("string"))
+
+
 def _visits(warehouse: Warehouse) -> DataFrame:
     """The visits that an ingest would log. Only ids are parsed, since no recipe is to be written."""
     seen = materialize(crawl.sightings(responses_of(warehouse), warehouse["completed_axes"], ids_only=True))

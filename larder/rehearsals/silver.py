@@ -1,40 +1,73 @@
 """Rehearsals of the silver load, and of the jobs that repair one part of silver."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.jobs import repair, silver
-from larder.jobs.marks import SNAPSHOT_MARK, save_mark
+from larder.jobs import backlog, corrections, repair, silver
+from larder.jobs.marks import save_mark
 from larder.operators.keyed import union_all, with_flag
 from larder.plans.star import named_links, recipe_tags, recipes_with_lists
 from larder.schemas import CUISINE, DIET, DIMENSIONS, INGREDIENT, LINK_TABLES, LOAD_KEY, Dimension
+from larder.sources.literals import literal_table
 from larder.sources.warehouse import Warehouse
 from larder.vocabulary import NUTRIENT_COLUMNS
 
 
-def build_silver(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
+def build_silver(spark: SparkSession, folder: str, *, assumed_mark: datetime | None = None) -> DataFrame:
     """Silver after the waiting bronze rows are merged: each recipe with its linked names.
 
     A recipe's latest valid row replaces its core row and all its links, even by nulls and by no links. All other
     recipes stay as they are.
     """
-    warehouse = branch_with_mark(spark, folder, assumed_mark)
+    warehouse = trial_with_mark(spark, folder, assumed_mark)
     silver.load_silver(spark, warehouse.folder)
     return recipes_with_lists(warehouse.reopen())
 
 
 def backfill_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver built from nothing out of all of bronze: each recipe with its linked names."""
-    warehouse = Warehouse(spark, folder).branch()
+    warehouse = Warehouse(spark, folder).trial()
     silver.load_silver(spark, warehouse.folder, backfill=True)
     return recipes_with_lists(warehouse.reopen())
 
 
-def recover_late_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
+def drain_bronze_backlog(
+    spark: SparkSession, folder: str, *, batch_size: int = backlog.BATCH_SIZE, assumed_mark: datetime | None = None
+) -> DataFrame:
+    """The progress log after the waiting bronze rows are merged in bounded steps: each batch's counts and cursor."""
+    warehouse = trial_with_mark(spark, folder, assumed_mark)
+    backlog.drain_backlog(spark, warehouse.folder, batch_size)
+    return warehouse.reopen()["load_progress"]
+
+
+def roll_back_runs(spark: SparkSession, folder: str, *, batch_ids: Sequence[int] | None = None) -> DataFrame:
+    """Each recipe of a backfilled silver as ``kept``, ``restored`` or ``deleted`` after crawl runs are withdrawn.
+
+    By default these are the runs that the ledger has as failed.
+    """
+    warehouse = Warehouse(spark, folder).trial()
+    silver.load_silver(spark, warehouse.folder, backfill=True)
+    before, after = warehouse.reopen(), warehouse.reopen()
+    if batch_ids is None:
+        runs = before["crawl_batches"].where("status = 'failed'")
+    else:
+        runs = literal_table(spark, zip(batch_ids), "batch_id bigint")
+    corrections.roll_back_runs(after, runs)
+
+    old, new = (view["silver_recipes"].select("recipe_id", "source_loaded_at") for view in (before, after))
+    actions = old.join(new.toDF("recipe_id", "source_now"), "recipe_id", "left").selectExpr(
+        "recipe_id",
+        "if(source_now IS NULL, 'deleted', if(source_now = source_loaded_at, 'kept', 'restored')) AS rollback_action",
+    )
+    return actions.join(recipes_with_lists(after), "recipe_id", "left")
+
+
+def recover_late_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime | None = None) -> DataFrame:
     """The recipes that the mark had passed by, with their linked names, after they are merged into silver."""
-    before = branch_with_mark(spark, folder, assumed_mark)
+    before = trial_with_mark(spark, folder, assumed_mark)
     after = before.reopen()
     repair.recover_late_rows(after)
     merged = {name: after.appended_since(before, name) for name in ("silver_recipes", *LINK_TABLES)}
@@ -43,7 +76,7 @@ def recover_late_rows(spark: SparkSession, folder: str, *, assumed_mark: datetim
 
 def prune_orphan_links(spark: SparkSession, folder: str) -> DataFrame:
     """The links that are taken out of silver because their recipe or their dimension row is missing."""
-    warehouse = Warehouse(spark, folder).branch()
+    warehouse = Warehouse(spark, folder).trial()
     repair.prune_orphan_links(warehouse)
     return warehouse["rejected_links"]
 
@@ -54,14 +87,14 @@ def quarantine_invalid_recipes(spark: SparkSession, folder: str) -> DataFrame:
     A row needs a title, and no nutrient that is negative after rounding. Damaged JSON and unknown tags are no
     reason to reject it.
     """
-    warehouse = Warehouse(spark, folder).branch()
+    warehouse = Warehouse(spark, folder).trial()
     repair.split_bronze(warehouse)
     return warehouse["rejected_loads"].select(*LOAD_KEY, "batch_id", "blank_title", "negative_nutrients")
 
 
 def upsert_silver_recipes(spark: SparkSession, folder: str) -> DataFrame:
     """The core table after all of bronze is merged, with each row as ``inserted``, ``updated`` or ``kept``."""
-    before = Warehouse(spark, folder).branch()
+    before = Warehouse(spark, folder).trial()
     after = before.reopen()
     repair.reload_core(after)
     merged = after.appended_since(before, "silver_recipes").select("recipe_id")
@@ -76,7 +109,7 @@ def upsert_silver_recipes(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_cuisine_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The cuisine dimension after the missing standard cuisines are added, and which those are."""
-    warehouse = Warehouse(spark, folder).branch()
+    warehouse = Warehouse(spark, folder).trial()
     warehouse.create_missing(CUISINE.table)
     stored = warehouse[CUISINE.table].select("cuisine_name")
     silver.seed_cuisines(warehouse)
@@ -87,7 +120,7 @@ def seed_cuisine_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def grow_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The diet and ingredient dimensions after bronze's names are added, with which are new and which came."""
-    before = Warehouse(spark, folder).branch()
+    before = Warehouse(spark, folder).trial()
     after = before.reopen()
     incoming = repair.grow_dimensions(after)
 
@@ -105,7 +138,7 @@ def grow_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_recipe_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The cuisine and diet links after those of every recipe in bronze are ``replaced``."""
-    warehouse = Warehouse(spark, folder).branch()
+    warehouse = Warehouse(spark, folder).trial()
     repair.reload_tags(warehouse)
     links = union_all(
         recipe_tags(warehouse, d).selectExpr("recipe_id", f"'{d.kind}' AS tag_kind", f"{d.name_column} AS tag")
@@ -116,7 +149,7 @@ def replace_recipe_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_recipe_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     """The ingredient links after those of every recipe in bronze are ``replaced``."""
-    warehouse = Warehouse(spark, folder).branch()
+    warehouse = Warehouse(spark, folder).trial()
     repair.reload_ingredients(warehouse)
     links = named_links(warehouse, INGREDIENT).select("recipe_id", "ingredient_name", "amount", "unit")
     return with_flag(links, repair.reloaded_ids(warehouse["bronze_recipes"]), "replaced")
@@ -124,15 +157,15 @@ def replace_recipe_ingredients(spark: SparkSession, folder: str) -> DataFrame:
 
 def reclean_ingredient_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The ingredient links after today's rules are applied to the stored names, and equal names merged."""
-    warehouse = Warehouse(spark, folder).branch()
+    warehouse = Warehouse(spark, folder).trial()
     links = repair.reclean_ingredients(warehouse)
     named = links.join(warehouse[INGREDIENT.table], "ingredient_id")
     return named.select("recipe_id", "ingredient_name", "amount", "unit", "merged_links")
 
 
-def branch_with_mark(spark: SparkSession, folder: str, assumed_mark: datetime) -> Warehouse:
-    """A branch of the folder that has a stored mark: its own, or else the assumed one."""
-    warehouse = Warehouse(spark, folder).branch()
-    if "load_marks" not in warehouse:
+def trial_with_mark(spark: SparkSession, folder: str, assumed_mark: datetime | None) -> Warehouse:
+    """A trial warehouse with the folder's own mark, or else the assumed one, if any."""
+    warehouse = Warehouse(spark, folder).trial()
+    if assumed_mark and "load_marks" not in warehouse:
         warehouse.publish(save_mark(spark, assumed_mark))
     return warehouse

@@ -1,4 +1,7 @@
-"""Checks on the warehouse itself: keys, lineage, history, and what incremental loading will do."""
+"""Checks on the warehouse itself: keys, lineage, history, and what incremental loading will do.
+
+An ``assumed_mark`` stands in for silver's mark in a folder that stores none. Without either, all of bronze is waiting.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,14 +11,13 @@ from pyspark.sql import functions as F
 
 from larder.functions import recipes
 from larder.functions.text import strip
-from larder.jobs.marks import SNAPSHOT_MARK, read_mark
+from larder.jobs.marks import read_mark
 from larder.operators.keyed import absent_from, union_all
-from larder.operators.ordering import collapse_runs, with_row_numbers
+from larder.operators.ordering import collapse_runs
 from larder.operators.skew import salted_join
 from larder.plans import cleaning
 from larder.schemas import DIMENSIONS, LOAD_KEY, Dimension
 from larder.session import use_all_cores
-from larder.sources.literals import literal_table
 from larder.sources.warehouse import Warehouse
 
 
@@ -26,36 +28,35 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     have it, while the other checks count rows.
     """
     tables = Warehouse(spark, folder)
-    bronze, core = tables["bronze_recipes"], tables["silver_recipes"]
-    checks: dict[tuple[str, str], DataFrame] = {}
-
-    def check_key(name: str, rows: DataFrame, key: Sequence[str], *required: str) -> None:
-        repeated = rows.groupBy(*key).count().where("count > 1")
-        incomplete = rows.where(" OR ".join(f"{column} IS NULL" for column in (*key, *required)))
-        checks[name, "duplicate_key"] = repeated.selectExpr("1L AS count")
-        checks[name, "null_required"] = incomplete.selectExpr("1L AS count")
-
-    def check_parent(name: str, check: str, rows: DataFrame, parent: DataFrame, column: str) -> None:
-        checks[name, check] = rows.groupBy(column).count().join(parent, column, "left_anti")
-
-    check_key("bronze_recipes", bronze, ["recipe_id"], "batch_id")
-    check_parent("bronze_recipes", "orphan_batch", bronze, tables["crawl_batches"], "batch_id")
-    check_key("silver_recipes", core, ["recipe_id"], "title")
-    for dimension in DIMENSIONS:
-        members, links = tables[dimension.table], tables[dimension.links]
-        check_key(dimension.table, members, [dimension.name_column], dimension.id_column)
-        check_key(dimension.links, links, ["recipe_id", dimension.id_column])
-        check_parent(dimension.links, "orphan_recipe", links, core, "recipe_id")
-        check_parent(dimension.links, "orphan_dimension", links, members, dimension.id_column)
-
-    passes = literal_table(
-        spark, [(*check, 0) for check in checks], "table_name string, check_name string, count bigint"
-    )
-    findings = [
-        rows.selectExpr(f"'{name}' AS table_name", f"'{check}' AS check_name", "count")
-        for (name, check), rows in checks.items()
+
+    def key_checks(name: str, key: Sequence[str], *required: str) -> DataFrame:
+        incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in (*key, *required)))
+        keys = tables[name].groupBy(*key).agg(F.count("*").alias("rows"), F.count_if(incomplete).alias("incomplete"))
+        return _findings(name, keys, duplicate_key="count_if(rows > 1)", null_required="sum(incomplete)")
+
+    def parent_checks(name: str, **parents: tuple[str, str]) -> DataFrame:
+        """One scan counts the rows per value of all foreign keys, and only those counts meet the parents."""
+        references = ", ".join(f"'{check}', {column}" for check, (_, column) in parents.items())
+        used = tables[name].selectExpr(f"stack({len(parents)}, {references}) AS (check_name, id)")
+        known = union_all(
+            tables[parent].selectExpr(f"'{check}' AS check_name", f"{column} AS id")
+            for check, (parent, column) in parents.items()
+        )
+        orphans = used.groupBy("check_name", "id").count().join(known, known.columns, "left_anti")
+        return _findings(name, orphans, **{check: f"sum(if(check_name = '{check}', count, 0))" for check in parents})
+
+    checks = [
+        key_checks("bronze_recipes", ["recipe_id"], "batch_id"),
+        parent_checks("bronze_recipes", orphan_batch=("crawl_batches", "batch_id")),
+        key_checks("silver_recipes", ["recipe_id"], "title"),
     ]
-    return union_all([passes, *findings]).groupBy("table_name", "check_name").agg(F.sum("count").alias("violations"))
+    for _, members, links, id_column, name_column in DIMENSIONS:
+        checks += [
+            key_checks(members, [name_column], id_column),
+            key_checks(links, ["recipe_id", id_column]),
+            parent_checks(links, orphan_recipe=("silver_recipes", "recipe_id"), orphan_dimension=(members, id_column)),
+        ]
+    return union_all(checks)
 
 
 def unused_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,7 @@ def unused_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(unused(dimension).toDF("dimension", "member_id", "member_name") for dimension in DIMENSIONS)
 
 
-def late_bronze_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
+def late_bronze_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime | None = None) -> DataFrame:
     """Recipes that are missing or stale in silver and will stay so, as their rows are behind the mark.
 
     A load reads only what is stamped after the mark, so a row that arrives with an earlier stamp is never seen.
@@ -79,10 +80,10 @@ def late_bronze_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime
     return cleaning.passed_over(tables["bronze_recipes"], tables["silver_recipes"], read_mark(tables, assumed_mark))
 
 
-def waiting_bronze_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
+def waiting_bronze_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime | None = None) -> DataFrame:
     """Each row that the next silver load reads, and its ``fate``: inserted, updated, superseded or rejected."""
     tables = Warehouse(spark, folder)
-    waiting = cleaning.loaded_after(tables["bronze_recipes"], read_mark(tables, assumed_mark))
+    waiting = tables.bronze_after(read_mark(tables, assumed_mark))
     stored = tables["silver_recipes"].selectExpr("recipe_id", "'updated' AS merged")
     merged = cleaning.latest_valid(waiting, "batch_id").join(stored, "recipe_id", "left").fillna("inserted")
     load = [*LOAD_KEY, "batch_id"]
@@ -91,11 +92,11 @@ def waiting_bronze_rows(spark: SparkSession, folder: str, *, assumed_mark: datet
     return loads.select(*load, F.coalesce("merged", "dropped").alias("fate"))
 
 
-def load_backlog(spark: SparkSession, folder: str, *, assumed_mark: datetime = SNAPSHOT_MARK) -> DataFrame:
+def load_backlog(spark: SparkSession, folder: str, *, assumed_mark: datetime | None = None) -> DataFrame:
     """How far silver is behind bronze, in one row: the mark, where a load would move it, and what is waiting."""
     tables = Warehouse(spark, folder)
     mark = read_mark(tables, assumed_mark)
-    waiting = cleaning.loaded_after(tables["bronze_recipes"], mark)
+    waiting = tables.bronze_after(mark)
     loads = waiting.select(*LOAD_KEY, recipes.is_valid().alias("valid")).distinct()
     stored_mark = F.lit(mark).cast("timestamp")
     return loads.agg(
@@ -108,7 +109,7 @@ def load_backlog(spark: SparkSession, folder: str, *, assumed_mark: datetime = S
 
 
 def plan_load_batches(
-    spark: SparkSession, folder: str, *, batch_size: int = 500, assumed_mark: datetime = SNAPSHOT_MARK
+    spark: SparkSession, folder: str, *, batch_size: int = 500, assumed_mark: datetime | None = None
 ) -> DataFrame:
     """The waiting bronze rows cut into ordered batches, each with the cursors of its first and last row.
 
@@ -116,10 +117,9 @@ def plan_load_batches(
     """
     tables = Warehouse(spark, folder)
     cursor = ["loaded_at", "recipe_id"]
-    waiting = cleaning.loaded_after(tables["bronze_recipes"], read_mark(tables, assumed_mark))
-    numbered = with_row_numbers(waiting.select(*cursor).distinct(), cursor)
+    waiting = tables.bronze_after(read_mark(tables, assumed_mark))
     first, last = F.min(F.struct(*cursor)), F.max(F.struct(*cursor))
-    return numbered.groupBy(F.expr(f"(row_number - 1) div {batch_size:d} + 1").alias("batch_number")).agg(
+    return cleaning.load_batches(waiting, batch_size).groupBy("batch_number").agg(
         F.count("*").alias("row_count"),
         *(first[column].alias(f"first_{column}") for column in cursor),
         *(last[column].alias(f"last_{column}") for column in cursor),
@@ -214,3 +214,9 @@ def bronze_batch_quality(spark: SparkSession, folder: str) -> DataFrame:
     loads = parsed.select(*LOAD_KEY, "batch_id", *per_load).distinct()
     totals = (F.sum(name).alias(name) for name in measures)
     return loads.groupBy("batch_id").agg(F.count("*").alias("row_count"), *totals)
+
+
+def _findings(table: str, rows: DataFrame, **checks: str) -> DataFrame:
+    """One row of the audit for each named aggregate over ``rows``."""
+    totals = rows.selectExpr(*(f"coalesce({aggregate}, 0) AS {check}" for check, aggregate in checks.items()))
+    return totals.withColumn("table_name", F.lit(table)).unpivot("table_name", list(checks), "check_name", "violations")

@@ -7,7 +7,7 @@ from larder.functions import recipes
 from larder.functions.binding import unless_null
 from larder.functions.names import clean_name, explain_name
 from larder.functions.text import fold
-from larder.jobs.silver import stored_rules
+from larder.jobs.silver import stored_rules, with_stored_rules
 from larder.operators.edit_distance import edit_distance_join
 from larder.operators.frequent_items import heavy_hitters
 from larder.operators.keyed import first_per_key
@@ -40,6 +40,7 @@ def normalize_tags(spark: SparkSession, folder: str) -> DataFrame:
     lists = F.create_map(F.lit("cuisine"), recipes.cuisine_tags(), F.lit("diet"), recipes.diet_tags())
     return (
         _loads(spark, folder, "cuisines", "diets")
+        .distinct()
         .select(*LOAD_KEY, F.explode(lists).alias("tag_kind", "tags"))
         .select(*LOAD_KEY, "tag_kind", F.posexplode("tags").alias("tag_index", "tag"))
         .select(*LOAD_KEY, "tag_kind", "tag", "tag_index")
@@ -48,7 +49,8 @@ def normalize_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_instructions(spark: SparkSession, folder: str) -> DataFrame:
     """The steps of each load as one readable text, with their number. Damaged JSON has no steps."""
-    loads = _loads(spark, folder, "instructions_raw").withColumn("steps", recipes.instruction_steps())
+    loads = cleaning.without_copies(_loads(spark, folder, "instructions_raw"))
+    loads = loads.withColumn("steps", recipes.instruction_steps())
     text = recipes.instructions_text("steps").alias("instructions_text")
     return loads.select(*LOAD_KEY, text, F.size("steps").alias("step_count"))
 
@@ -59,8 +61,9 @@ def extract_recipe_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     Where several items of a load end up with one name, the first gives amount and unit. Amounts are neither added
     up nor converted.
     """
-    ingredients = recipes.clean_ingredients(stored_rules(Warehouse(spark, folder)))
-    return _loads(spark, folder, "extended_ingredients").select(*LOAD_KEY, F.inline(ingredients))
+    ingredients = recipes.clean_ingredients(with_stored_rules(Warehouse(spark, folder)))
+    loads = cleaning.without_copies(_loads(spark, folder, "extended_ingredients"))
+    return loads.select(*LOAD_KEY, F.inline(ingredients))
 
 
 def unknown_cuisine_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +183,7 @@ def approx_frequent_raw_names(
 
 
 def _loads(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return Warehouse(spark, folder)["bronze_recipes"].select(*LOAD_KEY, *columns).distinct()
+    return Warehouse(spark, folder)["bronze_recipes"].select(*LOAD_KEY, *columns)
 
 
 def _name_counts(tables: Warehouse) -> DataFrame:

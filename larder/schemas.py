@@ -1,6 +1,5 @@
 """Declared types of the source's documents and of every stored table. Nothing is inferred."""
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from larder.vocabulary import NUTRIENT_COLUMNS
@@ -37,23 +36,26 @@ LOAD_KEY = ("recipe_id", "loaded_at")
 class Table(NamedTuple):
     """A stored table.
 
-    ``key`` identifies a row. ``upsert_key`` identifies the rows that are replaced together, such as all links
-    of a recipe. ``partition_by`` names the columns whose values get a subfolder each.
+    ``key`` identifies a row. With a ``version_key``, a load supersedes the earlier rows that share it, such as all
+    links of a recipe. ``partition_by`` names the columns whose values get a subfolder each, and ``by_load_date`` does
+    that for the UTC date of ``loaded_at``.
     """
 
     columns: dict[str, str]
     key: tuple[str, ...]
-    upsert_key: tuple[str, ...]
-    partition_by: tuple[str, ...]
+    version_key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+    by_load_date: bool = False
 
     @property
     def ddl(self) -> str:
         """All columns as a schema string."""
-        return self.ddl_of(self.columns)
+        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def ddl_of(self, names: Iterable[str]) -> str:
-        """The named columns as a schema string."""
-        return ", ".join(f"{name} {self.columns[name]}" for name in names)
+    @property
+    def stored_ddl(self) -> str:
+        """The columns of the table's files, which include those of ``larder.operators.versions``."""
+        return f"{self.ddl}, load_number bigint, removed boolean" if self.version_key else self.ddl
 
 
 class Dimension(NamedTuple):
@@ -76,16 +78,17 @@ LINK_TABLES = tuple(dimension.links for dimension in DIMENSIONS)
 SILVER_TABLES = ("silver_recipes", *(dimension.table for dimension in DIMENSIONS), *LINK_TABLES)
 
 
-def _table(
-    *columns: str, key: tuple[str, ...], upsert_key: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()
-) -> Table:
-    fields = [field.split(" ") for group in columns for field in group.split(", ")]
-    return Table(dict(fields), key, upsert_key or key, partition_by)
+def _table(*columns: str, **layout) -> Table:
+    return Table(dict(field.split(" ") for group in columns for field in group.split(", ")), **layout)
+
+
+def _versioned(*columns: str, key: tuple[str, ...]) -> Table:
+    return _table(*columns, key=key, version_key=key)
 
 
 def _link_table(dimension: Dimension, *details: str) -> Table:
     ids = f"recipe_id bigint, {dimension.id_column} bigint"
-    return _table(ids, *details, key=("recipe_id", dimension.id_column), upsert_key=("recipe_id",))
+    return _table(ids, *details, key=("recipe_id", dimension.id_column), version_key=("recipe_id",))
 
 
 def _per_nutrient(kind: str, prefix: str = "") -> str:
@@ -117,6 +120,11 @@ TABLES = {
         key=ATTEMPT_KEY,
     ),
     "last_landing": _table("folder string, file_format string", key=("folder",)),
+    "landed_files": _versioned(
+        "file string, size bigint, skipped_axes array<struct<cuisine:string,diet:string>>", key=("file",)
+    ),
+    "rejected_lines": _table("file string, line string", key=("file", "line")),
+    "unsettled_runs": _table("batch_id bigint", key=("batch_id",)),
     "page_attempts": _table(
         _ATTEMPT,
         "cuisine string, diet string, fetched_at timestamp, verdict string, result_count int",
@@ -136,7 +144,10 @@ TABLES = {
         key=("batch_id",),
     ),
     # Bronze
-    "bronze_recipes": _table(_BRONZE, key=LOAD_KEY),
+    "bronze_recipes": _table(_BRONZE, key=LOAD_KEY, by_load_date=True),
+    "compacted_folders": _table("folder string", key=("folder",)),
+    "applied_edits": _table("recipe_id bigint, loaded_at timestamp, changed_parts string", key=LOAD_KEY),
+    "withdrawn_loads": _table(_BRONZE, key=LOAD_KEY),
     "rejected_records": _table(
         _ATTEMPT, "item_index int, fetched_at timestamp", _RAW_RECIPE, key=RECORD_KEY
     ),
@@ -144,7 +155,7 @@ TABLES = {
     "rejected_loads": _table(_BRONZE, "blank_title boolean, negative_nutrients string", key=LOAD_KEY),
     # Silver
     "name_rules": _table("rule_id bigint, rule_kind string, phrase string", key=("rule_id",)),
-    "silver_recipes": _table(
+    "silver_recipes": _versioned(
         "recipe_id bigint, title string, instructions_text string",
         _per_nutrient(CLEAN_AMOUNT),
         "updated_at timestamp, source_loaded_at timestamp",
@@ -161,6 +172,12 @@ TABLES = {
         key=("dimension", "recipe_id", "member_id"),
     ),
     "load_marks": _table("consumer string, last_loaded_at timestamp", key=("consumer",)),
+    "load_progress": _table(
+        "batch_number bigint, rows_read bigint, rows_skipped bigint, recipes_inserted bigint, recipes_updated bigint",
+        "cuisine_links bigint, diet_links bigint, ingredient_links bigint",
+        "last_loaded_at timestamp, last_recipe_id bigint",
+        key=("batch_number",),
+    ),
     # Gold
     "recipe_region": _table("recipe_id bigint, region string", key=("recipe_id", "region")),
     "top_ingredients_by_region": _TOP_INGREDIENTS,
@@ -181,7 +198,7 @@ TABLES = {
         partition_by=("region",),
     ),
     # Kept current by streams
-    "live_nutrient_versions": _table(_VERSION, _per_nutrient(CLEAN_AMOUNT), key=("recipe_id",)),
+    "live_nutrient_versions": _versioned(_VERSION, _per_nutrient(CLEAN_AMOUNT), key=("recipe_id",)),
     "live_nutrient_totals": _table(
         "region string, recipe_count bigint",
         _per_nutrient(AMOUNT_SUM, "sum_"),
@@ -189,16 +206,16 @@ TABLES = {
         key=("region",),
     ),
     "live_region_nutrients": _REGION_MEANS,
-    "live_ingredient_versions": _table(_VERSION, "ingredients array<string>", key=("recipe_id",)),
+    "live_ingredient_versions": _versioned(_VERSION, "ingredients array<string>", key=("recipe_id",)),
     "live_ingredient_totals": _table(
         "region string, ingredient_name string, recipe_count bigint", key=("region", "ingredient_name")
     ),
     "live_top_ingredients": _TOP_INGREDIENTS,
-    "live_axis_progress": _table(
+    "live_axis_progress": _versioned(
         "batch_id bigint, axis_seq int, records_read bigint, next_offset int, completed boolean",
         key=VISIT_KEY,
     ),
-    "live_api_health": _table(
+    "live_api_health": _versioned(
         "hour_start timestamp, attempts bigint, retries bigint, timeouts bigint",
         "rate_limited bigint, quota_stops bigint, other_errors bigint",
         key=("hour_start",),
@@ -210,6 +227,3 @@ TABLES = {
         key=("stage", "started_at"),
     ),
 }
-
-# Tables to which several jobs may append at the same time.
-SHARED_TABLES = ("run_log",)

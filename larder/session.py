@@ -7,6 +7,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# The monitors' state never expires, so it is kept on disk and not on the heap.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results do not depend on these settings. They make the jobs faster and keep tasks small.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,11 +25,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A response can have 250 KB, so the default of 4096 rows at a time could take 1 GB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # The monitors' state never expires, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_SETTINGS,
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch generates more classes than the default of 100, and would compile them all again.

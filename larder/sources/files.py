@@ -10,10 +10,14 @@ class Files:
     """The Hadoop file system that holds ``folder``. Paths are relative to that folder, or absolute."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(str(folder))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.folder: str = self._system.makeQualified(path).toString()
+        if self.folder.startswith("file:"):
+            # A checksum file beside a small file could not be switched in the same step.
+            self._system = self._system.getRawFileSystem()
 
     def locate(self, path: str) -> str:
         """The full location of a path."""
@@ -30,6 +34,10 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(path)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, path: str = ".") -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str = ".") -> None:
         """Make a folder and its parents, unless it exists."""
         self._system.mkdirs(self._path(path))
@@ -54,9 +62,18 @@ class Files:
         finally:
             stream.close()
 
-    def rename(self, path: str, new_path: str) -> bool:
-        """Give a file or folder a name that is not taken, and tell whether that worked."""
-        return not self.exists(new_path) and self._system.rename(self._path(path), self._path(new_path))
+    def switch_text(self, path: str, text: str) -> None:
+        """Give a small file new content by renaming a draft over it, so that nobody reads half of it."""
+        draft = f"_{uuid4().hex}"
+        self.write_text(draft, text)
+        if not self._system.rename(self._path(draft), self._path(path)):
+            # HDFS renames over an existing file only when it is told to.
+            option = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            contexts = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(self._system.getUri(), self._system.getConf())
+            context.rename(self._path(draft), self._path(path), options)
 
     def _path(self, path: str) -> JavaObject:
         return self._path_class(self.locate(path))

@@ -1,16 +1,19 @@
 """The landing folder, where a crawler drops one row per request attempt as JSON lines or Parquet."""
 
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from larder.schemas import TABLES
+from larder.schemas import ATTEMPT_KEY, TABLES
 from larder.sources.files import Files
 from larder.sources.literals import literal_table
 from larder.sources.warehouse import Replace, Warehouse
 
-# A damaged envelope stops the read. A damaged body is ordinary data, and is dealt with later.
-READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+_READ_OPTIONS = {"recursiveFileLookup": "true", "columnNameOfCorruptRecord": "torn_line"}
 
 # Times keep their microseconds. A compressed file is read by one task, so files are kept to a modest size.
 _WRITE_OPTIONS = {
@@ -19,6 +22,9 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": "10000",
 }
 
+# A damaged envelope tells nothing of a request. A damaged body is ordinary data, and is dealt with later.
+_INTACT = " AND ".join(["torn_line IS NULL", *(f"{column} IS NOT NULL" for column in (*ATTEMPT_KEY, "fetched_at"))])
+
 
 class Landing(NamedTuple):
     """A landing folder and the format of its files."""
@@ -27,10 +33,35 @@ class Landing(NamedTuple):
     file_format: str
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file`` under a folder with its ``size``, and the ``path`` to read it by. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup="true")
+    return files.selectExpr("_metadata.file_path AS file", "length AS size", "path")
+
+
+def landed_lines(reader: DataFrameReader | DataStreamReader, paths: str | Sequence[str], file_format: str) -> DataFrame:
+    """The rows of a folder or of some files, each with its ``file``, and with the ``torn_line`` if it is no JSON."""
+    table = TABLES["api_responses"]
+    if not isinstance(paths, str):
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    lines = reader.load(paths, file_format, f"{table.ddl}, torn_line string", **_READ_OPTIONS)
+    return lines.selectExpr(*table.columns, "torn_line", "_metadata.file_path AS file")
+
+
+def intact(lines: DataFrame) -> DataFrame:
+    """The ``landed_lines`` that are responses."""
+    return lines.where(_INTACT).drop("torn_line")
+
+
+def damaged(lines: DataFrame) -> DataFrame:
+    """Each distinct ``line`` and ``file`` of the ``landed_lines`` that are torn or lack a part of their key."""
+    line = F.coalesce("torn_line", F.to_json(F.struct(*TABLES["api_responses"].columns), {"timeZone": "UTC"}))
+    return lines.where(f"NOT ({_INTACT})").select("file", line.alias("line")).distinct()
+
+
 def read_landed(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
-    """All responses under a folder, with the declared schema of the envelope."""
-    schema = TABLES["api_responses"].ddl
-    return spark.read.load(folder, format=file_format, schema=schema, **READ_OPTIONS)
+    """All intact responses under a folder, with the declared schema of the envelope."""
+    return intact(landed_lines(spark.read, folder, file_format)).drop("file")
 
 
 def land_as_json(responses: DataFrame, folder: str) -> None:
@@ -38,10 +69,10 @@ def land_as_json(responses: DataFrame, folder: str) -> None:
     responses.write.mode("append").options(**_WRITE_OPTIONS).json(folder)
 
 
-def remember_landing(spark: SparkSession, folder: str, file_format: str) -> Replace:
+def remember_landing(spark: SparkSession, landing: Landing) -> Replace:
     """The change that tells a warehouse where its responses land, so that reports can read them in place."""
-    landing = Landing(Files(spark, folder).folder, file_format)
-    return Replace("last_landing", literal_table(spark, [landing], TABLES["last_landing"].ddl))
+    located = landing._replace(folder=Files(spark, landing.folder).folder)
+    return Replace("last_landing", literal_table(spark, [located], TABLES["last_landing"].ddl))
 
 
 def landing_of(warehouse: Warehouse) -> Landing:

@@ -1,40 +1,40 @@
-"""A folder of Parquet tables that jobs change by writing first and publishing afterwards.
+"""A folder of plain Parquet tables, each with one ``load=<number>`` partition per write.
 
-Parquet has no transactions, yet readers must see a load's seven tables change together or not at all. So
-every write goes to a new folder, and a small release file, renamed into place last, names the folders
-that make up each table. A job that dies before that has changed nothing, and no file is ever overwritten.
+Readers must see a load's seven tables change together or not at all. So a job writes first, and last switches one
+small pointer file that lists the partitions in use. A job that dies before that has changed nothing. There is one
+writer at a time.
 
-A folder without releases is a snapshot, whose tables are its ``<name>.parquet`` entries.
+A folder without a pointer is a snapshot, whose tables are its ``<name>.parquet`` entries.
 """
 
+import json
+import re
 from collections import Counter
-from copy import copy
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
-from itertools import pairwise, takewhile
-from typing import NamedTuple, Self
-from uuid import uuid4
+from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.keyed import RowFilter, absent_from, keep_all, key_filter, union_all
+from larder.functions.times import utc_day
+from larder.operators.keyed import RowFilter, absent_from, keep_all, key_filter
+from larder.operators.versions import current_rows
 from larder.schemas import TABLES
 from larder.session import concurrently
 from larder.sources.files import Files
 from larder.sources.literals import literal_table
-from larder.sources.releases import Part, Releases
 from larder.sources.scratch import scratch_path
 
-# Each upsert adds an anti join to the reads of its table, so after this many they are folded into one.
-MAX_UPSERTS = 16
-
-_UPSERTED_KEYS = "upserted_keys"
+_POINTER = "_published.json"
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table."""
+    """Add a load to a table. If the table has a ``version_key``, the load supersedes earlier rows of its keys."""
 
     table: str
     rows: DataFrame
@@ -42,30 +42,20 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Replace all rows of a table."""
-
-    table: str
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """Replace the stored rows that share their upsert key with one of ``rows``. No stored file is rewritten.
-
-    ``keys`` may name more than the rows do, as when a recipe is to be left without any links.
-    """
+    """Replace all rows of a table, or ``only`` those in some of its folders."""
 
     table: str
     rows: DataFrame
-    keys: DataFrame | None = None
+    only: Sequence[str] | None = None
 
 
-Change = Append | Replace | Upsert
+Change = Append | Replace
 
 
-class _Written(NamedTuple):
-    path: str
-    row_count: int
+def load_date(folder: str) -> str | None:
+    """The UTC date on which all rows of a folder were loaded, or None if it is not split by date."""
+    found = re.search(r"/load_date=([\d-]+)\Z", folder)
+    return found and found[1]
 
 
 class Warehouse:
@@ -77,8 +67,7 @@ class Warehouse:
         if not self._files.exists():
             raise FileNotFoundError(f"No warehouse at {folder}")
         self.folder = self._files.folder
-        self._releases = Releases(self._files)
-        self._published = self._releases.latest()
+        self._published = self._read_pointer()
         self._tables = dict(self._published)
 
     @classmethod
@@ -89,52 +78,64 @@ class Warehouse:
 
     def reopen(self) -> Self:
         """A new view of what is published by now."""
-        view = copy(self)
-        view._published = self._releases.latest()
-        view._tables = dict(view._published)
-        return view
-
-    def branch(self, folder: str | None = None) -> Self:
-        """A new warehouse, in scratch space by default, that starts from these tables without copying."""
-        branch = self.create(self.spark, folder or scratch_path(self.spark, "warehouse"))
-        if branch._tables:
-            raise FileExistsError(f"{branch.folder} already holds tables")
-        locate = self._files.locate
-        for name, parts in self._tables.items():
-            branch._tables[name] = [Part(locate(path), keys and locate(keys)) for path, keys in parts]
-        branch.publish()
-        return branch
+        return type(self)(self.spark, self.folder)
+
+    def trial(self) -> Self:
+        """A throwaway warehouse in scratch space whose pointer starts out at these tables' folders."""
+        trial = self.create(self.spark, scratch_path(self.spark, "warehouse"))
+        trial._tables = {name: self.folders(name) for name in self._tables}
+        trial.publish()
+        return trial
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
         """The rows of a table, with its declared schema."""
+        return self.read(name, self.folders(name))
+
+    def folders(self, name: str) -> list[str]:
+        """Where a table's files are, the oldest first."""
         if name not in self:
             raise KeyError(f"{self.folder} has no table {name}")
-        return self._read(name, self._tables[name])
+        return [self._files.locate(path) for path in self._tables[name]]
+
+    def read(self, name: str, folders: Sequence[str], narrow: RowFilter = keep_all) -> DataFrame:
+        """The rows in some of a table's folders. ``narrow`` applies before superseded rows are joined away."""
+        table = TABLES[name]
+
+        def scan(paths: Sequence[str]) -> DataFrame:
+            return narrow(self.spark.read.schema(table.stored_ddl).parquet(*paths))
+
+        if not folders:
+            return literal_table(self.spark, [], table.ddl)
+        if table.version_key and len(folders) > 1:
+            return current_rows(scan(folders[:1]), scan(folders[1:]), table.version_key).selectExpr(*table.columns)
+        # A folder name cannot tell empty text from null.
+        rows = scan(folders).fillna("", list(table.partition_by)) if table.partition_by else scan(folders)
+        return (rows.where("removed IS NULL") if table.version_key else rows).selectExpr(*table.columns)
 
     def look_up(self, name: str, keys: DataFrame) -> DataFrame:
-        """A table under the ``key_filter`` of some keys. It comes first, so upserts shuffle only what is left."""
-        return self._read(name, self._tables[name], key_filter(keys))
+        """A table under the ``key_filter`` of some keys, for a join with them."""
+        return self.read(name, self.folders(name), key_filter(keys))
+
+    def bronze_after(self, mark: datetime | None) -> DataFrame:
+        """The bronze rows loaded strictly after the mark, or all without one. Earlier days are not even listed."""
+        if mark is None:
+            return self["bronze_recipes"]
+        first_day = mark.astimezone(UTC).date().isoformat()
+        folders = [folder for folder in self.folders("bronze_recipes") if (load_date(folder) or first_day) >= first_day]
+        return self.read("bronze_recipes", folders).where(F.col("loaded_at") > mark)
 
     def appended_since(self, earlier: Self, name: str) -> DataFrame:
         """The rows written to a table since an earlier view of the same warehouse."""
-        known = earlier._tables.get(name, [])
-        return self._read(name, [part for part in self._tables[name] if part not in known])
-
-    def folders(self, name: str) -> list[str]:
-        """Where a table's files are. After ``Replace`` or ``compact``, one plain folder holds them all."""
-        return [self._files.locate(part.path) for part in self._tables[name]]
+        known = set(earlier.folders(name) if name in earlier else ())
+        return self.read(name, [folder for folder in self.folders(name) if folder not in known])
 
     def unused_folders(self) -> list[str]:
-        """The written folders that no table of this view needs.
-
-        They are only listed. An earlier reader, a branch or a job that has yet to publish may still use them.
-        """
-        needed = {path for parts in self._tables.values() for part in parts for path in part}
-        parents = [name for name in self._files.names() if name in (*TABLES, _UPSERTED_KEYS)]
-        written = (f"{parent}/{name}" for parent in parents for name in self._files.names(parent))
+        """The loads that no table of this view needs. They are only listed, as an earlier reader may still use them."""
+        needed = {path.partition("/load_date=")[0] for paths in self._tables.values() for path in paths}
+        written = (f"{name}/{load}" for name in self._files.names() if name in TABLES for load in self._files.names(name))
         return [self._files.locate(path) for path in written if path not in needed]
 
     def append_absent(self, name: str, rows: DataFrame) -> Append:
@@ -147,7 +148,7 @@ class Warehouse:
             self._tables.setdefault(name, [])
 
     def start_empty(self, *names: str) -> None:
-        """Start the named tables afresh. Their files stay, for readers of earlier releases."""
+        """Start the named tables afresh. Their files stay, for earlier readers."""
         self._tables.update({name: [] for name in names})
 
     def register_views(self, *names: str) -> None:
@@ -156,86 +157,49 @@ class Warehouse:
             self[name].createOrReplaceTempView(name)
 
     def write(self, *changes: Change) -> dict[str, int]:
-        """Write the changes side by side, and return the rows written per table. Only this view sees them."""
-        # Upserts that share their keys, as those of one silver load do, also share one folder of them.
-        key_sets = {id(c.keys): c.keys for c in changes if isinstance(c, Upsert) and c.keys is not None}
-        writes = [partial(self._write_rows, change.table, change.rows) for change in changes]
-        writes += [partial(self._write_folder, _UPSERTED_KEYS, keys) for keys in key_sets.values()]
-        written = concurrently(self.spark, writes)
-        written_keys = dict(zip(key_sets, written[len(changes) :], strict=True))
-
+        """Write changes of different tables side by side, and return the rows of each. Only this view sees them."""
+        written = concurrently(self.spark, [partial(self._write_load, change) for change in changes])
         row_counts = Counter()
-        for change, rows in zip(changes, written, strict=False):
-            if isinstance(change, Replace) or not self._tables.get(change.table):
-                self._tables[change.table] = [Part(rows.path)]
-            elif isinstance(change, Upsert):
-                self._add_upsert(change.table, rows, written_keys.get(id(change.keys), rows))
-            elif rows.row_count:
-                self._tables[change.table] = [*self._tables[change.table], Part(rows.path)]
-            row_counts[change.table] += rows.row_count
+        for change, (paths, row_count) in zip(changes, written, strict=True):
+            kept = self._tables.get(change.table, [])
+            if isinstance(change, Replace):
+                kept = [] if change.only is None else [p for p in kept if self._files.locate(p) not in change.only]
+            self._tables[change.table] = [*kept, *paths]
+            row_counts[change.table] += row_count
         return dict(row_counts)
 
-    def compact(self, *names: str) -> None:
-        """Rewrite the named tables, or all that are spread over several folders, into one folder each."""
-        names = names or [name for name, parts in self._tables.items() if len(parts) > 1]
-        self.write(*(Replace(name, self[name].hint("rebalance")) for name in names))
-
     def publish(self, *changes: Change) -> dict[str, int]:
-        """Write any further changes, then show everything written to readers in one step.
-
-        Jobs that change different tables may publish in any order without undoing each other's work.
-        """
+        """Write any further changes, then show everything written to readers in one step."""
         written = self.write(*changes)
-        changed = {name: parts for name, parts in self._tables.items() if parts != self._published.get(name)}
-        if changed:
-            self._releases.publish(self._published, changed)
-        self._published = dict(self._tables)
+        if self._tables != self._published:
+            if self._read_pointer() != self._published:
+                raise RuntimeError(f"Another job has written to {self.folder}, which allows one writer at a time")
+            self._files.switch_text(_POINTER, json.dumps(self._tables, indent=1))
+            self._published = dict(self._tables)
         return written
 
-    def _add_upsert(self, name: str, rows: _Written, keys: _Written) -> None:
-        """Add an upsert to a table. Folding costs as much as the changes do, since the older bulk stays."""
-        if not keys.row_count:
-            return
-        bulk = list(takewhile(lambda part: not part.keys_path, self._tables[name]))
-        recent = [*self._tables[name][len(bulk) :], Part(rows.path, keys.path)]
-        if sum(1 for part in recent if part.keys_path) > MAX_UPSERTS:
-            rows = self._write_rows(name, self._read(name, recent).hint("rebalance"))
-            keys = self._write_folder(_UPSERTED_KEYS, self._upserted_keys(name, recent).distinct())
-            recent = [Part(rows.path, keys.path)]
-        self._tables[name] = [*bulk, *recent]
-
-    def _read(self, name: str, parts: list[Part], narrow: RowFilter = keep_all) -> DataFrame:
-        if not parts:
-            return literal_table(self.spark, [], TABLES[name].ddl)
-        starts = [index for index, part in enumerate(parts) if index == 0 or part.keys_path]
-        spans = pairwise([*starts, len(parts)])
-        return union_all(self._scan(name, parts[start:end], parts[end:], narrow) for start, end in spans)
-
-    def _scan(self, name: str, parts: list[Part], later: list[Part], narrow: RowFilter) -> DataFrame:
-        """The rows of some parts, without those that later upserts have replaced."""
-        table = TABLES[name]
-        rows = narrow(self._load([part.path for part in parts], table.ddl))
-        if table.partition_by:
-            # A folder name cannot tell empty text from null.
-            rows = rows.fillna("", list(table.partition_by))
-        if later:
-            rows = rows.join(self._upserted_keys(name, later), list(table.upsert_key), "left_anti")
-        return rows.selectExpr(*table.columns)
-
-    def _upserted_keys(self, name: str, parts: list[Part]) -> DataFrame:
-        table = TABLES[name]
-        return self._load([part.keys_path for part in parts if part.keys_path], table.ddl_of(table.upsert_key))
-
-    def _load(self, paths: list[str], ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(*map(self._files.locate, paths))
-
-    def _write_rows(self, name: str, rows: DataFrame) -> _Written:
-        table = TABLES[name]
-        typed = rows.selectExpr(*(f"CAST({column} AS {kind})" for column, kind in table.columns.items()))
-        return self._write_folder(name, typed, table.partition_by)
-
-    def _write_folder(self, parent: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> _Written:
-        path, tally = f"{parent}/{uuid4().hex}", Observation()
-        counted = rows.observe(tally, F.count("*").alias("rows"))
-        counted.write.parquet(self._files.locate(path), partitionBy=list(partition_by) or None)
-        return _Written(path, tally.get["rows"])
+    def _read_pointer(self) -> dict[str, list[str]]:
+        if self._files.exists(_POINTER):
+            return json.loads(self._files.read_text(_POINTER))
+        entries = self._files.names()
+        return {name: [f"{name}.parquet"] for name in TABLES if f"{name}.parquet" in entries}
+
+    def _write_load(self, change: Change) -> tuple[list[str], int]:
+        """Write the table's next partition, passing over any that a dead job has left. Returns its folders and rows."""
+        name, table, tally = change.table, TABLES[change.table], Observation()
+        last = max((int(n) for path in self._tables.get(name, []) for n in re.findall(r"/load=(\d+)", path)), default=0)
+        number = next(n for n in count(last + 1) if not self._files.exists(f"{name}/load={n}"))
+        path, removed = f"{name}/load={number}", "removed" if "removed" in change.rows.columns else "boolean(NULL)"
+
+        columns = [f"CAST({column} AS {kind})" for column, kind in table.columns.items()]
+        if table.version_key:
+            columns += [f"{number}L AS load_number", f"{removed} AS removed"]
+        rows = change.rows.selectExpr(*columns)
+        kept = F.count_if(F.isnull("removed")) if table.version_key else F.count("*")
+        rows = rows.observe(tally, F.count("*").alias("all"), kept.alias("kept"))
+        if table.by_load_date:
+            dated = rows.withColumn("load_date", utc_day("loaded_at"))
+            dated.write.parquet(self._files.locate(path), partitionBy="load_date")
+            return [f"{path}/{day}" for day in self._files.names(path)], tally.get["kept"]
+        rows.write.parquet(self._files.locate(path), partitionBy=list(table.partition_by) or None)
+        return [path] if tally.get["all"] or isinstance(change, Replace) else [], tally.get["kept"]

@@ -5,9 +5,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from larder.schemas import TABLES
-from larder.sources.landing import READ_OPTIONS
+from larder.session import STATE_STORE_SETTINGS
+from larder.sources.files import Files
+from larder.sources.landing import landed_lines
 from larder.sources.warehouse import Warehouse
 
 
@@ -15,20 +18,27 @@ from larder.sources.warehouse import Warehouse
 class Feed:
     """A folder in which files keep arriving.
 
-    A job reads at most ``files_per_batch`` at a time. It returns when it has caught up, unless an
-    ``interval`` such as ``"1 minute"`` tells it to keep looking for more.
+    A job reads at most ``bytes_per_batch`` at a time, or one larger file. It returns when it has caught up, unless
+    an ``interval`` such as ``"1 minute"`` tells it to keep looking for more.
     """
 
     folder: str
     file_format: str = "parquet"
-    files_per_batch: int = 1000
+    bytes_per_batch: int = 16 << 30
     interval: str | None = None
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The folder as a stream with a table's declared schema."""
+    def bronze_rows(self, spark: SparkSession) -> DataFrame:
+        """The folder as a stream of bronze rows. A damaged line stops it."""
+        options = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+        return self._reader(spark).load(self.folder, self.file_format, TABLES["bronze_recipes"].ddl, **options)
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The folder as a stream of ``landed_lines``."""
+        return landed_lines(self._reader(spark), self.folder, self.file_format)
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark would ignore files that are a week older than the newest it has seen.
-        options = {**READ_OPTIONS, "maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
-        return spark.readStream.load(self.folder, self.file_format, TABLES[table].ddl, **options)
+        return spark.readStream.options(maxBytesPerTrigger=self.bytes_per_batch, maxFileAge="36500d")
 
     def run(
         self,
@@ -39,6 +49,10 @@ class Feed:
         output_mode: str = "append",
     ) -> None:
         """Call ``apply`` with the latest tables and each micro-batch, resuming from the job's checkpoint."""
+        if f"{Files(warehouse.spark, self.folder).folder}/".startswith(f"{warehouse.folder}/bronze_recipes/"):
+            raise ValueError("A warehouse's bronze folder also holds unpublished files; use drain_backlog instead")
+        for key, value in STATE_STORE_SETTINGS.items():
+            stream.sparkSession.conf.set(key, stream.sparkSession.conf.get(key, None) or value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             stream.writeStream.foreachBatch(lambda rows, _: apply(warehouse.reopen(), rows))

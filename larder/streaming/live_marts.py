@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import recipes
-from larder.jobs.silver import stored_rules
+from larder.jobs.silver import with_stored_rules
 from larder.operators.keyed import last_per_key
 from larder.plans import marts
-from larder.rules import NameRules
 from larder.schemas import LOAD_KEY, TABLES
+from larder.settings import STANDARD_CLEANING, Cleaning
 from larder.sources.scratch import staged
-from larder.sources.warehouse import Replace, Upsert, Warehouse
+from larder.sources.warehouse import Append, Replace, Warehouse
 from larder.streaming.feed import Feed, cached
 from larder.vocabulary import NUTRIENT_COLUMNS, STAPLES
 
@@ -40,7 +40,7 @@ class _LiveMart:
 
     def keep_current(self, bronze: Feed, target: Warehouse) -> None:
         """Run the stream. It reads only the bronze columns that validity and the contribution need."""
-        valid = bronze.read(target.spark, "bronze_recipes").where(recipes.is_valid())
+        valid = bronze.bronze_rows(target.spark).where(recipes.is_valid())
         versions = valid.select(*LOAD_KEY, recipes.cuisine_tags().alias("cuisines"), *self.contribution)
         bronze.run(self.table, versions, target, self._update)
 
@@ -48,7 +48,7 @@ class _LiveMart:
         warehouse.create_missing(self.versions_table, self.totals_table)
         with cached(versions), staged(self._replacements(warehouse, versions)) as changes:
             warehouse.write(
-                Upsert(self.versions_table, changes.select("new.*")),
+                Append(self.versions_table, changes.select("new.*")),
                 Replace(self.totals_table, self._new_totals(warehouse[self.totals_table], changes)),
             )
         warehouse.publish(Replace(self.table, self.from_totals(warehouse[self.totals_table])))
@@ -90,7 +90,7 @@ def stream_region_nutrients(spark: SparkSession, bronze: Feed, warehouse_folder:
 
 
 def stream_top_ingredients(
-    spark: SparkSession, bronze: Feed, warehouse_folder: str, rules: NameRules | None = None
+    spark: SparkSession, bronze: Feed, warehouse_folder: str, settings: Cleaning = STANDARD_CLEANING
 ) -> None:
     """Keep ``live_top_ingredients`` current: each region's five most used ingredients."""
     target = Warehouse(spark, warehouse_folder)
@@ -98,7 +98,7 @@ def stream_top_ingredients(
         table="live_top_ingredients",
         totals_table="live_ingredient_totals",
         versions_table="live_ingredient_versions",
-        contribution=[recipes.clean_ingredient_names(rules or stored_rules(target)).alias("ingredients")],
+        contribution=[recipes.clean_ingredient_names(with_stored_rules(target, settings)).alias("ingredients")],
         to_totals=_signed_uses,
         from_totals=_top_ingredients,
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs import ingest, silver
 from larder.plans import cleaning, crawl
-from larder.rules import NameRules
 from larder.schemas import SILVER_TABLES
+from larder.settings import STANDARD_CLEANING, Cleaning
+from larder.sources.landing import damaged, intact
 from larder.sources.scratch import staged
 from larder.sources.warehouse import Warehouse
 from larder.streaming.feed import Feed, cached
@@ -16,16 +17,16 @@ def stream_bronze(spark: SparkSession, responses: Feed, warehouse_folder: str) -
 
     def append(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.create_missing("bronze_recipes")
-        with staged(crawl.sightings(batch, completed_axes=None)) as seen:
+        with staged(crawl.sightings(intact(batch), completed_axes=None)) as seen:
             stored_ids, loaded_at = ingest.look_up_bronze(warehouse, seen)
-            warehouse.publish(*ingest.bronze_changes(warehouse, seen, stored_ids, loaded_at))
+            torn = warehouse.append_absent("rejected_lines", damaged(batch))
+            warehouse.publish(*ingest.bronze_changes(warehouse, seen, stored_ids, loaded_at), torn)
 
-    stream = responses.read(spark, "api_responses")
-    responses.run("bronze", stream, Warehouse.create(spark, warehouse_folder), append)
+    responses.run("bronze", responses.lines(spark), Warehouse.create(spark, warehouse_folder), append)
 
 
 def stream_silver(
-    spark: SparkSession, bronze: Feed, warehouse_folder: str, rules: NameRules | None = None
+    spark: SparkSession, bronze: Feed, warehouse_folder: str, settings: Cleaning = STANDARD_CLEANING
 ) -> None:
     """Merge bronze files into silver in any order of arrival, and quarantine the invalid rows.
 
@@ -33,9 +34,9 @@ def stream_silver(
     later load replaces it.
     """
     target = Warehouse.create(spark, warehouse_folder)
-    columns = cleaning.silver_columns(rules or silver.stored_rules(target))
+    columns = cleaning.silver_columns(silver.with_stored_rules(target, settings))
     target.create_missing(*SILVER_TABLES)
-    silver.seed_cuisines(target)
+    silver.seed_cuisines(target, settings)
     target.publish()
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -43,7 +44,7 @@ def stream_silver(
             silver.merge_recipes(warehouse, recipes, silver.quarantine_change(warehouse, batch))
         warehouse.publish()
 
-    bronze.run("silver", bronze.read(spark, "bronze_recipes"), target, merge)
+    bronze.run("silver", bronze.bronze_rows(spark), target, merge)
 
 
 def _newer_than_stored(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

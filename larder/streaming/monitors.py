@@ -13,7 +13,8 @@ from larder.functions.documents import (
 from larder.functions.times import utc_hour
 from larder.plans import crawl
 from larder.schemas import ATTEMPT_KEY, TABLES, VISIT_KEY
-from larder.sources.warehouse import Upsert, Warehouse
+from larder.sources.landing import intact
+from larder.sources.warehouse import Append, Warehouse
 from larder.streaming.feed import Feed
 from larder.vocabulary import PAGE_SIZE
 
@@ -25,7 +26,7 @@ def stream_axis_progress(spark: SparkSession, responses: Feed, warehouse_folder:
     repeats, so no row has to be remembered.
     """
     size = response_page(documents_with("id"))["result_count"].alias("size")
-    pages = responses.read(spark, "api_responses").select(*ATTEMPT_KEY, size)
+    pages = intact(responses.lines(spark)).select(*ATTEMPT_KEY, size)
     landed = F.when(F.col("size").isNotNull(), F.struct("attempt", "size"))
     visits = pages.groupBy(*VISIT_KEY).agg(crawl.per_page(F.min, landed)["size"].alias("page_sizes"))
     next_offset = F.when(~F.col("completed"), F.col("full_pages") * PAGE_SIZE)
@@ -38,7 +39,7 @@ def stream_api_health(spark: SparkSession, responses: Feed, warehouse_folder: st
 
     The key of every attempt is remembered, since a copy may land any time later. Bodies are never parsed.
     """
-    attempts = responses.read(spark, "api_responses").select(*ATTEMPT_KEY, "http_status", "fetched_at")
+    attempts = intact(responses.lines(spark)).select(*ATTEMPT_KEY, "http_status", "fetched_at")
     status = F.col("http_status")
     other_error = (status >= HTTP_FIRST_ERROR) & ~status.isin(HTTP_QUOTA_SPENT, HTTP_RATE_LIMITED)
     hours = (
@@ -60,6 +61,6 @@ def _keep_current(table: str, aggregate: DataFrame, feed: Feed, target: Warehous
     """Upsert the groups that each micro-batch has changed."""
 
     def upsert(warehouse: Warehouse, updated: DataFrame) -> None:
-        warehouse.publish(Upsert(table, updated))
+        warehouse.publish(Append(table, updated))
 
     feed.run(table, aggregate.select(*TABLES[table].columns), target, upsert, output_mode="update")

@@ -1,5 +1,6 @@
 """Building small snapshots, and comparing tables."""
 
+import inspect
 import json
 import math
 from collections.abc import Iterable, Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.catalog import catalog
 from larder.equivalent_sql import equivalent_sql
 from larder.schemas import SILVER_TABLES, TABLES
 from larder.sources.warehouse import Warehouse
@@ -26,10 +28,24 @@ JSON_COLUMNS = ("instructions_raw", "extended_ingredients")
 
 
 def day(number: float) -> datetime:
-    """That many days after the mark that snapshots are assumed to have."""
+    """That many days after silver's mark in the sample snapshots."""
     return datetime(2025, 7, 1, tzinfo=UTC) + timedelta(days=number)
 
 
+def run_query(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """A query of the catalog, with the samples' mark if it takes one."""
+    function = catalog()[name]
+    takes_mark = "assumed_mark" in inspect.signature(function).parameters
+    return function(spark, folder, assumed_mark=day(0)) if takes_mark else function(spark, folder)
+
+
+def land(folder: Path, name: str, *lines: dict | str) -> str:
+    """Write responses, or any other lines, as a JSON file of a landing folder."""
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text("\n".join(json.dumps(line, default=str) if isinstance(line, dict) else line for line in lines))
+    return str(folder)
+
+
 def write_table(path: Path, name: str, rows: list) -> None:
     """Write rows as one Parquet file. A row is a dictionary, or a tuple of the leading columns."""
     schema = to_arrow_schema(StructType.fromDDL(TABLES[name].ddl))

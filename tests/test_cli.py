@@ -23,7 +23,11 @@ def test_a_first_run_builds_every_layer(spark, tmp_path, capsys):
     main(["run", warehouse, "--landing", landing])
     assert json.loads(capsys.readouterr().out)["silver"] == {"rows_read": 1, "rows_skipped": 0}
     main(["stream", warehouse, "api-health", "--source", landing, "--format", "json"])
-    main(["stream", warehouse, "silver", "--source", f"{warehouse}/bronze_recipes"])
+    main(["drain", warehouse, "--settings", '{"whole_words": true}'])
+    main(["edits", warehouse, "--landing", landing])
+    main(["roll-back", warehouse, "99"])
+    assert [set(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()] == [{0}] * 3
+    main(["repair", warehouse, "ledger"])
     main(["repair", warehouse, "stored-names"])
     main(["repair", warehouse, "core"])
     main(["compact", warehouse])

@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 
 from larder.functions import documents, numbers, recipes, text
 from larder.functions.names import clean_name, explain_name
-from larder.rules import DEFAULT_RULES, MAX_RULES, NameRules
+from larder.rules import MAX_RULES, NameRules
+from larder.settings import Cleaning
 from larder.sources.literals import literal_table
 from tests import brute_force
 
+RULES = NameRules.from_phrases(
+    strip_prefix=["approx. ", "some ", "extra "],
+    cut_from=[" in brine", " slices", " cut into thin slices", " an", " -or", "-rinsed", " oz"],
+    reject_start=["note ", "dash "],
+    reject_phrase=["cut into", "see above", "eat th"],
+)
+
 
 def evaluate(spark, expression, inputs, column="value string"):
     table = literal_table(spark, [(value,) for value in inputs], column)
@@ -26,18 +34,17 @@ def test_white_space_is_the_unicode_property():
     assert set(text.WHITE_SPACE) == separators | set("\t\n\v\f\r\x85")
 
 
-def test_default_rules(spark):
+def test_each_stage_of_name_cleaning(spark):
     cases = {
         None: None,
         "": None,
         '"Chicken" Broth': "chicken broth",
-        "ea. eggs": "eggs",
-        "some additional basil": "additional basil",
-        "salsa from a jar": "salsa",
-        "dried oregano": "dried",
-        "lettuce torn into bite-sized pieces": None,
-        "peas from the freezer": "peas",
-        "tuna-drained": "tuna",
+        "approx. eggs": "eggs",
+        "some extra basil": "extra basil",
+        "capers in brine": "capers",
+        "star anise": "star",
+        "fennel cut into thin slices": None,
+        "lentils-rinsed": "lentils",
         "yams -or- squash": "yams",
         "rice-or-quinoa": None,
         "6 garlic": None,
@@ -46,9 +53,9 @@ def test_default_rules(spark):
         "boneless/skinless thighs": "boneless/skinless thighs",
         "sherry 1 tbsp. honey": None,
         "about 2 garlic cloves": None,
-        "sherry 1 tsp honey": "sherry 1",
-        "the dough": None,
-        "tsp pepper": None,
+        "cider 2 oz rum": "cider 2",
+        "note the oven": None,
+        "dash pepper": None,
         "to 8 salmon": None,
         "f water": None,
         "paprika [smoked]": "paprika",
@@ -56,9 +63,9 @@ def test_default_rules(spark):
         "chili (red)": "chili (red",
         "tofu- a block": "tofu",
         "basmati rice-500g": "basmati rice",
-        "pesto - recipe below": "pesto",
-        "pesto recipe below": None,
-        "wheat and rye": None,
+        "aioli - see above": "aioli",
+        "aioli see above": None,
+        "wheat thins": None,
         "xx": None,
         "xxx": "xxx",
         "\U0001f345" * 60: "\U0001f345" * 60,
@@ -66,25 +73,25 @@ def test_default_rules(spark):
         "rice" + ")" * 500_000: "rice",
         "rice" + ")" * 500_000 + "s": None,
     }
-    assert evaluate(spark, clean_name("value", DEFAULT_RULES), cases) == cases
+    assert evaluate(spark, clean_name("value", RULES), cases) == cases
 
 
 def test_whole_word_matching_spares_words(spark):
     cases = {
-        "dried oregano": "dried oregano",
-        "dried oregano or thyme": "dried oregano",
-        "wheat and rye": "wheat and rye",
-        "first heat a pan": None,
-        "\U00020000heat a pan": "\U00020000heat a pan",
+        "star anise": "star anise",
+        "star anise an ounce": "star anise",
+        "wheat thins": "wheat thins",
+        "now eat th ese": None,
+        "\U00020000eat th ese": "\U00020000eat th ese",
     }
-    assert evaluate(spark, clean_name("value", DEFAULT_RULES, whole_words=True), cases) == cases
+    assert evaluate(spark, clean_name("value", RULES, whole_words=True), cases) == cases
 
 
-@pytest.mark.parametrize("rules", [DEFAULT_RULES, NameRules(())], ids=["default rules", "no rules"])
+@pytest.mark.parametrize("rules", [RULES, NameRules(())], ids=["some rules", "no rules"])
 def test_names_glued_from_random_fragments(spark, rules):
     random = Random(0)
     fragments = [*' "[)-=/\n\xa0\N{ARABIC-INDIC DIGIT THREE}É7gx', "to", "rice", "Bean", "- ", "-or-", " / "] * 6
-    fragments += [rule.phrase for rule in DEFAULT_RULES.rules] + ["onion", " oil"] * 60
+    fragments += [rule.phrase for rule in RULES.rules] + ["onion", " oil"] * 60
     names = {"".join(random.choices(fragments, k=random.randrange(7))) for _ in range(4000)}
     outputs = F.struct(clean_name("value", rules), clean_name("value", rules, True), explain_name("value", rules))
     for raw, (plain, whole_words, explanation) in evaluate(spark, outputs, names).items():
@@ -137,6 +144,7 @@ def test_shares_that_doubles_confuse_stay_apart(spark):
 
 def test_only_wholly_valid_json_arrays_are_parsed(spark):
     damaged = [None, "", "null", '{"id": 1}', '[{"id": 1}] x', '[{"id": 1}]}', '[{"id": 1},', "[{'id': 1}]"]
+    damaged += [f'[{{"id": 1}}]{rest}' for rest in (', "title": "x"', ', "value": []', ', "other": null}', '}, "more": {"a": 1')]
     cases = dict.fromkeys(damaged) | {
         " [ ] ": [],
         '[{"id": 1, "other": {}}, {"id": "one"}]': [Row(id=1), Row(id=None)],
@@ -145,6 +153,13 @@ def test_only_wholly_valid_json_arrays_are_parsed(spark):
     assert evaluate(spark, documents.parse_array("value", "array<struct<id: bigint>>"), cases) == cases
 
 
+def test_a_body_that_goes_on_after_its_value_decides_nothing(spark):
+    bodies = {'{"results": [{"id": 7}]}': "ok", '{"results": [{"id": 7}]}, "offset": 0': None, "[]": None, "null": None}
+    responses = literal_table(spark, [(body, 200) for body in bodies], "body string, http_status int")
+    verdict = documents.response_page(documents.documents_with("id"))["verdict"]
+    assert dict(responses.select("body", verdict).collect()) == bodies
+
+
 def test_the_first_entry_of_a_nutrient_wins(spark):
     cases = {
         '[{"name": "FAT", "amount": 3}, {"name": "Fat", "amount": 9}]': Decimal(3),
@@ -170,5 +185,5 @@ def test_the_first_recognized_item_of_each_clean_name_is_kept(spark):
         {"id": 0, "nameClean": "tomato", "amount": 1}, {"id": -1, "nameClean": "some tomato", "unit": "Cup"},
         {"id": 2, "nameClean": "tomato", "amount": 5}, {"id": 3, "name": "basil"}, {"id": 4, "nameClean": "6 figs"}
     ]"""
-    cleaned = evaluate(spark, recipes.clean_ingredients(DEFAULT_RULES), [items], "extended_ingredients string")
+    cleaned = evaluate(spark, recipes.clean_ingredients(Cleaning(RULES)), [items], "extended_ingredients string")
     assert cleaned[items] == [("tomato", None, "cups")]

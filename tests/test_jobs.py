@@ -9,32 +9,36 @@ from pyspark.sql import functions as F
 from larder.equivalent_sql import equivalent_sql
 from larder.jobs import gold, ingest, repair, silver, transfer
 from larder.jobs.chain import run_chain
-from larder.jobs.marks import SNAPSHOT_MARK, read_mark
-from larder.operators import dimensions
+from larder.jobs.marks import read_mark
+from larder.operators import dimensions, keyed
 from larder.plans import crawl, marts
-from larder.rehearsals import gold as gold_rehearsals
 from larder.rehearsals import silver as silver_rehearsals
 from larder.reports import audit
-from larder.rules import DEFAULT_RULES
+from larder.rules import NameRules
 from larder.schemas import DIMENSIONS, LINK_TABLES, SILVER_TABLES
+from larder.settings import Cleaning
 from larder.sources.database import Database
-from larder.sources.warehouse import Warehouse
+from larder.sources.landing import Landing
+from larder.sources.warehouse import Replace, Warehouse
 from tests.support import (
     SNAPSHOT_TABLES,
     assert_same_rows,
     contents,
     day,
     duck,
+    land,
     load,
     query,
     response,
     rows,
+    run_query,
     snapshot,
 )
 
 INGEST_TABLES = (
     "bronze_recipes", "rejected_records", "page_attempts", "page_yields", "completed_axes", "crawl_batches",
 )
+WITHOUT_SOME = Cleaning(NameRules.from_phrases(strip_prefix=["some "]))
 
 
 def fail(*_):
@@ -116,7 +120,7 @@ def test_from_bronze_to_the_four_marts(spark, small):
 
 
 def test_ingest_stores_its_progress_and_a_rerun_changes_nothing(spark, awkward):
-    warehouse, landing = Warehouse(spark, awkward).branch(), f"{awkward}/api_responses.parquet"
+    warehouse, landing = Warehouse(spark, awkward).trial(), f"{awkward}/api_responses.parquet"
     counts = ingest.ingest(spark, landing, warehouse.folder, "parquet")
     stored = warehouse.reopen()
     statements = {
@@ -136,7 +140,7 @@ def test_ingest_stores_its_progress_and_a_rerun_changes_nothing(spark, awkward):
 def test_a_restarted_ingest_credits_what_the_dead_run_wrote(spark, tmp_path):
     folder = snapshot(tmp_path, api_responses=[response(1, [1, 2]), response(2, [2, 3])])
     warehouse = Warehouse(spark, folder)
-    ingest.append_recipes(warehouse, warehouse["api_responses"].where("axis_seq = 1"))
+    ingest.append_recipes(warehouse, Landing(land(tmp_path / "early", "1.json", response(1, [1, 2])), "json"))
     assert warehouse.reopen()["completed_axes"].isEmpty()
 
     ingest.ingest(spark, f"{folder}/api_responses.parquet", folder, "parquet")
@@ -146,12 +150,47 @@ def test_a_restarted_ingest_credits_what_the_dead_run_wrote(spark, tmp_path):
     assert rows(stored["crawl_batches"], "status", "rows_written") == [("success", 3)]
 
 
-def test_an_ingest_parses_only_the_responses_that_are_new(spark, tmp_path, monkeypatch):
-    warehouse = Warehouse(spark, snapshot(tmp_path, api_responses=[response(1, [1]), response(2, [2])]))
-    ingest.append_recipes(warehouse, warehouse["api_responses"].where("axis_seq = 1"))
-    monkeypatch.setattr(crawl, "sightings", Mock(wraps=crawl.sightings))
-    ingest.append_recipes(warehouse, warehouse["api_responses"])
-    assert rows(crawl.sightings.call_args.args[0], "axis_seq") == [(2,)]
+@pytest.fixture(params=[0, keyed.MAX_BROADCAST_KEYS])
+def any_broadcast_limit(request, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", request.param)
+
+
+@pytest.mark.usefixtures("any_broadcast_limit")
+def test_an_ingest_works_only_on_new_files_responses_and_runs(spark, tmp_path, monkeypatch):
+    landing, folder = land(tmp_path / "landing", "old.json", response(1, [1])), str(tmp_path / "warehouse")
+    ingest.ingest(spark, landing, folder)
+    land(tmp_path / "landing", "new [1].json", response(1, [1]), response(2, [2], batch_id=2))
+    parsed, summarized, sightings, summaries = [], [], crawl.sightings, crawl.visit_summaries
+    monkeypatch.setattr(ingest, "landed_lines", Mock(wraps=ingest.landed_lines))
+    monkeypatch.setattr(crawl, "sightings", lambda *given: parsed.extend(rows(given[0], "axis_seq")) or sightings(*given))
+    monkeypatch.setattr(
+        crawl, "visit_summaries", lambda *logs: summarized.extend(rows(logs[0], "batch_id")) or summaries(*logs)
+    )
+    assert ingest.ingest(spark, landing, folder)["bronze_recipes"] == 1
+    assert [path.split("/")[-1] for path in ingest.landed_lines.call_args.args[1]] == ["new [1].json"]
+    assert (parsed, summarized) == ([(2,)], [(2,)])
+
+
+@pytest.mark.usefixtures("any_broadcast_limit")
+def test_a_skipped_response_is_ingested_once_its_axis_leaves_the_checkpoint(spark, tmp_path):
+    landing = land(tmp_path / "landing", "1.json", response(1, [1]), response(2, [2]))
+    folder = snapshot(tmp_path / "warehouse", completed_axes=[("Cuisine 1", "__none__", day(1), 0)])
+    ingest.ingest(spark, landing, folder)
+    warehouse = Warehouse(spark, folder)
+    assert rows(warehouse["bronze_recipes"], "recipe_id") == [(2,)]
+    warehouse.publish(Replace("completed_axes", warehouse["completed_axes"].where("cuisine != 'Cuisine 1'")))
+    ingest.ingest(spark, landing, folder)
+    assert rows(warehouse.reopen()["bronze_recipes"], "recipe_id") == [(1,), (2,)]
+    assert rows(warehouse.reopen()["page_yields"], "axis_seq", "new_written") == [(1, 1), (2, 1)]
+
+
+def test_torn_lines_are_set_aside_with_their_file_and_the_rest_is_stored(spark, tmp_path):
+    # The first two lines are damaged on purpose.
+    landing = land(tmp_path / "landing", "1.json", '{"batch_id": 1, "bo', '{"batch_id": 1}', response(1, [1, 2]))
+    counts = ingest.ingest(spark, landing, str(tmp_path / "warehouse"))
+    assert (counts["bronze_recipes"], counts["rejected_lines"]) == (2, 2)
+    rejected = rows(Warehouse(spark, str(tmp_path / "warehouse"))["rejected_lines"])
+    assert [(file[-6:], line) for file, line in rejected] == [("1.json", '{"batch_id": 1, "bo'), ("1.json", '{"batch_id":1}')]
 
 
 def test_new_rows_are_stamped_after_stored_ones_whatever_the_clock_says(spark, tmp_path):
@@ -176,11 +215,11 @@ def test_a_failed_ingest_closes_the_ledger_and_stops_the_chain(spark, tmp_path,
 
 
 def test_a_replayed_silver_load_keeps_ids_and_a_rerun_reads_nothing(spark, awkward):
-    warehouse = silver_rehearsals.branch_with_mark(spark, awkward, SNAPSHOT_MARK)
+    warehouse = silver_rehearsals.trial_with_mark(spark, awkward, day(0))
     tables = (*SILVER_TABLES, "rejected_loads")
     silver.merge_waiting_rows(warehouse.reopen())
     crashed = warehouse.reopen()
-    assert read_mark(crashed) == SNAPSHOT_MARK
+    assert read_mark(crashed) == day(0)
     assert statuses(crashed) == [("silver", "merged")]
 
     silver.load_silver(spark, warehouse.folder)
@@ -213,7 +252,7 @@ def test_a_second_backfill_arrives_at_the_same_tables(spark, small):
 
 
 def test_a_failed_refresh_leaves_the_previous_marts(spark, awkward, monkeypatch):
-    warehouse = Warehouse(spark, awkward).branch()
+    warehouse = Warehouse(spark, awkward).trial()
     gold.refresh_gold(spark, warehouse.folder)
     published = contents(warehouse.reopen(), marts.MART_NAMES)
     mart = warehouse.reopen()["diet_options_by_region"]
@@ -225,12 +264,12 @@ def test_a_failed_refresh_leaves_the_previous_marts(spark, awkward, monkeypatch)
 
 
 def test_the_chain_equals_its_stages_and_can_be_run_again(spark, folder, tmp_path):
-    warehouse = silver_rehearsals.branch_with_mark(spark, folder, SNAPSHOT_MARK)
+    warehouse = silver_rehearsals.trial_with_mark(spark, folder, day(0))
     landing = f"{folder}/api_responses.parquet"
     ingest.ingest(spark, landing, warehouse.folder, "parquet")
     silver.load_silver(spark, warehouse.folder)
     expected = digest_by_sql(warehouse.reopen(), tmp_path)
-    assert_same_rows(gold_rehearsals.run_all_layers(spark, folder), expected)
+    assert_same_rows(run_query(spark, "run_all_layers", folder), expected)
 
     counts = run_chain(spark, landing, warehouse.folder, "parquet")
     assert (counts["ingest"]["bronze_recipes"], counts["silver"]["rows_read"]) == (0, 0)
@@ -238,7 +277,7 @@ def test_the_chain_equals_its_stages_and_can_be_run_again(spark, folder, tmp_pat
 
 
 def test_gold_changes_after_load(spark, folder, tmp_path):
-    warehouse = silver_rehearsals.branch_with_mark(spark, folder, SNAPSHOT_MARK)
+    warehouse = silver_rehearsals.trial_with_mark(spark, folder, day(0))
     silver.load_silver(spark, warehouse.folder)
     old = {row[:3]: row[3:] for row in query(folder, "FROM digest", digest="refresh_gold")}
     new = {row[:3]: row[3:] for row in rows(digest_by_sql(warehouse.reopen(), tmp_path))}
@@ -247,7 +286,7 @@ def test_gold_changes_after_load(spark, folder, tmp_path):
         kind = "added" if key not in old else "removed" if key not in new else "changed"
         values, ranks = zip(old.get(key, (None, None)), new.get(key, (None, None)), strict=True)
         expected.append((*key, kind, *values, *ranks))
-    assert rows(gold_rehearsals.gold_changes_after_load(spark, folder)) == expected
+    assert rows(run_query(spark, "gold_changes_after_load", folder)) == expected
 
 
 def test_seed_cuisine_dimension(spark, folder):
@@ -277,15 +316,15 @@ def test_grow_dimensions(spark, folder):
 
 
 def test_replaying_the_repair_jobs_changes_only_updated_at(spark, awkward):
-    warehouse = Warehouse(spark, awkward).branch()
+    warehouse = Warehouse(spark, awkward).trial()
     stamps = dict(rows(warehouse["silver_recipes"], "recipe_id", "updated_at"))
     states = []
     for _ in range(2):
         silver.seed_cuisines(warehouse)
-        repair.grow_dimensions(warehouse, DEFAULT_RULES)
+        repair.grow_dimensions(warehouse, WITHOUT_SOME)
         repair.reload_core(warehouse)
         repair.reload_tags(warehouse)
-        repair.reload_ingredients(warehouse, DEFAULT_RULES)
+        repair.reload_ingredients(warehouse, WITHOUT_SOME)
         states.append(contents(warehouse.reopen(), SILVER_TABLES, "updated_at"))
     assert states[0] == states[1]
 
@@ -295,7 +334,7 @@ def test_replaying_the_repair_jobs_changes_only_updated_at(spark, awkward):
 
 
 def test_each_distinct_row_is_either_valid_or_rejected(spark, awkward):
-    warehouse = Warehouse(spark, awkward).branch()
+    warehouse = Warehouse(spark, awkward).trial()
     repair.split_bronze(warehouse)
     bronze, rejected = warehouse["bronze_recipes"].distinct(), warehouse["rejected_loads"]
     assert rows(warehouse["valid_loads"].union(rejected.select(*bronze.columns))) == rows(bronze)
@@ -306,7 +345,7 @@ def test_recleaning_keeps_the_ids_of_stored_names(spark, tmp_path):
     names = [(1, "some rice"), (2, "rice"), (3, "some some rice"), (4, "2 eggs"), (5, "some figs")]
     links = [(1, ingredient_id, float(ingredient_id)) for ingredient_id in range(1, 7)]
     warehouse = Warehouse(spark, snapshot(tmp_path, dim_ingredients=names, recipe_ingredients=links))
-    repair.reclean_ingredients(warehouse, DEFAULT_RULES)
+    repair.reclean_ingredients(warehouse, WITHOUT_SOME)
     stored = warehouse.reopen()
     *kept, (new_id, new_name) = rows(stored["dim_ingredients"])
     assert (kept, new_name) == ([(1, "some rice"), (2, "rice")], "figs")
@@ -314,15 +353,15 @@ def test_recleaning_keeps_the_ids_of_stored_names(spark, tmp_path):
 
 
 def test_no_row_is_late_after_a_recovery_and_the_mark_stays(spark, awkward):
-    warehouse = silver_rehearsals.branch_with_mark(spark, awkward, SNAPSHOT_MARK)
+    warehouse = silver_rehearsals.trial_with_mark(spark, awkward, day(0))
     assert not audit.late_bronze_rows(spark, warehouse.folder).isEmpty()
-    repair.recover_late_rows(warehouse, DEFAULT_RULES)
+    repair.recover_late_rows(warehouse, WITHOUT_SOME)
     assert audit.late_bronze_rows(spark, warehouse.folder).isEmpty()
-    assert read_mark(warehouse.reopen()) == SNAPSHOT_MARK
+    assert read_mark(warehouse.reopen()) == day(0)
 
 
 def test_pruning_takes_out_the_orphan_links_and_no_others(spark, awkward):
-    warehouse = Warehouse(spark, awkward).branch()
+    warehouse = Warehouse(spark, awkward).trial()
     link_count = sum(warehouse[name].count() for name in LINK_TABLES)
     for _ in range(2):
         repair.prune_orphan_links(warehouse)

@@ -179,30 +179,56 @@ def test_communities_recover_planted_families(spark, tmp_path):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, families))
 
 
-def test_communities_are_denser_than_chance(spark, folder):
-    result = flavours.ingredient_communities(spark, folder).collect()
+@pytest.fixture(params=["sf0.1", "sample", "awkward", "empty"])
+def any_folder(request):
+    """The usual snapshots, and the largest sample too."""
+    if request.param.startswith("sf"):
+        return str(request.getfixturevalue("samples") / request.param)
+    return request.getfixturevalue(request.param)
+
+
+def test_communities_cover_all_used_ingredients_and_are_denser_than_chance(spark, any_folder):
+    result = flavours.ingredient_communities(spark, any_folder).collect()
+    used = "FROM dim_ingredients SEMI JOIN recipe_ingredients USING (ingredient_id) WHERE ingredient_name <> 'salt'"
+    assert {row[:2] for row in result} == set(query(any_folder, used))
     sizes = Counter(row.community_id for row in result)
     assert all(row.community_size == sizes[row.community_id] for row in result)
     assert len({row.ingredient_id for row in result}) == len(result)
     if len(result) >= 100:
         assert mean(row.inside_share for row in result) > 2 * mean(row.expected_share for row in result)
+        common = [row for row in result if row.use_count >= 5]
+        assert mean(row.inside_share for row in common) > 2 * mean(row.expected_share for row in common)
+        assert result[0].modularity > 0.05
 
 
-def test_substitutes_keep_the_role_and_fit_the_diet(spark, tmp_path):
+def test_substitutes_keep_the_role_among_500_commoner_ingredients_and_100_units(spark, tmp_path):
     random = np.random.default_rng(0)
     swaps = {"duck": "tofu", "lard": "olive oil", "gelatin": "agar"}
-    dishes, tags = [], []
+    dishes = []
     for recipe_id in range(600):
         original = list(swaps)[recipe_id % 3]
-        vegan = recipe_id % 2 == 0
         company = [f"with {swaps[original]} {number}" for number in random.choice(10, 4)]
-        dishes.append([swaps[original] if vegan else original, *company])
-        tags.append((recipe_id, 1 if vegan else 2))
-    folder = kitchen(tmp_path, dishes, recipe_diets=tags, dim_diets=[(1, "vegan"), (2, "paleo")])
-    best = substitutes.ingredient_substitutes(spark, folder).where("rank = 1")
+        dishes.append([swaps[original] if recipe_id % 2 == 0 else original, *company])
+    dishes += [[f"common {number}" for number in random.choice(500, 10)] for _ in range(8000)]
+    ids = {name: number for number, name in enumerate(sorted({name for dish in dishes for name in dish}))}
+    links = [
+        (recipe_id, ids[name], 1.0, f"unit {ids[name] % 100}" if name.startswith("common") else "g")
+        for recipe_id, dish in enumerate(dishes)
+        for name in set(dish)
+    ]
+    folder = snapshot(
+        tmp_path / "kitchen",
+        dim_ingredients=[(number, name) for name, number in ids.items()],
+        recipe_ingredients=links,
+        dim_diets=[(0, "vegan"), (1, "paleo")],
+        recipe_diets=[(recipe_id, recipe_id % 2) for recipe_id in range(len(dishes))],
+    )
+    best = substitutes.ingredient_substitutes(spark, folder, model_folder=str(tmp_path)).where("rank = 1")
     assert rows(best, "diet_name", "ingredient_name", "substitute_name") == sorted(
         ("vegan", *swap) for swap in swaps.items()
     )
+    (metrics,) = stored_metrics(spark, tmp_path)
+    assert metrics.test_swaps > 20 and metrics.hit_rate > 0.9 and metrics.baseline_hit_rate < 0.1
 
 
 def test_in_equal_company_the_substitute_is_measured_like_the_original(spark, tmp_path):

@@ -7,14 +7,16 @@ import pytest
 from larder.catalog import catalog
 from larder.plans import cleaning, crawl
 from larder.rules import DEFAULT_RULES
+from larder.schemas import LINK_TABLES
+from larder.settings import Cleaning
 from larder.sources.warehouse import Warehouse
-from tests.support import as_if_large, physical_plan
+from tests.support import as_if_large, physical_plan, run_query
 
 
 @pytest.fixture
 def plan_of(spark, sample):
     with as_if_large(spark):
-        yield lambda name: physical_plan(catalog()[name](spark, sample))
+        yield lambda name: physical_plan(run_query(spark, name, sample))
 
 
 def shuffle_keys(plan):
@@ -23,7 +25,7 @@ def shuffle_keys(plan):
 
 def test_parsing_and_cleaning_need_neither_python_nor_a_shuffle(spark, sample):
     tables = Warehouse(spark, sample)
-    cleaned = tables["bronze_recipes"].select(cleaning.silver_columns(DEFAULT_RULES))
+    cleaned = tables["bronze_recipes"].select(cleaning.silver_columns(Cleaning(DEFAULT_RULES)))
     for plan in map(physical_plan, [cleaned, crawl.sightings(tables["api_responses"], None)]):
         assert "Python" not in plan
         assert shuffle_keys(plan) == []
@@ -61,10 +63,28 @@ def test_rankings_are_cut_before_their_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit [^\n]*Partial", plan_of(name))
 
 
-def test_the_top_recipes_are_found_without_shuffling_a_table(plan_of):
-    plan = plan_of("top_recipes_by_nutrient")
-    assert "TakeOrderedAndProject" in plan
-    assert ["recipe_id"] not in shuffle_keys(plan)
+def test_the_top_recipes_take_two_scans_of_the_core_table_and_shuffle_none_of_it(spark, plan_of, monkeypatch):
+    frame, collected = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: collected.append(physical_plan(rows)) or collect(rows))
+    texts = plan_of("top_recipes_by_nutrient")
+    (ranking,) = collected
+    assert ranking.count("FileScan") == 1 and "instructions_text" not in ranking
+    assert re.search(r"WindowGroupLimit [^\n]*Partial", ranking) and shuffle_keys(ranking) == [["nutrient"]]
+    (scan,) = re.findall(r"FileScan[^\n]*silver_recipes[^\n]*", texts)
+    assert re.search(r"PushedFilters: [^\n]*In\(recipe_id", scan)
+
+
+def test_the_audit_reads_each_link_table_twice(plan_of):
+    plan = plan_of("integrity_audit")
+    assert [len(re.findall(rf"FileScan[^\n]*/{links}", plan)) for links in LINK_TABLES] == [2, 2, 2]
+
+
+@pytest.mark.parametrize("name", ["extract_recipe_ingredients", "flatten_instructions"])
+def test_only_copied_loads_are_shuffled_and_never_by_their_json(plan_of, name):
+    plan = plan_of(name)
+    assert shuffle_keys(plan) == [["recipe_id", "loaded_at"]]
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
 def test_the_rows_of_a_large_crawl_run_are_spread_by_a_salt(plan_of):

@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from larder.sources import warehouse as warehouse_module
+from larder.jobs.compaction import compact_tables
+from larder.operators.versions import replacing
 from larder.sources.database import Database
 from larder.sources.landing import land_as_json, read_landed
 from larder.sources.literals import literal_table
-from larder.sources.releases import ConflictError
 from larder.sources.scratch import materialize, scratch_path, shared_folder, staged
-from larder.sources.warehouse import Append, Replace, Upsert, Warehouse
+from larder.sources.warehouse import Append, Replace, Warehouse
 from tests.support import as_if_large, assert_same_rows, physical_plan, rows, snapshot
 
 LINKS = "recipe_diets"
@@ -49,75 +49,64 @@ def test_writes_are_seen_only_once_published_and_never_by_earlier_readers(wareho
     assert reader[LINKS].count() == 3
 
 
-def test_upserts_replace_by_key_even_with_no_rows(spark, warehouse, links):
-    warehouse.publish(Upsert(LINKS, links((3, 1), (4, 1)), recipe_keys(spark, 1, 3, 4)))
-    warehouse.publish(Append(LINKS, links((1, 9), (5, 5))))
-    warehouse.publish(Upsert(LINKS, links((3, 2)), recipe_keys(spark, 3, 5)))
-    assert rows(warehouse.reopen()[LINKS]) == [(1, 9), (2, 1), (3, 2), (4, 1)]
+def test_a_load_supersedes_its_keys_even_with_no_rows(spark, warehouse, links):
+    assert warehouse.publish(Append(LINKS, replacing(links((3, 1), (4, 1)), recipe_keys(spark, 1, 3, 4)))) == {LINKS: 2}
+    warehouse.publish(Append(LINKS, links((3, 9), (5, 5))))
+    warehouse.publish(Append(LINKS, replacing(links(), recipe_keys(spark, 5))))
+    assert rows(warehouse.reopen()[LINKS]) == [(2, 1), (3, 9), (4, 1)]
 
 
-def test_an_upsert_without_keys_replaces_what_its_rows_name(warehouse, links):
-    warehouse.publish(Upsert(LINKS, links((1, 7), (3, 1))))
-    assert rows(warehouse.reopen()[LINKS]) == [(1, 7), (2, 1), (3, 1)]
+def test_over_fifty_loads_each_writes_only_its_own_rows_and_a_read_takes_one_join(spark, warehouse, links):
+    for number in range(50):
+        assert warehouse.publish(Append(LINKS, links((1, number), (number + 10, 1)))) == {LINKS: 2}
+    assert spark.read.parquet(f"{warehouse.folder}/{LINKS}").count() == 100
+    assert physical_plan(warehouse[LINKS]).count("Join") == 1
+    assert rows(warehouse[LINKS].where("recipe_id < 11")) == [(1, 49), (2, 1), (10, 1)]
 
 
-def test_many_upserts_are_folded_without_rewriting_the_bulk(spark, warehouse, links, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERTS", 2)
-    (bulk,) = warehouse.folders(LINKS)
-    warehouse.publish(Upsert(LINKS, links((3, 5)), recipe_keys(spark, 1, 3)))
-    warehouse.publish(Append(LINKS, links((4, 4), (5, 5))))
-    warehouse.publish(Upsert(LINKS, links((3, 6), (4, 6))))
-    warehouse.publish(Upsert(LINKS, links((3, 7))))
-    first, folded = warehouse.reopen().folders(LINKS)
-    assert (first, rows(spark.read.parquet(folded))) == (bulk, [(3, 7), (4, 6), (5, 5)])
-    assert rows(warehouse.reopen()[LINKS]) == [(2, 1), (3, 7), (4, 6), (5, 5)]
-
-
-def test_a_look_up_drops_rows_before_an_upsert_can_shuffle_them(spark, warehouse, links):
-    warehouse.publish(Upsert(LINKS, links((1, 7), (3, 1))))
+def test_a_look_up_drops_rows_before_they_can_be_shuffled(spark, warehouse, links):
+    warehouse.publish(Append(LINKS, links((1, 7), (3, 1))))
     with as_if_large(spark):
         found = warehouse.look_up(LINKS, recipe_keys(spark, 1, 2))
         plan = physical_plan(found)
-    assert plan.index("LeftAnti") < plan.index("LeftSemi") < plan.index("FileScan")
+    assert plan.index("LeftOuter") < plan.index("LeftSemi") < plan.index("FileScan")
     assert rows(found) == [(1, 7), (2, 1)]
 
 
 def test_changes_without_rows_add_no_folder(warehouse, links):
     warehouse.publish(Append(LINKS, links()))
-    warehouse.publish(Upsert(LINKS, links()))
     assert len(warehouse.reopen().folders(LINKS)) == 1
 
 
+def test_the_load_of_a_dead_job_is_never_read(warehouse, links):
+    warehouse.reopen().write(Append(LINKS, links((8, 8))))
+    warehouse.publish(Append(LINKS, links((9, 9))))
+    assert rows(warehouse.reopen()[LINKS].where("recipe_id > 2")) == [(9, 9)]
+    assert warehouse.unused_folders() == [f"{warehouse.folder}/{LINKS}/load=1"]
+
+
 def test_compacting_leaves_one_folder_and_lists_the_others(spark, warehouse, links):
-    warehouse.publish(Upsert(LINKS, links((1, 7)), recipe_keys(spark, 1)))
+    warehouse.publish(Append(LINKS, replacing(links((1, 7)), recipe_keys(spark, 1))))
     assert warehouse.unused_folders() == []
-    warehouse.compact()
-    (folder,) = warehouse.folders(LINKS)
-    assert rows(spark.read.parquet(folder)) == [(1, 7), (2, 1)]
-    assert [path.split("/")[-2] for path in warehouse.unused_folders()] == [LINKS, "upserted_keys"]
+    compact_tables(warehouse)
+    (folder,) = warehouse.reopen().folders(LINKS)
+    assert rows(spark.read.parquet(folder), "recipe_id", "diet_id") == [(1, 7), (2, 1)]
+    assert [path.split("/")[-2] for path in warehouse.unused_folders()] == [LINKS]
     assert folder not in warehouse.unused_folders()
 
 
-def test_a_branch_leaves_its_source_untouched(warehouse, links, tmp_path):
+def test_a_trial_leaves_its_source_untouched(warehouse, links, tmp_path):
     files = sorted(tmp_path.rglob("*"))
-    branch = warehouse.branch()
-    branch.publish(Append(LINKS, links((9, 9))))
-    assert branch.reopen()[LINKS].count() == 4
+    trial = warehouse.trial()
+    trial.publish(Append(LINKS, links((9, 9))))
+    assert trial.reopen()[LINKS].count() == 4
     assert sorted(tmp_path.rglob("*")) == files
 
 
-def test_writers_of_different_tables_keep_each_others_work(warehouse, links):
-    other = warehouse.reopen()
-    other.publish(Replace("recipe_cuisines", links((8, 8)).toDF("recipe_id", "cuisine_id")))
-    warehouse.publish(Replace(LINKS, links((7, 7))))
-    latest = warehouse.reopen()
-    assert (rows(latest[LINKS]), rows(latest["recipe_cuisines"])) == ([(7, 7)], [(8, 8)])
-
-
-def test_the_second_writer_of_a_table_is_refused(warehouse, links):
+def test_a_second_writer_is_refused(warehouse, links):
     warehouse.reopen().publish(Append(LINKS, links((8, 8))))
-    with pytest.raises(ConflictError, match=LINKS):
-        warehouse.publish(Append(LINKS, links((8, 8))))
+    with pytest.raises(RuntimeError, match="one writer"):
+        warehouse.publish(Append(LINKS, links((9, 9))))
     assert warehouse.reopen()[LINKS].count() == 4
 
 

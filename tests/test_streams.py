@@ -5,18 +5,17 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from larder.rehearsals.streams import stream_ingest_bronze
 from larder.sources.warehouse import Warehouse
 from larder.streaming import live_marts, loads, monitors
 from larder.streaming.feed import Feed
-from tests.support import day, load, query, response, rows, snapshot, write_table
+from tests.support import day, land, load, response, rows, snapshot, write_table
 
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
     """Add a file to a feed and run a job, which first dies between its write and saving its progress."""
     warehouse = snapshot(tmp_path / "warehouse", dim_cuisines=[(1, "Thai", "Asia"), (2, "Irish", "Europe")])
-    feed, run = Feed(str(tmp_path / "feed"), files_per_batch=1), Feed.run
+    feed, run = Feed(str(tmp_path / "feed"), bytes_per_batch=1), Feed.run
 
     def run_and_die(self, name, stream, target, apply, **options):
         def apply_and_die(*arguments):
@@ -50,15 +49,18 @@ def test_a_recipe_stays_as_its_first_micro_batch_had_it(deliver):
     assert rows(stored["rejected_records"], "axis_seq", "item_index", "title") == [(5, 2, "No id")]
 
 
-def test_streamed_ingest_appends_one_real_record_per_new_id(spark, folder):
-    statement = """
-        SELECT recipe_id, title, cuisine, batch_id, fetched_at FROM r ANTI JOIN bronze_recipes USING (recipe_id)
-        WHERE recipe_id IS NOT NULL
-    """
-    records = set(query(folder, statement, r="records"))
-    appended = rows(stream_ingest_bronze(spark, folder))
-    assert [row[0] for row in appended] == sorted({row[0] for row in records})
-    assert set(appended) <= records
+def test_a_torn_line_is_set_aside_and_the_stream_goes_on(spark, tmp_path):
+    landing = land(tmp_path / "landing", "1.json", '{"batch_id": 1, "bo', response(1, [1]))
+    loads.stream_bronze(spark, Feed(landing, "json"), str(tmp_path / "warehouse"))
+    stored = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert rows(stored["bronze_recipes"], "recipe_id") == [(1,)]
+    assert rows(stored["rejected_lines"], "line") == [('{"batch_id": 1, "bo',)]
+
+
+def test_a_stream_refuses_the_folder_that_holds_unpublished_bronze(spark, tmp_path):
+    (tmp_path / "bronze_recipes").mkdir()
+    with pytest.raises(ValueError, match="drain_backlog"):
+        loads.stream_silver(spark, Feed(str(tmp_path / "bronze_recipes")), str(tmp_path))
 
 
 def test_an_older_version_that_arrives_late_does_not_win_in_silver(deliver):
