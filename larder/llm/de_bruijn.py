@@ -41,13 +41,17 @@ def repeated_paths(texts: DataFrame, k: int, stage: Materializer, edge_bits: int
     )
     pieces = with_flag(pieces, stage(ways_in.where("branches").select("piece")), "branches")
     head = F.when(F.col("branches") | F.isnull("previous"), F.struct(F.col("piece").alias("path"), "start"))
-    along = pieces.withColumn("head", F.last(head, ignorenulls=True).over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    so_far = in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    along = pieces.withColumn("head", F.last(head, ignorenulls=True).over(so_far))
     return along.groupBy("key", "head.path", "head.start").agg(F.sum("n_edges").alias("n_edges"))
 
 
 def _stretches(texts: DataFrame, k: int, edge_bits: int) -> DataFrame:
-    """Runs of a text's edges with the same ``minimizer``. Common n-grams come last in the order, so a phrase that is
-    everywhere is the minimizer only of windows that consist of such phrases."""
+    """Runs of a text's edges with the same ``minimizer``.
+
+    Common n-grams come last in the order, so a phrase that is everywhere is the minimizer only of windows that
+    consist of such phrases.
+    """
     size = min(_MINIMIZER_WORDS, k)
     commonness = measure_commonness(texts, lambda batch: gram_hashes(Words.of(batch).hashes(), size))
 

@@ -59,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle: int = 5, threshold: float
 
 
 def _group_texts(docs: DataFrame, shingle: int, threshold: float, orders: int) -> DataFrame:
-    """Per distinct text: its ``key``, its set's ``size``, and the ``first_id`` and ``key`` of its group's ``leader``."""
+    """Per distinct text: its ``key`` and ``size``, and the ``first_id`` and ``key`` of its group's ``leader``."""
     if not (0 < threshold <= 1 and shingle >= 1 and orders >= 1):
         raise ValueError("The threshold must be above 0 and at most 1, and shingle and orders at least 1")
     with workspace(docs.sparkSession) as stage:
@@ -155,11 +155,16 @@ class _SelfJoin:
         nodes = self.stage(pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct())
         texts = key_filter(nodes)(self.texts).join(nodes.hint("shuffle_hash"), "node", "left_semi")
         sets = self.stage(self.shingling.whole_sets(texts, self.other_orders))
-        pairs = pairs.join(_side(sets, "a"), "node_a").join(_side(sets, "b"), "node_b")
-        filters = [f"arrays_overlap(prefix_{order}_a, prefix_{order}_b)" for order in self.other_orders]
-        similar = self._enough("size(array_intersect(shingles_a, shingles_b))", "size(shingles_a) + size(shingles_b)")
-        linked = pairs.where(f"if({' AND '.join(['true', *filters])}, {similar}, false)")
-        return self.stage(linked.select("node_a", "node_b"))
+
+        def passing(pairs: DataFrame, condition: str) -> DataFrame:
+            both = pairs.join(_side(sets, "a"), "node_a").join(_side(sets, "b"), "node_b")
+            return self.stage(both.where(condition).select("node_a", "node_b"))
+
+        # This step reads only the prefixes, so whole sets are shuffled just for the pairs that pass every order.
+        if filters := [f"arrays_overlap(prefix_{order}_a, prefix_{order}_b)" for order in self.other_orders]:
+            pairs = passing(pairs, " AND ".join(filters))
+        overlap = "size(array_intersect(shingles_a, shingles_b))"
+        return passing(pairs, self._enough(overlap, "size(shingles_a) + size(shingles_b)"))
 
     def _bitmaps_agree(self) -> str:
         """Each bit in which the bitmaps differ stands for a shingle that only one of the sets has."""

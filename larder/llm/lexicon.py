@@ -71,9 +71,11 @@ def learn_lexicons(examples: DataFrame, max_forms: int, stage: Materializer) ->
         hashes, heads = (tokens[name].to_numpy().view(np.uint64) for name in ("token", "head"))
         levels = [np.unique(forms, return_index=True, return_inverse=True) for forms in _forms(hashes, heads)]
         counts = _leave_out_folds(np.array([tokens[name].to_numpy() for name in cells]))
-        return pa.concat_tables(_telling_forms(levels, heads, counts[fold], totals[fold], fold) for fold in range(FOLDS + 1))
+        folds = range(FOLDS + 1)
+        return pa.concat_tables(_telling_forms(levels, heads, counts[fold], totals[fold], fold) for fold in folds)
 
-    group = F.pmod(F.xxhash64(F.expr(f"head & {_ROOT_MASK}")), F.lit(_GROUPS_PER_TASK * task_count(examples.sparkSession)))
+    # All forms of a token lie within its root, so groups of roots can be judged on their own.
+    group = F.expr(f"pmod(xxhash64(head & {_ROOT_MASK}), {_GROUPS_PER_TASK * task_count(examples.sparkSession)})")
     schema = "fold bigint, form bigint, head bigint, statistic double, score double, clean double, toxic double"
     telling = vocabulary.withColumn("group", group).groupBy("group").applyInArrow(select_forms, schema)
     best = top_per_group(telling, ["fold"], [F.desc("statistic"), "form"], max_forms).toArrow().sort_by("form")
@@ -95,7 +97,8 @@ def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
     cells = batch["fold"].to_numpy() * 2 + batch["label"].to_numpy()
     keys, counts = tally(entries * (FOLDS * 2) + cells[rows])
     entries, cells = np.divmod(keys, FOLDS * 2)
-    return pa.record_batch({"token": encoded.dictionary.take(entries), "head": heads[entries], "cell": cells, "count": counts})
+    hashes = encoded.dictionary.take(entries)
+    return pa.record_batch({"token": hashes, "head": heads[entries], "cell": cells, "count": counts})
 
 
 def _leave_out_folds(cells: np.ndarray) -> np.ndarray:
@@ -104,7 +107,7 @@ def _leave_out_folds(cells: np.ndarray) -> np.ndarray:
     return by_fold.sum(axis=0) - np.concatenate([by_fold, np.zeros_like(by_fold[:1])])
 
 
-def _telling_forms(levels: list[tuple], heads: np.ndarray, counts: np.ndarray, totals: np.ndarray, fold: int) -> pa.Table:
+def _telling_forms(levels: list, heads: np.ndarray, counts: np.ndarray, totals: np.ndarray, fold: int) -> pa.Table:
     """The significant forms of each level. A stem is judged only by the tokens that no longer form has claimed."""
     found = []
     for forms, examples, form_of_token in levels:

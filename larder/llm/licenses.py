@@ -14,7 +14,7 @@ UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-][^/]*)?\z"
 # A notice contains at least one of these, in any case.
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "released under", "redistribution and use")
+_CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "released under", "redistribution")
 _BLANK_LINE = r"\n[\t\r #*/;-]*\n"
 _TERM = r"\p{L}+|\d+(?:\.\d+)*"
 
@@ -74,7 +74,8 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         return F.greatest(*(passage.contains(cue) for cue in _CUES))
 
     notices = F.when(has_cue(text), F.filter(F.concat(F.split(text, "\n"), F.split(text, _BLANK_LINE)), has_cue))
-    return F.array_distinct(F.array_compact(F.array_append(notices.otherwise(F.array()), F.when(is_license_file, text))))
+    whole = F.when(is_license_file, text)
+    return F.array_distinct(F.array_compact(F.array_append(notices.otherwise(F.array()), whole)))
 
 
 def _best(match: str, *before: Column) -> Column:
@@ -112,8 +113,8 @@ def _best_templates(
     shared = terms.select("passage", "term", (weight / own_norm).alias("own")).join(F.broadcast(vectors), "term")
     # Rounded, so that the order of summation cannot break a tie.
     cosines = shared.groupBy("passage", "template", "license").agg(F.expr("round(sum(own * unit), 9) AS similarity"))
-    similar = cosines.where(F.col("similarity") >= min_similarity).withColumn("match", F.struct("license", "similarity"))
-    return similar.groupBy("passage").agg(_best("match"))
+    similar = cosines.where(F.col("similarity") >= min_similarity)
+    return similar.withColumn("match", F.struct("license", "similarity")).groupBy("passage").agg(_best("match"))
 
 
 def _inherited(files: DataFrame, stage: Materializer) -> DataFrame:

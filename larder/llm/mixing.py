@@ -53,7 +53,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """
     plan, copy = spare_name("plan"), spare_name("copy")
     copies = _copies(F.col(plan)["rate"], F.col(plan)["seed"]).cast("int")
-    return attach_rates(docs, rates, plan).withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(plan, copy)
+    repeated = attach_rates(docs, rates, plan).withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
+    return repeated.drop(plan, copy)
 
 
 def attach_rates(docs: DataFrame, rates: DataFrame, name: str) -> DataFrame:

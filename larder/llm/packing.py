@@ -83,9 +83,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     sequences = placed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(parts.alias("parts"))
-    return sequences.select(
-        "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"), joined.alias("ids")
-    )
+    lists = (F.col("parts")[name].alias(f"{name}s") for name in ("doc_id", "length"))
+    return sequences.select("sequence_id", *lists, joined.alias("ids"))
 
 
 def _rank_within_length(pieces: DataFrame, histogram: np.ndarray, row: str, rank: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Judging text quality by fixed rules and by a calibrated logistic regression on hashed n-grams."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.llm.arrays import owners, ranges, row_sums, scramble, tally, to_lists, to_structs, totals_by_key
+from larder.llm.arrays import offsets_of, owners, ranges, row_sums, scramble, tally, to_lists, to_structs, totals_by_key
 from larder.llm.runtime import map_texts, text_function, with_fields, workspace
 from larder.llm.training import Sigmoid, labelled_examples
 from larder.llm.words import Words, gram_hashes
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 _IS_SYMBOL = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _REPEATED_WORDS = 3
 _CHARACTER_GRAM = 3
@@ -24,7 +27,6 @@ _BUCKET_BITS = 14
 _FEATURES = _FAMILIES << _BUCKET_BITS
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 _RATE_WITHOUT_LABELS = 0.9
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def judge_quality(
     a quality of at least ``min_quality``. Null and empty texts measure 0 and fail. Only the text is read, so equal
     texts get equal verdicts. No row is dropped, the new columns replace any namesakes, and others pass through.
     """
-    schema = ", ".join([*(f"{name} bigint" for name in _MEASURES), "quality double"])
+    schema = ", ".join([*(f"{name} bigint" for name in MEASURES), "quality double"])
     judged = with_fields(docs, text_function(docs.sparkSession, model.judge, schema)("text"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return judged.withColumns({"base_failed": failed, "kept": ~failed & (F.col("quality") >= min_quality)})
@@ -103,7 +105,7 @@ def _measure(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
 
 def _repeated_lines(words: Words) -> np.ndarray:
     data, counts = words.data.tobytes(), []
-    for start, end in zip(words.text_offsets[:-1].tolist(), words.text_offsets[1:].tolist()):
+    for start, end in pairwise(words.text_offsets.tolist()):
         lines = list(filter(bytes.strip, data[start:end].split(b"\n")))
         counts.append(len(lines) - len(set(lines)))
     return np.array(counts, np.int64)
@@ -116,8 +118,9 @@ def _buckets(words: Words, hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndar
         firsts, counts = words.windows(size)
         grams = scramble(gram_hashes(hashes, size)) >> np.uint64(64 - _BUCKET_BITS)
         families.append((grams.astype(np.uint32)[firsts], counts))
-    characters = np.frombuffer(words.data.tobytes().decode(errors="surrogateescape").encode("utf-32-le", "replace"), "<u4")
-    starts = words.text_offsets - np.searchsorted(np.flatnonzero(words.data & 0xC0 == 0x80), words.text_offsets)
+    data = words.data.tobytes()
+    texts = [data[start:end].decode(errors="replace") for start, end in pairwise(words.text_offsets.tolist())]
+    characters, starts = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, texts)))
     grams = characters * _GOLDEN_32
     for skipped in range(1, _CHARACTER_GRAM):
         grams = (grams[:-1] + characters[skipped:]) * _GOLDEN_32

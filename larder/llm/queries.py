@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.llm.jaccard import similarity_groups
 from larder.llm.mixing import attach_rates, mix_sources, repetition_rates, word_count
 from larder.llm.packing import cut_pieces, pack_pieces
-from larder.llm.quality import fit_quality, judge_quality
+from larder.llm.quality import MEASURES, fit_quality, judge_quality
 from larder.llm.search import quantize, top_inner_products
 from larder.llm.substrings import remove_repeats
 from larder.llm.token_shards import read_token_shards, write_token_shards
@@ -48,7 +48,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Store all pages as web archives, and report each capture that is assembled from the files."""
-    archives = write_archives(read_table(spark, folder, "pages"), scratch_path(spark, "archives"), min_revisit_bytes=1000)
+    pages = read_table(spark, folder, "pages")
+    archives = write_archives(pages, scratch_path(spark, "archives"), min_revisit_bytes=1000)
     captures = resolve_revisits(assemble_captures(read_records(archives, payloads=False)))
 
     def page_id(metadata: str) -> Column:
@@ -86,9 +87,8 @@ def deduplicated_text_digests(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document, and tell whether the rules and the model that is trained on the labels keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return judge_quality(docs, fit_quality(docs, training_labels(spark, folder, "quality"))).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
-    )
+    judged = judge_quality(docs, fit_quality(docs, training_labels(spark, folder, "quality")))
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "quality")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

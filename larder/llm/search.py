@@ -28,7 +28,8 @@ _CELLS_PER_TASK = 64
 
 def quantize(vector: Column | str, scale: int) -> Column:
     """Each component x as floor(scale * x), or null if x is null, not finite or too large for 64 bits."""
-    return F.transform(vector, lambda x: F.when(F.abs(x.cast("double") * scale) < 2.0**63, F.floor(x.cast("double") * scale)))
+    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, *, block_values: int = 1 << 19) -> DataFrame:
@@ -46,7 +47,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, *, blo
     tasks = min(rows * columns, task_count(spark) * _CELLS_PER_TASK)
 
     def spread(blocks: DataFrame, name: str, other: str, copies: int) -> DataFrame:
-        copied = blocks.toDF(f"{name}_block", name).withColumn(f"{other}_block", F.expr(f"explode(sequence(0L, {copies - 1}))"))
+        copy = F.expr(f"explode(sequence(0L, {copies - 1}))")
+        copied = blocks.toDF(f"{name}_block", name).withColumn(f"{other}_block", copy)
         return copied.repartition(tasks, "queries_block", "candidates_block")
 
     def search(batches):

@@ -26,7 +26,8 @@ def maximal_segments(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     totals, places = offsets_of(scores), np.flatnonzero(scores > 0)
     sequences = np.searchsorted(offsets, places, side="right") - 1
     found: list[_Candidate] = []
-    for place, low, high, first in np.column_stack([places, totals[places], totals[places + 1], offsets[sequences]]).tolist():
+    positives = np.column_stack([places, totals[places], totals[places + 1], offsets[sequences]])
+    for place, low, high, first in positives.tolist():
         start, lower = place, len(found) - 1 if found and found[-1].start >= first else -1
         while lower >= 0 and (found[lower].low >= low or found[lower].high < high):
             earlier = found[lower]

@@ -51,12 +51,17 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 50_000, max_tokens: int = 50_000, significance: float = 0.01
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_examples: int = 50_000,
+    max_tokens: int = 50_000,
+    significance: float = 0.01,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` labels (``doc_id``, ``label``), with 1 for toxic.
 
-    The lexicon has the ``max_tokens`` most telling tokens and stems. Each example is also scanned with a lexicon that has not
-    seen it, and those segments calibrate the model. With one label or none, the model gives all texts the same score.
+    The lexicon has the ``max_tokens`` most telling tokens and stems. Each example is also scanned with a lexicon that
+    has not seen it, and those segments calibrate the model. With one label or none, all texts get the same score.
     """
     with workspace(docs.sparkSession) as stage:
         examples = labelled_examples(docs, labels, max_examples, stage)
@@ -69,7 +74,8 @@ def fit_toxicity(
         def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = owners(pc.list_value_length(batch["scores"]).to_numpy())
             surprise = law.surprise(batch["scores"].flatten().to_numpy() / UNIT, batch["tokens"].to_numpy()[rows])
-            return pa.record_batch({"margin": _evidence(rows, surprise, len(batch), significance), "label": batch["label"]})
+            evidence = _evidence(rows, surprise, len(batch), significance)
+            return pa.record_batch({"margin": evidence, "label": batch["label"]})
 
         weighed = map_partitions(scanned, lambda batches: map(weigh, batches), "margin double, label int")
         return ToxicityModel(lexicon, law, significance, Sigmoid.fit(weighed, _RATE_WITHOUT_LABELS))

@@ -26,7 +26,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int, sta
     Of near copies with the same label one stays, or the words of a much copied page would seem to cause its label.
     """
     usable = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
-    agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most")).where("label = most")
+    agreed = usable.groupBy("doc_id").agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label")).dropna()
     sample = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label")
     min_hashes = text_function(docs.sparkSession, _min_hashes, "array<bigint>")

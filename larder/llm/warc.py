@@ -121,12 +121,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add ``original``: for a revisit, the ``response`` and ``metadata`` that it refers to, if they are present."""
     captures = materialize(captures)
-    stored = captures.where("response.record_type = 'response'").groupBy(F.col("capture_id").alias("original_id"))
-    originals = stored.agg(F.min(F.struct("response", "metadata")).alias("original"))
-    revisits = captures.where("response.refers_to IS NOT NULL")
+    revisits = captures.withColumn("original_id", F.col("response.refers_to")).where("original_id IS NOT NULL")
+    stored = captures.where("response.record_type = 'response'").withColumnRenamed("capture_id", "original_id")
+    needed = stored.join(revisits.select("original_id").distinct(), "original_id").groupBy("original_id")
     # Written down first, so that adaptive execution can split the revisits of one very common payload.
-    needed = materialize(originals.join(revisits.select("response.refers_to").distinct(), F.expr("refers_to = original_id")))
-    resolved = revisits.join(needed, F.expr("response.refers_to = original_id"), "left").drop("original_id", "refers_to")
+    originals = materialize(needed.agg(F.min(F.struct("response", "metadata")).alias("original")))
+    resolved = revisits.join(originals, "original_id", "left").drop("original_id")
     return resolved.unionByName(captures.where("response.refers_to IS NULL"), allowMissingColumns=True)
 
 

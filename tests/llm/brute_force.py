@@ -4,6 +4,7 @@ import string
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from operator import mul
 
 from tests.llm.corpus import words_of
 
@@ -33,9 +34,8 @@ def repeated_words(texts, window: int) -> list[set[int]]:
     """The numbers of each text's words that lie in a window which occurs twice in all the texts."""
     windows = [runs(words_of(text), window) for text in texts]
     counts = Counter(run for text in windows for run in text)
-    return [
-        {start + step for start, run in enumerate(text) if counts[run] > 1 for step in range(window)} for text in windows
-    ]
+    repeated = [[start for start, run in enumerate(text) if counts[run] > 1] for text in windows]
+    return [{start + step for start in starts for step in range(window)} for starts in repeated]
 
 
 def quality_measures(text: str | None) -> tuple[int, ...]:
@@ -58,6 +58,6 @@ def maximal_segments(scores: list[int], offset: int = 0) -> list[tuple[int, int,
 def top_inner_products(queries, candidates, k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        others = [(-sum(x * y for x, y in zip(query, vector)), other) for other, vector in candidates if other != query_id]
+        others = [(-sum(map(mul, query, vector)), other) for other, vector in candidates if other != query_id]
         found += [(query_id, rank, other, -loss) for rank, (loss, other) in enumerate(sorted(others)[:k], 1)]
     return sorted(found)

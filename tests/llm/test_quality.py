@@ -36,7 +36,8 @@ def test_without_labels_the_rules_alone_decide(spark, untrained):
     docs = with_clashing_columns(table(spark, rows + ODD_ROWS).selectExpr("*", "'old' AS kept", "'old' AS n_words"))
     judged = judge_quality(docs, untrained).collect()
     assert [row[:2] for row in judged] == rows + ODD_ROWS and kept_clashing_columns(judged)
-    assert [row.doc_id for row in judged if row.kept] == [row.doc_id for row in judged if not row.base_failed] == [2, 3, 5]
+    assert [row.doc_id for row in judged if row.kept] == [2, 3, 5]
+    assert all(row.kept != row.base_failed for row in judged)
     assert judge_quality(table(spark, []), untrained).collect() == []
 
 

@@ -22,7 +22,8 @@ def test_results_equal_those_of_all_pairs(spark, largest, block_values):
     vectors = [[draw.randint(-largest, largest) // (1 + place // 8) for place in range(37)] for _ in range(1600)]
     rows = list(enumerate(vectors + [vectors[0]] * 800 + [[0] * 37] * 40))
     queries = rows[::30]
-    assert search(spark, queries, rows, 5, block_values=block_values) == brute_force.top_inner_products(queries, rows, 5)
+    found = search(spark, queries, rows, 5, block_values=block_values)
+    assert found == brute_force.top_inner_products(queries, rows, 5)
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):

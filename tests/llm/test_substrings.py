@@ -18,7 +18,8 @@ def rows():
     texts = []
     for length in (34, 35, 36, 70):
         passage = prose(length, length)
-        texts += [f"{prose(1000 + length, 20)} {passage}", passage.replace(" ", " \n") + f"\t{prose(2000 + length, 20)}"]
+        texts.append(f"{prose(1000 + length, 20)} {passage}")
+        texts.append(passage.replace(" ", " \n") + f"\t{prose(2000 + length, 20)}")
     texts += [f"{prose(seed, seed % 50)} {prose(1, 60)} {prose(-seed - 5000, seed % 7)}" for seed in range(100, 200)]
     texts += [edited(prose(2, 400), seed, 3) for seed in range(12)] + [prose(3, 40)] * 2 + [prose(4, 50)] * 60
     texts += ["la " * 35, "do " * 36, "re mi " * 3000, f"{prose(5, 40)} between {prose(5, 40)}"]

@@ -23,7 +23,8 @@ def model(spark):
     rows = [(number, prose(number, 100) + f" {ABUSE}" * (number % 8 == 0)) for number in range(400)]
     labels = [(number, int(number % 8 == 0)) for number in range(400)]
     rows += [(number, f"{edited(COPIED, number, 1)} {ABUSE}") for number in range(400, 600)] + ODD_ROWS
-    labels += [(number, 1) for number in range(400, 600)] + [(None, 1), (900, 0), (901, None), (903, 0), (903, 1), (8, 1)]
+    labels += [(number, 1) for number in range(400, 600)]
+    labels += [(None, 1), (900, 0), (901, None), (903, 0), (903, 1), (8, 1)]
     return fit_toxicity(with_clashing_columns(table(spark, rows)), table(spark, labels, LABELS))
 
 
@@ -61,6 +62,7 @@ def test_nothing_is_dropped_without_toxic_examples(spark, rows, labels):
 
 
 def test_held_out_documents_are_classified(spark, sample):
-    scores = toxicity_scores(spark, sample).where("held_out").join(read_table(spark, sample, "labels"), "doc_id").collect()
+    labels = read_table(spark, sample, "labels")
+    scores = toxicity_scores(spark, sample).where("held_out").join(labels, "doc_id").collect()
     flagged, toxic = ({row.doc_id for row in scores if row[column]} for column in ("predicted", "toxic"))
     assert len(flagged & toxic) >= 0.9 * len(flagged | toxic) > 0

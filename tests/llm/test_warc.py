@@ -27,7 +27,8 @@ def read_files(spark, folder, contents):
 def test_every_page_comes_back_with_large_copies_as_revisits(spark, tmp_path):
     large, small, hot = "é" * 500, "x" * 999, "<p>common</p>" * 100
     pages = [(1, "http://a.test/1", large), (5, None, large), (3, "http://a.test/3", large), (None, "", large)]
-    pages += [(6, "http://a.test", small), (7, "http://a.test", small), (8, "no url\r\nWARC-Type: x", None), (9, "u", "")]
+    pages += [(6, "http://a.test", small), (7, "http://a.test", small)]
+    pages += [(8, "no url\r\nWARC-Type: x", None), (9, "u", "")]
     pages += [(10, "u", "\r\n\r\nWARC/1.1\r\n\r\n"), (11, "u", "long " * 2_000_000), (12, "u", "y" * 2000)] * 2
     pages += [(number, "http://hot.test/", hot) for number in range(100, 400)]
     with_clashing_columns(table(spark, pages, PAGES)).write.parquet(str(tmp_path / "pages.parquet"))
@@ -53,7 +54,8 @@ def test_a_capture_nests_its_request_response_and_metadata(spark, tmp_path):
 
 def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path):
     first = record("response", "a") + record("metadata", "a3", "a2") + record("request", "b2") + record("warcinfo", "i")
-    second = record("request", "a2", "a") + record("revisit", "b", "b2", refers_to="a") + record("metadata", "m", "b", "a")
+    second = record("request", "a2", "a") + record("revisit", "b", "b2", refers_to="a")
+    second += record("metadata", "m", "b", "a")
     second += record("request", "lost", "missing") + record("revisit", "c", refers_to="missing")
     records = read_files(spark, tmp_path, {"1.warc": first, "2.warc.gz": gzip.compress(second)})
     captures = resolve_revisits(assemble_captures(records)).selectExpr(
