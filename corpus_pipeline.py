@@ -46,7 +46,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row's text, with its 16-bit ``ids`` and its place in a sequence of 2048 tokens."""
-    return pack_pieces(cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), capacity=2048, id_type="<u2"), capacity=2048)
+    pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), capacity=2048, id_type="<u2")
+    return pack_pieces(pieces, capacity=2048)
 
 
 STAGES = [
