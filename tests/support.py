@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +26,8 @@ SNAPSHOT_TABLES = (
     "api_responses", "bronze_recipes", "completed_axes", "crawl_batches", "name_rules", *SILVER_TABLES,
 )
 JSON_COLUMNS = ("instructions_raw", "extended_ingredients")
+# Spark gives up on a stage that fails four times in a row.
+LOSSES = 3
 
 
 def day(number: float) -> datetime:
@@ -42,7 +45,8 @@ def run_query(spark: SparkSession, name: str, folder: str) -> DataFrame:
 def land(folder: Path, name: str, *lines: dict | str) -> str:
     """Write responses, or any other lines, as a JSON file of a landing folder."""
     folder.mkdir(exist_ok=True)
-    (folder / name).write_text("\n".join(json.dumps(line, default=str) if isinstance(line, dict) else line for line in lines))
+    texts = (json.dumps(line, default=str) if isinstance(line, dict) else line for line in lines)
+    (folder / name).write_text("\n".join(texts))
     return str(folder)
 
 
@@ -156,6 +160,27 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make all shuffle output disappear a few times, a second apart, as it does with a lost executor."""
+    scheduler = spark._jsc.sc().dagScheduler()
+    host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
+    done = Event()
+
+    def lose():
+        for _ in range(LOSSES):
+            if not done.wait(1):
+                scheduler.workerRemoved("worker", host, "made to fail")
+
+    thread = Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def physical_plan(table: DataFrame) -> str:
     """The plan that Spark would start to run."""
     return table._jdf.queryExecution().executedPlan().toString()

@@ -1,35 +1,9 @@
 """Results stay the same when shuffle output disappears in the middle of a query, as it does with an executor."""
 
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
 from larder.catalog import catalog
-from tests.support import as_if_large, assert_same_rows
-
-# Spark gives up on a stage that fails four times in a row.
-LOSSES = 3
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    scheduler = spark._jsc.sc().dagScheduler()
-    host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
-    done = Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if not done.wait(1):
-                scheduler.workerRemoved("worker", host, "made to fail")
-
-    thread = Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
+from tests.support import as_if_large, assert_same_rows, losing_shuffle_output
 
 
 @pytest.mark.parametrize("name", ["build_silver", "recipe_families", "similar_recipes", "recipe_version_history"])
