@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from larder.llm.runtime import spare_name, text_key, workspace
 from larder.llm.shingles import BITMAP_LONGS, Shingling
 from larder.operators.graphs import connected_components
-from larder.operators.keyed import key_filter
 from larder.operators.skew import bucket_join
 from larder.sources.scratch import Materializer, materialize
 
 _CROWDED_BUCKET = 64
+_SHINGLES_PER_STRIP = 1 << 17
 
 
 def similarity_groups(docs: DataFrame, *, shingle: int = 5, threshold: float = 0.8, orders: int = 3) -> DataFrame:
@@ -86,7 +86,9 @@ def _side(rows: DataFrame, side: str, shared: str = "") -> DataFrame:
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("least(node_a, node_b) AS node_a", "greatest(node_a, node_b) AS node_b").distinct()
+    """Each pair once, with the first ``token`` that proposed it and about that bucket's ``load`` in shingles."""
+    ordered = pairs.groupBy(F.expr("least(node_a, node_b) AS node_a"), F.expr("greatest(node_a, node_b) AS node_b"))
+    return ordered.agg(F.expr("min(token_a) AS token"), F.expr("min(members_a * size_a) AS load"))
 
 
 @dataclass(frozen=True)
@@ -124,15 +126,15 @@ class _SelfJoin:
         wanted = F.when(F.count("*") > _CROWDED_BUCKET, len(pivots)).otherwise(1)
         chosen = postings.groupBy("token").agg(F.array_distinct(F.slice(F.array(*pivots), 1, wanted)).alias("pivots"))
         chosen = self.stage(chosen.select("token", F.inline("pivots")))
-        pairs = _side(postings, "a", "token").join(_side(chosen, "b", "token"), "token").where("node_a != node_b")
+        pairs = _side(postings, "a").join(_side(chosen, "b"), F.expr("token_a = token_b AND node_a != node_b"))
         pairs = _distinct_pairs(pairs.where(self._enough("least(rest_a, rest_b)")))
         bitmaps = self.sketches.select("node", "size", "bitmap")
         pairs = pairs.join(_side(bitmaps, "a"), "node_a").join(_side(bitmaps, "b"), "node_b")
-        return pairs.where(self._bitmaps_agree()).select("node_a", "node_b")
+        return pairs.where(self._bitmaps_agree()).select("node_a", "node_b", "token", "load")
 
     def _open_pairs(self, postings: DataFrame, components: DataFrame) -> DataFrame:
         """All plausible pairs of a bucket's members in different components. Its largest one never meets itself."""
-        postings = self.stage(_with_component(postings.where("members > 2").drop("members"), components))
+        postings = self.stage(_with_component(postings.where("members > 2"), components))
         parts = postings.groupBy("token", "component").count().groupBy("token")
         largest = F.max(F.struct("count", "component"))["component"].alias("largest")
         divided = self.stage(parts.agg(largest, F.count("*").alias("parts")).where("parts > 1"))
@@ -149,22 +151,19 @@ class _SelfJoin:
         return _distinct_pairs(pairs.where(self._enough("least(rest_a, rest_b)")).where(self._bitmaps_agree()))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose prefixes meet under all other orders, and whose whole sets then reach the threshold."""
+        """The pairs that are links.
+
+        The pairs of a bucket are verified together, so a text travels once for all its partners there. The members of
+        a large bucket are dealt into strips, and each two strips make a block of their own.
+        """
         if pairs.isEmpty():
-            return pairs
-        nodes = self.stage(pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct())
-        texts = key_filter(nodes)(self.texts).join(nodes.hint("shuffle_hash"), "node", "left_semi")
-        sets = self.stage(self.shingling.whole_sets(texts, self.other_orders))
-
-        def passing(pairs: DataFrame, condition: str) -> DataFrame:
-            both = pairs.join(_side(sets, "a"), "node_a").join(_side(sets, "b"), "node_b")
-            return self.stage(both.where(condition).select("node_a", "node_b"))
-
-        # This step reads only the prefixes, so whole sets are shuffled just for the pairs that pass every order.
-        if filters := [f"arrays_overlap(prefix_{order}_a, prefix_{order}_b)" for order in self.other_orders]:
-            pairs = passing(pairs, " AND ".join(filters))
-        overlap = "size(array_intersect(shingles_a, shingles_b))"
-        return passing(pairs, self._enough(overlap, "size(shingles_a) + size(shingles_b)"))
+            return pairs.select("node_a", "node_b")
+        strips = F.expr(f"shiftleft(1L, int(log2(load div {_SHINGLES_PER_STRIP} + 1)))")
+        block = F.xxhash64("token", *(F.pmod(F.xxhash64(node), strips) for node in ("node_a", "node_b")))
+        ends = pairs.select(block.alias("block"), F.expr("stack(2, node_a, NULL, node_b, node_a) AS (node, partner)"))
+        members = self.stage(ends.groupBy("block", "node").agg(F.collect_list("partner").alias("partners")))
+        blocks = self.texts.select("node", "text").join(members.hint("shuffle_hash"), "node")
+        return self.stage(self.shingling.links(blocks, self.other_orders))
 
     def _bitmaps_agree(self) -> str:
         """Each bit in which the bitmaps differ stands for a shingle that only one of the sets has."""

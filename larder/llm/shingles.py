@@ -1,5 +1,6 @@
 """Sets of word shingles, and the prefixes and bitmaps that bound how much two of them overlap."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from larder.llm.arrays import distinct, offsets_of, owners, to_lists
 from larder.llm.commonness import measure_commonness
-from larder.llm.runtime import map_texts
+from larder.llm.runtime import SLICE_BYTES, map_partitions, map_texts, text_slices
 from larder.llm.words import Words, gram_hashes
 
 BITMAP_LONGS = 16
@@ -37,7 +38,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Shingling:
-    """Describes texts (``node``, ``text``) by their shingles under a family of global orders."""
+    """Describes and compares texts (``node``, ``text``) by their shingles under a family of global orders."""
 
     size: int
     threshold: Fraction
@@ -52,7 +53,8 @@ class Shingling:
         """Each set's ``size``, its ``prefix`` under order 0, and a ``bitmap`` in which each shingle flips one bit."""
 
         def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
-            grams, sizes = self._flat_sets(batch)
+            sets = shingle_sets(batch["text"], self.size)
+            grams, sizes, prefixes = np.concatenate(sets), np.array(list(map(len, sets))), self._prefixes(sets, 0)
             bits = BITMAP_LONGS * 64
             slots = owners(sizes) * bits + (grams.view(np.int64) & (bits - 1))
             bitmaps = np.packbits((np.bincount(slots, minlength=len(sizes) * bits) & 1).astype(bool)).view(np.int64)
@@ -60,7 +62,7 @@ class Shingling:
                 {
                     "node": batch["node"],
                     "size": sizes,
-                    "prefix": self._prefixes(grams, sizes, 0),
+                    "prefix": to_lists(np.concatenate(prefixes), offsets_of(list(map(len, prefixes)))),
                     "bitmap": to_lists(bitmaps, np.arange(len(sizes) + 1) * BITMAP_LONGS),
                 }
             )
@@ -68,26 +70,41 @@ class Shingling:
         schema = "node bigint, size bigint, prefix array<bigint>, bitmap array<bigint>"
         return map_texts(texts.select("node", "text"), sketch, schema)
 
-    def whole_sets(self, texts: DataFrame, orders: range) -> DataFrame:
-        """Each set's ``shingles``, and its ``prefix_<order>`` under each of the orders."""
-
-        def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-            grams, sizes = self._flat_sets(batch)
-            prefixes = {f"prefix_{order}": self._prefixes(grams, sizes, order) for order in orders}
-            shingles = to_lists(grams.view(np.int64), offsets_of(sizes))
-            return pa.record_batch({"node": batch["node"], "shingles": shingles, **prefixes})
-
-        schema = "node bigint, shingles array<bigint>" + "".join(f", prefix_{order} array<bigint>" for order in orders)
-        return map_texts(texts.select("node", "text"), describe, schema)
-
-    def _flat_sets(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        sets = shingle_sets(batch["text"], self.size)
-        return np.concatenate(sets), np.fromiter(map(len, sets), np.int64)
-
-    def _prefixes(self, grams: np.ndarray, sizes: np.ndarray, order: int) -> pa.Array:
+    def links(self, blocks: DataFrame, orders: range) -> DataFrame:
+        """The ``node_a`` and ``node_b`` whose prefixes meet under all ``orders``, and that then reach the threshold.
+
+        Each text comes with a ``block`` that fits in memory, and with its ``partners``: smaller nodes of that block.
+        """
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, held = None, {}
+            for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES)):
+                sets, found = shingle_sets(rows["text"], self.size), []
+                described = zip(sets, *(self._prefixes(sets, order) for order in orders))
+                for row, own in zip(rows.drop_columns("text").to_pylist(), described):
+                    if row["block"] != current:
+                        current, held = row["block"], {}
+                    held[row["node"]] = own
+                    found += [(partner, row["node"]) for partner in row["partners"] if self._linked(own, held[partner])]
+                yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["node_a", "node_b"])
+
+        ordered = blocks.repartition("block").sortWithinPartitions("block", "node")
+        return map_partitions(ordered, compare, "node_a bigint, node_b bigint")
+
+    def _linked(self, one: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...]) -> bool:
+        """Compare two sets, each followed by its prefixes."""
+        if not all(map(_overlap, one[1:], other[1:])):
+            return False
+        shared = _overlap(one[0], other[0])
+        return shared >= self.threshold * (len(one[0]) + len(other[0]) - shared)
+
+    def _prefixes(self, sets: list[np.ndarray], order: int) -> list[np.ndarray]:
         """The lowest ranks of each set: one more than it can lose and still reach the threshold."""
-        ranks = self.commonness.value.ranks(grams, order)
+        ranks, sizes = self.commonness.value.ranks(np.concatenate(sets), order), np.array(list(map(len, sets)))
         lengths = sizes + (-sizes * self.threshold.numerator) // self.threshold.denominator + 1
         bounds = pairwise(offsets_of(sizes).tolist())
-        prefixes = [np.sort(ranks[first:end])[:length] for (first, end), length in zip(bounds, lengths.tolist())]
-        return to_lists(np.concatenate(prefixes), offsets_of(np.minimum(lengths, sizes)))
+        return [np.sort(ranks[first:end])[:length] for (first, end), length in zip(bounds, lengths.tolist())]
+
+
+def _overlap(one: np.ndarray, other: np.ndarray) -> int:
+    return len(one) + len(other) - len(distinct(np.concatenate([one, other])))
