@@ -16,6 +16,7 @@ from larder.sources.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _EDGES_PER_ROW = 20_000
+_EDGES_OF_LAST_TASK = 100_000
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,19 +27,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each task contracts the edges of its own partition. Pieces that share a node are then linked to the one
     that a hash puts first, and these links are the smaller graph of the next iteration. Even a long chain
-    takes few iterations, and a hub is seen at most once per partition.
+    takes few iterations, and a hub is seen at most once per partition. One task finishes a graph that has
+    shrunk to a few megabytes.
     """
     levels = []
     edges = edges.select(F.col("node_a").cast("bigint").alias("hub"), F.col("node_b").cast("bigint"))
+    edges = edges.hint("rebalance", "hub")
     for iteration in count():
-        pieces = edges.hint("rebalance", "hub").mapInArrow(contract_partition, "node bigint, piece bigint")
+        pieces = edges.mapInArrow(contract_partition, "node bigint, piece bigint")
         chosen = F.min_by("piece", F.xxhash64("piece", F.lit(iteration))).over(Window.partitionBy("node"))
         level = materialize(pieces.withColumn("hub", chosen))
         levels.append(level.where("piece = hub").select("node", F.col("hub").alias("component")))
         links = level.where("piece != hub").select("hub", "piece")
-        if links.isEmpty():
+        if not (left := links.count()):
             break
-        edges = links.distinct()
+        edges = links.repartition(1) if left <= _EDGES_OF_LAST_TASK else links.distinct().hint("rebalance", "hub")
 
     labels = levels.pop()
     for level in reversed(levels):
@@ -131,7 +134,8 @@ def modularity_communities(graph: DataFrame, resolution: float, min_share: float
         options = labels.selectExpr("node AS neighbour", "community AS option", "strength")
         volumes = options.groupBy("option").agg(F.sum("strength").alias("volume"))
         # The edges of a node lie together, so its ties are added up before anything is shuffled.
-        ties = unpack_edges(looped).join(options, "neighbour").groupBy("node", "option").agg(F.sum("weight").alias("ties"))
+        ties = unpack_edges(looped).join(options, "neighbour")
+        ties = ties.groupBy("node", "option").agg(F.sum("weight").alias("ties"))
         stands_still = F.pmod(F.xxhash64("node", F.lit(next(iterations))), F.lit(4)) == 0
         merits = F.struct(F.col("volume") >= min_volume, stands_still & at_home, gain, "option")
         judged = ties.join(volumes, "option").join(labels, "node").groupBy("node", "strength", "community").agg(
