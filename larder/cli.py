@@ -89,7 +89,9 @@ def _drain(options: argparse.Namespace) -> Mapping:
 
 def _edits(options: argparse.Namespace) -> Mapping:
     """Append new bronze versions of the recipes that the source has edited."""
-    return corrections.apply_edits(build_session(), options.landing, options.warehouse, options.format, options.settings)
+    return corrections.apply_edits(
+        build_session(), options.landing, options.warehouse, options.format, options.settings
+    )
 
 
 def _roll_back(options: argparse.Namespace) -> Mapping:
@@ -196,7 +198,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--settings", type=PARAMETER_READERS[Cleaning], default=STANDARD_CLEANING, help=described)
         return added
 
-    for landed in (add_cleaning_command("run", _run), add_command("ingest", _ingest), add_cleaning_command("edits", _edits)):
+    run, edits = add_cleaning_command("run", _run), add_cleaning_command("edits", _edits)
+    for landed in (run, edits, add_command("ingest", _ingest)):
         landed.add_argument("--landing", required=True, help="the folder of landed responses")
         landed.add_argument("--format", choices=FILE_FORMATS, default="json")
     silver = add_cleaning_command("silver", _silver)

@@ -34,9 +34,9 @@ def drain_backlog(
     batches_per_step: int = BATCHES_PER_STEP,
     settings: Cleaning = STANDARD_CLEANING,
 ) -> Mapping[str, int]:
-    """Merge the published bronze rows after the cursor and the mark into silver, and log each batch in ``load_progress``.
+    """Merge the published bronze rows after the cursor and the mark into silver. Returns the rows and steps.
 
-    Silver and the mark end up as after ``load_silver``. Returns the rows read and the steps taken.
+    Each batch is logged in ``load_progress``. Silver and the mark end up as after ``load_silver``.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     with logged_stage(warehouse, "drain") as run:
@@ -61,8 +61,8 @@ def drain_backlog(
 
 def _numbered_backlog(warehouse: Warehouse, batch_size: int) -> DataFrame:
     """The key and ``batch_number`` of each waiting load. Numbers go on from the log."""
-    mark, log = read_mark(warehouse), warehouse["load_progress"]
-    last = log.selectExpr("batch_number", "unix_micros(last_loaded_at)", "last_recipe_id").sort(F.desc("batch_number")).first()
+    mark, log = read_mark(warehouse), warehouse["load_progress"].sort(F.desc("batch_number"))
+    last = log.selectExpr("batch_number", "unix_micros(last_loaded_at)", "last_recipe_id").first()
     if last is None:
         return cleaning.load_batches(warehouse.bronze_after(mark), batch_size)
     logged, loaded_at, recipe_id = last[0], from_micros(last[1]), last[2]
@@ -85,7 +85,7 @@ def _merge_step(warehouse: Warehouse, step: DataFrame, settings: Cleaning) -> No
 
 
 def _batch_log(warehouse: Warehouse, rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """What each batch of a step would have done on its own, from its rows and its latest valid version of each recipe."""
+    """What each batch of a step would have done on its own, from its rows and its version of each recipe."""
     cursor = F.max(F.struct("loaded_at", "recipe_id"))
     batches = rows.groupBy("batch_number").agg(
         F.count("*").alias("rows_read"),

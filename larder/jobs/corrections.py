@@ -55,9 +55,10 @@ def apply_edits(
     parts = _comparable_parts(silver.with_stored_rules(warehouse, settings))
     content = F.struct(*(value.alias(name) for name, value in parts.items()))
     with logged_stage(warehouse, "apply_edits") as run, staging(spark) as stage:
-        records = crawl.sightings(read_landed(spark, landing_folder, landing_format), None).where("recipe_id IS NOT NULL")
-        sent = stage(last_per_key(records, ["recipe_id"], ["fetched_at", *RECORD_KEY]))
-        stored = last_per_key(warehouse.look_up("bronze_recipes", sent.select("recipe_id")), ["recipe_id"], ["loaded_at"])
+        records = crawl.sightings(read_landed(spark, landing_folder, landing_format), completed_axes=None)
+        sent = stage(last_per_key(records.where("recipe_id IS NOT NULL"), ["recipe_id"], ["fetched_at", *RECORD_KEY]))
+        loads = warehouse.look_up("bronze_recipes", sent.select("recipe_id"))
+        stored = last_per_key(loads, ["recipe_id"], ["loaded_at"])
         pairs = sent.join(stored.select(*LOAD_KEY, content.alias("old")), "recipe_id").where("fetched_at > loaded_at")
         differing = (F.when(F.expr(f"old.{name} IS DISTINCT FROM new.{name}"), name) for name in parts)
         edited = stage(
@@ -87,7 +88,9 @@ def roll_back_runs(warehouse: Warehouse, runs: DataFrame, settings: Cleaning = S
             return {"rows_withdrawn": 0, "recipes_affected": 0}
         folders = [folder for folder in warehouse.folders("bronze_recipes") if load_date(folder) in {None, *days}]
         remaining = warehouse.read("bronze_recipes", folders).join(runs, "batch_id", "left_anti")
-        written = warehouse.write(Replace("bronze_recipes", remaining, only=folders), Append("withdrawn_loads", withdrawn))
+        written = warehouse.write(
+            Replace("bronze_recipes", remaining, only=folders), Append("withdrawn_loads", withdrawn)
+        )
 
         sources = warehouse["silver_recipes"].selectExpr("recipe_id", "source_loaded_at AS loaded_at")
         affected = stage(sources.join(withdrawn, list(LOAD_KEY), "left_semi").select("recipe_id"))

@@ -42,7 +42,9 @@ def ingest(
             with staged(crawl.visit_summaries(*logs)) as visits:
                 warehouse.start_empty("unsettled_runs")
                 run.finish(
-                    checkpoint_change(warehouse, visits), ledger_change(warehouse, visits), remember_landing(spark, landing)
+                    checkpoint_change(warehouse, visits),
+                    ledger_change(warehouse, visits),
+                    remember_landing(spark, landing),
                 )
         except Exception as error:
             with never_masking(error):

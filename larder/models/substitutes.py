@@ -50,6 +50,7 @@ def ingredient_substitutes(
     Roles are learned without the held-out recipes. Where one of those differs from another recipe by a swap into a
     diet, the metrics give how often that swap is offered, beside how often the diet's most used ingredients have it.
     """
+    model_folder = model_folder or scratch_path(spark, "substitute-model")
     tables = Warehouse(spark, folder)
     uses = materialize(ingredient_uses(tables, STAPLES, 1))
     rated = materialize(_diet_fit(tables, uses, diets))
@@ -65,7 +66,7 @@ def ingredient_substitutes(
     offers = offers.withColumn("similarity", F.round(F.col("similarity") * trust, 9))
     best = materialize(top_per_group(offers, ["diet_name", "item_a"], [F.desc("similarity"), "item_b"], k))
 
-    save_metrics(_swap_metrics(tables, best, unfit, fitting, k), model_folder or scratch_path(spark, "substitute-model"))
+    save_metrics(_swap_metrics(tables, best, unfit, fitting, k), model_folder)
     return best.selectExpr(
         "diet_name",
         "item_a AS ingredient_id",
@@ -86,8 +87,8 @@ def _role_similarities(
     seen, expected = F.col("basket_count"), F.col("expected")
     # The root of the Poisson deviance is about normal even for counts of one or two.
     evidence = F.sqrt(2 * F.abs(seen * F.log(seen / expected) - seen + expected)) - min_evidence
-    company = meetings.where(seen > expected).select("item_a", F.col("item_b").alias("companion"), evidence.alias("weight"))
-    company = materialize(company.where("weight > 0"))
+    company = meetings.where((seen > expected) & (evidence > 0))
+    company = materialize(company.select("item_a", F.col("item_b").alias("companion"), evidence.alias("weight")))
     left = company.join(asking, "item_a", "left_semi")
     right = company.toDF("item_b", "companion", "other_weight").join(offered, "item_b", "left_semi")
     shared = bucket_join(left, right, "companion", ["item_a"]).groupBy("item_a", "item_b")
@@ -124,11 +125,14 @@ def _measures(links: DataFrame) -> DataFrame:
 def _swap_metrics(tables: Tables, best: DataFrame, unfit: DataFrame, fitting: DataFrame, k: int) -> DataFrame:
     recipes = baskets.to_baskets(ingredient_links(tables, without=STAPLES), "recipe_id", "ingredient_id")
     sets = recipes.where(F.size("items") >= _MIN_INGREDIENTS_OF_A_SWAP).groupBy("items")
-    unseen = baskets.swaps(materialize(sets.agg(F.bool_and(is_held_out()).alias("held_out")))).where("held_out_a OR held_out_b")
+    swaps = baskets.swaps(materialize(sets.agg(F.bool_and(is_held_out()).alias("held_out"))))
+    unseen = swaps.where("held_out_a OR held_out_b")
     tests = unseen.join(unfit, "item_a").join(fitting, ["diet_name", "item_b"])
     popular = top_per_group(fitting, ["diet_name"], [F.desc("use_count"), "item_b"], k).select("diet_name", "item_b")
     judged = with_flag(with_flag(tests, best.select("diet_name", "item_a", "item_b"), "offered"), popular, "popular")
-    return judged.selectExpr("count(*) AS test_swaps", "avg(int(offered)) AS hit_rate", "avg(int(popular)) AS baseline_hit_rate")
+    return judged.selectExpr(
+        "count(*) AS test_swaps", "avg(int(offered)) AS hit_rate", "avg(int(popular)) AS baseline_hit_rate"
+    )
 
 
 def _diet_fit(tables: Tables, uses: DataFrame, diets: Sequence[str]) -> DataFrame:

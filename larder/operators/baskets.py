@@ -80,7 +80,8 @@ def swaps(baskets: DataFrame) -> DataFrame:
     options = use_all_cores(baskets).withColumn("item", F.explode("items")).withColumn("base_hash", F.xxhash64(base))
     shared = materialize(options.groupBy("base_hash").count().where("count > 1").select("base_hash"))
     variants = materialize(options.join(shared, "base_hash").withColumn("base", base).drop("items", "base_hash"))
-    left, right = (variants.toDF(*(name if name == "base" else f"{name}_{side}" for name in variants.columns)) for side in "ab")
+    own = [name for name in variants.columns if name != "base"]
+    left, right = (variants.withColumnsRenamed({name: f"{name}_{side}" for name in own}) for side in "ab")
     return bucket_join(left, right, "base", ["item_a"]).where("item_a != item_b").drop("base")
 
 

@@ -78,7 +78,7 @@ def _by_cell(rows: DataFrame) -> GroupedData:
 
 
 def _fit_cells(sites: DataFrame) -> np.ndarray:
-    """Planes for enough cells to keep each in the memory of one task. They depend on the sites alone, not the cluster."""
+    """Planes for enough cells to keep each in the memory of one task. They depend on the sites alone."""
     population, width = sites.agg(F.count("*"), F.max(F.size("point"))).first()
     cells = max(min(_SMALL_CELLS, population // _MIN_CELL), math.ceil(population / _MAX_CELL))
     if cells <= 1:

@@ -30,7 +30,7 @@ def distinct_loads(bronze: DataFrame) -> DataFrame:
 
 
 def without_copies(bronze: DataFrame) -> DataFrame:
-    """Like ``distinct_loads``, for wide rows. The keys show which loads have copies, and only those rows are shuffled."""
+    """Like ``distinct_loads``, for wide rows. The keys show which loads have copies, and only those are shuffled."""
     copied = broadcast_if_few(materialize(bronze.groupBy(*LOAD_KEY).count().where("count > 1").select(*LOAD_KEY)))
     single = use_all_cores(bronze).join(copied, list(LOAD_KEY), "left_anti")
     return single.union(distinct_loads(bronze.join(copied, list(LOAD_KEY), "left_semi")))

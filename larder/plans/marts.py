@@ -69,7 +69,8 @@ def top_recipes_by_nutrient(tables: Tables, k: int = TOP_K) -> DataFrame:
     eight times ``k``, so their ids can be pushed into the scans of the texts and of the links.
     """
     recipes = tables["silver_recipes"]
-    ranked = top_per_group(nutrient_values(recipes, "recipe_id"), ["nutrient"], [F.desc("nutrient_value"), "recipe_id"], k)
+    values = nutrient_values(recipes, "recipe_id")
+    ranked = top_per_group(values, ["nutrient"], [F.desc("nutrient_value"), "recipe_id"], k)
     leaders = ranked.select("nutrient", "recipe_id", "nutrient_value", "rank").collect()
     columns = f"nutrient string, recipe_id bigint, nutrient_value {CLEAN_AMOUNT}, rank bigint"
     winners = literal_table(recipes.sparkSession, leaders, columns)

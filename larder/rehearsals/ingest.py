@@ -60,7 +60,9 @@ def apply_upstream_edits(spark: SparkSession, folder: str) -> DataFrame:
     return versions.join(edits, list(LOAD_KEY)).drop("loaded_at")
 
 
-def compact_bronze(spark: SparkSession, folder: str, *, target_file_bytes: int = compaction.TARGET_FILE_BYTES) -> DataFrame:
+def compact_bronze(
+    spark: SparkSession, folder: str, *, target_file_bytes: int = compaction.TARGET_FILE_BYTES
+) -> DataFrame:
     """Bronze after it is rewritten without copies, with the ``load_date`` that names each row's folder."""
     warehouse = Warehouse(spark, folder).trial()
     compaction.compact_bronze(spark, warehouse.folder, target_file_bytes)

@@ -52,14 +52,14 @@ def ingredient_pairings(
 def ingredient_swaps(spark: SparkSession, folder: str, *, min_ingredients: int = 5) -> DataFrame:
     """Ingredients that take each other's place in otherwise equal recipes, as evidence of what can be substituted.
 
-    ``base_count`` counts the distinct sets of the other ingredients, so reposts do not raise it. ``recipe_pairs`` counts
-    the pairs of recipes that show the swap, and ``together_count`` the recipes that use both.
+    ``base_count`` counts the distinct sets of the other ingredients, so reposts do not raise it. ``recipe_pairs``
+    counts the pairs of recipes that show the swap, and ``together_count`` the recipes that use both.
     """
     tables = Warehouse(spark, folder)
     recipes = baskets.to_baskets(ingredient_links(tables), "recipe_id", "ingredient_id")
     sets = materialize(baskets.merge_copies(recipes.where(F.size("items") >= min_ingredients)))
-    swapped = baskets.swaps(sets).where("item_a < item_b").groupBy("item_a", "item_b")
-    swapped = materialize(swapped.agg(F.count("*").alias("base_count"), F.expr("sum(weight_a * weight_b) AS recipe_pairs")))
+    counts = F.count("*").alias("base_count"), F.expr("sum(weight_a * weight_b) AS recipe_pairs")
+    swapped = materialize(baskets.swaps(sets).where("item_a < item_b").groupBy("item_a", "item_b").agg(*counts))
     pairs = swapped.join(baskets.pair_counts(sets), ["item_a", "item_b"], "left")
     return baskets.describe_both(pairs, tables["dim_ingredients"], "ingredient_id").selectExpr(
         "least(ingredient_name_a, ingredient_name_b) AS ingredient_a",

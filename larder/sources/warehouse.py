@@ -135,7 +135,8 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The loads that no table of this view needs. They are only listed, as an earlier reader may still use them."""
         needed = {path.partition("/load_date=")[0] for paths in self._tables.values() for path in paths}
-        written = (f"{name}/{load}" for name in self._files.names() if name in TABLES for load in self._files.names(name))
+        tables = [name for name in self._files.names() if name in TABLES]
+        written = (f"{name}/{load}" for name in tables for load in self._files.names(name))
         return [self._files.locate(path) for path in written if path not in needed]
 
     def append_absent(self, name: str, rows: DataFrame) -> Append:

@@ -144,7 +144,8 @@ def test_shares_that_doubles_confuse_stay_apart(spark):
 
 def test_only_wholly_valid_json_arrays_are_parsed(spark):
     damaged = [None, "", "null", '{"id": 1}', '[{"id": 1}] x', '[{"id": 1}]}', '[{"id": 1},', "[{'id': 1}]"]
-    damaged += [f'[{{"id": 1}}]{rest}' for rest in (', "title": "x"', ', "value": []', ', "other": null}', '}, "more": {"a": 1')]
+    tails = [', "title": "x"', ', "value": []', ', "other": null}', '}, "more": {"a": 1']
+    damaged += ['[{"id": 1}]' + tail for tail in tails]
     cases = dict.fromkeys(damaged) | {
         " [ ] ": [],
         '[{"id": 1, "other": {}}, {"id": "one"}]': [Row(id=1), Row(id=None)],

@@ -162,7 +162,9 @@ def test_an_ingest_works_only_on_new_files_responses_and_runs(spark, tmp_path, m
     land(tmp_path / "landing", "new [1].json", response(1, [1]), response(2, [2], batch_id=2))
     parsed, summarized, sightings, summaries = [], [], crawl.sightings, crawl.visit_summaries
     monkeypatch.setattr(ingest, "landed_lines", Mock(wraps=ingest.landed_lines))
-    monkeypatch.setattr(crawl, "sightings", lambda *given: parsed.extend(rows(given[0], "axis_seq")) or sightings(*given))
+    monkeypatch.setattr(
+        crawl, "sightings", lambda *given: parsed.extend(rows(given[0], "axis_seq")) or sightings(*given)
+    )
     monkeypatch.setattr(
         crawl, "visit_summaries", lambda *logs: summarized.extend(rows(logs[0], "batch_id")) or summaries(*logs)
     )
@@ -190,7 +192,7 @@ def test_torn_lines_are_set_aside_with_their_file_and_the_rest_is_stored(spark,
     counts = ingest.ingest(spark, landing, str(tmp_path / "warehouse"))
     assert (counts["bronze_recipes"], counts["rejected_lines"]) == (2, 2)
     rejected = rows(Warehouse(spark, str(tmp_path / "warehouse"))["rejected_lines"])
-    assert [(file[-6:], line) for file, line in rejected] == [("1.json", '{"batch_id": 1, "bo'), ("1.json", '{"batch_id":1}')]
+    assert [line for file, line in rejected if file.endswith("/1.json")] == ['{"batch_id": 1, "bo', '{"batch_id":1}']
 
 
 def test_new_rows_are_stamped_after_stored_ones_whatever_the_clock_says(spark, tmp_path):

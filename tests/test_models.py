@@ -205,11 +205,11 @@ def test_substitutes_keep_the_role_among_500_commoner_ingredients_and_100_units(
     random = np.random.default_rng(0)
     swaps = {"duck": "tofu", "lard": "olive oil", "gelatin": "agar"}
     dishes = []
-    for recipe_id in range(600):
+    for recipe_id in range(900):
         original = list(swaps)[recipe_id % 3]
         company = [f"with {swaps[original]} {number}" for number in random.choice(10, 4)]
         dishes.append([swaps[original] if recipe_id % 2 == 0 else original, *company])
-    dishes += [[f"common {number}" for number in random.choice(500, 10)] for _ in range(8000)]
+    dishes += [[f"common {number}" for number in random.choice(500, 10)] for _ in range(12_000)]
     ids = {name: number for number, name in enumerate(sorted({name for dish in dishes for name in dish}))}
     links = [
         (recipe_id, ids[name], 1.0, f"unit {ids[name] % 100}" if name.startswith("common") else "g")

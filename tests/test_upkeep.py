@@ -31,7 +31,8 @@ def test_a_drain_that_dies_resumes_at_its_cursor_and_ends_like_one_load(spark, t
         patch.setattr(silver, "merge_recipes", merge_once)
         backlog.drain_backlog(spark, warehouse.folder, batch_size=2, batches_per_step=1)
     assert (warehouse.reopen()["load_progress"].count(), read_mark(warehouse.reopen())) == (1, None)
-    assert backlog.drain_backlog(spark, warehouse.folder, batch_size=2, batches_per_step=3) == {"rows_read": 5, "steps": 1}
+    resumed = backlog.drain_backlog(spark, warehouse.folder, batch_size=2, batches_per_step=3)
+    assert resumed == {"rows_read": 5, "steps": 1}
     assert backlog.drain_backlog(spark, warehouse.folder)["rows_read"] == 0
 
     drained = warehouse.reopen()
@@ -53,7 +54,8 @@ def test_without_a_mark_the_backlog_is_what_a_load_reads(spark, tmp_path):
 
 
 def test_compaction_rewrites_only_days_with_new_rows_and_lets_reads_skip_days(spark, tmp_path):
-    warehouse = Warehouse(spark, snapshot(tmp_path, bronze_recipes=[load(1, day(0.9)), load(2), load(2), load(3, day(2))]))
+    bronze = [load(1, day(0.9)), load(2), load(2), load(3, day(2))]
+    warehouse = Warehouse(spark, snapshot(tmp_path, bronze_recipes=bronze))
     assert compaction.compact_bronze(spark, warehouse.folder) == {"rows_read": 4, "rows_written": 3}
     warehouse = warehouse.reopen()
     first = warehouse.folders("bronze_recipes")
@@ -96,7 +98,8 @@ def test_the_ledger_is_repaired_after_a_retry_and_after_a_run_that_landed_in_par
 def test_only_real_and_later_edits_become_new_versions_and_only_once(spark, tmp_path):
     def sent(recipe_id, **changes):
         rice = {"unit": "grams", "nameClean": "Rice", "id": 5}
-        return {"id": recipe_id, "title": "Stew", "cuisines": ["greek", "THAI"], "extendedIngredients": [rice]} | changes
+        same = {"id": recipe_id, "title": "Stew", "cuisines": ["greek", "THAI"], "extendedIngredients": [rice]}
+        return same | changes
 
     stored = {"title": "Stew", "cuisines": "Thai, Greek", "items": [{"id": 1, "nameClean": "rice", "unit": "g"}]}
     bronze = [load(number, **stored) for number in (1, 2, 3, 4)] + [load(5, day(200), **stored)]

@@ -48,7 +48,8 @@ def test_schema_drift_tells_null_from_missing_and_text_from_numbers(spark, tmp_p
 def test_lineage_follows_the_latest_valid_load(spark, tmp_path):
     current = load(1, day(2), batch_id=7, cuisine_filter="Thai", fat_g=-0.05)
     bronze = [load(1), current, current, load(1, day(3), fat_g=-0.06), load(2, title="\xa0")]
-    folder = snapshot(tmp_path, bronze_recipes=bronze, crawl_batches=[(7, day(1), None, "failed")], silver_recipes=[(2, "Old")])
+    ledger = [(7, day(1), None, "failed")]
+    folder = snapshot(tmp_path, bronze_recipes=bronze, crawl_batches=ledger, silver_recipes=[(2, "Old")])
     assert rows(audit.recipe_lineage(spark, folder)) == [
         (1, 3, 1, day(1), 7, "Thai", None, day(2), "failed", False),
         (2, 1, 1, day(1), None, None, None, None, None, True),
@@ -78,7 +79,8 @@ def test_correlations_give_ties_their_mean_rank(spark, tmp_path):
         recipe(number, **dict(zip(NUTRIENT_COLUMNS, [*first, 1, 1, 1, 1, 1], strict=True)))
         for number, first in enumerate(values)
     ]
-    found = {row[:2]: row[2:] for row in rows(nutrition.nutrient_correlations(spark, snapshot(tmp_path, silver_recipes=silver)))}
+    correlations = nutrition.nutrient_correlations(spark, snapshot(tmp_path, silver_recipes=silver))
+    found = {row[:2]: row[2:] for row in rows(correlations)}
     assert found["calories", "protein"] == (3, approx(math.sqrt(3) / 2))
     assert found["calories", "fat"] == (3, approx(-1))
     assert (found["calories", "iron"], len(found)) == ((3, None), 28)
@@ -86,7 +88,7 @@ def test_correlations_give_ties_their_mean_rank(spark, tmp_path):
 
 def test_equal_recipes_stay_on_the_frontier_together(spark, tmp_path):
     values = [(10, 100), (10, 100), (10, 101), (9, 100), (20, 300), (None, 1), (99, None)]
-    silver = [recipe(number, protein_g=protein, calories_kcal=energy) for number, (protein, energy) in enumerate(values)]
+    silver = [recipe(number, protein_g=protein, calories_kcal=kcal) for number, (protein, kcal) in enumerate(values)]
     tags = [(number, 1) for number in range(7)] + [(2, 2), (3, 2)]
     folder = snapshot(tmp_path, silver_recipes=silver, dim_diets=[(1, "vegan"), (2, "paleo")], recipe_diets=tags)
     assert rows(nutrition.protein_calorie_frontier(spark, folder), "diet_name", "recipe_id") == [
@@ -96,14 +98,15 @@ def test_equal_recipes_stay_on_the_frontier_together(spark, tmp_path):
 
 def test_text_search_scores_whole_words_and_breaks_ties_by_id(spark, tmp_path):
     silver = [(3, "GARLIC soup"), (2, "Soup", "garlic."), (1, "Crispy soup", None), (4, "Crisp-crisp")]
-    found = rows(recipes.recipe_text_search(spark, snapshot(tmp_path, silver_recipes=silver)), "rank", "recipe_id", "score")
+    found = rows(recipes.recipe_text_search(spark, snapshot(tmp_path, silver_recipes=silver)).drop("title"))
     assert found == [(1, 4, approx(math.log(10 / 3) * 1.375)), (2, 2, approx(math.log(2))), (3, 3, approx(math.log(2)))]
 
 
 def test_the_hub_of_a_star_has_the_centrality_of_twenty_steps(spark, tmp_path):
     names = [(1, "hub"), (2, "leaf"), (3, "twig"), (4, "salt"), (5, "alone")]
     links = [(1, 1), (1, 2), (1, 4), (2, 1), (2, 3), (3, 5), (3, 4), (3, 99)]
-    found = rows(ingredients.ingredient_centrality(spark, snapshot(tmp_path, dim_ingredients=names, recipe_ingredients=links)))
+    folder = snapshot(tmp_path, dim_ingredients=names, recipe_ingredients=links)
+    found = rows(ingredients.ingredient_centrality(spark, folder))
     hub = 18 / 37 + (1 / 3 - 18 / 37) * 0.85**20
     assert found == [("hub", 2, approx(hub)), ("leaf", 1, approx((1 - hub) / 2)), ("twig", 1, approx((1 - hub) / 2))]
 
