@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.runtime import spare_name, text_key, workspace
-from larder.llm.shingles import BITMAP_LONGS, Shingling
+from larder.llm.shingles import MIN_BITMAP_LONGS, Shingling
 from larder.operators.graphs import connected_components
 from larder.operators.skew import bucket_join
 from larder.sources.scratch import Materializer, materialize
 
 _CROWDED_BUCKET = 64
-_SHINGLES_PER_STRIP = 1 << 17
+_SHINGLES_PER_STRIP = 1 << 19
+# Smaller sets count as this large, which bounds the pairs of a block as well as its memory.
+_MIN_LOAD = 1 << 12
 
 
 def similarity_groups(docs: DataFrame, *, shingle: int = 5, threshold: float = 0.8, orders: int = 3) -> DataFrame:
@@ -88,7 +90,14 @@ def _side(rows: DataFrame, side: str, shared: str = "") -> DataFrame:
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     """Each pair once, with the first ``token`` that proposed it and about that bucket's ``load`` in shingles."""
     ordered = pairs.groupBy(F.expr("least(node_a, node_b) AS node_a"), F.expr("greatest(node_a, node_b) AS node_b"))
-    return ordered.agg(F.expr("min(token_a) AS token"), F.expr("min(members_a * size_a) AS load"))
+    load = F.col("members_a") * F.greatest("size_a", F.lit(_MIN_LOAD))
+    return ordered.agg(F.min("token_a").alias("token"), F.min(load).alias("load"))
+
+
+def _folded(bitmap: str, longs: str | int) -> str:
+    """A bitmap as it would be with fewer longs."""
+    flips = f"aggregate(sequence(place, size({bitmap}) - 1, {longs}), 0L, (bits, other) -> bits ^ {bitmap}[other])"
+    return f"transform(sequence(0, {longs} - 1), place -> {flips})"
 
 
 @dataclass(frozen=True)
@@ -106,7 +115,7 @@ class _SelfJoin:
         links = self._verified(tried)
         components = connected_components(links)
         untried = self._open_pairs(postings, components).join(tried, ["node_a", "node_b"], "left_anti")
-        more = self._verified(self.stage(untried))
+        more = self._verified(untried)
         return components if more.isEmpty() else connected_components(links.unionByName(more))
 
     def _shared_postings(self) -> DataFrame:
@@ -127,10 +136,7 @@ class _SelfJoin:
         chosen = postings.groupBy("token").agg(F.array_distinct(F.slice(F.array(*pivots), 1, wanted)).alias("pivots"))
         chosen = self.stage(chosen.select("token", F.inline("pivots")))
         pairs = _side(postings, "a").join(_side(chosen, "b"), F.expr("token_a = token_b AND node_a != node_b"))
-        pairs = _distinct_pairs(pairs.where(self._enough("least(rest_a, rest_b)")))
-        bitmaps = self.sketches.select("node", "size", "bitmap")
-        pairs = pairs.join(_side(bitmaps, "a"), "node_a").join(_side(bitmaps, "b"), "node_b")
-        return pairs.where(self._bitmaps_agree()).select("node_a", "node_b", "token", "load")
+        return _distinct_pairs(pairs.where(self._enough("least(rest_a, rest_b)")))
 
     def _open_pairs(self, postings: DataFrame, components: DataFrame) -> DataFrame:
         """All plausible pairs of a bucket's members in different components. Its largest one never meets itself."""
@@ -138,7 +144,8 @@ class _SelfJoin:
         parts = postings.groupBy("token", "component").count().groupBy("token")
         largest = F.max(F.struct("count", "component"))["component"].alias("largest")
         divided = self.stage(parts.agg(largest, F.count("*").alias("parts")).where("parts > 1"))
-        members = postings.join(divided, "token").join(self.sketches.select("node", "bitmap"), "node")
+        short_bitmaps = self.sketches.selectExpr("node", f"{_folded('bitmap', MIN_BITMAP_LONGS)} AS bitmap")
+        members = postings.join(divided, "token").join(short_bitmaps, "node")
         # The smaller set of a pair has the token early enough to match a set of its own size, so two sets that
         # both have it late need not meet. Such are the documents that only share boilerplate.
         early = F.expr(self._enough("rest", "2 * size"))
@@ -148,7 +155,8 @@ class _SelfJoin:
         right = members.withColumn("lane", F.xxhash64("token", "early"))
         pairs = bucket_join(_side(left, "a", "lane"), _side(right, "b", "lane"), "lane", ["node_a"])
         pairs = pairs.where("component_a != component_b AND (node_a < node_b OR NOT outside_b)")
-        return _distinct_pairs(pairs.where(self._enough("least(rest_a, rest_b)")).where(self._bitmaps_agree()))
+        differing = " + ".join(f"bit_count(bitmap_a[{at}] ^ bitmap_b[{at}])" for at in range(MIN_BITMAP_LONGS))
+        return _distinct_pairs(pairs.where(self._enough("least(rest_a, rest_b)")).where(self._few_enough(differing)))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are links.
@@ -156,19 +164,29 @@ class _SelfJoin:
         The pairs of a bucket are verified together, so a text travels once for all its partners there. The members of
         a large bucket are dealt into strips, and each two strips make a block of their own.
         """
+        pairs = self.stage(self._with_like_bitmaps(pairs))
         if pairs.isEmpty():
             return pairs.select("node_a", "node_b")
-        strips = F.expr(f"shiftleft(1L, int(log2(load div {_SHINGLES_PER_STRIP} + 1)))")
-        block = F.xxhash64("token", *(F.pmod(F.xxhash64(node), strips) for node in ("node_a", "node_b")))
+        strips = F.expr(f"shiftleft(1L, int(ceil(log2(load div {_SHINGLES_PER_STRIP} + 1))))")
+        own_strips = F.array(*(F.pmod(F.xxhash64(node), strips) for node in ("node_a", "node_b")))
+        block = F.xxhash64("token", F.sort_array(own_strips))
         ends = pairs.select(block.alias("block"), F.expr("stack(2, node_a, NULL, node_b, node_a) AS (node, partner)"))
         members = self.stage(ends.groupBy("block", "node").agg(F.collect_list("partner").alias("partners")))
         blocks = self.texts.select("node", "text").join(members.hint("shuffle_hash"), "node")
         return self.stage(self.shingling.links(blocks, self.other_orders))
 
-    def _bitmaps_agree(self) -> str:
-        """Each bit in which the bitmaps differ stands for a shingle that only one of the sets has."""
-        differences = " + ".join(f"bit_count(bitmap_a[{index}] ^ bitmap_b[{index}])" for index in range(BITMAP_LONGS))
-        return self._enough(f"(size_a + size_b - ({differences})) div 2")
+    def _with_like_bitmaps(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that their whole bitmaps allow. Folding two bitmaps as one leaves the bits in which they differ."""
+        bitmaps = self.sketches.select("node", "size", "bitmap")
+        both = pairs.join(_side(bitmaps, "a"), "node_a").join(_side(bitmaps, "b"), "node_b")
+        folded = _folded("joined", "least(size(bitmap_a), size(bitmap_b))")
+        flips = f"transform(array(bitmap_a || bitmap_b), joined -> {folded})[0]"
+        differing = f"aggregate({flips}, 0, (total, flipped) -> total + bit_count(flipped))"
+        return both.where(self._few_enough(differing)).select(pairs.columns)
+
+    def _few_enough(self, differing_bits: str) -> str:
+        """Each bit in which two bitmaps differ stands for a shingle that only one of the sets has."""
+        return self._enough(f"(size_a + size_b - ({differing_bits})) div 2")
 
     def _enough(self, overlap: str, sizes: str = "size_a + size_b") -> str:
         """Whether two sets of that total size reach the threshold with that overlap, in whole numbers."""

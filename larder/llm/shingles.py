@@ -16,7 +16,7 @@ from larder.llm.commonness import measure_commonness
 from larder.llm.runtime import SLICE_BYTES, map_partitions, map_texts, text_slices
 from larder.llm.words import Words, gram_hashes
 
-BITMAP_LONGS = 16
+MIN_BITMAP_LONGS = 16
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -50,20 +50,24 @@ class Shingling:
         return cls(size, threshold, measure_commonness(texts, lambda batch: np.concatenate(shingle_sets(batch, size))))
 
     def sketches(self, texts: DataFrame) -> DataFrame:
-        """Each set's ``size``, its ``prefix`` under order 0, and a ``bitmap`` in which each shingle flips one bit."""
+        """Each set's ``size``, its ``prefix`` under order 0, and a ``bitmap`` in which each shingle flips one bit.
+
+        A bitmap has a power of two of bits, and at least one per shingle.
+        """
 
         def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
             sets = shingle_sets(batch["text"], self.size)
             grams, sizes, prefixes = np.concatenate(sets), np.array(list(map(len, sets))), self._prefixes(sets, 0)
-            bits = BITMAP_LONGS * 64
-            slots = owners(sizes) * bits + (grams.view(np.int64) & (bits - 1))
-            bitmaps = np.packbits((np.bincount(slots, minlength=len(sizes) * bits) & 1).astype(bool)).view(np.int64)
+            longs = 1 << np.ceil(np.log2(np.maximum(sizes / 64, MIN_BITMAP_LONGS))).astype(np.int64)
+            offsets, rows = offsets_of(longs), owners(sizes)
+            slots = (offsets * 64)[rows] + (grams.view(np.int64) & (longs * 64 - 1)[rows])
+            flipped = (np.bincount(slots, minlength=offsets[-1] * 64) & 1).astype(bool)
             return pa.record_batch(
                 {
                     "node": batch["node"],
                     "size": sizes,
                     "prefix": to_lists(np.concatenate(prefixes), offsets_of(list(map(len, prefixes)))),
-                    "bitmap": to_lists(bitmaps, np.arange(len(sizes) + 1) * BITMAP_LONGS),
+                    "bitmap": to_lists(np.packbits(flipped).view(np.int64), offsets),
                 }
             )
 

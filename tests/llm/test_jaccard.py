@@ -20,7 +20,7 @@ def rows():
     texts += [f"{boilerplate} {prose(seed, seed % 25)}" for seed in range(100, 190)]
     texts += [prose(seed, draw.randrange(1, 40), vocabulary=2) for seed in range(200, 350)]
     texts += [prose(6, 50)] * 80 + [prose(6, 50).upper().replace(" ", "\n\t"), "É one", "é one", "é ONE"]
-    texts += [long, edited(long, 1, 300)]
+    texts += [long, edited(long, 1, 300), prose(7, 2000), prose(7, 2100), prose(7, 2700)]
     return list(zip(draw.sample(range(1000, 5000), len(texts)), texts)) + ODD_ROWS
 
 
