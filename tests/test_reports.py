@@ -46,7 +46,8 @@ def test_every_rejected_name_has_one_reason(spark, folder):
 def test_a_name_is_rejected_for_the_first_reason_that_applies(spark, tmp_path):
     # The garbled names are made up for the test.
     names = ["rice", "6 figs", "2 = 3", "6 figs", "the a=b", "ham / egg", "juice of 2 g", "juice of lime", "xx"]
-    folder = snapshot(tmp_path, name_rules=None, bronze_recipes=[load(1, items=names)] * 2)
+    rules = [(1, "reject_start", "the "), (2, "reject_phrase", "of lime"), (3, "reject_phrase", "of 2")]
+    folder = snapshot(tmp_path, name_rules=rules, bronze_recipes=[load(1, items=names)] * 2)
     assert rows(cleaning.name_reject_reasons(spark, folder)) == [
         ("alternative", 1, 1, "ham / egg"),
         ("inner_quantity", 1, 1, "juice of 2 g"),
