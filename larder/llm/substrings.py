@@ -12,7 +12,8 @@ from larder.llm.arrays import changes, offsets_of, owners, row_sums, to_binary,
 from larder.llm.de_bruijn import repeated_paths
 from larder.llm.runtime import map_texts, spare_name, text_function, text_key, with_fields, workspace
 from larder.llm.words import Words
-from larder.sources.scratch import materialize
+from larder.operators.keyed import key_filter
+from larder.sources.scratch import Materializer, materialize
 
 
 def remove_repeats(docs: DataFrame, *, window: int = 35) -> DataFrame:
@@ -41,19 +42,25 @@ def repeated_spans(docs: DataFrame, *, window: int = 35, edge_bits: int = 32) ->
     texts = docs.select(text_key().alias("key"), "text")
     with workspace(docs.sparkSession) as stage:
         paths = repeated_paths(texts, window, stage, edge_bits)
-        spans = stage(paths.select("key", "path", "start", (F.col("start") + F.col("n_edges") + window - 1).alias("end")))
+        spans = stage(paths.selectExpr("key", "path", "start", f"start + n_edges + {window - 1} AS end"))
         differ = F.expr("min(digest) != max(digest)").alias("differ")
-        doubtful = stage(_digests(texts, spans).groupBy("path").agg(differ).where("differ").select("path"))
+        doubtful = stage(_digests(texts, spans, stage).groupBy("path").agg(differ).where("differ").select("path"))
         if not doubtful.isEmpty():
-            starts = F.explode(F.sequence("start", F.col("end") - window))
-            windows = spans.join(doubtful, "path").select("key", "path", starts.alias("start"))
-            windows = stage(_digests(texts, stage(windows.withColumn("end", F.col("start") + window))))
-            confirmed = windows.join(stage(windows.groupBy("digest").count().where("count > 1")), "digest")
+            confirmed = _repeated_windows(texts, stage(spans.join(doubtful, "path")), window, stage)
             spans = spans.join(doubtful, "path", "left_anti").unionByName(confirmed.select(spans.columns))
-        return materialize(spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+        listed = F.sort_array(F.collect_set(F.struct("start", "end")))
+        return materialize(spans.groupBy("key").agg(listed.alias("spans")))
 
 
-def _digests(texts: DataFrame, spans: DataFrame) -> DataFrame:
+def _repeated_windows(texts: DataFrame, spans: DataFrame, window: int, stage: Materializer) -> DataFrame:
+    """The single windows of some spans whose words really occur twice among them."""
+    windows = spans.withColumn("start", F.explode(F.sequence("start", F.col("end") - window)))
+    concerned = key_filter(spans.select("key"))(texts)
+    digested = stage(_digests(concerned, windows.withColumn("end", F.col("start") + window), stage))
+    return digested.join(stage(digested.groupBy("digest").count().where("count > 1")), "digest")
+
+
+def _digests(texts: DataFrame, spans: DataFrame, stage: Materializer) -> DataFrame:
     """The spans with a SHA-256 ``digest`` of their words, once for each row that has their text."""
 
     def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -61,12 +68,12 @@ def _digests(texts: DataFrame, spans: DataFrame) -> DataFrame:
         rows, firsts, ends = _locate(words, batch["spans"])
         data, bounds = words.data.tobytes(), zip(words.starts[firsts].tolist(), words.ends[ends - 1].tolist())
         digests = [hashlib.sha256(b" ".join(data[start:end].split())).digest() for start, end in bounds]
-        found = pa.RecordBatch.from_struct_array(batch["spans"].flatten())
-        return found.append_column("key", batch["key"].take(rows)).append_column("digest", pa.array(digests, pa.binary()))
+        found = pa.RecordBatch.from_struct_array(batch["spans"].flatten()).append_column("key", batch["key"].take(rows))
+        return found.append_column("digest", pa.array(digests, pa.binary()))
 
     by_text = spans.groupBy("key").agg(F.collect_list(F.struct("path", "start", "end")).alias("spans"))
     # Written down first, so that adaptive execution can split the rows of a text with very many copies.
-    marked = texts.join(materialize(by_text).hint("shuffle_hash"), "key")
+    marked = texts.join(stage(by_text).hint("shuffle_hash"), "key")
     return map_texts(marked, digest, "path bigint, start bigint, end bigint, key binary, digest binary")
 
 
