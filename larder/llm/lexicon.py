@@ -1,37 +1,41 @@
 """Log-odds of tokens between two labels, with an informative Dirichlet prior (Monroe et al., 2008).
 
 An inflected word is often too rare to tell anything by itself. Such tokens are pooled by ever shorter stems until
-their evidence suffices, and a token gets the score of its most specific form that has one.
+their evidence suffices, and a token gets the score of its most specific form that has one. A stem's score is only the
+prior of its tokens, so one that has been seen in clean texts scores less.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import distinct, owners, scramble, tally
+from larder.llm.arrays import distinct, offsets_of, owners, scramble, tally
 from larder.llm.runtime import map_texts
 from larder.llm.training import FOLDS
 from larder.llm.words import ALPHANUMERIC, LOW_BYTES, Words
-from larder.operators.keyed import top_per_group
-from larder.session import task_count
+from larder.sources.literals import literal_table
 from larder.sources.scratch import Materializer
 
 # Scores are whole thousandths of a nat, so their sums do not depend on how rows are batched.
 UNIT = 1000
 
+_WHOLE = 0
 _STEM_BYTES = (8, 7, 6, 5, 4)
 _ROOT_MASK = LOW_BYTES[_STEM_BYTES[-1]]
 # The prior gives each form half a count, and shares these further counts by overall frequency.
 _PRIOR_COUNTS = 1000
 # A form is scored if its likelihood-ratio statistic passes this, as one in 10,000 would by chance.
 _MIN_STATISTIC = 15.1
+# Each toxic text sets one of its fold's bits in a 64-bit mask, which proves that a form is in enough texts.
+_BITS_PER_FOLD = 64 // FOLDS
+_MIN_TEXTS = 3
+_STEM_PRIOR_COUNTS = 1
 _HIGHEST_BACKGROUND = -0.005
 _COUNTED_BYTES = 4 << 20
-_GROUPS_PER_TASK = 4
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -53,38 +57,67 @@ class Lexicon:
         heads = tokens.heads()
         scores = np.full(len(heads), self.background)
         chosen = pc.indices_nonzero(pc.is_in(pa.array(heads & _ROOT_MASK), self.roots)).to_numpy()
-        for forms in reversed(_forms(tokens.hashes(chosen), heads[chosen])):
+        scores[chosen] = self.look_up(tokens.hashes(chosen), heads[chosen])
+        return scores
+
+    def look_up(self, hashes: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """The log-odds of tokens that are given by their hashes and first bytes."""
+        scores = np.full(len(heads), self.background)
+        for forms in (*(_stem_hashes(heads, size) for size in reversed(_STEM_BYTES)), hashes):
             entries = pc.index_in(pa.array(forms), self.forms).fill_null(-1).to_numpy()
-            scores[chosen[entries >= 0]] = self.scores[entries[entries >= 0]]
+            scores[entries >= 0] = self.scores[entries[entries >= 0]]
         return scores
 
 
 def learn_lexicons(examples: DataFrame, max_forms: int, stage: Materializer) -> list[Lexicon]:
     """From a ``text``, ``label`` and ``fold``: a lexicon without each fold in turn, and last one from all examples."""
-    counted = map_texts(examples, _count_tokens, "token bigint, head bigint, cell bigint, count bigint", _COUNTED_BYTES)
-    cells = [f"cell_{cell}" for cell in range(FOLDS * 2)]
-    sums = [F.expr(f"sum(if(cell = {cell}, count, 0)) AS {name}") for cell, name in enumerate(cells)]
-    vocabulary = stage(counted.groupBy("token", "head").agg(*sums))
-    totals = _leave_out_folds(np.array([total or 0 for total in vocabulary.agg(*map(F.sum, cells)).first()]))
-
-    def select_forms(tokens: pa.Table) -> pa.Table:
-        hashes, heads = (tokens[name].to_numpy().view(np.uint64) for name in ("token", "head"))
-        levels = [np.unique(forms, return_index=True, return_inverse=True) for forms in _forms(hashes, heads)]
-        counts = _leave_out_folds(np.array([tokens[name].to_numpy() for name in cells]))
-        folds = range(FOLDS + 1)
-        return pa.concat_tables(_telling_forms(levels, heads, counts[fold], totals[fold], fold) for fold in folds)
-
-    # All forms of a token lie within its root, so groups of roots can be judged on their own.
-    group = F.expr(f"pmod(xxhash64(head & {_ROOT_MASK}), {_GROUPS_PER_TASK * task_count(examples.sparkSession)})")
-    schema = "fold bigint, form bigint, head bigint, statistic double, score double, clean double, toxic double"
-    telling = vocabulary.withColumn("group", group).groupBy("group").applyInArrow(select_forms, schema)
-    best = top_per_group(telling, ["fold"], [F.desc("statistic"), "form"], max_forms).toArrow().sort_by("form")
-    return [_lexicon(best.filter(pc.field("fold") == fold)) for fold in range(FOLDS + 1)]
-
-
-def _forms(hashes: np.ndarray, heads: np.ndarray) -> list[np.ndarray]:
-    """The hashes of the whole tokens and of their stems, the most specific first."""
-    return [hashes, *(scramble(heads & LOW_BYTES[size], size) for size in _STEM_BYTES)]
+    bit = F.expr(f"shiftleft(bigint(label), int(fold * {_BITS_PER_FOLD} + pmod(xxhash64(text), {_BITS_PER_FOLD})))")
+    schema = "token bigint, head bigint, cell bigint, count bigint, texts bigint"
+    counted = map_texts(examples.withColumn("bit", bit), _count_tokens, schema, _COUNTED_BYTES)
+    folds, labels = range(FOLDS + 1), ("clean", "toxic")
+
+    def without_each_fold(label: int) -> Column:
+        return F.array(*(F.expr(f"sum(if(cell % 2 = {label} AND cell div 2 != {fold}, count, 0))") for fold in folds))
+
+    sums = (without_each_fold(label).alias(name) for label, name in enumerate(labels))
+    vocabulary = stage(counted.groupBy("token", "head").agg(*sums, F.bit_or("texts").alias("texts")))
+    all_tokens = vocabulary.agg(*(F.array(*(F.sum(F.col(name)[fold]) for fold in folds)) for name in labels)).first()
+    totals = {name: F.get(F.lit([float(n or 0) for n in own]), "fold") for name, own in zip(labels, all_tokens)}
+    statistic, score = _evidence(totals)
+
+    own_bits = F.expr(f"if(fold < {FOLDS}, shiftleft({2**_BITS_PER_FOLD - 1}L, fold * {_BITS_PER_FOLD}), 0)")
+    tokens = forms = (
+        vocabulary.select("token", "head", "texts", F.posexplode(F.arrays_zip(*labels)).alias("fold", "counts"))
+        .withColumns({"size": F.lit(_WHOLE), "texts": F.col("texts").bitwiseAND(F.bitwise_not(own_bits))})
+        .select("fold", "size", "token", "head", "texts", "counts.*")
+        .where("clean + toxic > 0")
+    )
+    for size in _STEM_BYTES:
+        # A stem is judged only by the tokens that no longer form has claimed.
+        stem = {"size": size, "token": 0, "head": F.col("head").bitwiseAND(int(LOW_BYTES.view(np.int64)[size]))}
+        pooled = {name: F.when(F.col("telling"), F.col(name)).otherwise(value) for name, value in stem.items()}
+        forms = forms.withColumn("telling", statistic >= _MIN_STATISTIC).withColumns(pooled)
+        sums = (F.sum(name).alias(name) for name in labels)
+        forms = forms.groupBy("fold", *stem).agg(*sums, F.bit_or("texts").alias("texts"))
+    shares = {f"{name}_share": F.col(name) / (totals[name] + 1) for name in labels}
+    telling = forms.where(statistic >= _MIN_STATISTIC).withColumns({"statistic": statistic, "score": score, **shares})
+    best = telling.orderBy(F.desc("statistic"), "fold", "size", "token", "head").limit(max_forms * len(folds)).toArrow()
+
+    roots = distinct(best.filter(pc.greater(best["score"], 0))["head"].to_numpy() & int(_ROOT_MASK))
+    suspect = F.broadcast(literal_table(examples.sparkSession, zip(roots.tolist()), "root bigint"))
+    related = tokens.where("clean > 0").join(suspect, F.expr(f"(head & {_ROOT_MASK}) = root"), "left_semi")
+    related = related.orderBy(F.desc("clean"), "fold", "token").limit(max_forms * len(folds)).toArrow()
+
+    def of_fold(fold: int) -> Lexicon:
+        own_forms, own_tokens = (table.filter(pc.equal(table["fold"], fold))[:max_forms] for table in (best, related))
+        clean, toxic = ((own[fold] or 0) + 1 for own in all_tokens)
+        return _with_exceptions(_lexicon(own_forms), own_tokens, toxic / clean)
+
+    return list(map(of_fold, folds))
+
+
+def _stem_hashes(heads: np.ndarray, size: int) -> np.ndarray:
+    return scramble(heads & LOW_BYTES[size], size)
 
 
 def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -95,49 +128,47 @@ def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
     heads[entries] = tokens.heads().view(np.int64)
     entries, rows = np.divmod(distinct(entries * len(batch) + owners(tokens.counts)), len(batch))
     cells = batch["fold"].to_numpy() * 2 + batch["label"].to_numpy()
-    keys, counts = tally(entries * (FOLDS * 2) + cells[rows])
+    keys = entries * (FOLDS * 2) + cells[rows]
+    bits = batch["bit"].to_numpy()[rows][np.argsort(keys, kind="stable")]
+    keys, counts = tally(keys)
     entries, cells = np.divmod(keys, FOLDS * 2)
-    hashes = encoded.dictionary.take(entries)
-    return pa.record_batch({"token": hashes, "head": heads[entries], "cell": cells, "count": counts})
-
-
-def _leave_out_folds(cells: np.ndarray) -> np.ndarray:
-    """From counts by cell to counts by [left-out fold, label, token]. The last fold leaves out nothing."""
-    by_fold = cells.reshape(FOLDS, 2, -1)
-    return by_fold.sum(axis=0) - np.concatenate([by_fold, np.zeros_like(by_fold[:1])])
-
-
-def _telling_forms(levels: list, heads: np.ndarray, counts: np.ndarray, totals: np.ndarray, fold: int) -> pa.Table:
-    """The significant forms of each level. A stem is judged only by the tokens that no longer form has claimed."""
-    found = []
-    for forms, examples, form_of_token in levels:
-        pooled = np.array([np.bincount(form_of_token, of_label) for of_label in counts])
-        share = pooled.sum(axis=0) / max(totals.sum(), 1)
-        ratios = np.divide(pooled, totals * share, out=np.ones_like(pooled), where=pooled > 0)
-        statistic = 2 * (pooled * np.log(ratios)).sum(axis=0)
-        telling = statistic >= _MIN_STATISTIC
-        counts = counts * ~telling[form_of_token]
-        smoothed = (pooled + 0.5 + _PRIOR_COUNTS * share)[:, telling]
-        clean_odds, toxic_odds = np.log(smoothed / (totals + _PRIOR_COUNTS + 1 - smoothed))
-        clean, toxic = pooled[:, telling] / (totals + 1)
-        found.append(
-            {
-                "fold": np.full(len(clean), fold),
-                "form": forms[telling].view(np.int64),
-                "head": heads[examples[telling]].view(np.int64),
-                "statistic": statistic[telling],
-                "score": toxic_odds - clean_odds,
-                "clean": clean,
-                "toxic": toxic,
-            }
-        )
-    return pa.table({name: np.concatenate([level[name] for level in found]) for name in found[0]})
+    hashes, texts = encoded.dictionary.take(entries), np.bitwise_or.reduceat(bits, offsets_of(counts)[:-1])
+    return pa.record_batch({"token": hashes, "head": heads[entries], "cell": cells, "count": counts, "texts": texts})
+
+
+def _evidence(totals: dict[str, Column]) -> tuple[Column, Column]:
+    """A form's likelihood-ratio statistic and its log-odds, from its counts and the totals of each label."""
+    share = (F.col("clean") + F.col("toxic")) / (totals["clean"] + totals["toxic"])
+    statistic, odds = 0, {}
+    for label, total in totals.items():
+        count = F.col(label)
+        statistic += F.when(count > 0, 2 * count * F.log(count / (total * share))).otherwise(0)
+        smoothed = count + 0.5 + _PRIOR_COUNTS * share
+        odds[label] = F.log(smoothed / (total + _PRIOR_COUNTS + 1 - smoothed))
+    # The many tokens of one text that share a stem are no evidence for it.
+    is_anecdote = (odds["toxic"] > odds["clean"]) & (F.bit_count("texts") < _MIN_TEXTS)
+    return F.when(is_anecdote, 0).otherwise(statistic), odds["toxic"] - odds["clean"]
 
 
 def _lexicon(forms: pa.Table) -> Lexicon:
     """All other tokens count as one, whose score is kept negative so that segments end."""
-    hashes, heads = (forms[name].to_numpy().view(np.uint64) for name in ("form", "head"))
-    clean, toxic = (np.log1p(-forms[label].to_numpy().sum()) for label in ("clean", "toxic"))
+    hashes, heads = (forms[name].to_numpy().view(np.uint64) for name in ("token", "head"))
+    for size in _STEM_BYTES:
+        hashes = np.where(forms["size"].to_numpy() == size, _stem_hashes(heads, size), hashes)
+    clean, toxic = (np.log1p(-forms[f"{label}_share"].to_numpy().sum()) for label in ("clean", "toxic"))
     scores = np.rint(forms["score"].to_numpy() * UNIT).astype(np.int64)
     background = round(min(toxic - clean, _HIGHEST_BACKGROUND) * UNIT)
     return Lexicon(pa.array(hashes), scores, pa.array(distinct(heads & _ROOT_MASK)), background)
+
+
+def _with_exceptions(lexicon: Lexicon, tokens: pa.Table, base_odds: float) -> Lexicon:
+    """Add the tokens whose own counts take them below the positive score of their stem."""
+    hashes, heads = (tokens[name].to_numpy().view(np.uint64) for name in ("token", "head"))
+    inherited = lexicon.look_up(hashes, heads)
+    odds = base_odds * np.exp(inherited / UNIT)
+    toxic = tokens["toxic"].to_numpy() + _STEM_PRIOR_COUNTS * odds / (1 + odds)
+    clean = tokens["clean"].to_numpy() + _STEM_PRIOR_COUNTS / (1 + odds)
+    own = np.maximum(np.rint(np.log(toxic / clean / base_odds) * UNIT), lexicon.background).astype(np.int64)
+    lower = (own < inherited) & ~np.isin(hashes, lexicon.forms.to_numpy())
+    forms = pa.concat_arrays([lexicon.forms, pa.array(hashes[lower])])
+    return replace(lexicon, forms=forms, scores=np.append(lexicon.scores, own[lower]))

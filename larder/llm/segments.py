@@ -45,20 +45,25 @@ def maximal_segments(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class ExtremeValueLaw:
     """The Gumbel law of the best segment in ordinary text (Karlin and Altschul, 1990).
 
-    Segments occur at ``rate`` per token, and their scores fall off exponentially with ``decay``.
+    Segments occur at ``rate`` per token, and their scores fall off exponentially with ``decay`` from ``location``.
     """
 
     rate: float
     decay: float
+    location: float = 0.0
 
     @classmethod
     def fit(cls, tokens: int, segments: int, total_score: float) -> "ExtremeValueLaw":
-        """Fit the segments of ordinary text, plus one of score 1, as log-odds have a decay of 1 in theory."""
-        return cls((segments + 1) / (tokens + 1), (segments + 1) / (total_score + 1))
+        """Fit the segments of ordinary text, plus one of score 1.
+
+        Sums of log-odds decay by 1 in theory, so a higher mean score moves the law instead of flattening it.
+        """
+        mean = (total_score + 1) / (segments + 1)
+        return cls((segments + 1) / (tokens + 1), max(1 / mean, 1.0), max(mean - 1, 0.0))
 
     def surprise(self, scores: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Minus the logarithm of the chance that an ordinary text of that many tokens has so high a segment."""
-        log_expected = np.log(self.rate * tokens) - self.decay * scores
+        log_expected = np.log(self.rate * tokens) - self.decay * (scores - self.location)
         # Below this, the chance equals the expected number to within rounding.
         limited = np.maximum(log_expected, -40)
         return limited - log_expected - np.log(-np.expm1(-np.exp(limited)))

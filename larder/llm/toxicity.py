@@ -21,12 +21,16 @@ _PASSAGES = "array<struct<start: bigint, end: bigint, log_odds: double, p_value:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its segments in clean text, and the map from their evidence to a probability."""
+    """A lexicon, the law of its segments in clean text, and the map from their evidence to a probability.
+
+    The ``floor`` is the share of toxic texts among those in which the lexicon finds nothing.
+    """
 
     lexicon: Lexicon
     law: ExtremeValueLaw
     significance: float
     sigmoid: Sigmoid
+    floor: float
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The ``score`` and the significant ``passages`` of each text."""
@@ -42,9 +46,10 @@ class ToxicityModel:
             "p_value": np.exp(-surprise[significant]),
             "text": _quote(texts, found, starts, ends),
         }
+        explained = self.sigmoid(_evidence(rows, surprise, len(texts), self.significance))
         return to_structs(
             {
-                "score": self.sigmoid(_evidence(rows, surprise, len(texts), self.significance)),
+                "score": self.floor + (1 - self.floor) * explained,
                 "passages": to_lists(to_structs(passages), np.searchsorted(found, np.arange(len(texts) + 1))),
             }
         )
@@ -60,8 +65,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` labels (``doc_id``, ``label``), with 1 for toxic.
 
-    The lexicon has the ``max_tokens`` most telling tokens and stems. Each example is also scanned with a lexicon that
-    has not seen it, and those segments calibrate the model. With one label or none, all texts get the same score.
+    The lexicon has at most ``max_tokens`` telling tokens and stems, and as many exceptions to the stems. Each example
+    is also scanned with a lexicon that has not seen it, and those segments calibrate the model. With one label or
+    none, all texts get the same score.
     """
     with workspace(docs.sparkSession) as stage:
         examples = labelled_examples(docs, labels, max_examples, stage)
@@ -77,8 +83,11 @@ def fit_toxicity(
             evidence = _evidence(rows, surprise, len(batch), significance)
             return pa.record_batch({"margin": evidence, "label": batch["label"]})
 
-        weighed = map_partitions(scanned, lambda batches: map(weigh, batches), "margin double, label int")
-        return ToxicityModel(lexicon, law, significance, Sigmoid.fit(weighed, _RATE_WITHOUT_LABELS))
+        weighed = stage(map_partitions(scanned, lambda batches: map(weigh, batches), "margin double, label int"))
+        # Toxic texts without any evidence would flatten the sigmoid, and make a single stray word look toxic.
+        floor = weighed.where("margin = 0").selectExpr("count_if(label = 1) / (count(*) + 1)").first()[0]
+        sigmoid = Sigmoid.fit(weighed.where("margin > 0 OR label = 0"), _RATE_WITHOUT_LABELS)
+        return ToxicityModel(lexicon, law, significance, sigmoid, floor)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
