@@ -23,6 +23,9 @@ from larder.sources.scratch import Materializer
 # Scores are whole thousandths of a nat, so their sums do not depend on how rows are batched.
 UNIT = 1000
 
+_LABELS = ("clean", "toxic")
+# The fold that each lexicon leaves out. No example is in the last.
+_LEFT_OUT = range(FOLDS + 1)
 _WHOLE = 0
 _STEM_BYTES = (8, 7, 6, 5, 4)
 _ROOT_MASK = LOW_BYTES[_STEM_BYTES[-1]]
@@ -71,49 +74,62 @@ class Lexicon:
 
 def learn_lexicons(examples: DataFrame, max_forms: int, stage: Materializer) -> list[Lexicon]:
     """From a ``text``, ``label`` and ``fold``: a lexicon without each fold in turn, and last one from all examples."""
+    vocabulary, most = stage(_vocabulary(examples)), max_forms * len(_LEFT_OUT)
+    sums = vocabulary.agg(*(F.array(*(F.sum(F.col(label)[fold]) for fold in _LEFT_OUT)) for label in _LABELS)).first()
+    all_clean, all_toxic = ([float(total or 0) for total in by_fold] for by_fold in sums)
+    totals = {"clean": F.get(F.lit(all_clean), "fold"), "toxic": F.get(F.lit(all_toxic), "fold")}
+    statistic, score = _evidence(totals)
+
+    tokens = _per_fold(vocabulary)
+    shares = {f"{label}_share": F.col(label) / (totals[label] + 1) for label in _LABELS}
+    telling = _telling_forms(tokens, statistic >= _MIN_STATISTIC)
+    telling = telling.withColumns({"statistic": statistic, "score": score, **shares})
+    best = telling.orderBy(F.desc("statistic"), "fold", "size", "token", "head").limit(most).toArrow()
+
+    roots = distinct(best.filter(pc.greater(best["score"], 0))["head"].to_numpy() & int(_ROOT_MASK))
+    suspect = F.broadcast(literal_table(examples.sparkSession, zip(roots.tolist()), "root bigint"))
+    related = tokens.where("clean > 0").join(suspect, F.expr(f"(head & {_ROOT_MASK}) = root"), "left_semi")
+    related = related.orderBy(F.desc("clean"), "fold", "token").limit(most).toArrow()
+
+    def without(fold: int) -> Lexicon:
+        own_forms, own_tokens = (table.filter(pc.equal(table["fold"], fold))[:max_forms] for table in (best, related))
+        return _with_exceptions(_lexicon(own_forms), own_tokens, (all_toxic[fold] + 1) / (all_clean[fold] + 1))
+
+    return list(map(without, _LEFT_OUT))
+
+
+def _vocabulary(examples: DataFrame) -> DataFrame:
+    """Each ``token`` with its ``head``, its mask of ``texts``, and per label its counts without each fold."""
     bit = F.expr(f"shiftleft(bigint(label), int(fold * {_BITS_PER_FOLD} + pmod(xxhash64(text), {_BITS_PER_FOLD})))")
     schema = "token bigint, head bigint, cell bigint, count bigint, texts bigint"
     counted = map_texts(examples.withColumn("bit", bit), _count_tokens, schema, _COUNTED_BYTES)
-    folds, labels = range(FOLDS + 1), ("clean", "toxic")
 
     def without_each_fold(label: int) -> Column:
-        return F.array(*(F.expr(f"sum(if(cell % 2 = {label} AND cell div 2 != {fold}, count, 0))") for fold in folds))
+        sums = (F.expr(f"sum(if(cell % 2 = {label} AND cell div 2 != {fold}, count, 0))") for fold in _LEFT_OUT)
+        return F.array(*sums).alias(_LABELS[label])
+
+    return counted.groupBy("token", "head").agg(*map(without_each_fold, (0, 1)), F.bit_or("texts").alias("texts"))
 
-    sums = (without_each_fold(label).alias(name) for label, name in enumerate(labels))
-    vocabulary = stage(counted.groupBy("token", "head").agg(*sums, F.bit_or("texts").alias("texts")))
-    all_tokens = vocabulary.agg(*(F.array(*(F.sum(F.col(name)[fold]) for fold in folds)) for name in labels)).first()
-    totals = {name: F.get(F.lit([float(n or 0) for n in own]), "fold") for name, own in zip(labels, all_tokens)}
-    statistic, score = _evidence(totals)
 
+def _per_fold(vocabulary: DataFrame) -> DataFrame:
+    """One row per token and left-out ``fold``."""
     own_bits = F.expr(f"if(fold < {FOLDS}, shiftleft({2**_BITS_PER_FOLD - 1}L, fold * {_BITS_PER_FOLD}), 0)")
-    tokens = forms = (
-        vocabulary.select("token", "head", "texts", F.posexplode(F.arrays_zip(*labels)).alias("fold", "counts"))
+    return (
+        vocabulary.select("token", "head", "texts", F.posexplode(F.arrays_zip(*_LABELS)).alias("fold", "counts"))
         .withColumns({"size": F.lit(_WHOLE), "texts": F.col("texts").bitwiseAND(F.bitwise_not(own_bits))})
         .select("fold", "size", "token", "head", "texts", "counts.*")
         .where("clean + toxic > 0")
     )
+
+
+def _telling_forms(forms: DataFrame, is_telling: Column) -> DataFrame:
+    """The telling tokens and stems. A stem is judged only by the tokens that no longer form has claimed."""
     for size in _STEM_BYTES:
-        # A stem is judged only by the tokens that no longer form has claimed.
         stem = {"size": size, "token": 0, "head": F.col("head").bitwiseAND(int(LOW_BYTES.view(np.int64)[size]))}
         pooled = {name: F.when(F.col("telling"), F.col(name)).otherwise(value) for name, value in stem.items()}
-        forms = forms.withColumn("telling", statistic >= _MIN_STATISTIC).withColumns(pooled)
-        sums = (F.sum(name).alias(name) for name in labels)
-        forms = forms.groupBy("fold", *stem).agg(*sums, F.bit_or("texts").alias("texts"))
-    shares = {f"{name}_share": F.col(name) / (totals[name] + 1) for name in labels}
-    telling = forms.where(statistic >= _MIN_STATISTIC).withColumns({"statistic": statistic, "score": score, **shares})
-    best = telling.orderBy(F.desc("statistic"), "fold", "size", "token", "head").limit(max_forms * len(folds)).toArrow()
-
-    roots = distinct(best.filter(pc.greater(best["score"], 0))["head"].to_numpy() & int(_ROOT_MASK))
-    suspect = F.broadcast(literal_table(examples.sparkSession, zip(roots.tolist()), "root bigint"))
-    related = tokens.where("clean > 0").join(suspect, F.expr(f"(head & {_ROOT_MASK}) = root"), "left_semi")
-    related = related.orderBy(F.desc("clean"), "fold", "token").limit(max_forms * len(folds)).toArrow()
-
-    def of_fold(fold: int) -> Lexicon:
-        own_forms, own_tokens = (table.filter(pc.equal(table["fold"], fold))[:max_forms] for table in (best, related))
-        clean, toxic = ((own[fold] or 0) + 1 for own in all_tokens)
-        return _with_exceptions(_lexicon(own_forms), own_tokens, toxic / clean)
-
-    return list(map(of_fold, folds))
+        groups = forms.withColumn("telling", is_telling).withColumns(pooled).groupBy("fold", *stem)
+        forms = groups.agg(*(F.sum(label).alias(label) for label in _LABELS), F.bit_or("texts").alias("texts"))
+    return forms.where(is_telling)
 
 
 def _stem_hashes(heads: np.ndarray, size: int) -> np.ndarray:
