@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.license_templates import LAST_RESORT, TEMPLATES
 from larder.llm.runtime import workspace
-from larder.sources.literals import literal_table
 from larder.sources.scratch import Materializer, materialize
 
 UNRECOGNIZED = "NOASSERTION"
@@ -90,6 +89,12 @@ def _term_frequencies(wordings: DataFrame, *key: str) -> DataFrame:
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
+def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    listed = F.lit([list(template) for template in templates]).cast("array<array<string>>")
+    numbered = spark.range(0, 1, numPartitions=1).select(F.posexplode(listed).alias("template", "entry"))
+    return numbered.selectExpr("template", "entry[0] AS license", "entry[1] AS wording")
+
+
 def _best_templates(
     passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float, stage: Materializer
 ) -> DataFrame:
@@ -98,9 +103,7 @@ def _best_templates(
     A term weighs more the fewer licences use it. Terms that none uses count like the rarest towards a passage's norm.
     Only tables made from the templates are broadcast.
     """
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    wordings = literal_table(passages.sparkSession, numbered, "template int, license string, wording string")
-    known = _term_frequencies(wordings.coalesce(1), "template", "license")
+    known = _term_frequencies(_template_table(passages.sparkSession, templates), "template", "license")
     licenses = len({name for name, _ in templates})
     rarity = F.log1p(licenses / F.size(F.collect_set("license").over(Window.partitionBy("term"))))
     weight = F.col("frequency") * F.coalesce("rarity", F.log1p(F.lit(licenses)))
