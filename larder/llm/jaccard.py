@@ -1,23 +1,27 @@
 """An exact Jaccard self-join on word shingles with several global orders (Rong et al., 2013), and its groups.
 
 Two sets that reach the threshold share a token in their prefixes under *every* global order. The first order keys
-an inverted index, whose buckets propose pairs. A pair is verified only if its prefixes also meet under each of
-the other orders.
+an inverted index, whose buckets propose pairs. Only the pairs whose prefixes also meet under each of the other orders
+have their texts fetched and verified.
 
-Only connectivity is wanted, so a bucket's members are first compared with its pivot, which joins a group of near
-copies with linear work. After that, just the pairs that are still in different groups are compared.
+Groups need only connectivity, so for them a bucket's members are first compared with its pivot, which joins a crowd
+of near copies with linear work. After that, just the pairs that are still in different groups are compared.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.runtime import spare_name, text_key, workspace
-from larder.llm.shingles import MIN_BITMAP_LONGS, Shingling
+from larder.llm.shingles import LINK_SCHEMA, MIN_BITMAP_LONGS, Shingling
 from larder.operators.graphs import connected_components
 from larder.operators.skew import bucket_join
+from larder.sources.literals import literal_table
 from larder.sources.scratch import Materializer, materialize
 
 _CROWDED_BUCKET = 64
@@ -26,6 +30,43 @@ _SHINGLES_PER_STRIP = 1 << 19
 _MIN_LOAD = 1 << 12
 
 
+class SimilarityJoin(NamedTuple):
+    """The links between distinct texts, and the rows that have each text.
+
+    ``members`` has each row's ``doc_id``, its ``text_key`` and the smallest id with that text, ``representative_id``.
+    ``links`` has those last two for both ends, as ``_a`` and ``_b``, and ``n_shared``, ``n_union`` and ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def similarity_join(docs: DataFrame, *, shingle: int = 5, threshold: float = 0.8, orders: int = 3) -> SimilarityJoin:
+    """Every link of ``similarity_groups`` between two different texts, once, from the smaller representative.
+
+    Exact copies are not expanded into pairs. Near copies are, so where only their groups matter, ``similarity_groups``
+    is far cheaper. A null or blank text has a null key, represents itself and has no link. Rows may repeat or share an
+    id, and a null id represents a text only if it has no other. Other columns are ignored, and no rows give no rows.
+    """
+    with _self_join(docs, shingle, threshold, orders) as join:
+        worded = join.texts.join(join.sketches.where("size > 0"), "node", "left_semi")
+        classes = join.stage(worded.selectExpr("node", "key AS text_key", "first_id AS representative_id"))
+        rows = docs.select("doc_id", text_key().alias("key")).join(classes, F.expr("key = text_key"), "left")
+        members = rows.selectExpr("doc_id", "text_key", "coalesce(representative_id, doc_id) AS representative_id")
+
+        names = ("representative_id", "text_key")
+        ends = classes.select("node", F.struct(*names).alias("end"))
+        named = join.links().join(_side(ends, "a"), "node_a").join(_side(ends, "b"), "node_b")
+        ordered = {"a": F.least("end_a", "end_b"), "b": F.greatest("end_a", "end_b")}
+        links = named.select(
+            *(end[name].alias(f"{name}_{side}") for name in names for side, end in ordered.items()),
+            "n_shared",
+            "n_union",
+            F.expr("n_shared / n_union AS similarity"),
+        )
+        return SimilarityJoin(materialize(members), materialize(links))
+
+
 def similarity_groups(docs: DataFrame, *, shingle: int = 5, threshold: float = 0.8, orders: int = 3) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that it reaches through links.
 
@@ -60,19 +101,24 @@ def drop_near_duplicates(docs: DataFrame, *, shingle: int = 5, threshold: float
     return flagged.where(F.coalesce(leads, ~F.col("text").rlike(r"\S"), F.lit(True))).drop(identity, place, leads)
 
 
-def _group_texts(docs: DataFrame, shingle: int, threshold: float, orders: int) -> DataFrame:
-    """Per distinct text: its ``key`` and ``size``, and the ``first_id`` and ``key`` of its group's ``leader``."""
+@contextmanager
+def _self_join(docs: DataFrame, shingle: int, threshold: float, orders: int) -> Iterator["_SelfJoin"]:
+    """The join of the distinct texts, each with its ``key``, ``first_id`` and ``node``. Its tables go on leaving."""
     if not (0 < threshold <= 1 and shingle >= 1 and orders >= 1):
         raise ValueError("The threshold must be above 0 and at most 1, and shingle and orders at least 1")
     with workspace(docs.sparkSession) as stage:
         copies = docs.select("doc_id", "text").groupBy(text_key().alias("key"))
         texts = copies.agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
         texts = stage(texts.withColumn("node", F.monotonically_increasing_id()))
-        shingling = Shingling.of(texts, shingle, Fraction(threshold).limit_denominator())
-        sketches = stage(shingling.sketches(texts))
-        components = _SelfJoin(texts, sketches, shingling, range(1, orders), stage).components()
+        shingling = Shingling.of(texts, shingle, Fraction(threshold).limit_denominator(), orders)
+        yield _SelfJoin(texts, stage(shingling.sketches(texts)), shingling, stage)
+
 
-        nodes = _with_component(texts.drop("text").join(sketches.select("node", "size"), "node"), components)
+def _group_texts(docs: DataFrame, shingle: int, threshold: float, orders: int) -> DataFrame:
+    """Per distinct text: its ``key`` and ``size``, and the ``first_id`` and ``key`` of its group's ``leader``."""
+    with _self_join(docs, shingle, threshold, orders) as join:
+        sized = join.texts.drop("text").join(join.sketches.select("node", "size"), "node")
+        nodes, stage = _with_component(sized, join.components()), join.stage
         nodes = stage(nodes.withColumn("own", F.struct(F.isnull("first_id").alias("nameless"), "first_id", "key")))
         groups = nodes.groupBy("component").agg(F.min("own").alias("leader"), F.count("*").alias("texts"))
         led = nodes.join(stage(groups.where("texts > 1")), "component", "left")
@@ -105,16 +151,20 @@ class _SelfJoin:
     texts: DataFrame
     sketches: DataFrame
     shingling: Shingling
-    other_orders: range
     stage: Materializer
 
+    def links(self) -> DataFrame:
+        """All links between nodes."""
+        return self._verified(self._open_pairs(self._shared_postings().withColumn("component", F.col("node"))))
+
     def components(self) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
         postings = self.stage(self._shared_postings())
         tried = self.stage(self._pivot_pairs(postings))
         links = self._verified(tried)
         components = connected_components(links)
-        untried = self._open_pairs(postings, components).join(tried, ["node_a", "node_b"], "left_anti")
+        unsettled = _with_component(postings.where("members > 2"), components)
+        untried = self._open_pairs(unsettled).join(tried, ["node_a", "node_b"], "left_anti")
         more = self._verified(untried)
         return components if more.isEmpty() else connected_components(links.unionByName(more))
 
@@ -138,9 +188,9 @@ class _SelfJoin:
         pairs = _side(postings, "a").join(_side(chosen, "b"), F.expr("token_a = token_b AND node_a != node_b"))
         return _distinct_pairs(pairs.where(self._enough("least(rest_a, rest_b)")))
 
-    def _open_pairs(self, postings: DataFrame, components: DataFrame) -> DataFrame:
+    def _open_pairs(self, postings: DataFrame) -> DataFrame:
         """All plausible pairs of a bucket's members in different components. Its largest one never meets itself."""
-        postings = self.stage(_with_component(postings.where("members > 2"), components))
+        postings = self.stage(postings)
         parts = postings.groupBy("token", "component").count().groupBy("token")
         largest = F.max(F.struct("count", "component"))["component"].alias("largest")
         divided = self.stage(parts.agg(largest, F.count("*").alias("parts")).where("parts > 1"))
@@ -164,21 +214,24 @@ class _SelfJoin:
         The pairs of a bucket are verified together, so a text travels once for all its partners there. The members of
         a large bucket are dealt into strips, and each two strips make a block of their own.
         """
-        pairs = self.stage(self._with_like_bitmaps(pairs))
+        pairs = self.stage(self._candidates(pairs))
         if pairs.isEmpty():
-            return pairs.select("node_a", "node_b")
+            return literal_table(pairs.sparkSession, [], LINK_SCHEMA)
         strips = F.expr(f"shiftleft(1L, int(ceil(log2(load div {_SHINGLES_PER_STRIP} + 1))))")
         own_strips = F.array(*(F.pmod(F.xxhash64(node), strips) for node in ("node_a", "node_b")))
         block = F.xxhash64("token", F.sort_array(own_strips))
         ends = pairs.select(block.alias("block"), F.expr("stack(2, node_a, NULL, node_b, node_a) AS (node, partner)"))
         members = self.stage(ends.groupBy("block", "node").agg(F.collect_list("partner").alias("partners")))
         blocks = self.texts.select("node", "text").join(members.hint("shuffle_hash"), "node")
-        return self.stage(self.shingling.links(blocks, self.other_orders))
-
-    def _with_like_bitmaps(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that their whole bitmaps allow. Folding two bitmaps as one leaves the bits in which they differ."""
-        bitmaps = self.sketches.select("node", "size", "bitmap")
-        both = pairs.join(_side(bitmaps, "a"), "node_a").join(_side(bitmaps, "b"), "node_b")
+        return self.stage(self.shingling.links(blocks))
+
+    def _candidates(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose prefixes meet under all other orders too, and that their whole bitmaps allow."""
+        sketches = self.sketches.drop("prefix")
+        both = pairs.join(_side(sketches, "a"), "node_a").join(_side(sketches, "b"), "node_b")
+        for prefix in self.shingling.other_prefixes:
+            both = both.where(F.arrays_overlap(f"{prefix}_a", f"{prefix}_b"))
+        # Folding two bitmaps as one leaves the bits in which they differ.
         folded = _folded("joined", "least(size(bitmap_a), size(bitmap_b))")
         flips = f"transform(array(bitmap_a || bitmap_b), joined -> {folded})[0]"
         differing = f"aggregate({flips}, 0, (total, flipped) -> total + bit_count(flipped))"

@@ -17,6 +17,8 @@ from larder.llm.runtime import SLICE_BYTES, map_partitions, map_texts, text_slic
 from larder.llm.words import Words, gram_hashes
 
 MIN_BITMAP_LONGS = 16
+LINK = ("node_a", "node_b", "n_shared", "n_union")
+LINK_SCHEMA = ", ".join(f"{name} bigint" for name in LINK)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -38,26 +40,36 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Shingling:
-    """Describes and compares texts (``node``, ``text``) by their shingles under a family of global orders."""
+    """Describes and compares texts (``node``, ``text``) by their shingles under a number of global ``orders``."""
 
     size: int
     threshold: Fraction
+    orders: int
     commonness: Broadcast
 
     @classmethod
-    def of(cls, texts: DataFrame, size: int, threshold: Fraction) -> "Shingling":
+    def of(cls, texts: DataFrame, size: int, threshold: Fraction, orders: int) -> "Shingling":
         """Derive the orders from all texts."""
-        return cls(size, threshold, measure_commonness(texts, lambda batch: np.concatenate(shingle_sets(batch, size))))
+        commonness = measure_commonness(texts, lambda batch: np.concatenate(shingle_sets(batch, size)))
+        return cls(size, threshold, orders, commonness)
+
+    @property
+    def other_prefixes(self) -> list[str]:
+        """The columns of a sketch that hold its prefixes under the orders from 1 on."""
+        return [f"prefix_{order}" for order in range(1, self.orders)]
 
     def sketches(self, texts: DataFrame) -> DataFrame:
-        """Each set's ``size``, its ``prefix`` under order 0, and a ``bitmap`` in which each shingle flips one bit.
+        """Each set's ``size``, its ``prefix`` under order 0, its ``other_prefixes`` and a ``bitmap``.
 
-        A bitmap has a power of two of bits, and at least one per shingle.
+        The other prefixes key no index, so 16 bits of each token will do: a collision only lets a pair pass on. Each
+        shingle flips one bit of the bitmap, which has a power of two of bits and at least one per shingle.
         """
 
         def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
             sets = shingle_sets(batch["text"], self.size)
-            grams, sizes, prefixes = np.concatenate(sets), np.array(list(map(len, sets))), self._prefixes(sets, 0)
+            grams, sizes = np.concatenate(sets), np.array(list(map(len, sets)))
+            (indexed, *others), bounds = self._prefixes(grams, sizes)
+            shortened = (to_lists(tokens.astype(np.int16), bounds) for tokens in others)
             longs = 1 << np.ceil(np.log2(np.maximum(sizes / 64, MIN_BITMAP_LONGS))).astype(np.int64)
             offsets, rows = offsets_of(longs), owners(sizes)
             slots = (offsets * 64)[rows] + (grams.view(np.int64) & (longs * 64 - 1)[rows])
@@ -66,16 +78,18 @@ class Shingling:
                 {
                     "node": batch["node"],
                     "size": sizes,
-                    "prefix": to_lists(np.concatenate(prefixes), offsets_of(list(map(len, prefixes)))),
+                    "prefix": to_lists(indexed, bounds),
                     "bitmap": to_lists(np.packbits(flipped).view(np.int64), offsets),
+                    **dict(zip(self.other_prefixes, shortened)),
                 }
             )
 
         schema = "node bigint, size bigint, prefix array<bigint>, bitmap array<bigint>"
+        schema += "".join(f", {name} array<smallint>" for name in self.other_prefixes)
         return map_texts(texts.select("node", "text"), sketch, schema)
 
-    def links(self, blocks: DataFrame, orders: range) -> DataFrame:
-        """The ``node_a`` and ``node_b`` whose prefixes meet under all ``orders``, and that then reach the threshold.
+    def links(self, blocks: DataFrame) -> DataFrame:
+        """The ``node_a`` and ``node_b`` whose whole sets reach the threshold, with their ``n_shared`` and ``n_union``.
 
         Each text comes with a ``block`` that fits in memory, and with its ``partners``: smaller nodes of that block.
         """
@@ -83,32 +97,32 @@ class Shingling:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             current, held = None, {}
             for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES)):
-                sets, found = shingle_sets(rows["text"], self.size), []
-                described = zip(sets, *(self._prefixes(sets, order) for order in orders))
-                for row, own in zip(rows.drop_columns("text").to_pylist(), described):
+                found = []
+                for row, own in zip(rows.drop_columns("text").to_pylist(), shingle_sets(rows["text"], self.size)):
                     if row["block"] != current:
                         current, held = row["block"], {}
                     held[row["node"]] = own
-                    found += [(partner, row["node"]) for partner in row["partners"] if self._linked(own, held[partner])]
-                yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["node_a", "node_b"])
+                    for partner in row["partners"]:
+                        union = len(distinct(np.concatenate([own, held[partner]])))
+                        shared = len(own) + len(held[partner]) - union
+                        if shared >= self.threshold * union:
+                            found.append((partner, row["node"], shared, union))
+                yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(LINK)).T), list(LINK))
 
         ordered = blocks.repartition("block").sortWithinPartitions("block", "node")
-        return map_partitions(ordered, compare, "node_a bigint, node_b bigint")
+        return map_partitions(ordered, compare, LINK_SCHEMA)
 
-    def _linked(self, one: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...]) -> bool:
-        """Compare two sets, each followed by its prefixes."""
-        if not all(map(_overlap, one[1:], other[1:])):
-            return False
-        shared = _overlap(one[0], other[0])
-        return shared >= self.threshold * (len(one[0]) + len(other[0]) - shared)
+    def _prefixes(self, grams: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Per order, the prefixes of consecutive sets, and their bounds, which are the same under all orders.
 
-    def _prefixes(self, sets: list[np.ndarray], order: int) -> list[np.ndarray]:
-        """The lowest ranks of each set: one more than it can lose and still reach the threshold."""
-        ranks, sizes = self.commonness.value.ranks(np.concatenate(sets), order), np.array(list(map(len, sets)))
-        lengths = sizes + (-sizes * self.threshold.numerator) // self.threshold.denominator + 1
-        bounds = pairwise(offsets_of(sizes).tolist())
-        return [np.sort(ranks[first:end])[:length] for (first, end), length in zip(bounds, lengths.tolist())]
+        A prefix has a set's lowest ranks: one more than it can lose and still reach the threshold.
+        """
+        spare = sizes + (-sizes * self.threshold.numerator) // self.threshold.denominator
+        lengths, offsets = np.minimum(spare + 1, sizes), offsets_of(sizes).tolist()
+        sets = list(zip(offsets, offsets[1:], lengths.tolist()))
 
+        def under(order: int) -> np.ndarray:
+            ranks = self.commonness.value.ranks(grams, order)
+            return np.concatenate([np.sort(ranks[first:end])[:length] for first, end, length in sets])
 
-def _overlap(one: np.ndarray, other: np.ndarray) -> int:
-    return len(one) + len(other) - len(distinct(np.concatenate([one, other])))
+        return list(map(under, range(self.orders))), offsets_of(lengths)

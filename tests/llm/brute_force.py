@@ -15,10 +15,21 @@ def runs(words: list[str], size: int) -> list[tuple[str, ...]]:
     return [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
 
 
+def shingles_of(text: str | None, size: int) -> set[tuple[str, ...]]:
+    words = words_of((text or "").translate(_LOWER_ASCII))
+    return set(runs(words, min(size, len(words)))) if words else set()
+
+
+def similar_texts(texts, size: int, threshold: str) -> list[tuple]:
+    """(one text, the other, shared shingles, all their shingles) by comparing all pairs."""
+    pairs = combinations([(text, shingles_of(text, size)) for text in texts], 2)
+    measured = [(one, other, len(a & b), len(a) + len(b) - len(a & b)) for (one, a), (other, b) in pairs]
+    return [pair for pair in measured if pair[2] and pair[2] >= Fraction(threshold) * pair[3]]
+
+
 def similarity_groups(rows, size: int, threshold: str) -> list[tuple]:
     """(doc_id, number of shingles, smallest reachable id) by comparing all pairs."""
-    texts = [words_of((text or "").translate(_LOWER_ASCII)) for _, text in rows]
-    sets = [set(runs(words, min(size, len(words)))) if words else set() for words in texts]
+    sets = [shingles_of(text, size) for _, text in rows]
     groups, bar = [{row} for row in range(len(rows))], Fraction(threshold)
     for a, b in combinations(range(len(rows)), 2):
         if groups[a] is not groups[b] and not sets[a].isdisjoint(sets[b]):

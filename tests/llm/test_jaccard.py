@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
-from larder.llm.jaccard import drop_near_duplicates, similarity_groups
+from larder.llm.jaccard import drop_near_duplicates, similarity_groups, similarity_join
+from larder.llm.shingles import Shingling
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, edited, kept_clashing_columns, prose, table, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, edited, kept_clashing_columns, prose, table, with_clashing_columns, words_of
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +34,43 @@ def test_groups_equal_those_of_all_pairs(spark, rows, shingle, threshold, orders
     assert Counter(map(tuple, found)) == Counter(brute_force.similarity_groups(rows, shingle, threshold))
 
 
+@pytest.mark.parametrize(("shingle", "threshold", "orders"), [(4, "0.85", 3), (2, "0.5", 1)])
+def test_the_join_has_every_link_between_different_texts(spark, rows, shingle, threshold, orders):
+    docs = with_clashing_columns(table(spark, rows))
+    members, links = similarity_join(docs, shingle=shingle, threshold=float(threshold), orders=orders)
+    by_falling_id = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0), reverse=True)
+    first = {text: doc_id for doc_id, text in by_falling_id if words_of(text)}
+    assert Counter(map(tuple, members.select("doc_id", "representative_id").collect())) == Counter(
+        (doc_id, first.get(text, doc_id)) for doc_id, text in rows
+    )
+    expected = [
+        (*sorted([first[one], first[other]]), shared, union, shared / union)
+        for one, other, shared, union in brute_force.similar_texts(first, shingle, threshold)
+    ]
+    assert len(expected) > 1000
+    assert sorted(map(tuple, links.drop("text_key_a", "text_key_b").collect())) == sorted(expected)
+
+
+def test_texts_without_an_id_of_their_own_are_linked_by_their_keys(spark):
+    base = prose(1, 200)
+    members, links = similarity_join(table(spark, [(None, base), (4, f"{base} x"), (4, f"{base} y"), (5, " ")]))
+    keys = [row.text_key for row in members.collect()]
+    assert keys.count(None) == 1
+    pairs = combinations(sorted(filter(None, keys)), 2)
+    assert sorted(tuple(sorted([row.text_key_a, row.text_key_b])) for row in links.collect()) == list(pairs)
+
+
+def test_each_further_order_turns_away_more_dissimilar_pairs(spark):
+    stream = prose(1, 6000).split()
+    texts = table(spark, [(at, " ".join(stream[at : at + 60])) for at in range(0, 5900, 50)], "node long, text string")
+    sketches = Shingling.of(texts, 4, Fraction("0.85"), 3).sketches(texts).collect()
+    pairs, left = list(combinations(sketches, 2)), []
+    for prefix in ("prefix", "prefix_1", "prefix_2"):
+        pairs = [(one, other) for one, other in pairs if set(one[prefix]) & set(other[prefix])]
+        left.append(len(pairs))
+    assert left[0] > left[1] > left[2]
+
+
 def test_a_similarity_on_the_threshold_links(spark):
     words = [f"w{number}" for number in range(46)]
     rows = [(1, words[:23]), (2, words[:20]), (3, words[23:]), (4, words[23:42])]
@@ -49,3 +89,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert similarity_groups(table(spark, [])).collect() == []
+    assert [part.collect() for part in similarity_join(table(spark, []))] == [[], []]
