@@ -2,12 +2,13 @@
 
 Two ingredients play the same role if they keep the same company without being cooked together, and are measured
 alike. Company is a sparse vector over all other ingredients: those that it meets clearly more often than by chance.
-Only ingredients with some company in common are ever compared.
+The last word of a name tells its kind, as in coconut milk, and is one more part of that vector. Only ingredients with
+some company or their kind in common are ever compared.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import words
@@ -24,6 +25,8 @@ from larder.vocabulary import FORBIDDEN_WORDS, STAPLES
 
 # What is left of a similarity if the two ingredients have no unit in common.
 _UNLIKE_MEASURE = 0.1
+# The share of a role that an ingredient's kind makes up. Its company is the rest.
+_KIND_SHARE = 0.5
 # The similarity of a substitute that is in only this many recipes counts half.
 _HALF_TRUST = 10
 # An ingredient fits a diet if its recipes carry the tag more than half as often as all tagged recipes do.
@@ -42,7 +45,7 @@ def ingredient_substitutes(
     min_evidence: float = 1.5,
     model_folder: str | None = None,
 ) -> DataFrame:
-    """For each diet and each ingredient that does not fit it, the ``k`` closest in role that do.
+    """For each diet and each ingredient that does not fit it, the ``k`` closest in role that do, one of a kind.
 
     Company counts from ``min_evidence`` standard deviations above chance. Whether an ingredient fits a diet is learned
     from tags, and ``diet_share`` is the share of the substitute's tagged recipes that have the diet.
@@ -64,7 +67,9 @@ def ingredient_substitutes(
     offers = alike.join(unfit, "item_a").join(fitting, ["diet_name", "item_b"])
     # Rounding keeps the order in which the products were added from deciding a tie.
     offers = offers.withColumn("similarity", F.round(F.col("similarity") * trust, 9))
-    best = materialize(top_per_group(offers, ["diet_name", "item_a"], [F.desc("similarity"), "item_b"], k))
+    request, order = ["diet_name", "item_a"], [F.desc("similarity"), "item_b"]
+    varied = top_per_group(offers.withColumn("kind", _kind("substitute_name")), [*request, "kind"], order, 1)
+    best = materialize(top_per_group(varied.drop("rank"), request, order, k))
 
     save_metrics(_swap_metrics(tables, best, unfit, fitting, k), model_folder)
     return best.selectExpr(
@@ -82,30 +87,44 @@ def ingredient_substitutes(
 def _role_similarities(
     links: DataFrame, uses: DataFrame, asking: DataFrame, offered: DataFrame, min_evidence: float
 ) -> DataFrame:
-    """The ``similarity`` of each ``item_a`` that is asking to each offered ``item_b`` with company in common."""
+    """The ``similarity`` of each ``item_a`` that is asking to each offered ``item_b`` with a like role."""
     meetings = materialize(_meetings(links, uses))
     seen, expected = F.col("basket_count"), F.col("expected")
     # The root of the Poisson deviance is about normal even for counts of one or two.
     evidence = F.sqrt(2 * F.abs(seen * F.log(seen / expected) - seen + expected)) - min_evidence
     company = meetings.where((seen > expected) & (evidence > 0))
-    company = materialize(company.select("item_a", F.col("item_b").alias("companion"), evidence.alias("weight")))
-    left = company.join(asking, "item_a", "left_semi")
-    right = company.toDF("item_b", "companion", "other_weight").join(offered, "item_b", "left_semi")
-    shared = bucket_join(left, right, "companion", ["item_a"]).groupBy("item_a", "item_b")
+    roles = materialize(_roles(company.withColumn("evidence", evidence), uses))
+    left = roles.join(asking, "item_a", "left_semi")
+    right = roles.toDF("item_b", "trait", "other_weight").join(offered, "item_b", "left_semi")
+    shared = bucket_join(left, right, "trait", ["item_a"]).groupBy("item_a", "item_b")
     products = shared.agg(F.expr("sum(weight * other_weight) AS product"))
 
-    norms = company.groupBy(F.col("item_a").alias("item")).agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    pairs = baskets.describe_both(products, materialize(norms.join(_measures(links), "item")))
+    pairs = baskets.describe_both(products, materialize(_measures(links)))
     measured_alike = F.expr(
         "aggregate(map_values(map_zip_with(measure_a, measure_b, (unit, a, b) -> coalesce(sqrt(a * b), 0))),"
         " 0D, (total, root) -> total + root) / sqrt(links_a * links_b)"
     )
     kept_apart = F.least(F.lit(1.0), (expected + 1) / (seen + 1))
-    similarity = F.expr("product / norm_a / norm_b") * kept_apart
+    similarity = F.col("product") * kept_apart
     similarity *= _UNLIKE_MEASURE + (1 - _UNLIKE_MEASURE) * F.pow(measured_alike, 2)
     return pairs.join(meetings, ["item_a", "item_b"], "left").select("item_a", "item_b", similarity.alias("similarity"))
 
 
+def _roles(company: DataFrame, uses: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``trait`` of each ``item_a``: the ids of its companions, and its kind."""
+    norms = company.groupBy("item_a").agg(F.expr("sqrt(sum(evidence * evidence)) AS norm"))
+    companions = company.join(materialize(norms), "item_a").selectExpr(
+        "item_a", "string(item_b) AS trait", f"evidence / norm * sqrt({1 - _KIND_SHARE}) AS weight"
+    )
+    kind = F.concat(F.lit("kind "), _kind("ingredient_name"))
+    return companions.union(uses.select("ingredient_id", kind, F.lit(_KIND_SHARE**0.5)))
+
+
+def _kind(name: str) -> Column:
+    """The last word of a name, or all of it if it has no letters."""
+    return F.coalesce(F.try_element_at(words(name), F.lit(-1)), name)
+
+
 def _meetings(links: DataFrame, uses: DataFrame) -> DataFrame:
     """Each ordered pair that shares recipes, with their number and the number ``expected`` by chance."""
     pairs = baskets.both_directions(materialize(ingredient_pairs(links, uses)))

@@ -248,6 +248,22 @@ def test_in_equal_company_the_substitute_is_measured_like_the_original(spark, tm
     assert rows(best, "ingredient_name", "substitute_name") == [("butter", "olive oil")]
 
 
+def test_in_equal_company_and_measure_the_substitute_is_of_the_same_kind(spark, tmp_path):
+    random = np.random.default_rng(0)
+    members = ["milk", "millet", "oat milk", *(f"fruit {number}" for number in range(10))]
+    links = [(r, r % 3, 1.0, "cups") for r in range(600)]
+    links += [(r, 3 + int(other), 1.0, "g") for r in range(600) for other in random.choice(10, 3, replace=False)]
+    folder = snapshot(
+        tmp_path,
+        dim_ingredients=list(enumerate(members)),
+        recipe_ingredients=links,
+        dim_diets=[(1, "vegan"), (2, "paleo")],
+        recipe_diets=[(r, 1 if r % 3 else 2) for r in range(600)],
+    )
+    found = substitutes.ingredient_substitutes(spark, folder).where("rank <= 2")
+    assert rows(found, "ingredient_name", "rank", "substitute_name") == [("milk", 1, "oat milk"), ("milk", 2, "millet")]
+
+
 def test_substitutes_are_ranked_and_never_need_a_substitute_themselves(spark, folder):
     result = substitutes.ingredient_substitutes(spark, folder).toArrow()
     ranked = defaultdict(list)
