@@ -1,15 +1,19 @@
 """The standard wordings of common licences, by SPDX identifier."""
 
+from importlib.resources import files
+
+UNRECOGNIZED = "NOASSERTION"
+
 # The names by which one-line notices refer to each licence.
 _NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2", "the GNU GPL v2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3", "the GNU GPL v3"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
@@ -19,13 +23,79 @@ _NAMES = {
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "Unlicense": ["the Unlicense"],
+    # These share or quote most of a text above, and would otherwise be taken for it.
+    "0BSD": ["the 0BSD License"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
+    "PSF-2.0": ["the Python Software Foundation License Version 2"],
 }
-_NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
+_NOTICES = (
+    "Licensed under {}.",
+    "Released under {}.",
+    "This work is licensed under {}.",
+    "This software is distributed under the terms of {}.",
+    "This project is licensed under {} - see the LICENSE file for details.",
+    "This source code is licensed under {} found in the LICENSE file in the root directory of this source tree.",
+    "Use of this source code is governed by {} that can be found in the LICENSE file.",
+)
 
-_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License
-as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.
+_GNU_TERMS = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
+License as published by the Free Software Foundation,"""
+_GNU_ONLY = _GNU_TERMS + " version {}."
+_GNU_OR_LATER = _GNU_TERMS + " either version {} of the License, or (at your option) any later version."
+_GNU = f"""{_GNU_OR_LATER}
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+_GNU_HEADERS = (_GNU_ONLY, _GNU_OR_LATER, "GNU {} License\nVersion {}, {}")
+_GNU_EDITIONS = {
+    "GPL-1.0": ("General Public", "1", "February 1989"),
+    "GPL-2.0": ("General Public", "2", "June 1991"),
+    "GPL-3.0": ("General Public", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public", "3", "19 November 2007"),
+}
+
+_CC_HEADERS = (
+    "Creative Commons {} 4.0 International Public License",
+    """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions
+    of this Creative Commons {} 4.0 International Public License ("Public License").""",
+    """This work is licensed under the Creative Commons {} 4.0 International License. To view a copy of this license,
+    visit https://creativecommons.org/licenses/{}/4.0/""",
+)
+_CC_EDITIONS = {
+    "CC-BY-4.0": ("Attribution", "by"),
+    "CC-BY-SA-4.0": ("Attribution-ShareAlike", "by-sa"),
+    "CC-BY-NC-4.0": ("Attribution-NonCommercial", "by-nc"),
+    "CC-BY-ND-4.0": ("Attribution-NoDerivatives", "by-nd"),
+}
+
+# Titles, and the shorter or longer forms of the headers below.
+_HEADERS = (
+    *((spdx, header.format(*edition)) for spdx, edition in _GNU_EDITIONS.items() for header in _GNU_HEADERS),
+    *((spdx, header.format(*edition)) for spdx, edition in _CC_EDITIONS.items() for header in _CC_HEADERS),
+    ("PSF-2.0", "Python Software Foundation License Version 2"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Apache-2.0", "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/"),
+    (
+        "Apache-2.0",
+        """The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use
+        this file except in compliance with the License.""",
+    ),
+    (
+        "CC0-1.0",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+        rights to this software to the public domain worldwide.""",
+    ),
+    (
+        "CC0-1.0",
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights to
+        this work.""",
+    ),
+)
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
 the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
@@ -63,10 +133,21 @@ _GRANTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# Whole texts, in files named after their licences. A licence without one is known by its title and headers.
+_TEXT_FILES = {spdx: files("larder.llm") / "license_texts" / f"{spdx}.txt" for spdx in _NAMES}
+FULL_TEXTS = {spdx: file.read_text(encoding="utf-8") for spdx, file in _TEXT_FILES.items() if file.is_file()}
+
+# The disclaimer is most of a short licence, but its relatives have the same one, so alone it names none of them.
+_DISCLAIMERS = [FULL_TEXTS[spdx].strip().rpartition("\n\n")[2] for spdx in ("BSD-2-Clause", "ISC", "MIT")]
+
 # Pairs of a licence and one of its wordings.
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *((spdx, f"License: {spdx}") for spdx in _NAMES),
+    *((UNRECOGNIZED, disclaimer) for disclaimer in _DISCLAIMERS),
+    *_HEADERS,
+    *FULL_TEXTS.items(),
     *_GRANTS.items(),
 )
 

@@ -5,17 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.license_templates import LAST_RESORT, TEMPLATES
+from larder.llm.license_templates import LAST_RESORT, TEMPLATES, UNRECOGNIZED
 from larder.llm.runtime import workspace
 from larder.sources.scratch import Materializer, materialize
 
-UNRECOGNIZED = "NOASSERTION"
-
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-][^/]*)?\z"
 # A notice contains at least one of these, in any case.
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "released under", "redistribution")
+_CUES = (
+    "licens",
+    "licenc",
+    "copyright",
+    "rights reserved",
+    "public domain",
+    "released under",
+    "distributed under",
+    "redistribution",
+    "permission to use",
+    "endorse",
+    "warrant",
+)
 _BLANK_LINE = r"\n[\t\r #*/;-]*\n"
+_SENTENCE_END = r"[.!?]\s+(?![\s\d])"
 _TERM = r"\p{L}+|\d+(?:\.\d+)*"
+_POINT_ZERO = r"(?<=\d)\.0(?!\.?\d)"
+_SEE_LICENSE_FILE = r"(licen[cs]e|copying)(\.\w+)?\W+file\b|\b(see|file)\W+(licen[cs]e|copying)\b"
 
 
 def scan_licenses(
@@ -23,11 +36,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row (``doc_id``, ``path``, ``text``): its ``license``, ``similarity``, ``basis`` and ``license_path``.
 
-    Every line and paragraph that speaks of licensing, wherever it stands in the text, and the whole of a licence file
-    are compared with the (licence, wording) ``templates`` by TF-IDF cosine. The best match of at least
-    ``min_similarity`` decides, with ties to the first licence by name, and the basis is ``notice`` or ``license_file``.
+    Every sentence, line and paragraph that speaks of licensing, wherever it stands in the text, all those paragraphs
+    together, and the whole of a licence file are compared with the (licence, wording) ``templates`` by TF-IDF cosine.
+    The best match of at least ``min_similarity`` decides, with ties to the first licence by name, and the basis is
+    ``notice`` or ``license_file``. A notice that lacks the matching licence's version gives ``NOASSERTION``.
     Any other file has the basis ``inherited``, from the nearest folder above it that has a licence file, or else nulls.
     An unrecognized licence file, such as an empty one, passes on ``NOASSERTION`` and not the licence of its parents.
+    A header that grants no known licence and refers to the licence file inherits too, even if it reserves all rights.
 
     A file with a null text can only inherit, and one with a null path cannot. Each row gets a result, whatever its id
     and however often it or its path is repeated. Other columns are ignored.
@@ -49,7 +64,9 @@ def scan_licenses(
         own = passages.select("row", "passage").join(matches, "passage").groupBy("row").agg(_best("match"))
         unknown = F.struct(F.lit(UNRECOGNIZED).alias("license"), F.lit(None).cast("double").alias("similarity"))
         match = F.coalesce("match", F.when(F.col("is_license_file"), unknown)).withField("license_path", F.col("path"))
-        judged = stage(listed.drop("passages").join(own, "row", "left").withColumn("match", match))
+        refers = F.exists("passages", lambda passage: passage.rlike(_SEE_LICENSE_FILE))
+        described = listed.withColumn("refers", ~F.col("is_license_file") & refers).drop("passages")
+        judged = stage(described.join(own, "row", "left").withColumn("match", match))
 
         basis = (
             F.when(F.col("is_license_file"), "license_file")
@@ -59,6 +76,8 @@ def scan_licenses(
         found = F.coalesce("match", "inherited")
         facts = [found[name].alias(name) for name in ("license", "similarity", "license_path")]
         resolved = judged.join(stage(_inherited(judged, stage)), "folder", "left")
+        defers = F.col("refers") & F.isnotnull("inherited") & F.col("match.license").isin(LAST_RESORT, UNRECOGNIZED)
+        resolved = resolved.withColumn("match", F.when(~defers, F.col("match")))
         return materialize(resolved.select("doc_id", "path", *facts, basis.alias("basis")))
 
 
@@ -72,7 +91,13 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     def has_cue(passage: Column) -> Column:
         return F.greatest(*(passage.contains(cue) for cue in _CUES))
 
-    notices = F.when(has_cue(text), F.filter(F.concat(F.split(text, "\n"), F.split(text, _BLANK_LINE)), has_cue))
+    def with_sentences(passage: Column) -> Column:
+        return F.array_append(F.filter(F.split(passage, _SENTENCE_END), has_cue), passage)
+
+    lines, paragraphs = (F.filter(F.split(text, end), has_cue) for end in ("\n", _BLANK_LINE))
+    parts = F.flatten(F.transform(F.concat(lines, paragraphs), with_sentences))
+    # A licence quoted above code spans several paragraphs, and only all of them tell it from its relatives.
+    notices = F.when(has_cue(text), F.array_append(parts, F.array_join(paragraphs, "\n\n")))
     whole = F.when(is_license_file, text)
     return F.array_distinct(F.array_compact(F.array_append(notices.otherwise(F.array()), whole)))
 
@@ -84,8 +109,13 @@ def _best(match: str, *before: Column) -> Column:
     return F.min_by(found, F.struct(*before, *doubts, found)).alias(match)
 
 
+def _terms(wording: str) -> Column:
+    """The words and numbers of a text. Version 2.0 is version 2."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(wording), _POINT_ZERO, ""), F.lit(_TERM), 0)
+
+
 def _term_frequencies(wordings: DataFrame, *key: str) -> DataFrame:
-    terms = wordings.select(*key, F.explode(F.regexp_extract_all(F.lower("wording"), F.lit(_TERM), 0)).alias("term"))
+    terms = wordings.select(*key, F.explode(_terms("wording")).alias("term"))
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
@@ -101,23 +131,38 @@ def _best_templates(
     """The ``match`` of each ``passage`` that is similar enough to a template.
 
     A term weighs more the fewer licences use it. Terms that none uses count like the rarest towards a passage's norm.
+    Notices of different licences share most of their words, so a passage must also hold one of the template's rarest
+    terms, and it names the licence only if it has every term of the identifier that the template has.
     Only tables made from the templates are broadcast.
     """
     known = _term_frequencies(_template_table(passages.sparkSession, templates), "template", "license")
     licenses = len({name for name, _ in templates})
     rarity = F.log1p(licenses / F.size(F.collect_set("license").over(Window.partitionBy("term"))))
     weight = F.col("frequency") * F.coalesce("rarity", F.log1p(F.lit(licenses)))
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    vectors = stage(known.withColumn("rarity", rarity).withColumn("unit", weight / norm).drop("frequency"))
+    template = Window.partitionBy("template")
+    in_name = F.array_contains(_terms("license"), F.col("term"))
+    traits = {
+        "unit": weight / F.sqrt(F.sum(weight * weight).over(template)),
+        "is_rarest": F.col("rarity") == F.max("rarity").over(template),
+        "in_name": in_name,
+        "name_terms": F.count_if(in_name).over(template),
+    }
+    vectors = stage(known.withColumn("rarity", rarity).withColumns(traits).drop("frequency"))
 
     terms = _term_frequencies(passages.repartition("passage"), "passage")
     terms = terms.join(F.broadcast(vectors.select("term", "rarity").distinct()), "term", "left")
     own_norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage")))
     shared = terms.select("passage", "term", (weight / own_norm).alias("own")).join(F.broadcast(vectors), "term")
     # Rounded, so that the order of summation cannot break a tie.
-    cosines = shared.groupBy("passage", "template", "license").agg(F.expr("round(sum(own * unit), 9) AS similarity"))
-    similar = cosines.where(F.col("similarity") >= min_similarity)
-    return similar.withColumn("match", F.struct("license", "similarity")).groupBy("passage").agg(_best("match"))
+    cosines = shared.groupBy("passage", "template", "license").agg(
+        F.expr("round(sum(own * unit), 9) AS similarity"),
+        F.expr("bool_or(is_rarest) AS has_rarest"),
+        F.expr("count_if(in_name) = max(name_terms) AS has_name"),
+    )
+    similar = cosines.where((F.col("similarity") >= min_similarity) & F.col("has_rarest"))
+    named = F.when(F.col("has_name"), F.col("license")).otherwise(UNRECOGNIZED).alias("license")
+    matches = similar.withColumn("match", F.struct(named, "similarity"))
+    return matches.groupBy("passage").agg(_best("match", -F.col("similarity")))
 
 
 def _inherited(files: DataFrame, stage: Materializer) -> DataFrame:

@@ -1,16 +1,29 @@
-"""Licence scans of a small made-up tree."""
+"""Licence scans of a small made-up tree, and of published licence files and headers."""
 
 import math
 from collections import Counter
+from pathlib import Path
+from textwrap import indent
 
 import pytest
 
-from larder.llm.license_templates import LAST_RESORT, TEMPLATES
+from larder.llm.license_templates import FULL_TEXTS, LAST_RESORT, TEMPLATES
 from larder.llm.licenses import scan_licenses
 from tests.llm.corpus import prose, table, with_clashing_columns
 
 FILES = "doc_id bigint, path string, text string"
 GRANTS = dict(TEMPLATES)
+# Licence files and headers as these projects ship them. None is a template.
+PUBLISHED = {
+    "d3": "ISC",
+    "glibc": "LGPL-2.1",
+    "msgpack": "Apache-2.0",
+    "portable-snippets": "CC0-1.0",
+    "protobuf": "BSD-3-Clause",
+    "py4j": "BSD-3-Clause",
+    "pygments": "BSD-2-Clause",
+    "pyyaml": "MIT",
+}
 
 
 def scan(spark, rows, **settings):
@@ -50,6 +63,51 @@ def test_each_template_is_recognized_as_its_licence(spark):
     assert [row.license for row in sorted(found)] == [name for name, _ in TEMPLATES]
 
 
+def test_published_texts_are_recognized_as_licence_files_and_above_other_text(spark):
+    rows = []
+    for project in PUBLISHED:
+        text = (Path(__file__).parent / "published_licenses" / f"{project}.txt").read_text(encoding="utf-8")
+        assert text not in {wording for _, wording in TEMPLATES}
+        rows += [(1, f"{project}/LICENSE", text), (2, f"{project}/a.py", f"{indent(text, '# ')}\n\n{prose(1, 2_000)}")]
+    found = {(row.path.partition("/")[0], row.license, row.basis) for row in scan(spark, rows)}
+    assert found == {(*pair, basis) for pair in PUBLISHED.items() for basis in ("license_file", "notice")}
+
+
+def test_whole_texts_are_recognized_without_their_titles_and_passed_on(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"]
+    # The copies that lack their first lines are made up for the test.
+    rows = [(1, f"{name}/COPYING", FULL_TEXTS[name].split("\n", 4)[4]) for name in names]
+    found = scan(spark, rows + [(2, f"{name}/src/a.c", "") for name in names])
+    assert Counter((row.path.partition("/")[0], row.license) for row in found) == {(name, name): 2 for name in names}
+
+
+def test_a_title_outweighs_the_similar_text_of_another_licence(spark):
+    # Made up for the test: the terms of the GPL, which the AGPL mostly shares, under the title of the AGPL.
+    terms = FULL_TEXTS["GPL-3.0"].partition("END OF TERMS")[0].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    (found,) = scan(spark, [(1, "COPYING", terms.replace("29 June", "19 November"))])
+    assert found.license == "AGPL-3.0"
+
+
+def test_usual_headers_are_recognized_and_no_name_or_version_is_guessed(spark):
+    found_in = "license found in the\n// LICENSE file in the root directory of this source tree."
+    governed = "Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."
+    cases = [
+        ("Copyright (c) Microsoft Corporation. Licensed under the MIT license.", "MIT"),
+        ("# Licensed under the MIT License. See License.txt in the project root for\n# license information.", "MIT"),
+        (f"// This source code is licensed under the MIT {found_in}", "MIT"),
+        (":license: Apache 2.0, see LICENSE for more details.", "Apache-2.0"),
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "LGPL-2.0"),
+        ("Released under the GNU General Public License.", "NOASSERTION"),
+        ("Licensed under CC BY-NC 3.0.", "NOASSERTION"),
+        (f"// This source code is licensed under the {found_in}", "BSD-3-Clause"),
+        (f"// Copyright 2009 The Go Authors. All rights reserved.\n// {governed}", "BSD-3-Clause"),
+    ]
+    rows = [(number, f"top/{number}.c", text) for number, (text, _) in enumerate(cases)]
+    *found, _ = sorted(scan(spark, [*rows, (len(rows), "top/LICENSE", GRANTS["BSD-3-Clause"])]))
+    expected = [(name, "inherited" if name == "BSD-3-Clause" else "notice") for _, name in cases]
+    assert [(row.license, row.basis) for row in found] == expected
+
+
 def test_the_similarity_is_the_tf_idf_cosine(spark):
     templates = [("A", "license alpha"), ("B", "license beta")]
     (found,) = scan(spark, [(1, "file", "License alpha alpha other")], templates=templates)
