@@ -1,12 +1,16 @@
 """Rewriting tables that many loads have added to, so that readers open few files."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from larder.functions.times import utc_day
 from larder.jobs.run_log import logged_stage
 from larder.plans.cleaning import distinct_loads
 from larder.schemas import LOAD_KEY, TABLES
+from larder.session import session_setting
 from larder.sources.files import Files
 from larder.sources.literals import literal_table
 from larder.sources.warehouse import Replace, Warehouse, load_date
@@ -33,10 +37,11 @@ def compact_bronze(
     with logged_stage(warehouse, "compact_bronze") as run:
         before, folders = warehouse.reopen(), _folders_to_compact(warehouse)
         rows = warehouse.read("bronze_recipes", folders)
-        files = max(-(-sum(Files(spark, folder).size() for folder in folders) // target_file_bytes), 1)
-        # Ranges of load time keep a day's rows together, and split a large day over as many files as it needs.
-        ordered = distinct_loads(rows).repartitionByRange(files, "loaded_at", "recipe_id")
-        written = warehouse.write(Replace("bronze_recipes", ordered, only=folders))
+        stored_bytes = sum(Files(spark, folder).size() for folder in folders)
+        dealt = _one_task_per_file(distinct_loads(rows), _files_per_day(rows, stored_bytes, target_file_bytes))
+        # With a writer to spare, Spark streams a task's rows to their file and does not first sort them by folder.
+        with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+            written = warehouse.write(Replace("bronze_recipes", dealt, only=folders))
         rewritten = warehouse.appended_since(before, "bronze_recipes")
         if not rows.join(rewritten, list(LOAD_KEY), "left_anti").isEmpty():
             raise RuntimeError("Compaction would lose bronze rows")
@@ -46,6 +51,27 @@ def compact_bronze(
     return run.counts
 
 
+def _files_per_day(rows: DataFrame, stored_bytes: int, target_file_bytes: int) -> dict[int, int]:
+    """How many files each load day needs, going by its share of the rows."""
+    counts = dict(rows.groupBy(_load_day()).count().collect())
+    total = sum(counts.values())
+    return {day: -(-stored_bytes * count // (total * target_file_bytes)) for day, count in counts.items()}
+
+
+def _one_task_per_file(rows: DataFrame, files_per_day: Mapping[int, int]) -> DataFrame:
+    """The rows in one partition for each file, so that no task sees two days."""
+    *firsts, total = accumulate(files_per_day.values(), initial=0)
+    numbered = list(zip(files_per_day, files_per_day.values(), firsts, strict=True))
+    days = literal_table(rows.sparkSession, numbered, "day int, files int, first_file int")
+    file_number = F.col("first_file") + F.pmod(F.xxhash64(*LOAD_KEY), F.col("files")).cast("int")
+    placed = rows.join(F.broadcast(days), _load_day().eqNullSafe(F.col("day")))
+    return placed.repartitionById(max(total, 1), file_number).select(rows.columns)
+
+
+def _load_day() -> Column:
+    return F.unix_date(utc_day("loaded_at"))
+
+
 def _folders_to_compact(warehouse: Warehouse) -> list[str]:
     """All folders of the days with new rows. A folder that is not split by date may hold rows of any day."""
     warehouse.create_missing("compacted_folders")

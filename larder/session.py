@@ -1,7 +1,8 @@
 """Spark session settings, and helpers that size and overlap work on a session."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,17 @@ def build_session(app_name: str = "larder", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Other threads of the session see it too, so no result may depend on it."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for a step whose work is far larger than its input bytes suggest."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -79,6 +79,18 @@ def test_compaction_splits_a_large_day_and_publishes_nothing_if_it_loses_a_row(s
     assert len(warehouse.reopen()["bronze_recipes"].inputFiles()) > 2
 
 
+def test_compaction_streams_each_day_through_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    bronze = [load(number, day(number % 5)) for number in range(50)]
+    warehouse = Warehouse(spark, snapshot(tmp_path, bronze_recipes=bronze * 2))
+    setting, write, writers = "spark.sql.maxConcurrentOutputFileWriters", Warehouse.write, []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(Warehouse, "write", lambda *given: writers.append(spark.conf.get(setting)) or write(*given))
+    assert compaction.compact_bronze(spark, warehouse.folder) == {"rows_read": 100, "rows_written": 50}
+    tasks = [Path(path).name.split("-")[1] for path in warehouse.reopen()["bronze_recipes"].inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 5
+    assert int(writers[0]) > 1 and spark.conf.get(setting) == before
+
+
 def test_the_ledger_is_repaired_after_a_retry_and_after_a_run_that_landed_in_parts(spark, tmp_path):
     folder = str(tmp_path / "warehouse")
     early = [response(1, http_status=500), response(2, range(100, 200), batch_id=2)]
