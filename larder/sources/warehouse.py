@@ -24,12 +24,16 @@ from larder.functions.times import utc_day
 from larder.operators.keyed import RowFilter, absent_from, keep_all, key_filter
 from larder.operators.versions import current_rows
 from larder.schemas import TABLES
-from larder.session import concurrently
+from larder.session import concurrently, task_count
 from larder.sources.files import Files
 from larder.sources.literals import literal_table
 from larder.sources.scratch import scratch_path
 
 _POINTER = "_published.json"
+# By default, Spark broadcasts the keys of loads whose files are no larger than this.
+_SMALL_LOADS_BYTES = 10 << 20
+# Rows take 10 to 25 times as much room in a task as in their files.
+_STORED_BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -110,7 +114,8 @@ class Warehouse:
         if not folders:
             return literal_table(self.spark, [], table.ddl)
         if table.version_key and len(folders) > 1:
-            return current_rows(scan(folders[:1]), scan(folders[1:]), table.version_key).selectExpr(*table.columns)
+            current = current_rows(scan(folders[:1]), scan(folders[1:]), table.version_key, self._partitions(folders))
+            return current.selectExpr(*table.columns)
         # A folder name cannot tell empty text from null.
         rows = scan(folders).fillna("", list(table.partition_by)) if table.partition_by else scan(folders)
         return (rows.where("removed IS NULL") if table.version_key else rows).selectExpr(*table.columns)
@@ -179,6 +184,16 @@ class Warehouse:
             self._published = dict(self._tables)
         return written
 
+    def _partitions(self, folders: Sequence[str]) -> int | None:
+        """How many tasks find the current rows among some loads, or None if the later ones are small.
+
+        Spark would go by shuffled bytes, and links compress so well that one task would get millions of them.
+        """
+        first, *later = (Files(self.spark, folder).size() for folder in folders)
+        if sum(later) <= _SMALL_LOADS_BYTES:
+            return None
+        return max(task_count(self.spark), -(-(first + sum(later)) // _STORED_BYTES_PER_TASK))
+
     def _read_pointer(self) -> dict[str, list[str]]:
         if self._files.exists(_POINTER):
             return json.loads(self._files.read_text(_POINTER))

@@ -64,6 +64,21 @@ def test_over_fifty_loads_each_writes_only_its_own_rows_and_a_read_takes_one_joi
     assert rows(warehouse[LINKS].where("recipe_id < 11")) == [(1, 49), (2, 1), (10, 1)]
 
 
+def test_large_loads_are_read_unsorted_by_as_many_tasks_as_their_size_needs(spark, warehouse, links, monkeypatch):
+    monkeypatch.setattr("larder.sources.warehouse._SMALL_LOADS_BYTES", 0)
+    monkeypatch.setattr("larder.sources.warehouse._STORED_BYTES_PER_TASK", 2000)
+    warehouse.publish(Append(LINKS, replacing(links((3, 1)), recipe_keys(spark, 1, 3))))
+    tasks = []
+    for recipes in (1000, 10_000):
+        added = [(recipe_id, recipes) for recipe_id in range(10, recipes)]
+        warehouse.publish(Append(LINKS, links(*added).coalesce(1)))
+        with as_if_large(spark):
+            assert "Sort" not in physical_plan(warehouse[LINKS])
+        assert rows(warehouse[LINKS]) == [(2, 1), (3, 1), *added]
+        tasks.append(warehouse[LINKS].rdd.getNumPartitions())
+    assert tasks[1] > 2 * tasks[0]
+
+
 def test_a_look_up_drops_rows_before_they_can_be_shuffled(spark, warehouse, links):
     warehouse.publish(Append(LINKS, links((1, 7), (3, 1))))
     with as_if_large(spark):
