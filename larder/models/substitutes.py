@@ -3,19 +3,20 @@
 Two ingredients play the same role if they keep the same company without being cooked together, and are measured
 alike. Company is a sparse vector over all other ingredients: those that it meets clearly more often than by chance.
 The last word of a name tells its kind, as in coconut milk, and is one more part of that vector. Only ingredients with
-some company or their kind in common are ever compared.
+some company or their kind in common can stand in for each other.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import words
 from larder.models.evaluation import is_held_out, save_metrics
+from larder.models.role_tiles import shortlist
 from larder.operators import baskets
 from larder.operators.keyed import top_per_group, with_flag
-from larder.operators.skew import bucket_join
 from larder.plans.pairings import ingredient_pairs, ingredient_uses
 from larder.plans.star import Tables, ingredient_links, named_links
 from larder.schemas import DIET
@@ -23,8 +24,6 @@ from larder.sources.scratch import materialize, scratch_path
 from larder.sources.warehouse import Warehouse
 from larder.vocabulary import FORBIDDEN_WORDS, STAPLES
 
-# What is left of a similarity if the two ingredients have no unit in common.
-_UNLIKE_MEASURE = 0.1
 # The share of a role that an ingredient's kind makes up. Its company is the rest.
 _KIND_SHARE = 0.5
 # The similarity of a substitute that is in only this many recipes counts half.
@@ -34,6 +33,8 @@ _FITTING_RATE = 0.5
 # Within this many standard errors of that rate, the tags do not tell whether it fits.
 _DOUBT = 2
 _MIN_INGREDIENTS_OF_A_SWAP = 4
+# A task compares about this many ingredients with as many others at a time.
+_BLOCK_SIZE = 1024
 
 
 def ingredient_substitutes(
@@ -62,13 +63,14 @@ def ingredient_substitutes(
         "diet_name", "ingredient_id AS item_b", "ingredient_name AS substitute_name", "use_count", "diet_share"
     )
     links = tables["recipe_ingredients"].where(~is_held_out())
-    alike = _role_similarities(links, uses, unfit, fitting, min_evidence)
     trust = F.col("use_count") / (F.col("use_count") + _HALF_TRUST)
-    offers = alike.join(unfit, "item_a").join(fitting, ["diet_name", "item_b"])
+    offered = fitting.withColumns({"trust": trust, "kind": _kind("substitute_name")})
+    alike = _role_similarities(links, uses, unfit, offered, min_evidence, k)
+    offers = alike.join(unfit, "item_a").join(offered, ["diet_name", "item_b"])
     # Rounding keeps the order in which the products were added from deciding a tie.
-    offers = offers.withColumn("similarity", F.round(F.col("similarity") * trust, 9))
+    offers = offers.withColumn("similarity", F.round(F.col("similarity") * F.col("trust"), 9))
     request, order = ["diet_name", "item_a"], [F.desc("similarity"), "item_b"]
-    varied = top_per_group(offers.withColumn("kind", _kind("substitute_name")), [*request, "kind"], order, 1)
+    varied = top_per_group(offers, [*request, "kind"], order, 1)
     best = materialize(top_per_group(varied.drop("rank"), request, order, k))
 
     save_metrics(_swap_metrics(tables, best, unfit, fitting, k), model_folder)
@@ -85,29 +87,49 @@ def ingredient_substitutes(
 
 
 def _role_similarities(
-    links: DataFrame, uses: DataFrame, asking: DataFrame, offered: DataFrame, min_evidence: float
+    links: DataFrame, uses: DataFrame, asking: DataFrame, offered: DataFrame, min_evidence: float, k: int
 ) -> DataFrame:
-    """The ``similarity`` of each ``item_a`` that is asking to each offered ``item_b`` with a like role."""
+    """The ``similarity`` of each ``item_a`` that is asking to each offered ``item_b`` that may be among its ``k`` best.
+
+    With many recipes, nearly any two ingredients share some company. So both sides are cut into blocks, and each two
+    blocks meet in a task. It scores all their pairs, and only those that can still win are shuffled.
+    """
     meetings = materialize(_meetings(links, uses))
     seen, expected = F.col("basket_count"), F.col("expected")
     # The root of the Poisson deviance is about normal even for counts of one or two.
     evidence = F.sqrt(2 * F.abs(seen * F.log(seen / expected) - seen + expected)) - min_evidence
     company = meetings.where((seen > expected) & (evidence > 0))
-    roles = materialize(_roles(company.withColumn("evidence", evidence), uses))
-    left = roles.join(asking, "item_a", "left_semi")
-    right = roles.toDF("item_b", "trait", "other_weight").join(offered, "item_b", "left_semi")
-    shared = bucket_join(left, right, "trait", ["item_a"]).groupBy("item_a", "item_b")
-    products = shared.agg(F.expr("sum(weight * other_weight) AS product"))
-
-    pairs = baskets.describe_both(products, materialize(_measures(links)))
-    measured_alike = F.expr(
-        "aggregate(map_values(map_zip_with(measure_a, measure_b, (unit, a, b) -> coalesce(sqrt(a * b), 0))),"
-        " 0D, (total, root) -> total + root) / sqrt(links_a * links_b)"
-    )
-    kept_apart = F.least(F.lit(1.0), (expected + 1) / (seen + 1))
-    similarity = F.col("product") * kept_apart
-    similarity *= _UNLIKE_MEASURE + (1 - _UNLIKE_MEASURE) * F.pow(measured_alike, 2)
-    return pairs.join(meetings, ["item_a", "item_b"], "left").select("item_a", "item_b", similarity.alias("similarity"))
+    roles = _roles(company.withColumn("evidence", evidence), uses).groupBy(F.col("item_a").alias("item"))
+    profiles = materialize(roles.agg(_vector("trait", "weight").alias("role")).join(_measures(links), "item"))
+
+    diets = F.collect_set("diet_name").alias("diets")
+    left = materialize(asking.groupBy(F.col("item_a").alias("item")).agg(diets))
+    right = materialize(offered.groupBy(F.col("item_b").alias("item"), "kind", "trust").agg(diets))
+    blocks_a, blocks_b = (side.count() // _BLOCK_SIZE + 1 for side in (left, right))
+    left = left.withColumns({"block_a": _block("item", blocks_a), "block_b": _every_block(blocks_b)})
+    right = right.withColumns({"block_a": _every_block(blocks_a), "block_b": _block("item", blocks_b)})
+
+    together = meetings.where(seen > expected).join(asking, "item_a", "left_semi")
+    together = together.groupBy(F.col("item_a").alias("item"), _block("item_b", blocks_b).alias("block_b"))
+    kept_apart = together.agg(_vector("item_b", (expected + 1) / (seen + 1)).alias("kept_apart"))
+    left = left.join(kept_apart, ["item", "block_b"], "left")
+    # A cogroup refuses sides that have the very same columns, so each gets its own aliases.
+    left, right = (side.join(profiles.toDF(*profiles.columns), "item") for side in (left, right))
+    tiles = left.groupBy("block_a", "block_b").cogroup(right.groupBy("block_a", "block_b"))
+    return tiles.applyInArrow(partial(shortlist, k=k), "item_a bigint, item_b bigint, similarity double")
+
+
+def _block(item: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(item), F.lit(blocks)).cast("int")
+
+
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def _vector(key: str, value: Column | str) -> Column:
+    """An aggregate: a sparse vector, as a list of keys with their values."""
+    return F.collect_list(F.struct(key, value))
 
 
 def _roles(company: DataFrame, uses: DataFrame) -> DataFrame:
@@ -134,10 +156,10 @@ def _meetings(links: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def _measures(links: DataFrame) -> DataFrame:
-    """Each ``item``'s number of ``links``, and its ``measure``: that number for each of its units."""
+    """Each ``item``'s number of ``links``, and its ``measure``: the root of that number for each of its units."""
     counts = links.fillna({"unit": ""}).groupBy(F.col("ingredient_id").alias("item"), "unit")
     return counts.agg(F.expr("double(count(*)) AS links")).groupBy("item").agg(
-        F.map_from_entries(F.collect_list(F.struct("unit", "links"))).alias("measure"), F.sum("links").alias("links")
+        _vector("unit", F.sqrt("links")).alias("measure"), F.sum("links").alias("links")
     )
 
 

@@ -264,6 +264,29 @@ def test_in_equal_company_and_measure_the_substitute_is_of_the_same_kind(spark,
     assert rows(found, "ingredient_name", "rank", "substitute_name") == [("milk", 1, "oat milk"), ("milk", 2, "millet")]
 
 
+def test_only_contending_substitutes_leave_their_task_and_the_blocks_change_nothing(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(0)
+    members = [f"sort {number} {'abcdefghijklm'[number % 13]}" for number in range(60)]
+    dishes = [random.choice(60 if r % 2 else 40, 6, replace=False) for r in range(900)]
+    folder = snapshot(
+        tmp_path,
+        dim_ingredients=list(enumerate(members)),
+        recipe_ingredients=[(r, int(item), 1.0, "g") for r, dish in enumerate(dishes) for item in dish],
+        dim_diets=[(0, "vegan"), (1, "paleo")],
+        recipe_diets=[(r, r % 2) for r in range(900)],
+    )
+    compare, scored = substitutes._role_similarities, []
+    monkeypatch.setattr(substitutes, "_role_similarities", lambda *given: scored.append(compare(*given)) or scored[-1])
+
+    def best_two(k):
+        return rows(substitutes.ingredient_substitutes(spark, folder, k=k, min_evidence=0).where("rank <= 2"))
+
+    found = best_two(k=2)
+    assert scored[0].count() == len(found) == 20 * 2
+    monkeypatch.setattr(substitutes, "_BLOCK_SIZE", 3)
+    assert best_two(k=40) == found
+
+
 def test_substitutes_are_ranked_and_never_need_a_substitute_themselves(spark, folder):
     result = substitutes.ingredient_substitutes(spark, folder).toArrow()
     ranked = defaultdict(list)
