@@ -12,6 +12,7 @@ from larder.jobs.chain import run_chain
 from larder.jobs.marks import read_mark
 from larder.operators import dimensions, keyed
 from larder.plans import crawl, marts
+from larder.plans.star import recipes_with_lists
 from larder.rehearsals import silver as silver_rehearsals
 from larder.reports import audit
 from larder.rules import NameRules
@@ -28,6 +29,7 @@ from tests.support import (
     duck,
     land,
     load,
+    physical_plan,
     query,
     response,
     rows,
@@ -397,3 +399,13 @@ def test_tables_move_through_a_database_into_a_new_warehouse(spark, awkward, tmp
     exported = transfer.export_tables(source, database, names)
     assert transfer.import_tables(Warehouse(spark, str(tmp_path)), database, names) == exported
     assert contents(Warehouse(spark, str(tmp_path)), names) == contents(source, names)
+
+
+def test_silver_lists_the_same_recipes_when_its_load_is_too_large_to_broadcast(spark, awkward, monkeypatch):
+    warehouse = silver_rehearsals.trial_with_mark(spark, awkward, day(0))
+    silver.load_silver(spark, warehouse.folder)
+    expected = rows(recipes_with_lists(warehouse.reopen()))
+    monkeypatch.setattr("larder.sources.warehouse._SMALL_LOADS_BYTES", 0)
+    listed = recipes_with_lists(warehouse.reopen())
+    assert physical_plan(listed).count("ShuffledHashJoin") == 1 + len(LINK_TABLES)
+    assert rows(listed) == expected
