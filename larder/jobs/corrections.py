@@ -18,7 +18,7 @@ from larder.schemas import ATTEMPT_KEY, LOAD_KEY, RECORD_KEY
 from larder.settings import STANDARD_CLEANING, Cleaning
 from larder.sources.landing import read_landed, responses_of
 from larder.sources.scratch import staging
-from larder.sources.warehouse import Append, Replace, Warehouse, load_date
+from larder.sources.warehouse import Append, Replace, Warehouse, load_date, spread_by_day
 from larder.vocabulary import NUTRIENT_COLUMNS
 
 
@@ -89,14 +89,15 @@ def roll_back_runs(warehouse: Warehouse, runs: DataFrame, settings: Cleaning = S
         folders = [folder for folder in warehouse.folders("bronze_recipes") if load_date(folder) in {None, *days}]
         remaining = warehouse.read("bronze_recipes", folders).join(runs, "batch_id", "left_anti")
         written = warehouse.write(
-            Replace("bronze_recipes", remaining, only=folders), Append("withdrawn_loads", withdrawn)
+            Replace("bronze_recipes", spread_by_day(remaining), only=folders), Append("withdrawn_loads", withdrawn)
         )
 
         sources = warehouse["silver_recipes"].selectExpr("recipe_id", "source_loaded_at AS loaded_at")
         affected = stage(sources.join(withdrawn, list(LOAD_KEY), "left_semi").select("recipe_id"))
         earlier = warehouse.look_up("bronze_recipes", affected).join(affected, "recipe_id", "left_semi")
         columns = cleaning.silver_columns(silver.with_stored_rules(warehouse, settings))
-        silver.merge_recipes(warehouse, stage(cleaning.latest_valid(earlier).select(columns)), replaced=affected)
+        latest = cleaning.latest_valid(earlier, partitions=warehouse.bronze_partitions())
+        silver.merge_recipes(warehouse, stage(latest.select(columns)), replaced=affected)
         run.counts = {"rows_withdrawn": written["withdrawn_loads"], "recipes_affected": affected.count()}
         run.finish()
     return run.counts

@@ -38,13 +38,13 @@ def split_bronze(warehouse: Warehouse) -> None:
 
 def reload_core(warehouse: Warehouse) -> None:
     """Overwrite the core row of every recipe in bronze with its latest valid version."""
-    latest = cleaning.latest_valid(warehouse["bronze_recipes"], "title", "instructions_raw", *NUTRIENT_COLUMNS)
+    latest = _latest_valid(warehouse, "title", "instructions_raw", *NUTRIENT_COLUMNS)
     warehouse.publish(silver.core_change(latest.select(cleaning.core_columns())))
 
 
 def reload_tags(warehouse: Warehouse) -> None:
     """Replace the cuisine and diet links of every recipe in bronze by those of its latest valid version."""
-    latest = cleaning.latest_valid(warehouse["bronze_recipes"], "cuisines", "diets")
+    latest = _latest_valid(warehouse, "cuisines", "diets")
     tags = latest.withColumns({"cuisines": recipes.cuisine_tags(), "diets": recipes.diet_tags()})
     with staged(tags) as rows:
         silver.write_checked(warehouse, *silver.tag_changes(warehouse, rows, rows.select("recipe_id")))
@@ -53,7 +53,7 @@ def reload_tags(warehouse: Warehouse) -> None:
 
 def reload_ingredients(warehouse: Warehouse, settings: Cleaning = STANDARD_CLEANING) -> None:
     """Replace the ingredient links of every recipe in bronze by those of its latest valid version."""
-    latest = cleaning.latest_valid(warehouse["bronze_recipes"], "extended_ingredients")
+    latest = _latest_valid(warehouse, "extended_ingredients")
     ingredients = recipes.clean_ingredients(silver.with_stored_rules(warehouse, settings))
     with staged(latest.select("recipe_id", ingredients.alias("ingredients"))) as rows:
         silver.write_checked(warehouse, *silver.ingredient_changes(warehouse, rows, rows.select("recipe_id")))
@@ -140,3 +140,7 @@ def prune_orphan_links(warehouse: Warehouse) -> None:
         return Append(dimension.links, replacing(links.join(own, own.columns, "left_anti"), concerned))
 
     warehouse.publish(*map(pruned, DIMENSIONS), warehouse.append_absent("rejected_links", orphans))
+
+
+def _latest_valid(warehouse: Warehouse, *columns: str) -> DataFrame:
+    return cleaning.latest_valid(warehouse["bronze_recipes"], *columns, partitions=warehouse.bronze_partitions())

@@ -67,18 +67,20 @@ def merge_waiting_rows(warehouse: Warehouse, settings: Cleaning = STANDARD_CLEAN
     """
     run = StageRun(warehouse, "silver")
     warehouse.create_missing(*SILVER_TABLES)
-    waiting = warehouse.bronze_after(read_mark(warehouse))
-    summary, columns, _ = concurrently(
+    mark = read_mark(warehouse)
+    waiting = warehouse.bronze_after(mark)
+    summary, partitions, columns, _ = concurrently(
         warehouse.spark,
         [
             lambda: summarize(waiting),
+            lambda: warehouse.bronze_partitions(mark),
             lambda: cleaning.silver_columns(with_stored_rules(warehouse, settings)),
             lambda: seed_cuisines(warehouse, settings),
         ],
     )
     if summary.rows_read:
         run.counts = summary.counts
-        with staged(cleaning.latest_valid(waiting).select(columns)) as recipes:
+        with staged(cleaning.latest_valid(waiting, partitions=partitions).select(columns)) as recipes:
             merge_recipes(warehouse, recipes, quarantine_change(warehouse, waiting), run.entry("merged"))
     warehouse.publish()
     return summary

@@ -24,6 +24,20 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, F.max_by(_other_columns(rows, key), F.struct(*order)))
 
 
+def last_wide_row_per_key(rows: DataFrame, key: Sequence[str], version: str, partitions: int) -> DataFrame:
+    """Like ``last_per_key``, for rows too wide to sort a whole input split of them. They are read twice.
+
+    Each key's last ``version`` is found from those columns alone. The rows then stream past these in ``partitions``
+    tasks, over which a hot key's versions are spread, and only the matches are sorted, to settle ties.
+    """
+    # Structs also match where they hold nulls. Unless both sides have exactly one type, the join shuffles them again.
+    place = F.struct(*key, version).cast(rows.select(*key, version).schema.simpleString()).alias("key_and_version")
+    last = rows.groupBy(*key).agg(F.max(version).alias(version))
+    wanted = last.select(place).repartition(partitions, "key_and_version").hint("shuffle_hash")
+    matches = rows.select("*", place).repartition(partitions, "key_and_version").join(wanted, "key_and_version")
+    return last_per_key(matches, ["key_and_version"], [version]).select(rows.columns)
+
+
 def _other_columns(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.struct(*(column for column in rows.columns if column not in key))
 

@@ -9,7 +9,7 @@ from larder.functions import recipes
 from larder.functions.binding import unless_null
 from larder.functions.names import clean_name
 from larder.functions.text import strip
-from larder.operators.keyed import broadcast_if_few, last_per_key
+from larder.operators.keyed import broadcast_if_few, last_per_key, last_wide_row_per_key
 from larder.operators.ordering import with_row_numbers
 from larder.schemas import LOAD_KEY
 from larder.session import use_all_cores
@@ -42,13 +42,17 @@ def rejected_loads(bronze: DataFrame) -> DataFrame:
     return distinct_loads(bronze.where(~recipes.is_valid())).withColumns(reasons)
 
 
-def latest_valid(bronze: DataFrame, *columns: str) -> DataFrame:
+def latest_valid(bronze: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
     """Each recipe's most recently loaded valid row, with its ``loaded_at`` and the named columns or all.
 
-    Cleaning comes after this step, so that no JSON is parsed for a version that is out of date.
+    Cleaning comes after this step, so that no JSON is parsed for a version that is out of date. For many rows with
+    their JSON, pass the number of ``partitions`` to split them into, or each task sorts all that it scans.
     """
     valid = bronze.where(recipes.is_valid())
-    return last_per_key(valid.select(*LOAD_KEY, *columns) if columns else valid, ["recipe_id"], ["loaded_at"])
+    valid = valid.select(*LOAD_KEY, *columns) if columns else valid
+    if partitions:
+        return last_wide_row_per_key(valid, ["recipe_id"], "loaded_at", partitions)
+    return last_per_key(valid, ["recipe_id"], ["loaded_at"])
 
 
 def passed_over(bronze: DataFrame, core: DataFrame, mark: datetime | None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from larder.functions.times import utc_day
 from larder.operators.keyed import RowFilter, absent_from, keep_all, key_filter
 from larder.operators.versions import current_rows
-from larder.schemas import TABLES
+from larder.schemas import LOAD_KEY, TABLES
 from larder.session import concurrently, task_count
 from larder.sources.files import Files
 from larder.sources.literals import literal_table
@@ -34,6 +34,8 @@ _POINTER = "_published.json"
 _SMALL_LOADS_BYTES = 10 << 20
 # Rows take 10 to 25 times as much room in a task as in their files.
 _STORED_BYTES_PER_TASK = 16 << 20
+# Spark cannot split what one task sends to one partition, which would be a whole input split if it has only one day.
+_SHARES_PER_DAY = 8
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,15 @@ def load_date(folder: str) -> str | None:
     return found and found[1]
 
 
+def spread_by_day(bronze: DataFrame) -> DataFrame:
+    """Scanned bronze rows in even partitions of few days each, to be written again.
+
+    A task sorts the rows that it writes by day, and those of one input split can take gigabytes.
+    """
+    places = {"load_date": utc_day("loaded_at"), "share": F.pmod(F.xxhash64(*LOAD_KEY), F.lit(_SHARES_PER_DAY))}
+    return bronze.withColumns(places).hint("rebalance", *places).drop(*places)
+
+
 class Warehouse:
     """One consistent view of the tables in a folder, together with its own unpublished writes."""
 
@@ -126,11 +137,12 @@ class Warehouse:
 
     def bronze_after(self, mark: datetime | None) -> DataFrame:
         """The bronze rows loaded strictly after the mark, or all without one. Earlier days are not even listed."""
-        if mark is None:
-            return self["bronze_recipes"]
-        first_day = mark.astimezone(UTC).date().isoformat()
-        folders = [folder for folder in self.folders("bronze_recipes") if (load_date(folder) or first_day) >= first_day]
-        return self.read("bronze_recipes", folders).where(F.col("loaded_at") > mark)
+        rows = self.read("bronze_recipes", self._bronze_folders(mark))
+        return rows if mark is None else rows.where(F.col("loaded_at") > mark)
+
+    def bronze_partitions(self, mark: datetime | None = None) -> int | None:
+        """How many tasks it takes to hold the rows of ``bronze_after``, or None if they are few."""
+        return self._tasks_to_hold(self._size(self._bronze_folders(mark)))
 
     def appended_since(self, earlier: Self, name: str) -> DataFrame:
         """The rows written to a table since an earlier view of the same warehouse."""
@@ -184,15 +196,27 @@ class Warehouse:
             self._published = dict(self._tables)
         return written
 
+    def _bronze_folders(self, mark: datetime | None) -> list[str]:
+        if mark is None:
+            return self.folders("bronze_recipes")
+        first_day = mark.astimezone(UTC).date().isoformat()
+        return [folder for folder in self.folders("bronze_recipes") if (load_date(folder) or first_day) >= first_day]
+
     def _partitions(self, folders: Sequence[str]) -> int | None:
         """How many tasks find the current rows among some loads, or None if the later ones are small.
 
         Spark would go by shuffled bytes, and links compress so well that one task would get millions of them.
         """
-        first, *later = (Files(self.spark, folder).size() for folder in folders)
-        if sum(later) <= _SMALL_LOADS_BYTES:
+        later = self._size(folders[1:])
+        return None if later <= _SMALL_LOADS_BYTES else self._tasks_to_hold(self._size(folders[:1]) + later)
+
+    def _tasks_to_hold(self, stored_bytes: int) -> int | None:
+        if stored_bytes <= _SMALL_LOADS_BYTES:
             return None
-        return max(task_count(self.spark), -(-(first + sum(later)) // _STORED_BYTES_PER_TASK))
+        return max(task_count(self.spark), -(-stored_bytes // _STORED_BYTES_PER_TASK))
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(Files(self.spark, folder).size() for folder in folders)
 
     def _read_pointer(self) -> dict[str, list[str]]:
         if self._files.exists(_POINTER):

@@ -3,17 +3,19 @@
 import inspect
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from threading import Event, Thread
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -186,6 +188,24 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def sorts_a_scan(plan: str) -> bool:
+    """Whether a plan sorts rows in the task that reads them from files."""
+    return bool(re.search(r"Sort \[(?:(?!Exchange).)*FileScan", plan, re.DOTALL))
+
+
+@contextmanager
+def written_plans() -> Iterator[list[tuple[str, str]]]:
+    """Note the path and the plan of every table that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str, **options) -> None:
+        plans.append((path, physical_plan(writer._df)))
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield plans
+
+
 def _same(column: str, got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))

@@ -1,5 +1,6 @@
 """The batch jobs: what they store, and what happens when they are rerun or fail."""
 
+import re
 from decimal import Decimal
 from unittest.mock import Mock
 
@@ -35,6 +36,8 @@ from tests.support import (
     rows,
     run_query,
     snapshot,
+    sorts_a_scan,
+    written_plans,
 )
 
 INGEST_TABLES = (
@@ -409,3 +412,18 @@ def test_silver_lists_the_same_recipes_when_its_load_is_too_large_to_broadcast(s
     listed = recipes_with_lists(warehouse.reopen())
     assert physical_plan(listed).count("ShuffledHashJoin") == 1 + len(LINK_TABLES)
     assert rows(listed) == expected
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["build_silver", "upsert_silver_recipes", "replace_recipe_tags", "replace_recipe_ingredients", "roll_back_runs"],
+)
+def test_a_large_bronze_is_split_by_its_size_before_it_is_sorted(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr("larder.sources.warehouse._SMALL_LOADS_BYTES", 0)
+    monkeypatch.setattr("larder.sources.warehouse._STORED_BYTES_PER_TASK", 700)
+    with written_plans() as plans:
+        result = run_query(spark, name, awkward)
+    choices = [plan for _, plan in plans if "max_by" in plan]
+    assert choices and not any(map(sorts_a_scan, choices))
+    assert all(int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= 9 for plan in choices)
+    assert_same_rows(result, duck(awkward).sql(equivalent_sql(name)).to_arrow_table())

@@ -19,7 +19,7 @@ from larder.operators.regression import RobustRegression
 from larder.operators.set_similarity import jaccard_pairs
 from larder.sources.literals import literal_table
 from tests import brute_force
-from tests.support import as_if_large, rows
+from tests.support import as_if_large, physical_plan, rows, sorts_a_scan
 
 
 def link_table(spark, sets):
@@ -193,3 +193,16 @@ def test_regression_ignores_wild_and_missing_values(spark, tmp_path):
     RobustRegression.train(table, "y", ["a", "b", "c"]).save(spark, str(tmp_path))
     _, *slopes = RobustRegression.load(spark, str(tmp_path)).weights
     assert slopes == pytest.approx([4, 9, 0], abs=0.05)
+
+
+def test_the_last_wide_rows_are_found_among_nulls_copies_and_a_hot_key(spark, tmp_path):
+    hot = [(1, version) for version in range(500)]
+    versions = [*hot, (1, 499), (2, None), (2, 0), (3, None), (3, None), (None, 1), (None, 2)]
+    stored = [(key, version, f"{key} at {version}") for key, version in versions]
+    literal_table(spark, stored, "key int, version int, text string").write.parquet(str(tmp_path / "rows"))
+    table = spark.read.parquet(str(tmp_path / "rows"))
+    last = keyed.last_wide_row_per_key(table, ["key"], "version", 11)
+    assert rows(last, "text") == [("1 at 499",), ("2 at 0",), ("3 at None",), ("None at 2",)]
+    assert rows(last) == rows(keyed.last_per_key(table, ["key"], ["version"]))
+    assert not sorts_a_scan(physical_plan(last))
+    assert last.rdd.getNumPartitions() == 11
