@@ -10,7 +10,7 @@ from larder.jobs import backlog, corrections, repair, silver
 from larder.jobs.marks import save_mark
 from larder.operators.keyed import union_all, with_flag
 from larder.plans.star import named_links, recipe_tags, recipes_with_lists
-from larder.schemas import CUISINE, DIET, DIMENSIONS, INGREDIENT, LINK_TABLES, LOAD_KEY, Dimension
+from larder.schemas import CUISINE, DIET, DIMENSIONS, INGREDIENT, LINK_TABLES, LOAD_KEY, SILVER_TABLES, Dimension
 from larder.sources.literals import literal_table
 from larder.sources.warehouse import Warehouse
 from larder.vocabulary import NUTRIENT_COLUMNS
@@ -24,14 +24,14 @@ def build_silver(spark: SparkSession, folder: str, *, assumed_mark: datetime | N
     """
     warehouse = trial_with_mark(spark, folder, assumed_mark)
     silver.load_silver(spark, warehouse.folder)
-    return recipes_with_lists(warehouse.reopen())
+    return recipes_with_lists(warehouse.reopen().read_together(*SILVER_TABLES))
 
 
 def backfill_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver built from nothing out of all of bronze: each recipe with its linked names."""
     warehouse = Warehouse(spark, folder).trial()
     silver.load_silver(spark, warehouse.folder, backfill=True)
-    return recipes_with_lists(warehouse.reopen())
+    return recipes_with_lists(warehouse.reopen().read_together(*SILVER_TABLES))
 
 
 def drain_bronze_backlog(
@@ -62,7 +62,7 @@ def roll_back_runs(spark: SparkSession, folder: str, *, batch_ids: Sequence[int]
         "recipe_id",
         "if(source_now IS NULL, 'deleted', if(source_now = source_loaded_at, 'kept', 'restored')) AS rollback_action",
     )
-    return actions.join(recipes_with_lists(after), "recipe_id", "left")
+    return actions.join(recipes_with_lists(after.read_together(*SILVER_TABLES)), "recipe_id", "left")
 
 
 def recover_late_rows(spark: SparkSession, folder: str, *, assumed_mark: datetime | None = None) -> DataFrame:

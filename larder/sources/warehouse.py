@@ -115,8 +115,13 @@ class Warehouse:
             raise KeyError(f"{self.folder} has no table {name}")
         return [self._files.locate(path) for path in self._tables[name]]
 
-    def read(self, name: str, folders: Sequence[str], narrow: RowFilter = keep_all) -> DataFrame:
-        """The rows in some of a table's folders. ``narrow`` applies before superseded rows are joined away."""
+    def read(
+        self, name: str, folders: Sequence[str], narrow: RowFilter = keep_all, min_partitions: int = 1
+    ) -> DataFrame:
+        """The rows in some of a table's folders. ``narrow`` applies before superseded rows are joined away.
+
+        If the loads are too large to broadcast, that join has at least ``min_partitions``.
+        """
         table = TABLES[name]
 
         def scan(paths: Sequence[str]) -> DataFrame:
@@ -125,12 +130,27 @@ class Warehouse:
         if not folders:
             return literal_table(self.spark, [], table.ddl)
         if table.version_key and len(folders) > 1:
-            current = current_rows(scan(folders[:1]), scan(folders[1:]), table.version_key, self._partitions(folders))
+            needed = self._partitions(folders)
+            partitions = needed and max(needed, min_partitions)
+            current = current_rows(scan(folders[:1]), scan(folders[1:]), table.version_key, partitions)
             return current.selectExpr(*table.columns)
         # A folder name cannot tell empty text from null.
         rows = scan(folders).fillna("", list(table.partition_by)) if table.partition_by else scan(folders)
         return (rows.where("removed IS NULL") if table.version_key else rows).selectExpr(*table.columns)
 
+    def read_together(self, *names: str) -> dict[str, DataFrame]:
+        """Tables by name, for a join of all their rows on their ``version_key``. Those without one are read as usual.
+
+        A task of that join holds its share of every table, so large ones are split alike, by their combined size.
+        """
+        keys = {name: TABLES[name].version_key for name in names if TABLES[name].version_key}
+        tasks = self._tasks_to_hold(sum(self._size(self.folders(name)) for name in keys))
+
+        def split(name: str) -> DataFrame:
+            return self.read(name, self.folders(name), min_partitions=tasks).repartition(tasks, *keys[name])
+
+        return {name: split(name) if tasks and name in keys else self[name] for name in names}
+
     def look_up(self, name: str, keys: DataFrame) -> DataFrame:
         """A table under the ``key_filter`` of some keys, for a join with them."""
         return self.read(name, self.folders(name), key_filter(keys))

@@ -18,8 +18,10 @@ from larder.rehearsals import silver as silver_rehearsals
 from larder.reports import audit
 from larder.rules import NameRules
 from larder.schemas import DIMENSIONS, LINK_TABLES, SILVER_TABLES
+from larder.session import task_count
 from larder.settings import Cleaning
 from larder.sources.database import Database
+from larder.sources.files import Files
 from larder.sources.landing import Landing
 from larder.sources.warehouse import Replace, Warehouse
 from tests.support import (
@@ -427,3 +429,17 @@ def test_a_large_bronze_is_split_by_its_size_before_it_is_sorted(spark, awkward,
     assert choices and not any(map(sorts_a_scan, choices))
     assert all(int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= 9 for plan in choices)
     assert_same_rows(result, duck(awkward).sql(equivalent_sql(name)).to_arrow_table())
+
+
+@pytest.mark.parametrize("mark", [day(0), day(9999)], ids=["after a load", "with nothing to load"])
+def test_the_recipe_lists_are_split_once_by_the_size_of_all_four_tables(spark, awkward, monkeypatch, mark):
+    expected = rows(silver_rehearsals.build_silver(spark, awkward, assumed_mark=mark))
+    stored_bytes = sum(Files(spark, awkward).size(f"{name}.parquet") for name in ("silver_recipes", *LINK_TABLES))
+    needed = 2 * task_count(spark)
+    monkeypatch.setattr("larder.sources.warehouse._SMALL_LOADS_BYTES", 0)
+    monkeypatch.setattr("larder.sources.warehouse._STORED_BYTES_PER_TASK", stored_bytes // needed)
+    listed = silver_rehearsals.build_silver(spark, awkward, assumed_mark=mark)
+    shuffles = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan := physical_plan(listed))
+    assert len(shuffles) == 4 + plan.count("ShuffledHashJoin")
+    assert len(set(shuffles)) == 1 and listed.rdd.getNumPartitions() == int(shuffles[0]) >= needed
+    assert rows(listed) == expected
